@@ -1,0 +1,22 @@
+"""Python values as SQL literals."""
+
+from collections.abc import Iterable
+from datetime import datetime
+
+
+def double(value: float | None) -> str:
+    """A double with every bit kept; a plain ``0.1`` would be read as a decimal."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def string(value: str) -> str:
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def timestamp(value: datetime) -> str:
+    return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+
+
+def array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"

@@ -1,0 +1,78 @@
+"""Folders on any file system that Spark can reach.
+
+Nothing in this library deletes or overwrites. Output is written under a hidden name and then
+renamed into place, so readers see all of it or none of it.
+"""
+
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on shared storage; ``folder / name`` is a path below it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+
+    def __truediv__(self, name: object) -> "Folder":
+        return Folder(self.spark, posixpath.join(self.path, str(name)))
+
+    def __str__(self) -> str:
+        return self.path
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, posixpath.dirname(self.path.rstrip("/")) or ".")
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def create(self) -> "Folder":
+        file_system, path = self._resolve()
+        if not file_system.mkdirs(path):
+            raise OSError(f"cannot create {self}")
+        return self
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries that are not hidden; none if the folder is absent."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return []
+        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def absolute_path(self) -> str:
+        """The path from its file system's root, without scheme or host."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().getPath()
+
+    def set_modified(self, epoch_millis: int) -> None:
+        file_system, path = self._resolve()
+        file_system.setTimes(path, epoch_millis, -1)
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename to a path that does not exist yet."""
+        file_system, source = self._resolve()
+        _, destination = target._resolve()
+        if file_system.exists(destination):
+            raise FileExistsError(target.path)
+        file_system.mkdirs(destination.getParent())
+        if not file_system.rename(source, destination):
+            raise OSError(f"cannot move {self} to {target}")
+
+    @contextmanager
+    def staged(self) -> Iterator["Folder"]:
+        """A hidden path to fill, which becomes this folder if the block succeeds."""
+        hidden = self.parent / f"_staged-{uuid.uuid4().hex}"
+        yield hidden
+        hidden.move_to(self)
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,41 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+They outlive any executor, so a lost one costs a retry of its tasks and nothing more.
+"""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardsieve.sources.folders import Folder
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The session's checkpoint folder. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if path is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="cardsieve-")
+    if in_use is None:
+        context.setCheckpointDir(path)
+    return Folder(spark, path)
+
+
+def new_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A path in the shared folder that no other run uses."""
+    return shared_folder(spark) / "cardsieve" / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder:
+    """Where a job writes: the caller's path, or else a new folder."""
+    return Folder(spark, path) if path else new_folder(spark, purpose)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute the frame once and cut its lineage, keeping its partitions and their order."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
