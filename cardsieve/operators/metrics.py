@@ -5,7 +5,7 @@ Rows without a label count nowhere, and a ratio whose divisor is 0 is 0.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import ratio
@@ -33,8 +33,8 @@ def confusion_counts(flagged: str) -> list[Column]:
     ]
 
 
-def class_report(confusion: DataFrame) -> DataFrame:
-    """From one row of confusion counts: both classes' measures, accuracy and both averages."""
+def class_report(confusion: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """For each row of confusion counts: both classes' measures, accuracy and both averages."""
 
     def of_class(hits: str, false_alarms: str, misses: str) -> list[str]:
         return [
@@ -55,11 +55,11 @@ def class_report(confusion: DataFrame) -> DataFrame:
     ]
     cells = ", ".join(cell for row in rows for cell in row)
     return confusion.selectExpr(
-        f"stack({len(rows)}, {cells}) AS (report_row, precision, recall, f1, support)"
+        *keep, f"stack({len(rows)}, {cells}) AS (report_row, precision, recall, f1, support)"
     )
 
 
-def report_text(report: Sequence[Row]) -> str:
+def report_text(report: Sequence[tuple]) -> str:
     """The rows of ``class_report`` as a table for people, with four decimals."""
     lines = [f"{'':>12}{'precision':>11}{'recall':>11}{'f1':>11}{'support':>14}"]
     for name, *measures, support in report:

@@ -75,7 +75,7 @@ class TableSet:
             (folder / name).create()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
-        """Add a batch; returns False, without computing the rows, if it was written before.
+        """Add a batch; returns False, and adds nothing, if it was written before.
 
         One rename decides the content of all tables. If a run dies while it hands the parts to
         their tables, the next attempt hands over the rest of that same content, so a row cannot
@@ -87,6 +87,9 @@ class TableSet:
         if is_new:
             with decided.staged() as staged:
                 rows.write.partitionBy("destination").parquet(staged.path)
+        else:
+            # A stream commits its state only when the replayed rows are computed.
+            rows.write.format("noop").mode("append").save()
         for part in decided.names():
             table = self.folder / part.removeprefix("destination=")
             (decided / part).move_to(table / f"run_id={batch.run_id}/batch_id={batch.batch_id}")

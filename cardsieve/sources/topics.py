@@ -8,7 +8,7 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,6 @@ from cardsieve.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from cardsieve.sources.workspace import new_folder
 
 BATCH_SIZE = 1000
-MESSAGE_COLUMNS = ("msg_id", "partition_id", "msg_offset", "sent_at", "payload")
 
 _STAMP_DIGITS = 15
 _ROWS_PER_TASK = 5_000
@@ -90,11 +89,14 @@ class FolderTopic:
     """A topic as Parquet files of at most ``file_rows`` messages, read in order of delivery.
 
     A file's name starts with the millisecond of its delivery, which is also its modification
-    time, the order in which Spark's file source takes files.
+    time, the order in which Spark's file source takes files. Further columns of a message are
+    kept like Kafka headers, and read if ``header_schema`` declares them. ``file_rows`` may be None
+    for a topic that is only read without a batch size.
     """
 
     folder: Folder
-    file_rows: int = BATCH_SIZE
+    file_rows: int | None = BATCH_SIZE
+    header_schema: str = ""
 
     @classmethod
     def for_batches_of(cls, folder: Folder, batch_size: int) -> "FolderTopic":
@@ -103,6 +105,10 @@ class FolderTopic:
         files_per_batch = max(1, min(cores, batch_size // _ROWS_PER_TASK))
         return cls(folder, batch_size // files_per_batch)
 
+    @property
+    def schema(self) -> str:
+        return f"{MESSAGE_SCHEMA}, {self.header_schema}" if self.header_schema else MESSAGE_SCHEMA
+
     def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
         self.deliver(self.prepare(messages, order))
 
@@ -110,10 +116,18 @@ class FolderTopic:
         """Write messages where subscribers do not see them yet; returns the files in order."""
         outbox = self.folder / f"_outbox-{uuid.uuid4().hex}"
         ordered = messages.orderBy(*order) if order else messages
-        writer = ordered.select(*MESSAGE_COLUMNS).write.option("maxRecordsPerFile", self.file_rows)
-        writer.parquet(outbox.path)
+        ordered.write.option("maxRecordsPerFile", self.file_rows or 0).parquet(outbox.path)
         return [outbox / name for name in sorted(outbox.names(), key=_task_and_file_number)]
 
+    def prepare_deliveries(
+        self, messages: DataFrame, count: int, order: Sequence[str] = ()
+    ) -> list[list[Folder]]:
+        """Like ``prepare``, with the files in ``count`` groups of about equal size."""
+        fitting = self.for_batches_of(self.folder, max(1, math.ceil(messages.count() / count)))
+        file_rows = min(fitting.file_rows, self.file_rows or fitting.file_rows)
+        files = replace(self, file_rows=file_rows).prepare(messages, order)
+        return [files[len(files) * i // count : len(files) * (i + 1) // count] for i in range(count)]
+
     def deliver(self, files: Sequence[Folder]) -> None:
         """Show prepared files to subscribers, after all earlier ones."""
         first = max(self._last_stamp() + 1, time.time_ns() // 1_000_000)
@@ -123,17 +137,17 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """Everything delivered so far."""
-        return self.folder.spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder.create().path)
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.create().path)
 
     def subscribe(
         self, checkpoint: Folder, batch_size: int | None = BATCH_SIZE, start: str = "latest"
     ) -> DataFrame:
         if start not in ("latest", "earliest"):
             raise ValueError(f"start must be 'latest' or 'earliest', not {start!r}")
-        reader = self.folder.spark.readStream.schema(MESSAGE_SCHEMA)
+        reader = self.folder.spark.readStream.schema(self.schema)
         if batch_size:
-            if batch_size < self.file_rows:
-                raise ValueError(f"the batch size must be at least one file: {self.file_rows}")
+            if not self.file_rows or batch_size < self.file_rows:
+                raise ValueError(f"a batch must hold a whole file, of {self.file_rows} messages")
             reader = reader.option("maxFilesPerTrigger", batch_size // self.file_rows)
         # The first start decides what is backlog, and leaves a note so that restarts agree.
         note = checkpoint / "backlog_until"
