@@ -171,7 +171,6 @@ def _squared_distances(points: np.ndarray, others: np.ndarray):
         yield rows, squared, norms[rows]
 
 
-@np.errstate(all="ignore")
 def _cells_within(
     points: np.ndarray, bounds: np.ndarray, centres: np.ndarray, reach: float
 ) -> pa.Array:
@@ -190,7 +189,6 @@ def _cells_within(
     return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
 
 
-@np.errstate(all="ignore")
 def _closest(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
     """For each visitor, its k closest other points of the block that are within its bound.
 

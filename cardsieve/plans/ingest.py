@@ -13,7 +13,7 @@ from cardsieve.sources import exports
 from cardsieve.sources.exports import LINE_COLUMNS, ExportTables
 from cardsieve.sources.messages import parse_messages
 from cardsieve.sources.stores import DEAD_LETTER_SCHEMA
-from cardsieve.sources.tables import TableSet, read_table, write_table
+from cardsieve.sources.tables import BatchTable, read_table, write_table
 from cardsieve.sources.topics import FolderTopic, stream_table
 from cardsieve.sources.workspace import output_folder
 from cardsieve.streaming import sender
@@ -27,15 +27,12 @@ def csv_load_typed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     tables = ExportTables(output_folder(spark, out_dir, "exports"))
     tables.load(read_table(spark, data_dir, "csv_lines"))
-    return tables.read("records").drop("run_id", "batch_id")
+    return tables.read("records").drop("line_no", "run_id", "batch_id")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The CSV lines that cannot be loaded, and why. The written table also keeps their text."""
-    parsed = exports.parse_lines(read_table(spark, data_dir, "csv_lines"))
-    rejected = parsed.where("line_kind = 'rejected'").selectExpr(
-        *LINE_COLUMNS, *exports.rejection_columns()
-    )
+    rejected = exports.rejected_of(exports.parse_lines(read_table(spark, data_dir, "csv_lines")))
     return write_table(rejected, output_folder(spark, out_dir, "rejected")).drop("line_text")
 
 
@@ -131,10 +128,10 @@ def dead_letter_messages(
 ) -> DataFrame:
     """Validate the message stream and list what went to the dead-letter table, with its fault."""
     out = output_folder(spark, out_dir, "validate")
-    tables = TableSet(out, {"dead_letter": DEAD_LETTER_SCHEMA})
+    dead_letters = BatchTable(out / "dead_letter", DEAD_LETTER_SCHEMA)
     messages = stream_table(spark, data_dir, "txn_messages")
-    start_validator(messages, tables, out / "checkpoint", None).awaitTermination()
-    return tables.read("dead_letter").selectExpr(
+    start_validator(messages, dead_letters, out / "checkpoint", None).awaitTermination()
+    return dead_letters.read().selectExpr(
         "msg_id",
         "partition_id",
         "msg_offset",

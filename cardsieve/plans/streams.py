@@ -24,13 +24,13 @@ from cardsieve.plans.features import QUARTILES
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.messages import parse_messages
 from cardsieve.sources.stores import DecisionStores
-from cardsieve.sources.tables import Batch, TableSet, read_table
+from cardsieve.sources.tables import Batch, BatchTable, TableSet, read_table
 from cardsieve.sources.topics import BATCH_SIZE, FolderTopic, stream_table
 from cardsieve.sources.workspace import output_folder
 from cardsieve.streaming import sender
 from cardsieve.streaming.dedup import first_arrivals
 from cardsieve.streaming.monitors import MetricsTable, ProgressLog
-from cardsieve.streaming.queries import STATE_ON_DISK, run_stream, start_stream
+from cardsieve.streaming.queries import STATE_ON_DISK, run_stream
 from cardsieve.streaming.retraining import DriftWatcher
 from cardsieve.streaming.scorer import (
     StoreWriter,
@@ -166,12 +166,11 @@ def stream_bounded_batches(
     topic = FolderTopic.for_batches_of(out / "topic", batch_size)
     topic.publish(archive, order=["partition_id", "msg_offset"])
 
-    log = TableSet(out, {"delivered": ", ".join(f"{column} bigint" for column in _PLACE)})
+    log = BatchTable(out / "delivered", ", ".join(f"{column} bigint" for column in _PLACE))
     messages = topic.subscribe(out / "checkpoint", batch_size, "earliest")
-    routed = messages.selectExpr(*_PLACE, "'delivered' AS destination")
-    run_stream(routed, log.append, out / "checkpoint")
+    run_stream(messages.select(*_PLACE), log.append, out / "checkpoint")
 
-    delivered = log.read("delivered")
+    delivered = log.read()
     numbers = number_rows(delivered.select("batch_id").distinct(), ["batch_id"], "position")
     return lookup_join(delivered, numbers, "batch_id", "msg_id").selectExpr(
         *_PLACE, "position - 1 AS batch_no"
@@ -349,13 +348,13 @@ def continuous_retrain_and_swap(
         scorer.stop()
 
     outcomes = (
-        watcher.tables.read("traffic")
+        watcher.traffic.read()
         .select("msg_id", "batch_id")
         .join(stores.decisions().select("msg_id", "model", "flagged"), "msg_id")
         .groupBy("batch_id")
         .agg(F.expr("max(model) AS scored_with"), F.expr("sum(flagged) AS alert_count"))
     )
-    return watcher.tables.read("checks").drop("run_id").join(outcomes, "batch_id", "left")
+    return watcher.checks.read().drop("run_id").join(outcomes, "batch_id", "left")
 
 
 def _score_all(

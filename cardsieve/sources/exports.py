@@ -24,6 +24,7 @@ from cardsieve.sources.workspace import checkpoint
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no")
 
+_REJECTION = ("reason", "expected_cells", "found_cells", "bad_field")
 _LINE = "line_id bigint, file_name string, line_no bigint"
 _NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?inf)?+"
 _ONE_NUMBER = string(rf"\A{_NUMBER}\z")
@@ -79,6 +80,12 @@ def records_of(parsed_lines: DataFrame) -> DataFrame:
     return parsed_lines.where("line_kind = 'record'").select(*LINE_COLUMNS, ID_KEY, *FIELD_COLUMNS)
 
 
+def rejected_of(parsed_lines: DataFrame) -> DataFrame:
+    """The rejected ones among parsed lines, with their original text."""
+    rejected = parsed_lines.where("line_kind = 'rejected'")
+    return rejected.select(*LINE_COLUMNS, *_REJECTION, "line_text")
+
+
 class ExportTables(TableSet):
     """Where loaded exports go: every line is in ``records``, ``rejected`` or ``headers``."""
 
@@ -102,7 +109,8 @@ class ExportTables(TableSet):
         routed = parse_lines(lines).selectExpr(
             "IF(line_kind = 'rejected', line_kind, line_kind || 's') AS destination",
             *LINE_COLUMNS,
-            *rejection_columns(),
+            *_REJECTION,
+            "IF(line_kind = 'record', NULL, line_text) AS line_text",
             ID_KEY,
             *cleaned(),
         )
@@ -110,12 +118,6 @@ class ExportTables(TableSet):
         return self
 
 
-def rejection_columns() -> list[str]:
-    """A select list of what is kept about a parsed line that is no record."""
-    kept_text = "IF(line_kind = 'record', NULL, line_text) AS line_text"
-    return ["reason", "expected_cells", "found_cells", "bad_field", kept_text]
-
-
 def scan_files(folder: Folder, streaming: bool = False, **options: object) -> DataFrame:
     """The lines of a file, or of all files below a folder, ready for ``number_lines``."""
     reader = folder.spark.readStream if streaming else folder.spark.read

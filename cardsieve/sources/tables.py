@@ -55,24 +55,42 @@ def write_table(frame: DataFrame, folder: Folder) -> DataFrame:
 
 
 class Batch(NamedTuple):
-    """Names one write to a ``TableSet``: a batch job's run, or a micro-batch of a stream."""
+    """Names one append: a micro-batch of a stream, or the only batch of a job's run."""
 
     run_id: str
     batch_id: int = 0
 
+    @property
+    def path(self) -> str:
+        return f"run_id={self.run_id}/batch_id={self.batch_id}"
+
+
+class BatchTable:
+    """An append-only table that takes each batch once, however often it is appended."""
+
+    def __init__(self, folder: Folder, schema: str):
+        self.folder = folder.create()
+        self.schema = schema
+
+    def append(self, rows: DataFrame, batch: Batch) -> bool:
+        """Add a batch; returns False, and adds nothing, if it was written before."""
+        return _write_once(rows, self.folder / batch.path)
+
+    def read(self) -> DataFrame:
+        """The table's own columns, followed by ``run_id`` and ``batch_id``."""
+        schema = f"{self.schema}, run_id string, batch_id bigint"
+        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+
 
 class TableSet:
-    """Append-only tables in one folder that are filled together, in one pass over the rows.
+    """Batch tables in one folder that are filled together, in one pass over the rows.
 
-    Each row names its table in the column ``destination``. A batch lands in
-    ``<table>/run_id=.../batch_id=...`` exactly once, however often it is appended.
+    Each row names its table in the column ``destination``.
     """
 
     def __init__(self, folder: Folder, schemas: Mapping[str, str]):
         self.folder = folder
-        self.schemas = dict(schemas)
-        for name in self.schemas:
-            (folder / name).create()
+        self.tables = {name: BatchTable(folder / name, schema) for name, schema in schemas.items()}
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
         """Add a batch; returns False, and adds nothing, if it was written before.
@@ -81,24 +99,16 @@ class TableSet:
         their tables, the next attempt hands over the rest of that same content, so a row cannot
         land in two tables even if the second attempt would have routed it differently.
         """
-        batch = batch or Batch(uuid.uuid4().hex)
-        decided = self.folder / "_batches" / batch.run_id / batch.batch_id
-        is_new = not decided.exists()
-        if is_new:
-            with decided.staged() as staged:
-                rows.write.partitionBy("destination").parquet(staged.path)
-        else:
-            # A stream commits its state only when the replayed rows are computed.
-            rows.write.format("noop").mode("append").save()
+        batch = batch or Batch(str(uuid.uuid4()))
+        decided = self.folder / "_batches" / batch.path
+        is_new = _write_once(rows, decided, "destination")
         for part in decided.names():
-            table = self.folder / part.removeprefix("destination=")
-            (decided / part).move_to(table / f"run_id={batch.run_id}/batch_id={batch.batch_id}")
+            table = self.tables[part.removeprefix("destination=")]
+            (decided / part).move_to(table.folder / batch.path)
         return is_new
 
     def read(self, name: str) -> DataFrame:
-        """A table's own columns, followed by ``run_id`` and ``batch_id``."""
-        schema = f"{self.schemas[name]}, run_id string, batch_id bigint"
-        return self.folder.spark.read.schema(schema).parquet((self.folder / name).path)
+        return self.tables[name].read()
 
 
 class VersionedTable:
@@ -120,3 +130,13 @@ class VersionedTable:
         with target.staged() as staged:
             frame.write.parquet(staged.path)
         return self.folder.spark.read.schema(frame.schema).parquet(target.path)
+
+
+def _write_once(rows: DataFrame, target: Folder, *partition_by: str) -> bool:
+    if target.exists():
+        # A stream commits its state only when the replayed rows are computed.
+        rows.write.format("noop").mode("append").save()
+        return False
+    with target.staged() as staged:
+        rows.write.parquet(staged.path, partitionBy=list(partition_by))
+    return True

@@ -9,7 +9,7 @@ from cardsieve.schema import PREDICTOR_COLUMNS
 from cardsieve.sources.exports import ExportTables, number_lines, scan_files
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.messages import parse_messages
-from cardsieve.sources.tables import TableSet
+from cardsieve.sources.tables import BatchTable
 from cardsieve.streaming.queries import TRIGGER_SECONDS, start_stream
 
 
@@ -55,13 +55,11 @@ def load_report(tables: ExportTables) -> DataFrame:
 
 def start_validator(
     messages: DataFrame,
-    tables: TableSet,
+    dead_letters: BatchTable,
     checkpoint: Folder,
     interval: float | None = TRIGGER_SECONDS,
 ) -> StreamingQuery:
-    """Keep the stream's faulty messages, with their payloads, in the table ``dead_letter``."""
+    """Keep the stream's faulty messages, with their fault and their payload."""
     faulty = parse_messages(messages).where("fault IS NOT NULL")
-    routed = faulty.selectExpr(
-        *messages.columns, "fault", "bad_field", "'dead_letter' AS destination"
-    )
-    return start_stream(routed, tables.append, checkpoint, interval)
+    kept = faulty.select(*messages.columns, "fault", "bad_field")
+    return start_stream(kept, dead_letters.append, checkpoint, interval)

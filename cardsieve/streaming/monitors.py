@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.operators.frames import local_frame
 from cardsieve.sources.folders import Folder
-from cardsieve.sources.tables import Batch, TableSet
+from cardsieve.sources.tables import BatchTable
 from cardsieve.streaming.queries import TRIGGER_SECONDS, start_stream
 
 
@@ -24,10 +24,11 @@ class MetricsTable:
         self.aggregate = aggregate
         self.key = key
         self.folder = folder
-        self._changes = TableSet(folder, {"changes": aggregate.schema.toNullable().toDDL()})
+        self._changes = BatchTable(folder / "changes", aggregate.schema.toNullable().toDDL())
 
     def start(self, interval: float | None = TRIGGER_SECONDS) -> StreamingQuery:
-        return start_stream(self.aggregate, self._update, self.folder / "checkpoint", interval)
+        checkpoint = self.folder / "checkpoint"
+        return start_stream(self.aggregate, self._changes.append, checkpoint, interval)
 
     def catch_up(self) -> DataFrame:
         """Work off what the source holds now and return the table."""
@@ -36,10 +37,7 @@ class MetricsTable:
 
     def read(self) -> DataFrame:
         last = F.expr(f"max_by(struct({', '.join(self.aggregate.columns)}), batch_id) AS last")
-        return self._changes.read("changes").groupBy(self.key).agg(last).select("last.*")
-
-    def _update(self, changed: DataFrame, batch: Batch) -> None:
-        self._changes.append(changed.selectExpr("*", "'changes' AS destination"), batch)
+        return self._changes.read().groupBy(self.key).agg(last).select("last.*")
 
 
 class ProgressLog:

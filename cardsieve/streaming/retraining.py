@@ -16,7 +16,7 @@ from cardsieve.operators.frames import local_frame
 from cardsieve.schema import FIELD_COLUMNS, FIELD_SCHEMA, PREDICTOR_COLUMNS, PREDICTORS
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.messages import events_of
-from cardsieve.sources.tables import Batch, TableSet
+from cardsieve.sources.tables import Batch, BatchTable
 
 log = logging.getLogger(__name__)
 
@@ -63,12 +63,12 @@ class DriftWatcher:
         self.name = name
         self.recipe = recipe
         self.limit = limit
-        self.tables = TableSet(folder, {"traffic": f"msg_id bigint, {FIELD_SCHEMA}", "checks": _CHECK})
+        self.traffic = BatchTable(folder / "traffic", f"msg_id bigint, {FIELD_SCHEMA}")
+        self.checks = BatchTable(folder / "checks", _CHECK)
         self._baseline: FeatureBaseline | None = None
 
     def __call__(self, messages: DataFrame, batch: Batch) -> None:
-        events = events_of(messages).selectExpr("msg_id", *FIELD_COLUMNS, "'traffic' AS destination")
-        self.tables.append(events, batch)
+        self.traffic.append(events_of(messages).select("msg_id", *FIELD_COLUMNS), batch)
         arrived = self._traffic_of(batch)
         self._baseline = self._baseline or self._fit_baseline(batch.run_id)
         compared = self._baseline.compare(arrived).where(
@@ -81,20 +81,19 @@ class DriftWatcher:
         drifted = beyond_chance > self.limit
         if drifted:
             log.info("batch %d: %s drifted (PSI %.4f), retraining", batch.batch_id, feature, psi)
-            rows = history_with_traffic(self.history, self.tables.read("traffic"))
+            rows = history_with_traffic(self.history, self.traffic.read())
             deploy_fitted(Trainer(rows).fit(self.recipe), self.models, self.name)
             self._baseline = None
         check = (arrived.count(), feature, psi, drifted, self.models.current_version(self.name))
-        entry = local_frame(messages.sparkSession, [check], _CHECK)
-        self.tables.append(entry.selectExpr("*", "'checks' AS destination"), batch)
+        self.checks.append(local_frame(messages.sparkSession, [check], _CHECK), batch)
 
     def _traffic_of(self, batch: Batch) -> DataFrame:
-        return self.tables.read("traffic").where(
+        return self.traffic.read().where(
             f"run_id = {string(batch.run_id)} AND batch_id = {batch.batch_id}"
         )
 
     def _fit_baseline(self, run_id: str) -> FeatureBaseline:
-        retrained = self.tables.read("checks").where(f"retrained AND run_id = {string(run_id)}")
+        retrained = self.checks.read().where(f"retrained AND run_id = {string(run_id)}")
         last = retrained.selectExpr("max(batch_id)").first()[0]
         rows = self.history if last is None else self._traffic_of(Batch(run_id, last))
         return FeatureBaseline.fit(rows, WATCHED)

@@ -2,16 +2,17 @@
 
 import logging
 import time
+import uuid
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.identity import derived_uuid
 from cardsieve.functions.literals import double, timestamp
 from cardsieve.functions.times import utc_now
 from cardsieve.operators.ranking import number_rows
-from cardsieve.sources.exports import LINE_COLUMNS, parse_lines, rejection_columns
+from cardsieve.sources.exports import parse_lines, rejected_of
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.messages import payload_of_record
 from cardsieve.sources.tables import write_table
@@ -90,20 +91,21 @@ def send_exports(
     The executors do the sending. A paced run publishes one slice of the schedule at a time.
     """
     parsed = parse_lines(lines)
-    rejected = parsed.where("line_kind = 'rejected'")
-    rejected.selectExpr(*LINE_COLUMNS, *rejection_columns()).write.parquet(quarantine.path, "append")
+    rejected = write_table(rejected_of(parsed), quarantine / f"run_id={uuid.uuid4()}")
+    records = lines.where("line_no > 1").count() - rejected.count()
+    sent = min(records, limit) if limit else records
 
     messages = as_messages(parsed)
     if rate or limit:
         messages = schedule(messages, rate, limit, slice_seconds)
+    slices = [messages]
     if rate:
         # Sorted Parquet lets each slice read only its own row groups.
         outbox = write_table(messages, new_folder(lines.sparkSession, "outbox"))
-        slices = outbox.selectExpr("coalesce(max(slice_no) + 1, 0)").first()[0]
-        due = paced(range(slices), slice_seconds)
-        sent = sum(_publish(topic, outbox.where(f"slice_no = {number}")) for number in due)
-    else:
-        sent = _publish(topic, messages)
+        count = outbox.selectExpr("coalesce(max(slice_no) + 1, 0)").first()[0]
+        slices = (outbox.where(f"slice_no = {number}") for number in range(count))
+    for due in paced(slices, slice_seconds):
+        topic.publish(due.selectExpr("*", f"{timestamp(utc_now())} AS sent_at"))
     log.info("sent %d events", sent)
     return sent
 
@@ -114,10 +116,3 @@ def paced(items: Iterable, seconds: float) -> Iterator:
     for number, item in enumerate(items):
         time.sleep(max(0.0, start + number * seconds - time.monotonic()))
         yield item
-
-
-def _publish(topic: Topic, messages: DataFrame) -> int:
-    observation = Observation()
-    stamped = messages.selectExpr("*", f"{timestamp(utc_now())} AS sent_at")
-    topic.publish(stamped.observe(observation, F.expr("count(*) AS sent")))
-    return observation.get.get("sent", 0)
