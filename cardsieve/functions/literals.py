@@ -1,12 +1,15 @@
 """Python values as SQL literals."""
 
+import math
 from collections.abc import Iterable
 from datetime import datetime
 
 
 def double(value: float | None) -> str:
     """A double with every bit kept; a plain ``0.1`` would be read as a decimal."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def string(value: str) -> str:

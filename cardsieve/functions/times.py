@@ -2,11 +2,23 @@
 
 from datetime import UTC, datetime
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def from_instant(instant: str) -> str:
+    """A ``timestamp`` as the zone-less time that a clock in UTC shows."""
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})"
+
+
+def to_instant(time: str) -> str:
+    """The inverse of ``from_instant``, for systems that have no zone-less type."""
+    return f"timestamp_micros(bigint({_seconds_between(_EPOCH, time)} * 1000000))"
+
+
 def day(time: str) -> str:
     return f"CAST({time} AS date)"
 
@@ -22,4 +34,8 @@ def week_start(time: str) -> str:
 
 def millis_between(start: str, end: str) -> str:
     """``end - start`` in milliseconds, with microseconds as the fraction."""
-    return f"double(CAST({end} - {start} AS decimal(18, 6)) * 1000)"
+    return f"double({_seconds_between(start, end)} * 1000)"
+
+
+def _seconds_between(start: str, end: str) -> str:
+    return f"CAST({end} - {start} AS decimal(18, 6))"

@@ -1,15 +1,21 @@
 """Depth-two boosted trees that stop when the validation ROC AUC no longer rises.
 
-MLlib's boosting stops on loss only and cannot continue a fit, so this trainer runs second-order
-boosting (Chen and Guestrin, KDD 2016) as Spark jobs, at one pass over the train rows per round:
-tasks sum gradients per feature bin on both sides of the root, and only those sums leave them.
-They give the two lower splits and the exact leaves, and also choose the next round's root.
+MLlib's boosting stops on loss only, cannot continue a fit, and scans the rows twice per round.
+This is second-order boosting with proposed splits (Chen and Guestrin, KDD 2016), arranged so that
+a *stretch* of rounds takes two aggregations:
+
+1. Gradients summed per feature bin give a shortlist of promising splits.
+2. Gradients summed per *cell*, a combination of sides of those splits, are all that the trees of
+   the stretch need, since none of them can tell two rows of a cell apart.
+
+Neither result grows with the rows. Leaf values lie on a grid, so there are few distinct scores
+and each round's exact AUC comes from a histogram, without a sort.
 """
 
 import logging
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,13 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.identity import random_key
-from cardsieve.models.scoring import Feature, SavedModel
-from cardsieve.models.trees import NODE_SCHEMA
+from cardsieve.functions.numbers import finite
+from cardsieve.models.scoring import Feature, SavedModel, feature_matrix
+from cardsieve.models.trees import NODE_SCHEMA, Tree
 from cardsieve.operators.balancing import ClassCounts
 from cardsieve.operators.frames import melt
-from cardsieve.operators.metrics import exact_auc
-from cardsieve.operators.preprocessing import Preprocessor
+from cardsieve.operators.metrics import discrete_auc
 from cardsieve.operators.quantiles import sketched_quantiles
 from cardsieve.operators.splitting import SEED
 from cardsieve.schema import PREDICTORS, columns_of
@@ -35,14 +40,16 @@ log = logging.getLogger(__name__)
 REPORT_EVERY = 50
 
 _BINS = 256
-_FEWEST_ROWS_PER_TASK = 50_000
-_MOST_ROWS_PER_TASK = 4_000_000
-# Up to this many tasks return their sums (256 kB each) directly; more are added up in a shuffle.
-_DIRECT_TASKS = 64
+_FOLDS = 5
+_LEAF_GRID = 2.0**-12
+_CHILDREN = np.array([[1, 2], [3, 4], [5, 6], [3, 3], [4, 4], [5, 5], [6, 6]])
+_SUMS = ("frauds", "chances", "squares")
 
 
 @dataclass(frozen=True)
 class BoosterSettings:
+    """``row_share`` is rounded to fifths. A stretch has at most ``2 ** shortlist`` cells."""
+
     learning_rate: float = 0.039
     row_share: float = 0.8
     feature_share: float = 0.9
@@ -50,8 +57,14 @@ class BoosterSettings:
     patience: int = 50
     leaf_penalty: float = 1.0
     min_leaf_weight: float = 1.0
+    shortlist: int = 14
     seed: int = SEED
 
+    @property
+    def stretch(self) -> int:
+        """Rounds per shortlist. Patience must not run out before a fresh one had its chance."""
+        return max(1, min(self.patience // 2, int(1 / self.learning_rate)))
+
 
 @dataclass(frozen=True)
 class BoosterFit:
@@ -64,26 +77,13 @@ class BoosterFit:
     valid_auc: dict[int, float | None]
 
 
-class _Split(NamedTuple):
-    """Rows go right if their bin is above ``bin``. The default sends all of them left."""
-
-    feature: int = 0
-    bin: int = _BINS - 1
-
-    def goes_right(self, bins: np.ndarray) -> np.ndarray:
-        return bins[self.feature] > self.bin
+class _Block(NamedTuple):
+    """A few thousand rows of one split. ``bins`` has one matrix row per feature."""
 
-
-class _Tree(NamedTuple):
-    root: _Split
-    left: _Split
-    right: _Split
-    leaves: np.ndarray
-
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        side = self.root.goes_right(bins)
-        lower = (side & self.right.goes_right(bins)) | (~side & self.left.goes_right(bins))
-        return self.leaves.take(2 * side.view(np.uint8) + lower)
+    split: str
+    first_id: int
+    labels: np.ndarray
+    bins: np.ndarray
 
 
 def reported_rounds(last: int) -> list[int]:
@@ -96,184 +96,195 @@ def fit_booster(
     names: Sequence[str] = PREDICTORS,
     settings: BoosterSettings = BoosterSettings(),
 ) -> BoosterFit:
-    """Fit to the rows whose ``split`` is 'train' and stop by those whose ``split`` is 'valid'."""
+    """Fit to the rows whose ``split`` is 'train' and stop by those whose ``split`` is 'valid'.
+
+    A missing value is treated like the estimated median of the train rows.
+    """
     train = rows.where("split = 'train'")
-    preprocessor = Preprocessor.fit(train, names)
-    edges = _bin_edges(preprocessor.apply(train), names)
     counts = ClassCounts.of(train)
     prior = math.log((counts.frauds + 0.5) / (counts.non_frauds + 0.5))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        1, min(cores, sum(counts) // _FEWEST_ROWS_PER_TASK), sum(counts) // _MOST_ROWS_PER_TASK
-    )
-    used = preprocessor.apply(rows.where("split IN ('train', 'valid')"))
-    state = checkpoint(_binned(used, names, edges, prior).repartition(tasks))
-
-    grower = _Grower(settings, len(names), tasks)
+    edges = _bin_edges(train, names)
+    features = tuple(map(Feature, names, edges[:, _BINS // 2 - 1].tolist()))
+    blocks = checkpoint(_pack(rows.where("split IN ('train', 'valid')"), features, edges))
+
+    random = np.random.default_rng(settings.seed)
     trees, aucs, best = [], {"train": {}, "valid": {}}, 1
-    while len(trees) < min(settings.max_rounds, best + settings.patience):
-        if trees:
-            state = checkpoint(_advanced(state, grower.recent))
-        # Overshooting the stop a little is cheaper than measuring after every few rounds.
-        until = max(best + settings.patience, len(trees) + settings.patience // 2)
-        recent = grower.grow(state, min(settings.max_rounds, until) - len(trees))
-        for round_no, split, auc in _measure(state, recent, len(trees)):
+    while len(trees) < (stop := min(settings.max_rounds, best + settings.patience)):
+        measured = len(trees)
+        while len(trees) < stop:
+            trees += _grow_stretch(blocks, prior, trees, len(names), settings, random)
+        for round_no, split, auc in _measure(blocks, trees[: settings.max_rounds], measured):
             aucs[split][round_no] = auc
-        trees += recent
         best = _best_round(aucs["valid"], settings.patience)
 
-    stop = min(settings.max_rounds, best + settings.patience)
     for round_no in reported_rounds(stop):
         train_auc, valid_auc = (aucs[split].get(round_no) for split in ("train", "valid"))
         log.info("boosting round %d: train AUC %s, valid AUC %s", round_no, train_auc, valid_auc)
-    features = tuple(Feature(feature.name, feature.fill) for feature in preprocessor.features)
     model = SavedModel(name, "boosted", prior, features, _as_nodes(trees[:best], names, edges))
     return BoosterFit(model, best, stop, aucs["train"], aucs["valid"])
 
 
-class _Grower:
-    """Grows trees on top of the margins that the state holds."""
-
-    def __init__(self, settings: BoosterSettings, width: int, tasks: int):
-        self.settings, self.width, self.tasks = settings, width, tasks
-        self.random = np.random.default_rng(settings.seed)
-        self.recent: list[_Tree] = []
-        self.root_sums: np.ndarray | None = None
-
-    def grow(self, state: DataFrame, count: int) -> list[_Tree]:
-        train = state.where("split = 'train'").drop("split").persist()
-        self.recent = []
-        try:
-            if self.root_sums is None:
-                self.root_sums = self._sum_gradients(train, _Split())[0]
-            for _ in range(count):
-                self.recent.append(self._next_tree(train))
-        finally:
-            train.unpersist()
-        return self.recent
-
-    def _next_tree(self, train: DataFrame) -> _Tree:
-        sampled = max(1, round(self.width * self.settings.feature_share))
-        allowed = self.random.permutation(self.width) < sampled
-        root, _ = self._best_split(self.root_sums, allowed)
-        sides = self._sum_gradients(train, root)
-        splits, leaves = [], []
-        for sums in sides:
-            split, (gradient, weight) = self._best_split(sums, allowed)
-            steps = -self.settings.learning_rate * gradient / (weight + self.settings.leaf_penalty)
-            # The steps will move the gradients; allow for that before choosing the next root.
-            sums[0] += sums[1] * (steps @ weight) / max(weight.sum(), sys.float_info.min)
-            splits.append(split)
-            leaves.extend(steps)
-        self.root_sums = sides.sum(axis=0)
-        return _Tree(root, *splits, np.array(leaves))
-
-    def _best_split(self, sums: np.ndarray, allowed: np.ndarray) -> tuple[_Split, np.ndarray]:
-        """The split that lowers the loss most, and its two parts' gradients and weights."""
-        left = sums.cumsum(axis=2)
-        parts = np.stack([left, left[:, :, -1:] - left], axis=1)
-        gradient, weight = parts
-        quality = (gradient**2 / (weight + self.settings.leaf_penalty)).sum(axis=0)
-        usable = allowed[:, None] & (weight.min(axis=0) >= self.settings.min_leaf_weight)
-        usable[_Split()] = True
-        split = _Split(*divmod(int(np.where(usable, quality, -1).argmax()), _BINS))
-        return split, parts[:, :, split.feature, split.bin]
-
-    def _sum_gradients(self, train: DataFrame, root: _Split) -> np.ndarray:
-        """Over a fresh sample of rows: sums by side, gradient or weight, feature and bin."""
-        trees, width, share = list(self.recent), self.width, self.settings.row_share
-        mixer = self.random.integers(2**64, dtype=np.uint64) | np.uint64(1)
-
-        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros((2, 2, width, _BINS))
-            for batch in batches:
-                bins = _bins_of(batch["bins"], width)
-                margin = sum((tree.predict(bins) for tree in trees), batch["margin"].to_numpy())
-                chance = 0.5 + 0.5 * np.tanh(margin / 2)
-                drawn = batch["draw"].to_numpy().view(np.uint64) * mixer <= share * 2.0**64
-                terms = drawn * (chance - batch["is_fraud"].to_numpy()), drawn * chance * (1 - chance)
-                side_start = root.goes_right(bins) * _BINS
-                for feature, cell in enumerate(row + side_start for row in bins):
-                    for kind, term in enumerate(terms):
-                        sums[:, kind, feature] += np.bincount(cell, term, 2 * _BINS).reshape(2, -1)
-            yield pa.record_batch({"total": sums.ravel()})
-
-        partial = train.mapInArrow(task_sums, "total double")
-        return _add_up(partial, 4 * width * _BINS, self.tasks).reshape(2, 2, width, _BINS)
-
-
-def _add_up(partial: DataFrame, size: int, tasks: int) -> np.ndarray:
-    """Add the tasks' vectors; each task's is the column ``total`` of its ``size`` rows."""
-    if tasks > _DIRECT_TASKS:
-        placed = partial.selectExpr(f"monotonically_increasing_id() % {2**33} AS place", "total")
-        summed = placed.groupBy("place").agg(F.expr("sum(total) AS total"))
-        return np.array(summed.toArrow().sort_by("place")["total"])
-    return partial.toArrow()["total"].to_numpy().reshape(-1, size).sum(axis=0)
-
-
-def _bin_edges(filled: DataFrame, names: Sequence[str]) -> np.ndarray:
+def _bin_edges(rows: DataFrame, names: Sequence[str]) -> np.ndarray:
     """Per feature, each bin's highest value. The bins hold about equal numbers of rows."""
-    quantiles = sketched_quantiles("value", [step / _BINS for step in range(1, _BINS)])
-    edges = np.full((len(names), _BINS), sys.float_info.max)
-    per_slot = melt(filled, columns_of(names)).groupBy("slot").agg(F.expr(quantiles))
-    for slot, found in per_slot.collect():
-        edges[slot, :-1] = found
+    steps = [step / _BINS for step in range(1, _BINS)]
+    quantiles = F.expr(sketched_quantiles("value", steps, accuracy=4 * _BINS))
+    values = melt(rows, map(finite, columns_of(names)))
+    edges = np.zeros((len(names), _BINS))
+    edges[:, -1] = sys.float_info.max
+    for slot, found in values.groupBy("slot").agg(quantiles).collect():
+        edges[slot, :-1] = found or 0
     return edges
 
 
-def _binned(filled: DataFrame, names: Sequence[str], edges: np.ndarray, prior: float) -> DataFrame:
-    """The state of the fit: per row its label, margin so far, a random key and a byte per bin."""
-
-    @F.arrow_udf("binary")
-    def to_bins(*columns: pa.Array) -> pa.Array:
-        bins = [np.searchsorted(upper, c.to_numpy()) for upper, c in zip(edges, columns)]
-        packed = pa.py_buffer(np.stack(bins, axis=1).astype(np.uint8))
-        rows = pa.Array.from_buffers(pa.binary(len(columns)), len(columns[0]), [None, packed])
-        return rows.cast(pa.binary())
-
-    return filled.select(
-        "split",
-        "is_fraud",
-        F.lit(prior).alias("margin"),
-        F.expr(f"{random_key('row_id', 'boosting', 0)} AS draw"),
-        to_bins(*columns_of(names)).alias("bins"),
-    )
+def _pack(rows: DataFrame, features: Sequence[Feature], edges: np.ndarray) -> DataFrame:
+    """The rows as blocks with a byte per value, which are cheap to scan again and again."""
+    columns, fills = columns_of(f.name for f in features), [f.fill for f in features]
 
-
-def _bins_of(packed: pa.Array, width: int | None = None) -> np.ndarray:
-    """The packed bins of some rows as a matrix with one row per feature."""
-    width = width or len(packed[0].as_py())
-    fixed = packed.cast(pa.binary(width))
-    values = np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width)
-    return np.ascontiguousarray(values.reshape(-1, width).T)
-
-
-def _advanced(state: DataFrame, trees: Sequence[_Tree]) -> DataFrame:
-    @F.arrow_udf("double")
-    def advance(margins: pa.Array, packed: pa.Array) -> pa.Array:
-        bins = _bins_of(packed)
-        return pa.array(sum((tree.predict(bins) for tree in trees), margins.to_numpy()))
-
-    return state.withColumn("margin", advance("margin", "bins"))
-
-
-def _measure(state: DataFrame, trees: Sequence[_Tree], done: int) -> list[tuple]:
-    """The exact AUC after each of the trees: always on 'valid', on 'train' when it is reported."""
-    reported = reported_rounds(done + len(trees))
-
-    def margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins, margin = _bins_of(batch["bins"]), batch["margin"].to_numpy()
-            labels = batch.select(["split", "is_fraud"])
-            is_valid = pa.compute.equal(batch["split"], "valid")
-            for round_no, tree in enumerate(trees, done + 1):
-                margin = margin + tree.predict(bins)
-                scored = labels.append_column("margin", pa.array(margin))
-                scored = scored.append_column("round_no", pa.repeat(round_no, len(margin)))
-                yield scored if round_no in reported else scored.filter(is_valid)
-
-    scored = state.mapInArrow(margins, "split string, is_fraud int, margin double, round_no bigint")
-    return exact_auc(scored, "margin", ["round_no", "split"]).drop("frauds", "non_frauds").collect()
+            values = feature_matrix([batch[column] for column in columns], fills)
+            bins = np.array(list(map(np.searchsorted, edges, values)), np.uint8)
+            ids, labels = batch["row_id"].to_numpy(), batch["is_fraud"].to_numpy().astype(np.uint8)
+            splits = batch["split"].to_numpy(zero_copy_only=False)
+            for split in sorted(set(splits)):
+                own = splits == split
+                block = (split, ids[own][0], labels[own].tobytes(), bins[:, own].tobytes())
+                yield pa.record_batch([[value] for value in block], names=_Block._fields)
+
+    return rows.mapInArrow(pack, "split string, first_id bigint, labels binary, bins binary")
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        labels, bins = (np.frombuffer(row[name], np.uint8) for name in ("labels", "bins"))
+        yield _Block(row["split"], row["first_id"], labels, bins.reshape(-1, len(labels)))
+
+
+def _grow_stretch(
+    blocks: DataFrame,
+    prior: float,
+    trees: Sequence[Tree],
+    width: int,
+    settings: BoosterSettings,
+    random: np.random.Generator,
+) -> list[Tree]:
+    def feature_and_bin(block: _Block) -> np.ndarray:
+        return block.bins + _BINS * np.arange(width)[:, None]
+
+    frauds, chances, squares = _sum_by(feature_and_bin, width * _BINS, blocks, prior, trees)
+    up_to_bin = np.reshape([chances - frauds, chances - squares], (2, width, _BINS)).cumsum(axis=2)
+    gains = _gains(up_to_bin, up_to_bin[:, :, -1:], settings)
+    features = np.argsort(-gains.max(axis=1), kind="stable")[: settings.shortlist]
+    bins = gains.argmax(axis=1)[features].astype(np.uint8)
+    deal = int(random.integers(2**32))
+
+    def cell_and_fold(block: _Block) -> np.ndarray:
+        cell = (1 << np.arange(len(features))) @ (block.bins[features] > bins[:, None])
+        dealer = np.random.default_rng([deal, abs(block.first_id)])
+        return cell[None] * _FOLDS + dealer.integers(_FOLDS, size=len(cell))
+
+    cells = _sum_by(cell_and_fold, _FOLDS << len(features), blocks, prior, trees)
+    return list(_boost_cells(cells, features, bins, width, settings, random))
+
+
+def _sum_by(
+    keys_of: Callable[[_Block], np.ndarray],
+    size: int,
+    blocks: DataFrame,
+    prior: float,
+    trees: Sequence[Tree],
+) -> np.ndarray:
+    """Per key below ``size``, the train rows' sums of label, fraud probability and its square.
+
+    ``keys_of`` gives a matrix with one or more keys for each row of a block.
+    """
+
+    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(_SUMS), size))
+        for block in _unpack(batches):
+            keys, chance = keys_of(block), _sigmoid(prior + _leaf_sums(block, trees))
+            for total, term in zip(sums, (block.labels, chance, chance**2)):
+                total += np.bincount(keys.ravel(), np.tile(term, len(keys)), size)
+        used = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([used, *sums[:, used]], names=["key", *_SUMS])
+
+    schema = ", ".join(["key bigint", *(f"{name} double" for name in _SUMS)])
+    per_task = blocks.where("split = 'train'").mapInArrow(task_sums, schema)
+    keys, *found = per_task.groupBy("key").sum(*_SUMS).toArrow().columns
+    sums = np.zeros((len(_SUMS), size))
+    sums[:, keys.to_numpy()] = [column.to_numpy() for column in found]
+    return sums
+
+
+def _boost_cells(
+    sums: np.ndarray,
+    features: np.ndarray,
+    bins: np.ndarray,
+    width: int,
+    settings: BoosterSettings,
+    random: np.random.Generator,
+) -> Iterator[Tree]:
+    """Grow the trees of a stretch, each on some of the folds and some of the features.
+
+    A cell stands for equal rows whose number and probability give the same gradient and weight.
+    """
+    keys = np.flatnonzero(sums.any(axis=0))
+    frauds, chances, squares = sums[:, keys]
+    sizes, margins = chances**2 / squares, np.log(squares / (chances - squares))
+    # One more split sends all rows left, for a node that no other split can divide.
+    features, bins = np.append(features, 0), np.append(bins, np.uint8(_BINS - 1))
+    sides = (keys // _FOLDS >> np.arange(len(features))[:, None]) & 1
+    is_left = 1.0 - sides.T
+
+    def best_split(terms: np.ndarray, is_drawn: np.ndarray) -> int:
+        gains = _gains(terms @ is_left, terms.sum(axis=1, keepdims=True), settings)
+        return int(np.append(np.where(is_drawn, gains, -1)[:-1], 0).argmax())
+
+    for _ in range(settings.stretch):
+        folds = random.permutation(_FOLDS) < round(_FOLDS * settings.row_share)
+        is_drawn = (random.permutation(width) < round(width * settings.feature_share))[features]
+        chance = _sigmoid(margins)
+        terms = folds[keys % _FOLDS] * [sizes * chance - frauds, sizes * chance * (1 - chance)]
+        root = best_split(terms, is_drawn)
+        left, right = (best_split(terms * (sides[root] == side), is_drawn) for side in (0, 1))
+        leaf = np.where(sides[root], 2 + sides[right], sides[left])
+        gradient, weight = (np.bincount(leaf, term, 4) for term in terms)
+        steps = -settings.learning_rate * gradient / (weight + settings.leaf_penalty)
+        steps = np.round(steps / _LEAF_GRID) * _LEAF_GRID
+        margins += steps[leaf]
+        splits = [root, left, right, -1, -1, -1, -1]
+        yield Tree(0, features[splits], bins[splits], _CHILDREN, np.pad(steps, (3, 0)), 2, 0)
+
+
+def _gains(left: np.ndarray, whole: np.ndarray, settings: BoosterSettings) -> np.ndarray:
+    """How much splits lower the loss, from gradient and weight sums; -1 if a side is too light."""
+
+    def quality(sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (sums[1] + settings.leaf_penalty)
+
+    right = whole - left
+    is_heavy = np.minimum(left[1], right[1]) >= settings.min_leaf_weight
+    return np.where(is_heavy, quality(left) + quality(right) - quality(whole), -1)
+
+
+def _measure(blocks: DataFrame, trees: Sequence[Tree], measured: int) -> list[tuple]:
+    """The AUC after each tree beyond the first ``measured``; on 'train' only if it is reported."""
+    reported = reported_rounds(len(trees))
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _unpack(batches):
+            score, count = _leaf_sums(block, trees[:measured]), len(block.labels)
+            known = {"is_valid": [block.split == "valid"] * count, "is_fraud": block.labels}
+            known = pa.record_batch(known, pa.schema({"is_valid": "bool", "is_fraud": "int32"}))
+            for round_no, tree in enumerate(trees[measured:], measured + 1):
+                score = score + tree.predict(block.bins)
+                if block.split == "valid" or round_no in reported:
+                    scored = known.append_column("score", pa.array(score))
+                    yield scored.append_column("round_no", pa.repeat(round_no, count))
+
+    schema = "is_valid boolean, is_fraud int, score double, round_no bigint"
+    aucs = discrete_auc(blocks.mapInArrow(scores, schema), "score", ["round_no", "is_valid"])
+    return aucs.selectExpr("round_no", "IF(is_valid, 'valid', 'train')", "auc").collect()
 
 
 def _best_round(valid_auc: dict[int, float | None], patience: int) -> int:
@@ -285,12 +296,22 @@ def _best_round(valid_auc: dict[int, float | None], patience: int) -> int:
     return best
 
 
-def _as_nodes(trees: Sequence[_Tree], names: Sequence[str], edges: np.ndarray) -> pa.Table:
-    nodes = []
-    for tree_no, (*splits, leaves) in enumerate(trees):
-        for node_no, split in enumerate(splits):
-            children = 2 * node_no + 1, 2 * node_no + 2
-            nodes.append((tree_no, node_no, False, names[split.feature], edges[split], *children, 0))
-        for node_no, value in enumerate(leaves, len(splits)):
-            nodes.append((tree_no, node_no, True, "", 0.0, -1, -1, value))
+def _leaf_sums(block: _Block, trees: Sequence[Tree]) -> np.ndarray:
+    return sum((tree.predict(block.bins) for tree in trees), np.zeros(len(block.labels)))
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    """Kept away from 0 and 1, so that every row has some weight."""
+    return 1 / (1 + np.exp(-margins.clip(-20, 20)))
+
+
+def _as_nodes(trees: Sequence[Tree], names: Sequence[str], edges: np.ndarray) -> pa.Table:
+    """The trees as rows of the model folder, with values in place of bins."""
+    nodes = [
+        (tree_no, node, left == node, names[feature], edges[feature, bin_no], left, right, value)
+        for tree_no, tree in enumerate(trees)
+        for node, (feature, bin_no, (left, right), value) in enumerate(
+            zip(tree.feature, tree.threshold, tree.children, tree.value)
+        )
+    ]
     return pa.table([list(column) for column in zip(*nodes)], schema=NODE_SCHEMA)

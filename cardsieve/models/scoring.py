@@ -5,6 +5,7 @@ Scoring is a projection: it needs no shuffle, and works alike on tables and stre
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.literals import double
 from cardsieve.functions.numbers import is_finite
-from cardsieve.models.trees import Trees
+from cardsieve.models.trees import Tree, build_trees
 from cardsieve.operators.joins import lookup_join
 from cardsieve.schema import column_of, columns_of
 
@@ -75,6 +76,10 @@ class SavedModel:
     def gives_probability(self) -> bool:
         return self.kind != "margin"
 
+    @cached_property
+    def trees(self) -> list[Tree]:
+        return build_trees(self.nodes, self.feature_names)
+
     def filled_inputs(self) -> list[str]:
         """The features in the model's order as SQL, with its fill values for missing ones."""
         return [
@@ -84,14 +89,13 @@ class SavedModel:
 
     def score(self) -> Column:
         if self.kind == "forest":
-            trees = Trees.from_nodes(self.nodes, self.feature_names)
-            return self._leaf_sum(trees) / len(trees)
+            return self._leaf_sum() / len(self.trees)
         return self.margin() if self.kind == "margin" else 1.0 / (1.0 + F.exp(-self.margin()))
 
     def margin(self) -> Column:
         """The log-odds of a linear or boosted model, or the raw output of a margin model."""
         if self.kind != "linear":
-            return self.intercept + self._leaf_sum(Trees.from_nodes(self.nodes, self.feature_names))
+            return self.intercept + self._leaf_sum()
         terms = [
             f"{double(f.weight)} * ({value} / {double(_HEADROOM)} - {double(f.center / _HEADROOM)})"
             f" / {double(f.spread)}"
@@ -99,13 +103,14 @@ class SavedModel:
         ]
         return F.expr(f"{double(self.intercept)} + ({' + '.join(terms)}) * {double(_HEADROOM)}")
 
-    def _leaf_sum(self, trees: Trees) -> Column:
-        """Thousands of nodes are too many for generated code, so numpy walks them, per batch."""
-        fills = np.array([[feature.fill] for feature in self.features])
+    def _leaf_sum(self) -> Column:
+        """Thousands of nodes are too many for generated code, so numpy evaluates them."""
+        trees, fills = self.trees, [feature.fill for feature in self.features]
 
         @F.arrow_udf("double")
         def leaf_sum(*columns: pa.Array) -> pa.Array:
-            return pa.array(trees.leaf_sums(_feature_rows(columns, fills)))
+            features = feature_matrix(columns, fills)
+            return pa.array(sum(tree.predict(features) for tree in trees))
 
         return _call_once(leaf_sum, self.feature_names)
 
@@ -157,7 +162,7 @@ class CustomModel:
 
         @F.arrow_udf("double")
         def custom_score(*columns: pa.Array) -> pa.Array:
-            answer = np.asarray(predict(_feature_rows(columns, np.nan).T), np.float64)
+            answer = np.asarray(predict(feature_matrix(columns, np.nan).T), np.float64)
             return pa.array(answer if answer.ndim == 1 else answer[:, -1])
 
         return _call_once(custom_score, self.feature_names)
@@ -189,10 +194,10 @@ def rescale_per_batch(scored: DataFrame, raw_score: str, batch: str) -> DataFram
     )
 
 
-def _feature_rows(columns: Sequence[pa.Array], fills: np.ndarray | float) -> np.ndarray:
+def feature_matrix(columns: Sequence[pa.Array], fills: Sequence[float] | float) -> np.ndarray:
     """A matrix with one row per feature, and ``fills`` in place of missing values."""
     values = np.array([column.to_numpy(zero_copy_only=False) for column in columns], np.float64)
-    return np.where(np.isfinite(values), values, fills)
+    return np.where(np.isfinite(values), values, np.reshape(fills, (-1, 1)))
 
 
 def _call_once(function, feature_names: Sequence[str]) -> Column:

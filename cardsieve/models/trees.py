@@ -1,4 +1,4 @@
-"""Decision trees as flat arrays, walked for a whole block of rows at a time."""
+"""Decision trees, evaluated for a whole block of rows at a time."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,62 +20,80 @@ NODE_SCHEMA = pa.schema(
     ]
 )
 
+# Looking up each row's own node costs as much as comparing all rows at this many nodes.
+_LOOKUP_COST = 14
+_MOST_SWEPT_LEVELS = 64
+
 
 @dataclass(frozen=True)
-class Trees:
-    """Arrays indexed by node. A leaf is its own child, so rows that arrive early stay there."""
+class Tree:
+    """Arrays indexed by node. A leaf is its own child, so rows that arrive early stay there.
+
+    The levels near the root have few nodes, and are *swept*: every node compares all rows.
+    On the levels below, every row looks up its own node.
+    """
 
-    roots: np.ndarray
-    depths: list[int]
+    root: int
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     value: np.ndarray
+    swept_levels: int
+    lookup_levels: int
 
-    @classmethod
-    def from_nodes(cls, nodes: pa.Table, feature_names: Sequence[str]) -> "Trees":
-        """From rows of ``NODE_SCHEMA`` in any order. Every tree starts at its node 0."""
-        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        column = {name: nodes[name].to_numpy() for name in nodes.column_names}
-        is_leaf, node_no = column["is_leaf"], column["node_no"]
-        child_no = np.stack([column["left_no"], column["right_no"]], axis=1)
-        child_no[is_leaf] = node_no[is_leaf, None]
-
-        starts = np.unique(column["tree_no"], return_index=True)[1]
-        children, roots, depths = np.empty_like(child_no), [], []
-        for start, end in zip(starts, [*starts[1:], len(nodes)]):
-            children[start:end] = start + np.searchsorted(node_no[start:end], child_no[start:end])
-            roots.append(start + np.searchsorted(node_no[start:end], 0))
-            level, depth = np.array(roots[-1:]), 0
-            while not is_leaf[level].all():
-                level, depth = np.unique(children[level]), depth + 1
-                if depth > end - start:
-                    raise ValueError(f"tree {column['tree_no'][start]} has a cycle")
-            depths.append(depth)
-
-        feature = pc.index_in(nodes["feature_name"], pa.array(feature_names)).fill_null(-1)
-        feature = np.where(is_leaf, 0, feature.to_numpy()).astype(np.int64)
-        if (feature < 0).any():
-            raise ValueError("a tree splits on a feature that its model does not name")
-        return cls(
-            np.array(roots), depths, feature, column["threshold"], children, column["leaf_value"]
-        )
-
-    def __len__(self) -> int:
-        return len(self.roots)
-
-    def leaf_sums(self, features: np.ndarray) -> np.ndarray:
-        """Per row, the sum of the leaves reached. ``features`` has one matrix row per feature.
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The leaf values of the rows. ``features`` has one matrix row per feature.
 
         A row goes left if its value is at most the threshold.
         """
         count = features.shape[1]
-        values, rows, feature_start = features.ravel(), np.arange(count), self.feature * count
-        sums = np.zeros(count)
-        for root, depth in zip(self.roots, self.depths):
-            node = root
-            for _ in range(depth):
-                goes_right = values.take(feature_start.take(node) + rows) > self.threshold.take(node)
-                node = self.children.take(2 * node + goes_right)
-            sums += self.value.take(node)
-        return sums
+        index_type = np.min_scalar_type(len(self.value)).type
+
+        def sweep(node: int, levels: int) -> np.ndarray:
+            left, right = self.children[node].tolist()
+            if not levels or left == node:
+                return index_type(node)
+            goes_right = (features[self.feature[node]] > self.threshold[node]).view(np.uint8)
+            if_left = sweep(left, levels - 1)
+            return if_left ^ (goes_right * (if_left ^ sweep(right, levels - 1)))
+
+        nodes = sweep(self.root, self.swept_levels).astype(np.intp)
+        for _ in range(self.lookup_levels):
+            values = features.take((self.feature * count).take(nodes) + np.arange(count))
+            nodes = self.children.take(2 * nodes + (values > self.threshold.take(nodes)))
+        return np.broadcast_to(self.value.take(nodes), count)
+
+
+def build_trees(nodes: pa.Table, feature_names: Sequence[str]) -> list[Tree]:
+    """The trees in rows of ``NODE_SCHEMA``, which may come in any order."""
+    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+    position = pc.index_in(nodes["feature_name"], pa.array(feature_names))
+    feature = pc.if_else(nodes["is_leaf"], 0, position)
+    if feature.null_count:
+        raise ValueError("a tree splits on a feature that its model does not name")
+    nodes = nodes.drop_columns("feature_name").append_column("feature", feature)
+    columns = {name: nodes[name].to_numpy() for name in nodes.column_names}
+    starts = np.unique(columns["tree_no"], return_index=True)[1]
+    return [
+        _build_tree({name: column[start:end] for name, column in columns.items()})
+        for start, end in zip(starts, [*starts[1:], len(nodes)])
+    ]
+
+
+def _build_tree(nodes: dict[str, np.ndarray]) -> Tree:
+    is_leaf, node_no = nodes["is_leaf"], nodes["node_no"]
+    child_no = [np.where(is_leaf, node_no, nodes[side]) for side in ("left_no", "right_no")]
+    children = np.searchsorted(node_no, np.stack(child_no, axis=1))
+    root = int(np.searchsorted(node_no, 0))
+
+    level, saved_by_sweeping = np.array([root]), [0]
+    while len(inner := level[~is_leaf[level]]):
+        if len(saved_by_sweeping) > len(node_no):
+            raise ValueError(f"tree {nodes['tree_no'][0]} has a cycle")
+        saved_by_sweeping.append(saved_by_sweeping[-1] + _LOOKUP_COST - len(inner))
+        level = np.unique(children[inner])
+    swept = int(np.argmax(saved_by_sweeping[:_MOST_SWEPT_LEVELS]))
+    looked_up = len(saved_by_sweeping) - 1 - swept
+    return Tree(
+        root, nodes["feature"], nodes["threshold"], children, nodes["leaf_value"], swept, looked_up
+    )

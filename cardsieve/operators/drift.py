@@ -83,11 +83,9 @@ def _binned(
     rows: DataFrame, names: Sequence[str], edges: list[list[float | None]], by: Sequence[str]
 ) -> DataFrame:
     """Bin sizes per group and slot. A value's bin is the number of edges below it."""
-    per_feature = local_frame(rows.sparkSession, enumerate(edges), "slot int, edges array<double>")
-    edges_below = count_true(f"edges[{i}] < value" for i in range(BINS - 1))
+    edges_below = count_true(f"{array(map(double, nth))}[slot] < value" for nth in zip(*edges))
     return (
         melt(rows, map(finite, columns_of(names)), keep=by)
-        .join(F.broadcast(per_feature), "slot")
         .groupBy(*by, "slot", F.expr(f"IF(value IS NULL, NULL, {edges_below}) AS bin_no"))
         .agg(F.expr("count(*) AS size"))
         .groupBy(*by, "slot")

@@ -101,6 +101,12 @@ def exact_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
     return running_totals(per_score, by, "_score", ["non_frauds"]).groupBy(*by).agg(*_auc())
 
 
+def discrete_auc(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """Like ``exact_auc`` in fewer steps, for a score with a bounded number of distinct values."""
+    histogram = scored.groupBy(*by, F.expr(f"{score} AS _bin")).agg(*map(F.expr, _CLASSES))
+    return _auc_of_histogram(histogram, by)
+
+
 def binned_auc(
     scored: DataFrame, probability: str, by: str, tolerance: float = 0.005, resolution: int = 1024
 ) -> DataFrame:
@@ -115,13 +121,9 @@ def binned_auc(
     histogram = scored.groupBy(by, bin_no).agg(
         *map(F.expr, _CLASSES), F.expr(f"min({probability}) < max({probability}) AS is_mixed")
     )
-    running = f"sum(non_frauds) OVER (PARTITION BY {by} ORDER BY _bin) AS non_frauds_running"
     in_doubt = "sum(IF(is_mixed, frauds * (non_frauds / 2), 0))"
-    estimates = checkpoint(
-        histogram.selectExpr("*", running)
-        .groupBy(by)
-        .agg(*_auc(), F.expr(f"{in_doubt} <= {tolerance} * {_PAIRS} AS is_close"))
-    )
+    is_close = F.expr(f"{in_doubt} <= {tolerance} * {_PAIRS} AS is_close")
+    estimates = checkpoint(_auc_of_histogram(histogram, [by], is_close))
     close = estimates.where("is_close").drop("is_close")
     too_coarse = estimates.where("NOT is_close").select(by)
     if too_coarse.isEmpty():
@@ -130,6 +132,12 @@ def binned_auc(
     return close.union(exact_auc(again, probability, [by]))
 
 
+def _auc_of_histogram(histogram: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
+    running = f"sum(non_frauds) OVER (PARTITION BY {', '.join(by)} ORDER BY _bin)"
+    ranked = histogram.selectExpr("*", f"{running} AS non_frauds_running")
+    return ranked.groupBy(*by).agg(*_auc(), *measures)
+
+
 def _auc() -> list[Column]:
     wins = "sum(frauds * (non_frauds_running - non_frauds / 2))"
     return [

@@ -11,13 +11,13 @@ A task compares one block with one bounded chunk of visitors and emits at most k
 """
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardsieve.functions.identity import random_fraction
@@ -25,17 +25,21 @@ from cardsieve.operators.joins import lookup_join
 from cardsieve.sources.workspace import checkpoint
 
 EXACT = 1.0
-APPROXIMATE = 0.2
-BLOCK_ROWS = 4096
+# Finds about 95% of the true neighbours of normally distributed points with 32 features.
+APPROXIMATE = 1 / 3
+
+# About 4 MB for 32 features. Moving a visitor costs as much as comparing it with half a block.
+BLOCK_ROWS = 16_384
 
 # Bounds what is sent to every task: 4 MB of centres for 32 features.
 _MAX_CELLS = 16_384
-_SAMPLE_PER_CELL = 64
-_VISITOR_BLOCKS = 4
-_MATRIX_CELLS = 1 << 19
+_SAMPLE_PER_CELL = 256
+_VISITS_PER_TASK = 1_000_000
+_MATRIX_CELLS = 1 << 20
 _TIE_DECIMALS = 10
 _ROUNDING = 1e-13
 _MATCHES = "id bigint, neighbour_id bigint, squared double, tie_key double"
+_UNBOUNDED = "double('inf') AS bound"
 
 
 def nearest_neighbours(
@@ -50,146 +54,141 @@ def nearest_neighbours(
     With ``reach`` below 1 a point skips the cells beyond that fraction of its bound. In many
     dimensions a neighbour rarely lies straight across a border, so few are missed.
     """
+    # Of equal points only the k + 1 lowest ids can be anyone's neighbour. Spark applies the limit
+    # before the shuffle too, so a huge group of copies never meets in one task.
+    copy_no = "row_number() OVER (PARTITION BY vector ORDER BY id) AS copy_no"
+    targets = points.selectExpr("id", "vector", copy_no).where(f"copy_no <= {k + 1}")
     count = points.count()
     if count <= block_rows:
-        one_block = points.selectExpr("id", "vector", "double('inf') AS bound", "0 AS block")
-        matches = one_block.groupBy("block").applyInArrow(
-            lambda block: _closest(block, block, k), _MATCHES
-        )
+        matches = _search_one_block(points, targets, k)
     else:
-        matches = _search_cells(points, count, k, reach, block_rows)
+        centres = _fit_centres(points, count, min(_MAX_CELLS, math.ceil(2 * count / block_rows)))
+        matches = _search_cells(points, targets, centres, k, reach, block_rows)
     rank = "row_number() OVER (PARTITION BY id ORDER BY tie_key, neighbour_id)"
     return matches.selectExpr(
         "id", f"{rank} AS neighbour_rank", "neighbour_id", "sqrt(squared) AS distance"
     ).where(f"neighbour_rank <= {k}")
 
 
-def _search_cells(points: DataFrame, count: int, k: int, reach: float, block_rows: int) -> DataFrame:
-    cells = _Cells.fit(points, count, min(_MAX_CELLS, math.ceil(2 * count / block_rows)))
-    located = checkpoint(points.select("id", "vector", cells.locate()("vector").alias("cell")))
+def _search_one_block(points: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Targets that were counted and fit one block are sent to the points instead."""
+    block = targets.toArrow()
 
-    # Of equal points only the k + 1 lowest ids can be anyone's neighbour. Spark applies the limit
-    # before the shuffle too, so a huge group of copies never meets in one task.
-    copy_no = "row_number() OVER (PARTITION BY vector ORDER BY id)"
-    useful = checkpoint(
-        located.selectExpr("*", f"{copy_no} AS copy_no").where(f"copy_no <= {k + 1}")
-    )
-    sizes = useful.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS parts"))
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for visitors in batches:
+            yield from _closest(visitors, block, k).to_batches()
+
+    return points.selectExpr("id", "vector", _UNBOUNDED).mapInArrow(search, _MATCHES)
+
+
+def _search_cells(
+    points: DataFrame,
+    targets: DataFrame,
+    centres: np.ndarray,
+    k: int,
+    reach: float,
+    block_rows: int,
+) -> DataFrame:
+    located = checkpoint(targets.withColumn("cell", _cell_of(centres)))
+    sizes = located.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS parts"))
     parts = F.broadcast(checkpoint(sizes))
-    own_block = "struct(cell, int(pmod(xxhash64(id), parts)) AS part)"
-    targets = useful.join(parts, "cell").selectExpr("id", "vector", f"{own_block} AS block")
-    at_home = located.join(parts, "cell", "left").selectExpr(
-        "id", "vector", "double('inf') AS bound", f"{own_block} AS block"
+    own_block = "struct(cell, int(pmod(xxhash64(id), parts)) AS part) AS block"
+    blocks = located.join(parts, "cell").selectExpr("id", "vector", own_block)
+    at_home = checkpoint(
+        points.withColumn("cell", _cell_of(centres))
+        .join(parts, "cell", "left")
+        .selectExpr("id", "vector", _UNBOUNDED, own_block)
     )
-    nearby = checkpoint(_search_blocks(at_home, targets, k, block_rows))
+    nearby = checkpoint(_search_blocks(at_home, blocks, k, block_rows))
 
     bounds = nearby.groupBy("id").agg(F.expr(f"IF(count(*) = {k}, max(tie_key), NULL) AS kth"))
     bounded = at_home.join(bounds, "id", "left").selectExpr(
         "id", "vector", "coalesce(kth, bound) AS bound", "block AS home"
     )
-    routes = checkpoint(bounded.withColumn("cells", cells.within(reach)("vector", "bound")))
     visitors = (
-        routes.selectExpr("id", "vector", "bound", "home", "explode(cells) AS cell")
+        checkpoint(bounded.withColumn("cells", _cells_within(centres, reach)))
+        .selectExpr("id", "vector", "bound", "home", "explode(cells) AS cell")
         .join(parts, "cell")
         .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
         .where("NOT struct(cell, part) <=> home")
         .selectExpr("id", "vector", "bound", "struct(cell, part) AS block")
     )
-    return nearby.union(_search_blocks(visitors, targets, k, block_rows))
+    return nearby.union(_search_blocks(visitors, blocks, k, block_rows))
 
 
-def _search_blocks(visitors: DataFrame, targets: DataFrame, k: int, block_rows: int) -> DataFrame:
+def _search_blocks(visitors: DataFrame, blocks: DataFrame, k: int, block_rows: int) -> DataFrame:
     """Match visitors with their block, which is copied for each chunk of its visitors."""
-    chunks = visitors.groupBy("block").agg(
-        F.expr(f"int(ceil(count(*) / {_VISITOR_BLOCKS * block_rows})) AS chunks")
-    )
-
-    def grouped(rows: DataFrame, chunk: str):
+    sizes = checkpoint(visitors.groupBy("block").count())
+    visits = sizes.selectExpr("coalesce(sum(count), 1)").first()[0]
+    cores = visitors.sparkSession.sparkContext.defaultParallelism
+    chunk_rows = min(2 * block_rows, math.ceil(visits / cores))
+    chunks = sizes.selectExpr("block", f"int(ceil(count / {chunk_rows})) AS chunks")
+    # The work far outweighs the bytes, so adaptive execution must not merge these tasks.
+    tasks = max(2 * cores, visits // _VISITS_PER_TASK)
+
+    def grouped(rows: DataFrame, chunk: str) -> GroupedData:
         chunked = lookup_join(rows, chunks, "block", "id").selectExpr("*", f"{chunk} AS chunk")
-        return chunked.groupBy("block", "chunk")
+        # Both sides descend from the same points; renaming keeps Spark from confusing them.
+        spread = chunked.toDF(*chunked.columns).repartition(tasks, "block", "chunk")
+        return spread.groupBy("block", "chunk")
 
     return (
         grouped(visitors, "int(pmod(xxhash64(id, block), chunks))")
-        .cogroup(grouped(targets, "explode(sequence(0, chunks - 1))"))
+        .cogroup(grouped(blocks, "explode(sequence(0, chunks - 1))"))
         .applyInArrow(lambda chunk, block: _closest(chunk, block, k), _MATCHES)
     )
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """The Voronoi cells of some centres. Their quality affects the work, never an exact result."""
-
-    centres: np.ndarray
-
-    @classmethod
-    def fit(cls, points: DataFrame, count: int, cells: int) -> "_Cells":
-        share = _SAMPLE_PER_CELL * cells / count
-        sample = points.where(f"{random_fraction('id', 'centres', 0)} < {share}").selectExpr(
-            "transform(vector, x -> greatest(-1e100, least(1e100, x))) AS features"
-        )
-        model = KMeans(k=cells, initMode="random", maxIter=8, seed=0).fit(sample)
-        return cls(np.array(model.clusterCenters()))
-
-    def locate(self) -> Callable:
-        centres = self.centres
-
-        @F.arrow_udf("int")
-        def cell_of(vectors: pa.Array) -> pa.Array:
-            points = _matrix(vectors)
-            cells = np.zeros(len(points), np.int32)
-            for rows, squared, _ in _squared_distances(points, centres):
-                cells[rows] = squared.argmin(axis=1)
-            return pa.array(cells)
-
-        return cell_of
-
-    def within(self, reach: float) -> Callable:
-        centres = self.centres
-
-        @F.arrow_udf("array<int>")
-        def cells_within(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
-            return _cells_within(_matrix(vectors), bounds.to_numpy(), centres, reach)
-
-        return cells_within
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = pa.compute.list_flatten(vectors).to_numpy()
-    return values.reshape(len(vectors), len(values) // max(1, len(vectors)))
-
-
-def _squared_distances(points: np.ndarray, others: np.ndarray):
-    """Yield slices of rows, their quick squared distances to all others, and the points' norms."""
-    norms, other_norms = (points**2).sum(axis=1), (others**2).sum(axis=1)
-    doubled = -2 * others.T
-    step = max(1, _MATRIX_CELLS // len(others))
-    for start in range(0, len(points), step):
-        rows = slice(start, start + step)
-        squared = points[rows] @ doubled
-        squared += other_norms
-        squared += norms[rows, None]
-        yield rows, squared, norms[rows]
-
-
-def _cells_within(
-    points: np.ndarray, bounds: np.ndarray, centres: np.ndarray, reach: float
-) -> pa.Array:
-    """Per point, the cells whose border with its own is within reach; any doubt means a visit."""
-    limits = bounds + 10.0**-_TIE_DECIMALS
-    cells, counts = [np.zeros(0, np.int64)], [[0]]
-    for rows, squared, norms in _squared_distances(points, centres):
-        own = centres[squared.argmin(axis=1)]
-        _, apart, _ = next(_squared_distances(own, centres))
-        slack = 64 * _ROUNDING * ((norms + limits[rows])[:, None] + squared)
-        farther_by = squared - squared.min(axis=1, keepdims=True) - slack
-        visits = ~(farther_by > 2 * reach * np.sqrt(limits[rows, None] * (apart + slack)))
-        cells.append(np.nonzero(visits)[1])
-        counts.append(visits.sum(axis=1))
-    offsets = np.concatenate(counts).cumsum().astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
-
-
-def _closest(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
+def _fit_centres(points: DataFrame, count: int, cells: int) -> np.ndarray:
+    """The quality of the centres affects the amount of work, never an exact result."""
+    share = _SAMPLE_PER_CELL * cells / count
+    sample = points.where(f"{random_fraction('id', 'centres', 0)} < {share}").selectExpr(
+        "transform(vector, x -> greatest(-1e100, least(1e100, x))) AS features"
+    )
+    # MLlib fails if two of its starting points are equal.
+    distinct = checkpoint(sample.distinct())
+    cells = min(cells, distinct.count())
+    if cells == 1:
+        return np.array(distinct.first())
+    model = KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(distinct)
+    return np.array(model.clusterCenters())
+
+
+def _cell_of(centres: np.ndarray) -> Column:
+    """The number of the centre nearest to ``vector``."""
+
+    @F.arrow_udf("int")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        cells = np.zeros(len(vectors), np.int32)
+        for rows, squared, _ in _squared_distances(_matrix(vectors), centres):
+            cells[rows] = squared.argmin(axis=1)
+        return pa.array(cells)
+
+    return cell_of("vector")
+
+
+def _cells_within(centres: np.ndarray, reach: float) -> Column:
+    """The cells whose border with that of ``vector`` is within reach; any doubt means a visit."""
+
+    @F.arrow_udf("array<int>")
+    def cells_within(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
+        limits = bounds.to_numpy() + 10.0**-_TIE_DECIMALS
+        cells, counts = [np.zeros(0, np.int64)], [[0]]
+        for rows, squared, norms in _squared_distances(_matrix(vectors), centres):
+            _, apart, _ = next(_squared_distances(centres[squared.argmin(axis=1)], centres))
+            slack = 64 * _ROUNDING * ((norms + limits[rows])[:, None] + squared)
+            farther_by = squared - squared.min(axis=1, keepdims=True) - slack
+            visits = ~(farther_by > 2 * reach * np.sqrt(limits[rows, None] * (apart + slack)))
+            visits |= np.isinf(squared)
+            cells.append(np.flatnonzero(visits) % len(centres))
+            counts.append(visits.sum(axis=1))
+        offsets = np.concatenate(counts).cumsum().astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
+
+    return cells_within("vector", "bound")
+
+
+def _closest(visitors: pa.Table | pa.RecordBatch, block: pa.Table, k: int) -> pa.Table:
     """For each visitor, its k closest other points of the block that are within its bound.
 
     A matrix product finds a shortlist, with room for its rounding error; the shortlist is then
@@ -200,19 +199,41 @@ def _closest(visitors: pa.Table, block: pa.Table, k: int) -> pa.Table:
         points, others = _matrix(visitors["vector"]), _matrix(block["vector"])
         ids, other_ids = visitors["id"].to_numpy(), block["id"].to_numpy()
         bounds = visitors["bound"].to_numpy()
+        stretches = np.arange(0, len(others), max(1, len(others) // (8 * k)))
         for rows, quick, norms in _squared_distances(points, others):
             limit = bounds[rows]
             if len(others) > k and np.isinf(limit).any():
-                limit = np.fmin(limit, np.partition(quick, k, axis=1)[:, k])
+                # Any k + 1 points bound the k-th neighbour; the best of each stretch do it well.
+                best = np.fmin.reduceat(quick, stretches, axis=1)
+                limit = np.fmin(limit, np.partition(best, k, axis=1)[:, k])
             limit = limit + 2 * 10.0**-_TIE_DECIMALS + 8 * _ROUNDING * (norms + np.abs(limit))
-            me, other = np.nonzero(~(quick > limit[:, None]))
+            me, other = np.divmod(np.flatnonzero(~(quick > limit[:, None])), len(others))
             me += rows.start
             squared = ((points[me] - others[other]) ** 2).sum(axis=1)
             tie_key = np.where(squared < 1e15, squared.round(_TIE_DECIMALS), squared)
             order = np.lexsort((other_ids[other], tie_key, me))
             order = order[((ids[me] != other_ids[other]) & (tie_key <= bounds[me]))[order]]
-            best = order[np.arange(len(order)) - np.searchsorted(me[order], me[order]) < k]
+            kept = order[np.arange(len(order)) - np.searchsorted(me[order], me[order]) < k]
             for parts, values in zip(found, (ids[me], other_ids[other], squared, tie_key)):
-                parts.append(values[best])
+                parts.append(values[kept])
     columns = [np.concatenate(parts) for parts in found]
     return pa.table(columns, names=["id", "neighbour_id", "squared", "tie_key"])
+
+
+def _squared_distances(
+    points: np.ndarray, others: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Yield slices of points, their quick squared distances to all others, and their norms."""
+    norms = (points**2).sum(axis=1)
+    left = np.column_stack([points, norms, np.ones(len(points))])
+    right = np.vstack([-2 * others.T, np.ones(len(others)), (others**2).sum(axis=1)])
+    step = max(1, _MATRIX_CELLS // len(others))
+    reused = np.empty((min(step, len(points)), len(others)))
+    for start in range(0, len(points), step):
+        rows = slice(start, start + step)
+        yield rows, np.matmul(left[rows], right, out=reused[: len(left[rows])]), norms[rows]
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    values = pc.list_flatten(vectors).to_numpy()
+    return values.reshape(len(vectors), len(values) // max(1, len(vectors)))

@@ -88,9 +88,6 @@ class Preprocessor:
     def feature_names(self) -> list[str]:
         return [feature.name for feature in self.features]
 
-    def only(self, names: Sequence[str]) -> "Preprocessor":
-        return Preprocessor(tuple(feature for feature in self.features if feature.name in names))
-
     def without_scaling(self) -> "Preprocessor":
         return Preprocessor(tuple(FeatureStatistics(*feature[:3]) for feature in self.features))
 

@@ -105,9 +105,11 @@ def exact_quantiles(
     return [ranked.quantile(probability) for probability in probabilities]
 
 
-def sketched_quantiles(column: str, probabilities: Iterable[float]) -> str:
-    """An aggregate that estimates quantiles in one pass, to a rank error of 0.01%."""
-    return f"percentile_approx({column}, {array(map(double, probabilities))}, {SKETCH_ACCURACY})"
+def sketched_quantiles(
+    column: str, probabilities: Iterable[float], accuracy: int = SKETCH_ACCURACY
+) -> str:
+    """An aggregate that estimates quantiles in one pass, to a rank error of ``1 / accuracy``."""
+    return f"percentile_approx({column}, {array(map(double, probabilities))}, {accuracy})"
 
 
 def _histograms(values: DataFrame, owner: str, *bucket: str) -> dict[int, list[_Bucket]]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.functions.identity import derived_uuid
 from cardsieve.functions.literals import timestamp
 from cardsieve.operators.joins import lookup_join
+from cardsieve.operators.ranking import number_rows
 from cardsieve.plans import inputs
 from cardsieve.schema import FIELD_COLUMNS
 from cardsieve.sources import exports
@@ -45,26 +46,19 @@ def csv_stream_ingest(
     """
     out = output_folder(spark, out_dir, "ingest")
     lines = read_table(spark, data_dir, "csv_lines")
-    # An archived name need not be a legal path, so each file is restored under its name's digest.
-    digest = "md5(file_name) AS digest"
-    delivery = f"pmod(xxhash64(file_name), {deliveries}) AS delivery"
-    (
-        lines.selectExpr(delivery, digest, "line_no", "line_text")
-        .repartition("digest")
-        .sortWithinPartitions("delivery", "digest", "line_no")
-        .drop("line_no")
-        .write.partitionBy("delivery", "digest")
-        .text((out / "restored").path)
+    # An archived name need not be a legal path, so each file is restored under a number.
+    files = number_rows(lines.where("line_no = 1").select("file_name"), ["file_name"], "file_no")
+    placed = lookup_join(lines, files, "file_name", "line_no").selectExpr(
+        "*", f"file_no % {deliveries} AS delivery"
     )
+    exports.write_files(placed, out / "restored", ["delivery", "file_no"])
     tables = ExportTables(out / "tables")
     for name in (out / "restored").names():
         (out / "restored" / name).move_to(out / "watched" / name)
         start_export_ingest(out / "watched", tables, out / "checkpoint", None).awaitTermination()
 
-    report = load_report(tables).withColumnRenamed("file_name", "path")
-    by_digest = report.selectExpr("*", "regexp_extract(path, 'digest=([0-9a-f]+)') AS digest")
-    names = lines.where("line_no = 1").selectExpr(digest, "file_name")
-    return lookup_join(by_digest, names, "digest", "path").select("file_name", *report.columns[1:])
+    report = load_report(tables, "bigint(regexp_extract(file_name, 'file_no=([0-9]+)')) AS file_no")
+    return files.join(report, "file_no").drop("file_no")
 
 
 def history_csv_export_import(

@@ -14,12 +14,10 @@ from cardsieve.operators.joins import attach_ranges, lookup_join
 from cardsieve.operators.ranking import grouped_quantiles
 from cardsieve.plans import inputs
 from cardsieve.schema import FIELDS, ID_KEY, columns_of
-from cardsieve.sources.messages import features_as_sent, with_key_types
+from cardsieve.sources.messages import JSON_TYPES, features_as_sent, json_type, with_members
 from cardsieve.sources.tables import read_table
 from cardsieve.sources.workspace import checkpoint
 
-_JSON_TYPES = ("number", "string", "null", "other")
-
 
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each predictor in each week's events has drifted from the history."""
@@ -54,20 +52,21 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Expected keys are listed for every day, others for the days on which they occur.
     """
     expected = array(map(string, (*FIELDS, ID_KEY)))
-    by_type = [f"as_{json_type}" for json_type in _JSON_TYPES]
+    by_type = [f"as_{name}" for name in JSON_TYPES]
     # Each message also yields one entry without a key, which counts the day's messages.
-    entries = with_key_types(read_table(spark, data_dir, "txn_messages")).selectExpr(
+    entries = with_members(read_table(spark, data_dir, "txn_messages")).selectExpr(
         f"struct({day('sent_at')} AS date) AS sent",
-        "inline(array_append(map_entries(key_types), NULL)) AS (key_name, json_type)",
+        "inline(array_append(map_entries(members), NULL)) AS (key_name, value)",
     )
-    counted = checkpoint(entries.groupBy("sent", "key_name", "json_type").count())
+    sent_as = F.expr(f"{json_type('value')} AS json_type")
+    counted = checkpoint(entries.groupBy("sent", "key_name", sent_as).count())
     days = counted.where("key_name IS NULL").selectExpr("sent", "count AS messages")
     never_seen = days.selectExpr("sent", f"explode({expected})", "NULL", "0L")
     per_key = (
         counted.where("key_name IS NOT NULL")
         .union(never_seen)
         .groupBy("sent", "key_name")
-        .agg(*(F.expr(f"sum(IF(json_type = '{t}', count, 0)) AS as_{t}") for t in _JSON_TYPES))
+        .agg(*(F.expr(f"sum(IF(json_type = '{t}', count, 0)) AS as_{t}") for t in JSON_TYPES))
     )
     return lookup_join(per_key, days, "sent", "key_name").selectExpr(
         "sent.date AS sent_day",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions import decisions
 from cardsieve.functions.decisions import ALERT_THRESHOLD
 from cardsieve.functions.literals import timestamp
-from cardsieve.functions.times import day
+from cardsieve.functions.times import day, midnight
 from cardsieve.operators import metrics
 from cardsieve.operators.documents import latest_documents, latest_sent, reconcile, upsert_decisions
 from cardsieve.operators.joins import lookup_join
@@ -37,7 +37,7 @@ def store_today_counts(
     """Each store's documents since midnight UTC and in all; ``now`` defaults to the last write."""
     documents = inputs.documents(spark, data_dir)
     now = now or documents.selectExpr("max(scored_at)").first()[0]
-    since = f"CAST({day(timestamp(now) if now else 'NULL')} AS timestamp_ntz)"
+    since = midnight(timestamp(now) if now else "NULL")
     rows = [
         f"""named_struct(
             'store', '{store}',

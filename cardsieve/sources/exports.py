@@ -9,6 +9,8 @@ is *rejected* for the first of these reasons that applies, and a *record* otherw
 ``bad_number``  a field's cell is not empty, ``NaN``, ``inf``, ``-inf`` or a decimal number
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from cardsieve.sources.tables import Batch, TableSet
 from cardsieve.sources.workspace import checkpoint
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no")
+PART_LINES = 100_000
 
 _REJECTION = ("reason", "expected_cells", "found_cells", "bad_field")
 _LINE = "line_id bigint, file_name string, line_no bigint"
@@ -118,6 +121,11 @@ class ExportTables(TableSet):
         return self
 
 
+def read_lines(folder: Folder) -> DataFrame:
+    """The numbered lines of a file, or of all files below a folder."""
+    return number_lines(scan_files(folder))
+
+
 def scan_files(folder: Folder, streaming: bool = False, **options: object) -> DataFrame:
     """The lines of a file, or of all files below a folder, ready for ``number_lines``."""
     reader = folder.spark.readStream if streaming else folder.spark.read
@@ -158,6 +166,29 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
 
 
+def write_files(
+    lines: DataFrame, folder: Folder, by: Sequence[str], part_lines: int = PART_LINES
+) -> None:
+    """Write numbered lines as CSV files, each in the subfolder that the columns ``by`` name.
+
+    A long file is written by many tasks, as parts that each start with its header.
+    """
+    parted = lines.selectExpr(*by, "line_no", "line_text", f"line_no DIV {part_lines} AS part")
+    later_headers = (
+        parted.groupBy(*by)
+        .agg(F.expr("max(part) AS last"))
+        .where("last > 0")
+        .join(parted.where("line_no = 1"), list(by))
+        .selectExpr(*by, "line_no", "line_text", "explode(sequence(1L, last))")
+    )
+    ordered = (
+        parted.union(later_headers)
+        .repartition(*by, "part")
+        .sortWithinPartitions(*by, "part", "line_no")
+    )
+    ordered.drop("line_no").write.partitionBy(*by, "part").text(folder.path)
+
+
 def write_history_csv(history: DataFrame, folder: Folder) -> None:
     """Export the training table as CSV files with a header and ``row_id`` as the index column."""
     named = history.selectExpr(
@@ -191,5 +222,5 @@ def _cells() -> str:
     """A line's cells, without one final carriage return and one pair of quotes around each."""
     shortened = "string(substring(binary(line_text), 1, octet_length(line_text) - 1))"
     line = f"IF(endswith(line_text, '\\r'), {shortened}, line_text)"
-    unquoted = f"""IF(contains(line_text, '"'), regexp_replace({line}, {_QUOTED_CELL}, '$1'), {line})"""
-    return f"split({unquoted}, ',', -1)"
+    unquoted = f"regexp_replace({line}, {_QUOTED_CELL}, '$1')"
+    return f"""split(IF(contains(line_text, '"'), {unquoted}, {line}), ',', -1)"""

@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from cardsieve.functions.literals import array, string
-from cardsieve.functions.numbers import cleaned
+from cardsieve.functions.numbers import cleaned, is_finite
 from cardsieve.operators.frames import compute_once
-from cardsieve.schema import FIELDS, ID_KEY, column_of, columns_of
+from cardsieve.schema import FIELD_COLUMNS, FIELDS, ID_KEY, column_of, columns_of
 
-_TEXT = "CAST(payload AS string)"
+JSON_TYPES = ("number", "string", "null", "other")
+
+_TEXT = "string(payload)"
 _OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_unparsed')"
 _BLANK = string(r"\A[ \t\r\n]*\z")
-_JSON_STRING = string(r'"((?:[^"\\]++|\\.)*+"?)')
+_JSON_STRING = string(r'"(?:[^"\\]++|\\.)*+"?')
 _LOOSE_INFINITY = f"(contains({_TEXT}, 'INF') OR contains({_TEXT}, '+I'))"
 
 
@@ -35,7 +37,10 @@ def parse_messages(messages: DataFrame, feature_names: Sequence[str] = ()) -> Da
     """
     names = _with_fields(feature_names)
     return _parse(messages, names).selectExpr(
-        *messages.columns, "fault", "bad_field", ID_KEY, *cleaned(columns_of(names))
+        *messages.columns,
+        "_verdict.*",
+        f"{_id_as_sent()} AS {ID_KEY}",
+        *cleaned(columns_of(names)),
     )
 
 
@@ -50,20 +55,34 @@ def features_as_sent(messages: DataFrame, feature_names: Sequence[str]) -> DataF
 
     A key that was sent with anything but a number gives NaN.
     """
-    parsed = _parse(messages, _with_fields(feature_names), f"contains({_TEXT}, 'null')")
-    return parsed.where("fault IS NULL").selectExpr(
+    events = _parse(messages, _with_fields(feature_names)).where("_verdict.fault IS NULL")
+    may_hide_keys = f"_unparsed IS NOT NULL OR contains({_TEXT}, 'null')"
+    keys = f"IF({may_hide_keys}, map_keys({_members()}), NULL) AS _keys"
+    return events.selectExpr("*", keys).selectExpr(
         "msg_id",
         *(
-            f"coalesce({column}, IF(_types[{string(name)}] IS NULL, NULL, double('nan')))"
+            f"coalesce({column}, IF(array_contains(_keys, {string(name)}), double('nan'), NULL))"
             f" AS {column}"
             for name, column in zip(feature_names, columns_of(feature_names))
         ),
     )
 
 
-def with_key_types(messages: DataFrame) -> DataFrame:
-    """The well-formed messages with ``key_types``: number, string, null or other for each key."""
-    return compute_once(messages, key_types=_key_types()).where("key_types IS NOT NULL")
+def with_members(messages: DataFrame) -> DataFrame:
+    """The well-formed messages with ``members``, a map from each top-level key to a variant."""
+    return compute_once(messages, members=_members()).where("members IS NOT NULL")
+
+
+def json_type(variant: str) -> str:
+    """Which of ``JSON_TYPES`` a member's value has; null if there is no such member."""
+    names = {
+        **dict.fromkeys(("BIGINT", "DECIMAL", "DOUBLE"), "number"),
+        **dict.fromkeys(("BOOLEAN", "ARRAY", "OBJECT"), "other"),
+        "STRING": "string",
+        "VOID": "null",
+    }
+    by_prefix = ", ".join(f"'{spark_type[:2]}', '{name}'" for spark_type, name in names.items())
+    return f"map({by_prefix})[left(schema_of_variant({variant}), 2)]"
 
 
 def payload_of_record() -> str:
@@ -79,8 +98,8 @@ def _with_fields(feature_names: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*FIELDS, *feature_names]))
 
 
-def _parse(messages: DataFrame, names: Sequence[str], also_inspect: str = "false") -> DataFrame:
-    """Raw values and faults. ``_types`` is set for the payloads that got the second look."""
+def _parse(messages: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the values as the first parse finds them, and the ``_verdict`` of any second look."""
     schema = StructType(
         [
             StructField("_unparsed", StringType()),
@@ -88,65 +107,53 @@ def _parse(messages: DataFrame, names: Sequence[str], also_inspect: str = "false
             *(StructField(name, DoubleType()) for name in names),
         ]
     )
+    # As a generator, the parse runs once per message; see ``compute_once``.
     parsed = messages.selectExpr(
         "*",
         f"inline(array(from_json({_TEXT}, {string(schema.json())}, {_OPTIONS})))"
         f" AS (_unparsed, _id, {', '.join(columns_of(names))})",
     )
-    doubted = compute_once(parsed, _doubtful=f"{_is_doubtful()} OR {also_inspect}")
-    inspected = compute_once(
-        doubted, _types=f"IF(_doubtful, {_key_types()}, NULL)", transaction_id=_id_as_sent()
-    )
-    wrongly_typed = (
-        f"filter({array(map(string, FIELDS))}, name -> _types[name] IN ('string', 'other'))"
-    )
-    named = compute_once(inspected, bad_field=f"IF(_doubtful, get({wrongly_typed}, 0), NULL)")
-    return named.selectExpr(
-        "*",
-        f"""CASE WHEN NOT _doubtful THEN NULL
-                 WHEN payload IS NULL OR {_TEXT} RLIKE {_BLANK} THEN 'empty'
-                 WHEN _types IS NULL THEN 'malformed'
-                 WHEN bad_field IS NOT NULL THEN 'bad_type' END AS fault""",
+    return parsed.selectExpr("*", f"IF({_is_plain_event()}, NULL, {_verdict()}) AS _verdict")
+
+
+def _is_plain_event() -> str:
+    """True if cheap searches for bytes prove that the first parse forgave the payload nothing."""
+    but_last_byte = "string(substring(payload, 1, length(payload) - 1))"
+    fields = ", ".join(FIELD_COLUMNS)
+    all_finite = f"{is_finite(f'least({fields})')} AND {is_finite(f'greatest({fields})')}"
+    may_be_quoted = " OR ".join(
+        f"contains({_TEXT}, {string(sign)})" for sign in ('NaN"', 'Infinity"', "\\")
     )
+    return f"""(_unparsed IS NULL AND is_valid_utf8({_TEXT}) AND NOT {_LOOSE_INFINITY}
+        AND endswith({_TEXT}, '}}') AND NOT contains({but_last_byte}, '}}')
+        AND ({all_finite} OR NOT ({may_be_quoted})))"""
 
 
-def _is_doubtful() -> str:
-    """False only if the first parse proves the payload an event, by cheap searches for bytes."""
-    before_brace = f"octet_length(substring_index({_TEXT}, '}}', 1))"
-    after_brace = f"CAST(substring(payload, {before_brace} + 2) AS string)"
-    escape, escaped_ascii = string(r"\u00"), string(r"\\u00[2-7]")
-    return f"""(payload IS NULL OR _unparsed IS NOT NULL OR NOT is_valid_utf8({_TEXT})
-        OR {before_brace} = length(payload) OR NOT {after_brace} RLIKE {_BLANK}
-        OR contains({_TEXT}, 'NaN"') OR contains({_TEXT}, 'Infinity"') OR {_LOOSE_INFINITY}
-        OR (contains({_TEXT}, {escape}) AND {_TEXT} RLIKE {escaped_ascii}))"""
+def _verdict() -> str:
+    """A struct of ``fault`` and ``bad_field``; both are null for an event."""
+    is_bad = f"{json_type('members[name]')} IN ('string', 'other')"
+    first_bad = f"get(filter({array(map(string, FIELDS))}, name -> {is_bad}), 0)"
+    fault = f"""CASE WHEN payload IS NULL OR {_TEXT} RLIKE {_BLANK} THEN 'empty'
+                     WHEN members IS NULL THEN 'malformed'
+                     WHEN field IS NOT NULL THEN 'bad_type' END"""
+    verdict = f"named_struct('fault', {fault}, 'bad_field', field)"
+    return _let("members", _members(), _let("field", first_bad, verdict))
 
 
-def _key_types() -> str:
-    """A map from each top-level key to its JSON type; null unless the payload is one object.
+def _members() -> str:
+    """The top-level members as a map to variants; null unless the payload is exactly one object.
 
-    Parsed as text, ``"1"`` and ``1`` look alike, so every string first gets a leading ``s``. The
-    result is parsed as the first of two array elements: the second is found only if nothing
-    follows the object, and no payload can imitate it, since its key lacks the mark.
+    The payload is parsed as the first of two array elements. The second is found only if nothing
+    follows the object, and no payload can imitate it, since it holds the payload's own digest.
     """
-    marked = f"""regexp_replace({_TEXT}, {_JSON_STRING}, '"s$1')"""
-    pair = (
-        f"""from_json('[' || {marked} || ',{{"end":0}}]', 'array<map<string,string>>',"""
-        f" {_OPTIONS})"
-    )
-    json_type = """CASE WHEN value IS NULL THEN 'null'
-                        WHEN startswith(value, 's') THEN 'string'
-                        WHEN left(value, 1) IN ('t', 'f', '[', '{') THEN 'other'
-                        ELSE 'number' END"""
-    types = (
-        "map_from_arrays(transform(array_distinct(map_keys(pair[0])), key -> substring(key, 2)),"
-        " transform(transform(array_distinct(map_keys(pair[0])), key -> pair[0][key]),"
-        f" value -> {json_type}))"
-    )
+    wrapped = f"""'[' || {_TEXT} || ',{{"' || digest || '":0}}]'"""
+    pair = f"from_json({wrapped}, 'array<map<string,variant>>', {_OPTIONS})"
+    is_alone = "size(pair) = 2 AND get(pair, 1)[digest] IS NOT NULL"
+    members = _let("digest", "md5(payload)", _let("pair", pair, f"IF({is_alone}, pair[0], NULL)"))
     outside_strings = f"regexp_replace({_TEXT}, {_JSON_STRING}, '')"
     return f"""CASE WHEN NOT is_valid_utf8({_TEXT}) THEN NULL
-        WHEN {_LOOSE_INFINITY} AND {outside_strings} RLIKE 'INF|[+]I' THEN NULL
-        ELSE transform(array({pair}),
-            pair -> IF(size(pair) = 2 AND get(pair, 1)['end'] = '0', {types}, NULL))[0] END"""
+                    WHEN {_LOOSE_INFINITY} AND {outside_strings} RLIKE 'INF|[+]I' THEN NULL
+                    ELSE {members} END"""
 
 
 def _id_as_sent() -> str:
@@ -155,4 +162,10 @@ def _id_as_sent() -> str:
     bare_id = string(rf'("{ID_KEY}"\s*:\s*)([-\dNI][-+.\w]*)')
     quoted = f"""regexp_replace({_TEXT}, {bare_id}, '$1"$2"')"""
     again = f"from_json({quoted}, '{ID_KEY} string', {_OPTIONS}).{ID_KEY}"
-    return f"IF(_id RLIKE {respelled}, {again}, _id)"
+    # No double is spelled as long as a UUID, so most ids are spared the pattern.
+    return f"IF(octet_length(_id) < 32 AND _id RLIKE {respelled}, {again}, _id)"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for a value that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

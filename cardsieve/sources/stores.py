@@ -1,32 +1,61 @@
 """The stores that a scorer writes its decisions to."""
 
 import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from cardsieve.functions.literals import timestamp
-from cardsieve.functions.times import day
+from cardsieve.functions.times import day, to_instant
 from cardsieve.operators.joins import lookup_join
 from cardsieve.sources.folders import Folder
-from cardsieve.sources.tables import TableSet
+from cardsieve.sources.tables import Batch, TableSet
 
 _PLACE = "msg_id bigint, partition_id bigint, msg_offset bigint"
 _DECISION = (
     f"{_PLACE}, transaction_id string, is_fraud int, model string, fraud_prob double, flagged int,"
     " risk_level string, scored_at timestamp_ntz"
 )
+_DOCUMENT = (
+    "md5(_metadata.file_name || '#' || _metadata.row_index) AS _id",
+    "transaction_id",
+    "fraud_prob",
+    f"{to_instant('scored_at')} AS scored_at",
+)
 DEAD_LETTER_SCHEMA = f"{_PLACE}, fault string, bad_field string, payload binary"
 
 
+@dataclass(frozen=True)
+class Connector:
+    """A Spark data source outside the stores' folder. It should replace rows by their ``_id``."""
+
+    format: str
+    options: Mapping[str, str] = field(repr=False)
+
+    @classmethod
+    def mongodb(cls, uri: str, database: str, collection: str) -> "Connector":
+        """A MongoDB collection. Needs MongoDB's Spark connector on the class path."""
+        place = {"connection.uri": uri, "database": database, "collection": collection}
+        return cls("mongodb", place | {"operationType": "replace", "upsertDocument": "true"})
+
+    def write(self, rows: DataFrame) -> None:
+        rows.write.format(self.format).options(**self.options).mode("append").save()
+
+
 class DecisionStores(TableSet):
     """Every message ends in one of ``alerts``, ``clean`` and ``dead_letter``.
 
     ``alerts_folder`` is a second copy of the alerts, for readers who get no access to the stores.
-    ``extra_schema`` declares further columns that the decisions carry.
+    ``extra_schema`` declares further columns that the decisions carry. ``mirrors`` names, for
+    ``alerts`` or ``clean``, an outside system that gets a document for each decision.
     """
 
-    def __init__(self, folder: Folder, extra_schema: str = ""):
+    def __init__(
+        self, folder: Folder, extra_schema: str = "", mirrors: Mapping[str, Connector] | None = None
+    ):
+        self.mirrors = mirrors or {}
         decision = f"{_DECISION}, {extra_schema}" if extra_schema else _DECISION
         super().__init__(
             folder,
@@ -38,6 +67,19 @@ class DecisionStores(TableSet):
             },
         )
 
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+        """Store a batch once, and then copy it to the mirrors.
+
+        A document is named after its stored row, so copying a batch again adds no second one.
+        """
+        batch = batch or Batch.of_new_run()
+        is_new = super().append(rows, batch)
+        for name, mirror in self.mirrors.items():
+            stored = self.tables[name].read_batch(batch)
+            if stored.inputFiles():
+                mirror.write(stored.selectExpr(*_DOCUMENT))
+        return is_new
+
     def decisions(self) -> DataFrame:
         """Both stores together; ``store`` names the one that holds the row."""
         alerts = self.read("alerts").selectExpr("*", "'alerts' AS store")

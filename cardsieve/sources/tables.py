@@ -5,8 +5,9 @@ import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from cardsieve.operators.frames import local_frame
 from cardsieve.schema import COMPONENTS, FIELD_SCHEMA, MESSAGE_SCHEMA, columns_of
 from cardsieve.sources.folders import Folder
 
@@ -48,9 +49,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """Measurements and payloads rarely repeat; trying a dictionary on them doubles the time."""
+    distinct = [name for name, kind in frame.dtypes if kind in ("double", "binary")]
+    return frame.write.options(**{f"parquet.enable.dictionary#{name}": False for name in distinct})
+
+
 def write_table(frame: DataFrame, folder: Folder) -> DataFrame:
     """Write a new table and return it as read back. Fails if the folder exists."""
-    frame.write.parquet(folder.path)
+    parquet_writer(frame).parquet(folder.path)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
 
 
@@ -60,6 +67,10 @@ class Batch(NamedTuple):
     run_id: str
     batch_id: int = 0
 
+    @classmethod
+    def of_new_run(cls) -> "Batch":
+        return cls(str(uuid.uuid4()))
+
     @property
     def path(self) -> str:
         return f"run_id={self.run_id}/batch_id={self.batch_id}"
@@ -81,6 +92,13 @@ class BatchTable:
         schema = f"{self.schema}, run_id string, batch_id bigint"
         return self.folder.spark.read.schema(schema).parquet(self.folder.path)
 
+    def read_batch(self, batch: Batch) -> DataFrame:
+        """The table's own columns in one batch, found without listing the others."""
+        spark, part = self.folder.spark, self.folder / batch.path
+        if not part.exists():
+            return local_frame(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(part.path)
+
 
 class TableSet:
     """Batch tables in one folder that are filled together, in one pass over the rows.
@@ -99,7 +117,7 @@ class TableSet:
         their tables, the next attempt hands over the rest of that same content, so a row cannot
         land in two tables even if the second attempt would have routed it differently.
         """
-        batch = batch or Batch(str(uuid.uuid4()))
+        batch = batch or Batch.of_new_run()
         decided = self.folder / "_batches" / batch.path
         is_new = _write_once(rows, decided, "destination")
         for part in decided.names():
@@ -128,7 +146,7 @@ class VersionedTable:
         """Write the next version and return it as read back."""
         target = self.folder / (self.version() + 1)
         with target.staged() as staged:
-            frame.write.parquet(staged.path)
+            parquet_writer(frame).parquet(staged.path)
         return self.folder.spark.read.schema(frame.schema).parquet(target.path)
 
 
@@ -138,5 +156,5 @@ def _write_once(rows: DataFrame, target: Folder, *partition_by: str) -> bool:
         rows.write.format("noop").mode("append").save()
         return False
     with target.staged() as staged:
-        rows.write.parquet(staged.path, partitionBy=list(partition_by))
+        parquet_writer(rows).parquet(staged.path, partitionBy=list(partition_by))
     return True

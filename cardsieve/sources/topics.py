@@ -13,9 +13,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.functions.times import from_instant
 from cardsieve.schema import MESSAGE_SCHEMA
 from cardsieve.sources.folders import Folder
-from cardsieve.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from cardsieve.sources.tables import TABLE_SCHEMAS, parquet_writer, read_table, table_path
 from cardsieve.sources.workspace import new_folder
 
 BATCH_SIZE = 1000
@@ -79,7 +80,7 @@ class KafkaTopic:
             "shiftleft(offset, 16) + partition AS msg_id",
             "bigint(partition) AS partition_id",
             "offset AS msg_offset",
-            "timestampadd(MICROSECOND, unix_micros(timestamp), TIMESTAMP_NTZ '1970-01-01') AS sent_at",
+            f"{from_instant('timestamp')} AS sent_at",
             "value AS payload",
         )
 
@@ -115,8 +116,8 @@ class FolderTopic:
     def prepare(self, messages: DataFrame, order: Sequence[str] = ()) -> list[Folder]:
         """Write messages where subscribers do not see them yet; returns the files in order."""
         outbox = self.folder / f"_outbox-{uuid.uuid4().hex}"
-        ordered = messages.orderBy(*order) if order else messages
-        ordered.write.option("maxRecordsPerFile", self.file_rows or 0).parquet(outbox.path)
+        writer = parquet_writer(messages.orderBy(*order) if order else messages)
+        writer.option("maxRecordsPerFile", self.file_rows or 0).parquet(outbox.path)
         return [outbox / name for name in sorted(outbox.names(), key=_task_and_file_number)]
 
     def prepare_deliveries(
@@ -175,7 +176,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 1
         tasks = min(spark.sparkContext.defaultParallelism, rows // batches // _ROWS_PER_TASK)
         copy = new_folder(spark, name)
         file_rows = math.ceil(rows / batches / max(1, tasks))
-        table.write.option("maxRecordsPerFile", file_rows).parquet(copy.path)
+        parquet_writer(table).option("maxRecordsPerFile", file_rows).parquet(copy.path)
         files, path = len(copy.names()), copy.path
     return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)
 

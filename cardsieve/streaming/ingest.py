@@ -27,8 +27,11 @@ def start_export_ingest(
     )
 
 
-def load_report(tables: ExportTables) -> DataFrame:
-    """Per loaded file: its records and rejected lines, their labels, gaps and total amount."""
+def load_report(tables: ExportTables, by: str = "file_name") -> DataFrame:
+    """Per loaded file: its records and rejected lines, their labels, gaps and total amount.
+
+    ``by`` may be another expression of the file's name, to report on several files as one.
+    """
     records = tables.read("records").selectExpr(
         "file_name",
         "'record' AS kind",
@@ -50,7 +53,7 @@ def load_report(tables: ExportTables) -> DataFrame:
         "coalesce(sum(amount), 0D) AS amount_sum",
     ]
     lines = records.unionByName(others, allowMissingColumns=True)
-    return lines.groupBy("file_name").agg(*map(F.expr, measures))
+    return lines.groupBy(F.expr(by)).agg(*map(F.expr, measures))
 
 
 def start_validator(

@@ -69,7 +69,7 @@ class DriftWatcher:
 
     def __call__(self, messages: DataFrame, batch: Batch) -> None:
         self.traffic.append(events_of(messages).select("msg_id", *FIELD_COLUMNS), batch)
-        arrived = self._traffic_of(batch)
+        arrived = self.traffic.read_batch(batch)
         self._baseline = self._baseline or self._fit_baseline(batch.run_id)
         compared = self._baseline.compare(arrived).where(
             f"live_count >= {_FEWEST_VALUES} AND psi IS NOT NULL"
@@ -87,13 +87,8 @@ class DriftWatcher:
         check = (arrived.count(), feature, psi, drifted, self.models.current_version(self.name))
         self.checks.append(local_frame(messages.sparkSession, [check], _CHECK), batch)
 
-    def _traffic_of(self, batch: Batch) -> DataFrame:
-        return self.traffic.read().where(
-            f"run_id = {string(batch.run_id)} AND batch_id = {batch.batch_id}"
-        )
-
     def _fit_baseline(self, run_id: str) -> FeatureBaseline:
         retrained = self.checks.read().where(f"retrained AND run_id = {string(run_id)}")
         last = retrained.selectExpr("max(batch_id)").first()[0]
-        rows = self.history if last is None else self._traffic_of(Batch(run_id, last))
+        rows = self.history if last is None else self.traffic.read_batch(Batch(run_id, last))
         return FeatureBaseline.fit(rows, WATCHED)

@@ -12,7 +12,8 @@ from cardsieve.functions.identity import derived_uuid
 from cardsieve.functions.literals import double, timestamp
 from cardsieve.functions.times import utc_now
 from cardsieve.operators.ranking import number_rows
-from cardsieve.sources.exports import parse_lines, rejected_of
+from cardsieve.schema import FIELD_COLUMNS
+from cardsieve.sources.exports import parse_lines, records_of, rejected_of
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.messages import payload_of_record
 from cardsieve.sources.tables import write_table
@@ -58,10 +59,11 @@ def schedule(
     )
 
 
-def as_messages(parsed_lines: DataFrame) -> DataFrame:
-    """The records as unsent messages. One without an id gets the same new id in every run."""
-    new_id = derived_uuid("export", "file_name", "line_no", "line_text")
-    identified = parsed_lines.where("line_kind = 'record'").withColumns(
+def as_messages(records: DataFrame) -> DataFrame:
+    """The records as messages sent now. One without an id gets the same new id in every run."""
+    content = f"xxhash64({', '.join(FIELD_COLUMNS)})"
+    new_id = derived_uuid("export", "file_name", "line_no", content)
+    identified = records.withColumns(
         {
             "given_id": F.col("transaction_id"),
             "transaction_id": F.expr(f"coalesce(transaction_id, {new_id})"),
@@ -71,6 +73,7 @@ def as_messages(parsed_lines: DataFrame) -> DataFrame:
         "line_id AS msg_id",
         f"pmod(line_id, {TOPIC_PARTITIONS}) AS partition_id",
         "line_id AS msg_offset",
+        f"{timestamp(utc_now())} AS sent_at",
         f"binary({payload_of_record()}) AS payload",
         "file_name",
         "line_no",
@@ -92,27 +95,31 @@ def send_exports(
     """
     parsed = parse_lines(lines)
     rejected = write_table(rejected_of(parsed), quarantine / f"run_id={uuid.uuid4()}")
-    records = lines.where("line_no > 1").count() - rejected.count()
-    sent = min(records, limit) if limit else records
+    waiting = lines.where("line_no > 1").count() - rejected.count()
+    sent = min(waiting, limit) if limit else waiting
 
-    messages = as_messages(parsed)
+    records = records_of(parsed)
     if rate or limit:
-        messages = schedule(messages, rate, limit, slice_seconds)
-    slices = [messages]
-    if rate:
-        # Sorted Parquet lets each slice read only its own row groups.
-        outbox = write_table(messages, new_folder(lines.sparkSession, "outbox"))
-        count = outbox.selectExpr("coalesce(max(slice_no) + 1, 0)").first()[0]
-        slices = (outbox.where(f"slice_no = {number}") for number in range(count))
-    for due in paced(slices, slice_seconds):
-        topic.publish(due.selectExpr("*", f"{timestamp(utc_now())} AS sent_at"))
+        records = schedule(records, rate, limit, slice_seconds)
+    for due in paced(_slices(records), slice_seconds) if rate else [records]:
+        topic.publish(as_messages(due))
     log.info("sent %d events", sent)
     return sent
 
 
+def _slices(scheduled: DataFrame) -> Iterator[DataFrame]:
+    # Sorted Parquet lets each slice read only its own row groups.
+    outbox = write_table(scheduled, new_folder(scheduled.sparkSession, "outbox"))
+    count = outbox.selectExpr("coalesce(max(slice_no) + 1, 0)").first()[0]
+    for number in range(count):
+        yield outbox.where(f"slice_no = {number}")
+        log.info("sent slice %d of %d", number + 1, count)
+
+
 def paced(items: Iterable, seconds: float) -> Iterator:
     """Yield the items on a fixed beat; the time that the caller takes does not add up."""
-    start = time.monotonic()
+    start = None
     for number, item in enumerate(items):
+        start = start or time.monotonic()
         time.sleep(max(0.0, start + number * seconds - time.monotonic()))
         yield item
