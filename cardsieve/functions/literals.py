@@ -1,4 +1,4 @@
-"""Python values as SQL literals."""
+"""Python values as SQL literals, and other small pieces of SQL."""
 
 import math
 from collections.abc import Iterable
@@ -23,3 +23,13 @@ def timestamp(value: datetime) -> str:
 
 def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
+
+
+def let(body: str, **values: str) -> str:
+    """``body``, in which each name stands for a value that is computed once.
+
+    A value may use the names before it.
+    """
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

@@ -5,6 +5,7 @@ A number is *missing* if it is null, NaN or infinite. Readers turn all three int
 
 from collections.abc import Iterable
 
+from cardsieve.functions.literals import double
 from cardsieve.schema import FIELD_COLUMNS
 
 
@@ -18,6 +19,11 @@ def finite(value: str) -> str:
     return f"IF({is_finite(value)}, {value}, NULL)"
 
 
+def filled(value: str, fill: float) -> str:
+    """The value, or ``fill`` if it is missing."""
+    return f"IF({is_finite(value)}, {value}, {double(fill)})"
+
+
 def label(value: str) -> str:
     """0 or 1 if the value equals one of them, else null."""
     return f"CASE WHEN {value} = 0 THEN 0 WHEN {value} = 1 THEN 1 END"
@@ -33,7 +39,8 @@ def cleaned(columns: Iterable[str] = FIELD_COLUMNS) -> list[str]:
 
 def count_true(conditions: Iterable[str]) -> str:
     """How many of the conditions hold in a row."""
-    return "(" + " + ".join(f"IF({condition}, 1, 0)" for condition in conditions) + ")"
+    terms = [f"IF({condition}, 1, 0)" for condition in conditions]
+    return f"({' + '.join(terms) or 0})"
 
 
 def missing_count(columns: Iterable[str]) -> str:

@@ -8,14 +8,14 @@ a *stretch* of rounds takes two aggregations:
 2. Gradients summed per *cell*, a combination of sides of those splits, are all that the trees of
    the stretch need, since none of them can tell two rows of a cell apart.
 
-Neither result grows with the rows. Leaf values lie on a grid, so there are few distinct scores
-and each round's exact AUC comes from a histogram, without a sort.
+Neither result grows with the rows. Leaf values are whole multiples of a small unit, so there are
+few distinct scores, and each round's exact AUC comes from a histogram without a sort.
 """
 
 import logging
 import math
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import finite
 from cardsieve.models.scoring import Feature, SavedModel, feature_matrix
-from cardsieve.models.trees import NODE_SCHEMA, Tree
+from cardsieve.models.trees import node_table
 from cardsieve.operators.balancing import ClassCounts
 from cardsieve.operators.frames import melt
-from cardsieve.operators.metrics import discrete_auc
+from cardsieve.operators.metrics import histogram_auc
 from cardsieve.operators.quantiles import sketched_quantiles
 from cardsieve.operators.splitting import SEED
 from cardsieve.schema import PREDICTORS, columns_of
@@ -41,14 +41,13 @@ REPORT_EVERY = 50
 
 _BINS = 256
 _FOLDS = 5
-_LEAF_GRID = 2.0**-12
-_CHILDREN = np.array([[1, 2], [3, 4], [5, 6], [3, 3], [4, 4], [5, 5], [6, 6]])
+_LEAF_UNIT = 2.0**-10
 _SUMS = ("frauds", "chances", "squares")
 
 
 @dataclass(frozen=True)
 class BoosterSettings:
-    """``row_share`` is rounded to fifths. A stretch has at most ``2 ** shortlist`` cells."""
+    """``row_share`` is rounded to fifths. A stretch has ``2 ** shortlist`` cells."""
 
     learning_rate: float = 0.039
     row_share: float = 0.8
@@ -60,10 +59,11 @@ class BoosterSettings:
     shortlist: int = 14
     seed: int = SEED
 
-    @property
-    def stretch(self) -> int:
-        """Rounds per shortlist. Patience must not run out before a fresh one had its chance."""
-        return max(1, min(self.patience // 2, int(1 / self.learning_rate)))
+    def stretch_after(self, rounds: int) -> int:
+        """How long the next shortlist lasts. Early on, the best splits change quickly."""
+        longest = min(self.patience, int(2 / self.learning_rate))
+        length = longest // 2 if rounds < 2 * longest else longest
+        return max(1, min(length, self.max_rounds - rounds))
 
 
 @dataclass(frozen=True)
@@ -77,8 +77,8 @@ class BoosterFit:
     valid_auc: dict[int, float | None]
 
 
-class _Block(NamedTuple):
-    """A few thousand rows of one split. ``bins`` has one matrix row per feature."""
+class _Rows(NamedTuple):
+    """One task's rows of a split. ``bins`` has one matrix row per feature."""
 
     split: str
     first_id: int
@@ -86,6 +86,38 @@ class _Block(NamedTuple):
     bins: np.ndarray
 
 
+class _Tree(NamedTuple):
+    """Three places on a shortlist, and four leaves in units of ``_LEAF_UNIT``."""
+
+    root: int
+    left: int
+    right: int
+    leaves: np.ndarray | None = None
+
+    def leaf_of(self, cells: np.ndarray) -> np.ndarray:
+        side = cells >> self.root & 1
+        return 2 * side + (side & cells >> self.right | (1 - side) & cells >> self.left)
+
+    def predict(self, cells: np.ndarray) -> np.ndarray:
+        return self.leaves.take(self.leaf_of(cells))
+
+
+class _Stretch(NamedTuple):
+    """A shortlist, the trees grown from it, and their summed leaves per cell.
+
+    Bit i of a row's cell says that its bin of ``features[i]`` is above ``bins[i]``.
+    """
+
+    features: np.ndarray
+    bins: np.ndarray
+    trees: Sequence[_Tree] = ()
+    cell_scores: np.ndarray | None = None
+
+    def cells_of(self, rows: _Rows) -> np.ndarray:
+        sides = rows.bins[self.features] > self.bins[:, None]
+        return sum(side * np.int32(1 << place) for place, side in enumerate(sides))
+
+
 def reported_rounds(last: int) -> list[int]:
     return [1, *range(REPORT_EVERY, last + 1, REPORT_EVERY)]
 
@@ -105,25 +137,129 @@ def fit_booster(
     prior = math.log((counts.frauds + 0.5) / (counts.non_frauds + 0.5))
     edges = _bin_edges(train, names)
     features = tuple(map(Feature, names, edges[:, _BINS // 2 - 1].tolist()))
-    blocks = checkpoint(_pack(rows.where("split IN ('train', 'valid')"), features, edges))
-
-    random = np.random.default_rng(settings.seed)
-    trees, aucs, best = [], {"train": {}, "valid": {}}, 1
-    while len(trees) < (stop := min(settings.max_rounds, best + settings.patience)):
-        measured = len(trees)
-        while len(trees) < stop:
-            trees += _grow_stretch(blocks, prior, trees, len(names), settings, random)
-        for round_no, split, auc in _measure(blocks, trees[: settings.max_rounds], measured):
+    packed = checkpoint(_pack(rows.where("split IN ('train', 'valid')"), features, edges))
+
+    grower = _Grower(packed.where("split = 'train'"), len(names), prior, settings)
+    aucs, best = {"train": {}, "valid": {}}, 1
+    while grower.rounds < (stop := min(settings.max_rounds, best + settings.patience)):
+        # Overshooting the stop a little is cheaper than measuring after every stretch.
+        measured, until = len(grower.stretches), max(stop, grower.rounds * 5 // 4)
+        while grower.rounds < min(until, settings.max_rounds):
+            grower.add_stretch()
+        for round_no, split, auc in _measure(packed, grower.stretches, measured):
             aucs[split][round_no] = auc
         best = _best_round(aucs["valid"], settings.patience)
 
     for round_no in reported_rounds(stop):
         train_auc, valid_auc = (aucs[split].get(round_no) for split in ("train", "valid"))
         log.info("boosting round %d: train AUC %s, valid AUC %s", round_no, train_auc, valid_auc)
-    model = SavedModel(name, "boosted", prior, features, _as_nodes(trees[:best], names, edges))
+    nodes = [node for node in _nodes(grower.stretches, names, edges) if node[0] < best]
+    model = SavedModel(name, "boosted", prior, features, node_table(nodes))
     return BoosterFit(model, best, stop, aucs["train"], aucs["valid"])
 
 
+class _Grower:
+    """Adds one stretch of trees after another."""
+
+    def __init__(self, packed: DataFrame, width: int, prior: float, settings: BoosterSettings):
+        self.packed = packed
+        self.width = width
+        self.prior = prior
+        self.settings = settings
+        self.random = np.random.default_rng(settings.seed)
+        self.stretches: list[_Stretch] = []
+        self.rounds = 0
+
+    def add_stretch(self) -> None:
+        stretch, deal = self._shortlist(), int(self.random.integers(2**32))
+        cells = np.arange(1 << len(stretch.features), dtype=np.int32)
+
+        def cell_and_fold(rows: _Rows) -> list[np.ndarray]:
+            dealer = np.random.default_rng([deal, abs(rows.first_id)])
+            folds = dealer.integers(_FOLDS, size=len(rows.labels))
+            return [stretch.cells_of(rows) * _FOLDS + folds]
+
+        trees = list(self._boost(self._sum_by(cell_and_fold, 1, len(cells) * _FOLDS)[:, 0]))
+        cell_scores = sum(tree.predict(cells) for tree in trees)
+        self.stretches.append(stretch._replace(trees=trees, cell_scores=cell_scores))
+        self.rounds += len(trees)
+
+    def _shortlist(self) -> _Stretch:
+        """The best split of each of the most promising features."""
+        frauds, chances, squares = self._sum_by(lambda rows: rows.bins, self.width, _BINS)
+        up_to_bin = np.cumsum([chances - frauds, chances - squares], axis=2)
+        gains = self._gains(up_to_bin, up_to_bin[:, :, -1:])
+        features = np.argsort(-gains.max(axis=1), kind="stable")[: self.settings.shortlist]
+        return _Stretch(features, gains.argmax(axis=1)[features].astype(np.uint8))
+
+    def _sum_by(
+        self, keys_of: Callable[[_Rows], Iterable[np.ndarray]], groupings: int, size: int
+    ) -> np.ndarray:
+        """The rows' sums of label, fraud probability and its square, by grouping and key.
+
+        ``keys_of`` gives, for each grouping, the rows' keys from 0 to ``size - 1``.
+        """
+        prior, stretches = self.prior, self.stretches
+
+        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in _unpack(batches):
+                chance = _sigmoid(prior + _LEAF_UNIT * _scores(rows, stretches))
+                terms = (rows.labels.astype(float), chance, chance**2)
+                sums = np.hstack([[np.bincount(k, t, size) for t in terms] for k in keys_of(rows)])
+                used = np.flatnonzero(sums.any(axis=0))
+                yield pa.record_batch([used, *sums[:, used]], names=["key", *_SUMS])
+
+        schema = ", ".join(["key bigint", *(f"{name} double" for name in _SUMS)])
+        summed = self.packed.mapInArrow(task_sums, schema).groupBy("key").sum(*_SUMS)
+        keys, *found = (column.to_numpy() for column in summed.toArrow().columns)
+        sums = np.zeros((len(_SUMS), groupings * size))
+        sums[:, keys] = found
+        return sums.reshape(-1, groupings, size)
+
+    def _boost(self, sums: np.ndarray) -> Iterator[_Tree]:
+        """Grow a stretch's trees, each on some of the folds and some of the features.
+
+        A cell counts as equal rows whose number and probability give its gradient and weight.
+        """
+        settings, keys = self.settings, np.flatnonzero(sums.any(axis=0))
+        (cells, folds), (frauds, chances, squares) = np.divmod(keys, _FOLDS), sums[:, keys]
+        sizes, margins = chances**2 / squares, np.log(squares / (chances - squares))
+        places = min(settings.shortlist, self.width)
+        goes_left = 1.0 - (cells[:, None] >> np.arange(places) & 1)
+
+        def draw(count: int, share: float) -> np.ndarray:
+            return self.random.permutation(count) < round(count * share)
+
+        def best_split(terms: np.ndarray, allowed: np.ndarray) -> int:
+            """A place on the shortlist, or else the one after it, which sends all rows left."""
+            gains = self._gains(terms @ goes_left, terms.sum(axis=1, keepdims=True))
+            return int(np.append(np.where(allowed, gains, -1), 0).argmax())
+
+        for _ in range(settings.stretch_after(self.rounds)):
+            sampled = draw(_FOLDS, settings.row_share)[folds]
+            allowed = draw(self.width, settings.feature_share)[:places]
+            chance = _sigmoid(margins)
+            terms = sampled * [sizes * chance - frauds, sizes * chance * (1 - chance)]
+            root = best_split(terms, allowed)
+            below = (best_split(terms * (cells >> root & 1 == side), allowed) for side in (0, 1))
+            tree = _Tree(root, *below)
+            gradient, weight = (np.bincount(tree.leaf_of(cells), term, 4) for term in terms)
+            steps = -settings.learning_rate * gradient / (weight + settings.leaf_penalty)
+            tree = tree._replace(leaves=np.rint(steps / _LEAF_UNIT).astype(np.int32))
+            margins += _LEAF_UNIT * tree.predict(cells)
+            yield tree
+
+    def _gains(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """How much splits lower the loss, given gradients and weights; -1 if a side is light."""
+
+        def quality(sums: np.ndarray) -> np.ndarray:
+            return sums[0] ** 2 / (sums[1] + self.settings.leaf_penalty)
+
+        right = whole - left
+        is_heavy = np.minimum(left[1], right[1]) >= self.settings.min_leaf_weight
+        return np.where(is_heavy, quality(left) + quality(right) - quality(whole), -1)
+
+
 def _bin_edges(rows: DataFrame, names: Sequence[str]) -> np.ndarray:
     """Per feature, each bin's highest value. The bins hold about equal numbers of rows."""
     steps = [step / _BINS for step in range(1, _BINS)]
@@ -149,144 +285,56 @@ def _pack(rows: DataFrame, features: Sequence[Feature], edges: np.ndarray) -> Da
             for split in sorted(set(splits)):
                 own = splits == split
                 block = (split, ids[own][0], labels[own].tobytes(), bins[:, own].tobytes())
-                yield pa.record_batch([[value] for value in block], names=_Block._fields)
+                yield pa.record_batch([[value] for value in block], names=_Rows._fields)
 
     return rows.mapInArrow(pack, "split string, first_id bigint, labels binary, bins binary")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        labels, bins = (np.frombuffer(row[name], np.uint8) for name in ("labels", "bins"))
-        yield _Block(row["split"], row["first_id"], labels, bins.reshape(-1, len(labels)))
-
-
-def _grow_stretch(
-    blocks: DataFrame,
-    prior: float,
-    trees: Sequence[Tree],
-    width: int,
-    settings: BoosterSettings,
-    random: np.random.Generator,
-) -> list[Tree]:
-    def feature_and_bin(block: _Block) -> np.ndarray:
-        return block.bins + _BINS * np.arange(width)[:, None]
-
-    frauds, chances, squares = _sum_by(feature_and_bin, width * _BINS, blocks, prior, trees)
-    up_to_bin = np.reshape([chances - frauds, chances - squares], (2, width, _BINS)).cumsum(axis=2)
-    gains = _gains(up_to_bin, up_to_bin[:, :, -1:], settings)
-    features = np.argsort(-gains.max(axis=1), kind="stable")[: settings.shortlist]
-    bins = gains.argmax(axis=1)[features].astype(np.uint8)
-    deal = int(random.integers(2**32))
-
-    def cell_and_fold(block: _Block) -> np.ndarray:
-        cell = (1 << np.arange(len(features))) @ (block.bins[features] > bins[:, None])
-        dealer = np.random.default_rng([deal, abs(block.first_id)])
-        return cell[None] * _FOLDS + dealer.integers(_FOLDS, size=len(cell))
-
-    cells = _sum_by(cell_and_fold, _FOLDS << len(features), blocks, prior, trees)
-    return list(_boost_cells(cells, features, bins, width, settings, random))
-
-
-def _sum_by(
-    keys_of: Callable[[_Block], np.ndarray],
-    size: int,
-    blocks: DataFrame,
-    prior: float,
-    trees: Sequence[Tree],
-) -> np.ndarray:
-    """Per key below ``size``, the train rows' sums of label, fraud probability and its square.
-
-    ``keys_of`` gives a matrix with one or more keys for each row of a block.
-    """
-
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(_SUMS), size))
-        for block in _unpack(batches):
-            keys, chance = keys_of(block), _sigmoid(prior + _leaf_sums(block, trees))
-            for total, term in zip(sums, (block.labels, chance, chance**2)):
-                total += np.bincount(keys.ravel(), np.tile(term, len(keys)), size)
-        used = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([used, *sums[:, used]], names=["key", *_SUMS])
-
-    schema = ", ".join(["key bigint", *(f"{name} double" for name in _SUMS)])
-    per_task = blocks.where("split = 'train'").mapInArrow(task_sums, schema)
-    keys, *found = per_task.groupBy("key").sum(*_SUMS).toArrow().columns
-    sums = np.zeros((len(_SUMS), size))
-    sums[:, keys.to_numpy()] = [column.to_numpy() for column in found]
-    return sums
-
-
-def _boost_cells(
-    sums: np.ndarray,
-    features: np.ndarray,
-    bins: np.ndarray,
-    width: int,
-    settings: BoosterSettings,
-    random: np.random.Generator,
-) -> Iterator[Tree]:
-    """Grow the trees of a stretch, each on some of the folds and some of the features.
-
-    A cell stands for equal rows whose number and probability give the same gradient and weight.
-    """
-    keys = np.flatnonzero(sums.any(axis=0))
-    frauds, chances, squares = sums[:, keys]
-    sizes, margins = chances**2 / squares, np.log(squares / (chances - squares))
-    # One more split sends all rows left, for a node that no other split can divide.
-    features, bins = np.append(features, 0), np.append(bins, np.uint8(_BINS - 1))
-    sides = (keys // _FOLDS >> np.arange(len(features))[:, None]) & 1
-    is_left = 1.0 - sides.T
-
-    def best_split(terms: np.ndarray, is_drawn: np.ndarray) -> int:
-        gains = _gains(terms @ is_left, terms.sum(axis=1, keepdims=True), settings)
-        return int(np.append(np.where(is_drawn, gains, -1)[:-1], 0).argmax())
-
-    for _ in range(settings.stretch):
-        folds = random.permutation(_FOLDS) < round(_FOLDS * settings.row_share)
-        is_drawn = (random.permutation(width) < round(width * settings.feature_share))[features]
-        chance = _sigmoid(margins)
-        terms = folds[keys % _FOLDS] * [sizes * chance - frauds, sizes * chance * (1 - chance)]
-        root = best_split(terms, is_drawn)
-        left, right = (best_split(terms * (sides[root] == side), is_drawn) for side in (0, 1))
-        leaf = np.where(sides[root], 2 + sides[right], sides[left])
-        gradient, weight = (np.bincount(leaf, term, 4) for term in terms)
-        steps = -settings.learning_rate * gradient / (weight + settings.leaf_penalty)
-        steps = np.round(steps / _LEAF_GRID) * _LEAF_GRID
-        margins += steps[leaf]
-        splits = [root, left, right, -1, -1, -1, -1]
-        yield Tree(0, features[splits], bins[splits], _CHILDREN, np.pad(steps, (3, 0)), 2, 0)
-
-
-def _gains(left: np.ndarray, whole: np.ndarray, settings: BoosterSettings) -> np.ndarray:
-    """How much splits lower the loss, from gradient and weight sums; -1 if a side is too light."""
-
-    def quality(sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (sums[1] + settings.leaf_penalty)
-
-    right = whole - left
-    is_heavy = np.minimum(left[1], right[1]) >= settings.min_leaf_weight
-    return np.where(is_heavy, quality(left) + quality(right) - quality(whole), -1)
-
-
-def _measure(blocks: DataFrame, trees: Sequence[Tree], measured: int) -> list[tuple]:
-    """The AUC after each tree beyond the first ``measured``; on 'train' only if it is reported."""
-    reported = reported_rounds(len(trees))
-
-    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _unpack(batches):
-            score, count = _leaf_sums(block, trees[:measured]), len(block.labels)
-            known = {"is_valid": [block.split == "valid"] * count, "is_fraud": block.labels}
-            known = pa.record_batch(known, pa.schema({"is_valid": "bool", "is_fraud": "int32"}))
-            for round_no, tree in enumerate(trees[measured:], measured + 1):
-                score = score + tree.predict(block.bins)
-                if block.split == "valid" or round_no in reported:
-                    scored = known.append_column("score", pa.array(score))
-                    yield scored.append_column("round_no", pa.repeat(round_no, count))
-
-    schema = "is_valid boolean, is_fraud int, score double, round_no bigint"
-    aucs = discrete_auc(blocks.mapInArrow(scores, schema), "score", ["round_no", "is_valid"])
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Rows]:
+    """A task's blocks, joined per split. They are an eighth the size of the rows it read."""
+    blocks = [block for batch in batches for block in batch.to_pylist()]
+    for split in sorted({block["split"] for block in blocks}):
+        own = [block for block in blocks if block["split"] == split]
+        labels, bins = ([np.frombuffer(b[c], np.uint8) for b in own] for c in ("labels", "bins"))
+        matrices = [matrix.reshape(-1, len(rows)) for matrix, rows in zip(bins, labels)]
+        yield _Rows(split, own[0]["first_id"], np.hstack(labels), np.hstack(matrices))
+
+
+def _measure(packed: DataFrame, stretches: Sequence[_Stretch], measured: int) -> list[tuple]:
+    """The AUC after each round beyond the first ``measured`` stretches; on 'train' if reported."""
+    earlier, recent = stretches[:measured], stretches[measured:]
+    reported = reported_rounds(sum(len(stretch.trees) for stretch in stretches))
+
+    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _unpack(batches):
+            scores, round_no = _scores(rows, earlier), sum(len(s.trees) for s in earlier)
+            for stretch in recent:
+                cells = stretch.cells_of(rows)
+                for round_no, tree in enumerate(stretch.trees, round_no + 1):
+                    scores += tree.predict(cells)
+                    if rows.split == "valid" or round_no in reported:
+                        yield _histogram(rows, scores, round_no)
+
+    schema = "round_no bigint, is_valid boolean, score bigint, non_frauds bigint, frauds bigint"
+    aucs = histogram_auc(packed.mapInArrow(histograms, schema), "score", ["round_no", "is_valid"])
     return aucs.selectExpr("round_no", "IF(is_valid, 'valid', 'train')", "auc").collect()
 
 
+def _histogram(rows: _Rows, scores: np.ndarray, round_no: int) -> pa.RecordBatch:
+    places = scores - scores.min()
+    counts = np.bincount(2 * places + rows.labels, minlength=2 * places.max() + 2).reshape(-1, 2)
+    used = np.flatnonzero(counts[:, 0] + counts[:, 1])
+    return pa.record_batch(
+        {
+            "round_no": pa.repeat(round_no, len(used)),
+            "is_valid": pa.repeat(rows.split == "valid", len(used)),
+            "score": used + scores.min(),
+            "non_frauds": counts[used, 0],
+            "frauds": counts[used, 1],
+        }
+    )
+
+
 def _best_round(valid_auc: dict[int, float | None], patience: int) -> int:
     """The first round with the highest AUC before patience runs out."""
     best = 1
@@ -296,8 +344,9 @@ def _best_round(valid_auc: dict[int, float | None], patience: int) -> int:
     return best
 
 
-def _leaf_sums(block: _Block, trees: Sequence[Tree]) -> np.ndarray:
-    return sum((tree.predict(block.bins) for tree in trees), np.zeros(len(block.labels)))
+def _scores(rows: _Rows, stretches: Sequence[_Stretch]) -> np.ndarray:
+    start = np.zeros(len(rows.labels), np.int32)
+    return sum((stretch.cell_scores.take(stretch.cells_of(rows)) for stretch in stretches), start)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -305,13 +354,17 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-margins.clip(-20, 20)))
 
 
-def _as_nodes(trees: Sequence[Tree], names: Sequence[str], edges: np.ndarray) -> pa.Table:
+def _nodes(
+    stretches: Sequence[_Stretch], names: Sequence[str], edges: np.ndarray
+) -> Iterator[tuple]:
     """The trees as rows of the model folder, with values in place of bins."""
-    nodes = [
-        (tree_no, node, left == node, names[feature], edges[feature, bin_no], left, right, value)
-        for tree_no, tree in enumerate(trees)
-        for node, (feature, bin_no, (left, right), value) in enumerate(
-            zip(tree.feature, tree.threshold, tree.children, tree.value)
-        )
-    ]
-    return pa.table([list(column) for column in zip(*nodes)], schema=NODE_SCHEMA)
+    tree_no = 0
+    for stretch in stretches:
+        splits = [*zip(stretch.features, stretch.bins), (0, _BINS - 1)]
+        for *places, leaves in stretch.trees:
+            for node_no, (feature, bin_no) in enumerate(splits[place] for place in places):
+                test = names[feature], edges[feature, bin_no]
+                yield tree_no, node_no, False, *test, 2 * node_no + 1, 2 * node_no + 2, 0.0
+            for node_no, leaf in enumerate(leaves, len(places)):
+                yield tree_no, node_no, True, "", 0.0, -1, -1, leaf * _LEAF_UNIT
+            tree_no += 1

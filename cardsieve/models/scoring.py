@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import double
+from cardsieve.functions.literals import array, double
 from cardsieve.functions.numbers import is_finite
 from cardsieve.models.trees import Tree, build_trees
 from cardsieve.operators.joins import lookup_join
-from cardsieve.schema import column_of, columns_of
+from cardsieve.schema import columns_of
 
 KINDS = ("forest", "boosted", "margin", "linear")
 
@@ -80,13 +80,6 @@ class SavedModel:
     def trees(self) -> list[Tree]:
         return build_trees(self.nodes, self.feature_names)
 
-    def filled_inputs(self) -> list[str]:
-        """The features in the model's order as SQL, with its fill values for missing ones."""
-        return [
-            f"IF({is_finite(column_of(f.name))}, double({column_of(f.name)}), {double(f.fill)})"
-            for f in self.features
-        ]
-
     def score(self) -> Column:
         if self.kind == "forest":
             return self._leaf_sum() / len(self.trees)
@@ -96,12 +89,15 @@ class SavedModel:
         """The log-odds of a linear or boosted model, or the raw output of a margin model."""
         if self.kind != "linear":
             return self.intercept + self._leaf_sum()
-        terms = [
-            f"{double(f.weight)} * ({value} / {double(_HEADROOM)} - {double(f.center / _HEADROOM)})"
-            f" / {double(f.spread)}"
-            for f, value in zip(self.features, self.filled_inputs())
-        ]
-        return F.expr(f"{double(self.intercept)} + ({' + '.join(terms)}) * {double(_HEADROOM)}")
+        # Written out term by term, a few models would be too much code for the JIT compiler.
+        constants = array(
+            f"named_struct('fill', {double(f.fill)}, 'center', {double(f.center)},"
+            f" 'slope', {double(f.weight / f.spread / _HEADROOM)})"
+            for f in self.features
+        )
+        term = f"(x, f) -> (IF({is_finite('x')}, x, f.fill) - f.center) * f.slope"
+        terms = f"zip_with({array(columns_of(self.feature_names))}, {constants}, {term})"
+        return self.intercept + _HEADROOM * F.expr(f"aggregate({terms}, 0D, (a, b) -> a + b)")
 
     def _leaf_sum(self) -> Column:
         """Thousands of nodes are too many for generated code, so numpy evaluates them."""
@@ -149,8 +145,8 @@ class CustomModel:
     """
 
     def __init__(self, model: object, name: str = "custom"):
-        names = getattr(model, "feature_names", None)
-        self.feature_names = list(getattr(model, "feature_names_in_", ()) if names is None else names)
+        fitted_names = getattr(model, "feature_names_in_", ())
+        self.feature_names = list(getattr(model, "feature_names", fitted_names))
         if not self.feature_names:
             raise ValueError(f"model {name!r} has no feature names")
         self.name = name

@@ -1,6 +1,6 @@
 """Decision trees, evaluated for a whole block of rows at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,6 +64,11 @@ class Tree:
         return np.broadcast_to(self.value.take(nodes), count)
 
 
+def node_table(rows: Iterable[tuple]) -> pa.Table:
+    """Tuples in the order of ``NODE_SCHEMA`` as a table."""
+    return pa.table([list(column) for column in zip(*rows)], schema=NODE_SCHEMA)
+
+
 def build_trees(nodes: pa.Table, feature_names: Sequence[str]) -> list[Tree]:
     """The trees in rows of ``NODE_SCHEMA``, which may come in any order."""
     nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])

@@ -63,7 +63,7 @@ def report_text(report: Sequence[tuple]) -> str:
     """The rows of ``class_report`` as a table for people, with four decimals."""
     lines = [f"{'':>12}{'precision':>11}{'recall':>11}{'f1':>11}{'support':>14}"]
     for name, *measures, support in report:
-        cells = "".join(f"{'' if value is None else format(value, '.4f'):>11}" for value in measures)
+        cells = "".join(" " * 11 if value is None else f"{value:11.4f}" for value in measures)
         lines.append(f"{name:>12}{cells}{support:>14}")
     return "\n".join(lines)
 
@@ -74,7 +74,7 @@ def sweep_thresholds(scored: DataFrame, score: str = "fraud_prob") -> DataFrame:
     Rows are counted once, under the highest threshold they reach; all that follows works on 101
     rows. ``is_best`` marks the highest F1, and the highest such threshold on a tie.
     """
-    nearest = f"int(rint({score} * 100))"
+    nearest = f"int(rint(greatest(0, least(1, {score})) * 100))"
     reached = scored.selectExpr(f"{nearest} - int({score} < {nearest} / 100D) AS pct", "is_fraud")
     every_threshold = scored.sparkSession.range(101, numPartitions=1).selectExpr("int(id)", "NULL")
     counted = reached.union(every_threshold).groupBy("pct").agg(*map(F.expr, _CLASSES))
@@ -85,7 +85,7 @@ def sweep_thresholds(scored: DataFrame, score: str = "fraud_prob") -> DataFrame:
         f"sum(non_frauds) {at_or_above} AS fp",
         f"sum(frauds) OVER () - sum(frauds) {at_or_above} AS fn",
         f"sum(non_frauds) OVER () - sum(non_frauds) {at_or_above} AS tn",
-    )
+    ).where("threshold_pct >= 0")
     return confusion.selectExpr("*", PRECISION, RECALL, FALSE_ALARM_RATE, F1).selectExpr(
         "*", "row_number() OVER (ORDER BY f1 DESC, threshold_pct DESC) = 1 AS is_best"
     )
@@ -101,9 +101,14 @@ def exact_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
     return running_totals(per_score, by, "_score", ["non_frauds"]).groupBy(*by).agg(*_auc())
 
 
-def discrete_auc(scored: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
-    """Like ``exact_auc`` in fewer steps, for a score with a bounded number of distinct values."""
-    histogram = scored.groupBy(*by, F.expr(f"{score} AS _bin")).agg(*map(F.expr, _CLASSES))
+def histogram_auc(counted: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """Like ``exact_auc``, from partial counts of ``frauds`` and ``non_frauds`` per score.
+
+    The score must have a bounded number of distinct values.
+    """
+    histogram = counted.groupBy(*by, F.expr(f"{score} AS _bin")).agg(
+        F.expr("sum(frauds) AS frauds"), F.expr("sum(non_frauds) AS non_frauds")
+    )
     return _auc_of_histogram(histogram, by)
 
 

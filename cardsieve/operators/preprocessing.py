@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.literals import array, double
-from cardsieve.functions.numbers import finite, is_finite
+from cardsieve.functions.numbers import filled, finite
 from cardsieve.operators.frames import local_frame, melt
 from cardsieve.operators.quantiles import Ranked, order_statistics, quantile_ranks
 from cardsieve.schema import PREDICTORS, column_of, columns_of
@@ -47,11 +47,10 @@ class FeatureStatistics(NamedTuple):
         return self.deviation or 1.0
 
     def expression(self) -> str:
-        column = column_of(self.name)
-        filled = f"IF({is_finite(column)}, {column}, {double(self.fill)})"
+        value = filled(column_of(self.name), self.fill)
         if self.mean is None:
-            return filled
-        return f"({filled} - {double(self.center)}) / {double(self.spread)}"
+            return value
+        return f"({value} - {double(self.center)}) / {double(self.spread)}"
 
 
 @dataclass(frozen=True)
@@ -107,9 +106,9 @@ def _with_moments(
     units = [2.0 ** (math.frexp(value)[1] - 1) for value in largest]
     scaled = f"value / {array(map(double, units))}[slot]"
     measures = ["count(*)", f"avg({scaled})", f"stddev_pop({scaled})", "min(value) = max(value)"]
-    filled = melt(rows, [feature.expression() for feature in features])
+    values = melt(rows, [feature.expression() for feature in features])
     fitted = list(features)
-    for row in filled.groupBy("slot").agg(*map(F.expr, measures)).collect():
+    for row in values.groupBy("slot").agg(*map(F.expr, measures)).collect():
         slot, count, mean, deviation, is_constant = row
         # Rounding must not turn a constant feature into noise with a tiny deviation.
         fitted[slot] = features[slot]._replace(

@@ -25,8 +25,12 @@ BUCKETS = 4096
 SKETCH_ACCURACY = 10_000
 
 # The first pass knows nothing of the values, so its buckets grow with their size. All doubles
-# together fill about 91,000 of them; real columns fill a few hundred.
-_COARSE_BUCKET = "floor(signum(value) * log1p(abs(double(value))) * 64)"
+# together fill about 91,000 of them; real columns fill a few hundred. Zero, often the most common
+# value, has a bucket to itself.
+_COARSE_BUCKET = "int(signum(value)) * ceil(ln(1 + abs(double(value))) * 64)"
+
+# Bounds what a later pass returns, however many ranks are wanted.
+_BUCKETS_PER_PASS = 1 << 17
 
 
 @dataclass
@@ -94,7 +98,8 @@ def order_statistics(
         ]
         if not searches:
             return found
-        values, histograms = _look_closer(values, searches, buckets)
+        affordable = max(2, min(buckets, _BUCKETS_PER_PASS // len(searches)))
+        values, histograms = _look_closer(values, searches, affordable)
 
 
 def exact_quantiles(
@@ -118,7 +123,8 @@ def _histograms(values: DataFrame, owner: str, *bucket: str) -> dict[int, list[_
         F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS rows")
     )
     histograms = defaultdict(list)
-    for number, *stats in sorted(counted.select(owner, "low", "high", "rows").collect()):
+    columns = counted.select(owner, "low", "high", "rows").toArrow().to_pydict().values()
+    for number, *stats in sorted(zip(*columns)):
         histograms[number].append(_Bucket(*stats))
     return histograms
 

@@ -14,6 +14,7 @@ from cardsieve.operators.quantiles import exact_quantiles, sketched_quantiles
 from cardsieve.operators.splitting import TRAIN_TEST, TRAIN_VALID_TEST, stratified_split
 from cardsieve.plans import inputs
 from cardsieve.schema import COMPONENTS, ENGINEERED, PREDICTOR_COLUMNS, columns_of
+from cardsieve.sources.messages import events_of
 from cardsieve.sources.tables import TableSet, read_table, write_table
 from cardsieve.sources.workspace import checkpoint, output_folder
 
@@ -119,8 +120,8 @@ def preprocess_new_events(
     saved = write_table(
         fitted.to_frame(spark).coalesce(1), output_folder(spark, out_dir, "statistics")
     )
-    events = inputs.events(spark, data_dir).select("msg_id", *PREDICTOR_COLUMNS)
-    return Preprocessor.from_frame(saved).apply(events)
+    events = events_of(read_table(spark, data_dir, "txn_messages"), clean=False)
+    return Preprocessor.from_frame(saved).apply(events.select("msg_id", *PREDICTOR_COLUMNS))
 
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from cardsieve.functions.numbers import is_finite
 from cardsieve.functions.times import day, millis_between, week_start
 from cardsieve.models.scoring import features_of, with_scores
 from cardsieve.operators import drift
-from cardsieve.operators.frames import local_frame, melt, name_slots
+from cardsieve.operators.frames import local_frame, name_slots
 from cardsieve.operators.joins import attach_ranges, lookup_join
 from cardsieve.operators.ranking import grouped_quantiles
 from cardsieve.plans import inputs
-from cardsieve.schema import FIELDS, ID_KEY, columns_of
+from cardsieve.schema import FIELDS, ID_KEY
 from cardsieve.sources.messages import JSON_TYPES, features_as_sent, json_type, with_members
 from cardsieve.sources.tables import read_table
 from cardsieve.sources.workspace import checkpoint
@@ -83,7 +83,7 @@ def model_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     names = features_of(*models)
     sent = features_as_sent(read_table(spark, data_dir, "txn_messages"), names)
     per_slot = (
-        melt(sent, columns_of(names))
+        sent.selectExpr("posexplode_outer(sent) AS (slot, value)")
         .groupBy("slot")
         .agg(
             F.expr("count(*) AS events"),

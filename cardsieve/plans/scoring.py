@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.decisions import decision, flagged, risk_level
-from cardsieve.functions.literals import array, string, timestamp
-from cardsieve.functions.numbers import count_true, missing_count, sigmoid
+from cardsieve.functions.literals import array, double, string, timestamp
+from cardsieve.functions.numbers import is_finite, sigmoid
 from cardsieve.functions.times import day
 from cardsieve.models.registry import PREFERENCE, ModelFolder
 from cardsieve.models.scoring import rescale_per_batch, with_scores
 from cardsieve.plans import inputs
-from cardsieve.schema import columns_of
 from cardsieve.sources.messages import events_of, features_as_sent
 from cardsieve.sources.tables import read_table, write_table
 from cardsieve.sources.workspace import new_folder, output_folder
@@ -82,13 +81,14 @@ def score_minmax_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_model_features(spark: SparkSession, data_dir: str, name: str = "challenger") -> DataFrame:
     """Each event's input vector in a saved model's own order, with its fill values for gaps."""
     model = inputs.model_folder(spark, data_dir).load(name)
-    columns = columns_of(model.feature_names)
+    fills = array(double(feature.fill) for feature in model.features)
+    usable = is_finite("value")
     sent = features_as_sent(read_table(spark, data_dir, "txn_messages"), model.feature_names)
     return sent.selectExpr(
         "msg_id",
-        f"{array(model.filled_inputs())} AS features",
-        f"{count_true(f'{column} IS NULL' for column in columns)} AS absent_count",
-        f"{missing_count(columns)} AS filled_count",
+        f"zip_with(sent, {fills}, (value, fill) -> IF({usable}, value, fill)) AS features",
+        "size(filter(sent, value -> value IS NULL)) AS absent_count",
+        f"size(filter(sent, value -> {usable} IS NOT TRUE)) AS filled_count",
     )
 
 

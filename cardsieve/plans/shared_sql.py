@@ -36,7 +36,8 @@ def confusion(alert: str) -> str:
         {count_where(f"NOT ({alert}) AND is_fraud = 0")} AS tn"""
 
 
-PRECISION_RECALL = f"""{ratio("tp", "tp + fp")} AS "precision", {ratio("tp", "tp + fn")} AS recall"""
+PRECISION_RECALL = f"""
+    {ratio("tp", "tp + fp")} AS "precision", {ratio("tp", "tp + fn")} AS recall"""
 F1 = f"{ratio('2 * tp', '2 * tp + fp + fn')} AS f1"
 
 
@@ -137,15 +138,16 @@ labelled AS (FROM history WHERE is_fraud IS NOT NULL),
 HELD = """
 held AS (
     SELECT msg_id, batch_id, started_at, committed_at
-    FROM txn_messages m JOIN batch_offsets b
-      ON m.partition_id = b.partition_id AND msg_offset >= start_offset AND msg_offset < end_offset)"""
+    FROM txn_messages m JOIN batch_offsets b ON m.partition_id = b.partition_id
+     AND msg_offset >= start_offset AND msg_offset < end_offset)"""
 
 DOCUMENTS = """
 stored AS (
     SELECT *, 'alerts' AS store FROM fraud_alerts UNION ALL SELECT *, 'clean' FROM clean_txns),
 latest AS (
     FROM stored WHERE transaction_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY scored_at DESC, doc_id DESC) = 1)"""
+    QUALIFY row_number() OVER (
+        PARTITION BY transaction_id ORDER BY scored_at DESC, doc_id DESC) = 1)"""
 
 LINES = rf"""
 cut AS MATERIALIZED (

@@ -14,6 +14,7 @@ from cardsieve.operators.documents import latest_documents, latest_sent, reconci
 from cardsieve.operators.joins import lookup_join
 from cardsieve.operators.ranking import running_totals
 from cardsieve.plans import inputs
+from cardsieve.sources.messages import events_of, with_claimed_id
 from cardsieve.sources.stores import AlertsFolder
 from cardsieve.sources.tables import (
     TABLE_SCHEMAS,
@@ -130,7 +131,8 @@ def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_decision_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how each id's latest stored decision compares with the last label sent for it."""
-    decided = latest_documents(inputs.documents(spark, data_dir).where("transaction_id IS NOT NULL"))
+    documents = inputs.documents(spark, data_dir)
+    decided = latest_documents(documents.where("transaction_id IS NOT NULL"))
     labels = latest_sent(inputs.events(spark, data_dir).where("is_fraud IS NOT NULL"), "is_fraud")
     return (
         decided.join(labels, "transaction_id", "left")
@@ -158,10 +160,10 @@ def alert_triage_queue(spark: SparkSession, data_dir: str, per_day: int = 10) ->
             "scored_day", rank, "alert.doc_id", "transaction_id", "alert.fraud_prob"
         ).where(f"queue_rank <= {per_day}")
     )
-    events = inputs.events(spark, data_dir).select("msg_id", "transaction_id", "amount")
+    messages = with_claimed_id(read_table(spark, data_dir, "txn_messages"))
     queued_ids = queue.select("transaction_id").distinct()
-    queued = lookup_join(events, queued_ids, "transaction_id", "msg_id", how="semi")
-    amounts = latest_sent(queued, "amount")
+    queued = lookup_join(messages, queued_ids, "transaction_id", "msg_id", how="semi")
+    amounts = latest_sent(events_of(queued.drop("transaction_id")), "amount")
     return queue.join(amounts, "transaction_id", "left").select(*queue.columns, "amount")
 
 

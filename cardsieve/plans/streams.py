@@ -30,7 +30,13 @@ from cardsieve.sources.workspace import output_folder
 from cardsieve.streaming import sender
 from cardsieve.streaming.dedup import first_arrivals
 from cardsieve.streaming.monitors import MetricsTable, ProgressLog
-from cardsieve.streaming.queries import STATE_ON_DISK, run_stream
+from cardsieve.streaming.queries import (
+    STATE_ON_DISK,
+    run_stream,
+    running,
+    start_stream,
+    wait_until_idle,
+)
 from cardsieve.streaming.retraining import DriftWatcher
 from cardsieve.streaming.scorer import (
     StoreWriter,
@@ -119,16 +125,15 @@ def stream_start_at_latest(
     backlog, later = _halves_of_partitions(read_table(spark, data_dir, "txn_messages"))
     topic = FolderTopic(out / "topic", None)
     topic.publish(backlog)
-    while_running, while_stopped = topic.prepare_deliveries(later, 2, ["msg_offset"])
+    deliveries = topic.prepare_deliveries(later, 2, "msg_offset")
 
     stores, checkpoint = DecisionStores(out / "stores"), out / "checkpoint"
     scorer = start_scorer(topic.subscribe(checkpoint, None, start), forest, stores, checkpoint, 0.1)
-    try:
-        topic.deliver(while_running)
-        scorer.processAllAvailable()
-    finally:
-        scorer.stop()
-    topic.deliver(while_stopped)
+    with running(scorer):
+        for while_running in deliveries[:1]:
+            topic.deliver(while_running)
+    for while_stopped in deliveries[1:]:
+        topic.deliver(while_stopped)
     decided = _score_all(topic.subscribe(checkpoint, None, start), forest, out).decisions()
     return decided.select("msg_id", "partition_id", "transaction_id", "fraud_prob", "flagged")
 
@@ -145,7 +150,7 @@ def stream_dedup_transactions(
     topic = FolderTopic(out / "topic", None)
     stores, checkpoint = DecisionStores(out / "stores"), out / "checkpoint"
     archive = read_table(spark, data_dir, "txn_messages")
-    for delivery in topic.prepare_deliveries(archive, MICRO_BATCHES, ["msg_id"]):
+    for delivery in topic.prepare_deliveries(archive, MICRO_BATCHES, "msg_id"):
         topic.deliver(delivery)
         messages = topic.subscribe(checkpoint, None, "earliest")
         scorer = start_scorer(messages, forest, stores, checkpoint, None, once_per_id=True)
@@ -307,16 +312,14 @@ def stream_progress_log(
     out = output_folder(spark, out_dir, "progress")
     model = inputs.model_folder(spark, data_dir).deployed()[0]
     topic, checkpoint = FolderTopic(out / "topic", None), out / "checkpoint"
-    waiting = topic.prepare_deliveries(read_table(spark, data_dir, "txn_messages"), deliveries)
+    archive = read_table(spark, data_dir, "txn_messages")
+    waiting = topic.prepare_deliveries(archive, deliveries, "msg_id")
     progress, stores = ProgressLog(out / "progress"), DecisionStores(out / "stores")
     scorer = start_scorer(topic.subscribe(checkpoint, None), model, stores, checkpoint, 0.1)
-    try:
+    with running(scorer):
         for delivery in sender.paced(waiting, pace_seconds):
             topic.deliver(delivery)
             progress.record(scorer)
-        scorer.processAllAvailable()
-    finally:
-        scorer.stop()
     progress.record(scorer)
     return progress.read()
 
@@ -334,27 +337,23 @@ def continuous_retrain_and_swap(
     models.deploy(inputs.model_folder(spark, data_dir).load("forest"))
     topic, stores = FolderTopic(out / "topic", None), DecisionStores(out / "stores")
     archive = read_table(spark, data_dir, "txn_messages")
-    waiting = topic.prepare_deliveries(archive, deliveries, ["msg_id"])
+    waiting = topic.prepare_deliveries(archive, deliveries, "msg_id")
 
     watcher = DriftWatcher(inputs.labelled_history(spark, data_dir), models, out / "watcher")
     scoring, watching = out / "scorer-checkpoint", out / "watcher-checkpoint"
     scorer = start_following_scorer(topic.subscribe(scoring, None), models, stores, scoring, 0.1)
-    try:
-        for delivery in waiting:
-            topic.deliver(delivery)
-            scorer.processAllAvailable()
-            run_stream(topic.subscribe(watching, None, "earliest"), watcher, watching)
-    finally:
-        scorer.stop()
-
-    outcomes = (
-        watcher.traffic.read()
-        .select("msg_id", "batch_id")
-        .join(stores.decisions().select("msg_id", "model", "flagged"), "msg_id")
-        .groupBy("batch_id")
-        .agg(F.expr("max(model) AS scored_with"), F.expr("sum(flagged) AS alert_count"))
-    )
-    return watcher.checks.read().drop("run_id").join(outcomes, "batch_id", "left")
+    with running(scorer):
+        checker = start_stream(topic.subscribe(watching, None), watcher, watching, 0.1)
+        with running(checker):
+            for delivery in waiting:
+                topic.deliver(delivery)
+                wait_until_idle(scorer)
+                wait_until_idle(checker)
+
+    # Each delivery was one micro-batch of both streams.
+    outcomes = stores.decisions().groupBy("batch_id")
+    measures = [F.expr("max(model) AS scored_with"), F.expr("sum(flagged) AS alert_count")]
+    return watcher.checks.read().drop("run_id").join(outcomes.agg(*measures), "batch_id", "left")
 
 
 def _score_all(

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import array, string
-from cardsieve.functions.numbers import cleaned
+from cardsieve.functions.literals import array, let, string
+from cardsieve.functions.numbers import cleaned, finite, label
 from cardsieve.operators.frames import compute_once
 from cardsieve.operators.joins import lookup_join
 from cardsieve.operators.ranking import running_totals
@@ -29,6 +29,7 @@ PART_LINES = 100_000
 
 _REJECTION = ("reason", "expected_cells", "found_cells", "bad_field")
 _LINE = "line_id bigint, file_name string, line_no bigint"
+_NAMES = array(map(string, FIELDS))
 _NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?inf)?+"
 _ONE_NUMBER = string(rf"\A{_NUMBER}\z")
 _ALL_NUMBERS = string(rf"\A{_NUMBER}(?:,{_NUMBER})*+\z")
@@ -36,50 +37,47 @@ _BLANK = string(r"\A[ \t\r]*\z")
 _QUOTED_CELL = string(r'(?<![^,])"([^,]*)"(?![^,])')
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, clean: bool = True) -> DataFrame:
     """Judge every line by its file's header, and read the cells of records.
 
     ``line_kind`` is 'header', 'rejected' or 'record'. Rejected lines have a ``reason``,
     ``expected_cells``, ``found_cells`` and ``bad_field``. Records have ``transaction_id`` and the
-    fields as they were exported: null if the file lacks the field, NaN for an empty cell.
+    fields, with null for missing numbers. Without ``clean`` the fields are as exported: null only
+    if the file lacks the field, and NaN for an empty cell.
     """
-    headers = lines.where("line_no = 1").selectExpr("file_name", f"{_cells()} AS _header")
-    positions = [f"int(array_position(_header, {string(name)}) - 1)" for name in (*FIELDS, ID_KEY)]
+    headers = lines.where("line_no = 1").selectExpr("file_name", f"{_cells()} AS header")
     layouts = headers.selectExpr(
-        "file_name", "size(_header) AS expected_cells", f"{array(positions)} AS _positions"
+        "file_name",
+        "size(header) AS expected_cells",
+        f"transform({_NAMES}, name -> int(array_position(header, name) - 1)) AS _positions",
+        f"int(array_position(header, '{ID_KEY}') - 1) AS _id_position",
     )
-    cut = compute_once(lookup_join(lines, layouts, "file_name", "line_no"), _cells=_cells())
-    aligned = compute_once(
-        cut, _numbers=array(f"get(_cells, _positions[{i}])" for i in range(len(FIELDS)))
-    )
-    judged = compute_once(
-        aligned,
-        reason=f"""CASE WHEN line_no = 1 THEN NULL
-            WHEN size(_cells) = 1 AND line_text RLIKE {_BLANK} THEN 'blank'
-            WHEN size(_cells) != expected_cells THEN 'cell_count'
-            WHEN NOT concat_ws(',', _numbers) RLIKE {_ALL_NUMBERS} THEN 'bad_number' END""",
-    )
-    offenders = (
-        f"transform(_numbers, (cell, i) -> IF(NOT cell RLIKE {_ONE_NUMBER},"
-        f" struct(_positions[i] AS position, {array(map(string, FIELDS))}[i] AS name), NULL))"
-    )
-    return judged.selectExpr(
+    judged = compute_once(lookup_join(lines, layouts, "file_name", "line_no"), _line=_judgement())
+    offender = f"IF(NOT cell RLIKE {_ONE_NUMBER}, struct(_positions[i], {_NAMES}[i] AS name), NULL)"
+    leftmost = f"array_min(transform(_line.numbers, (cell, i) -> {offender})).name"
+    number = "IF(cell = '', double('nan'), try_cast(cell AS double))"
+    values = f"transform(_line.numbers, cell -> {number})"
+    fields = {column: f"get(_values, {i})" for i, column in enumerate(FIELD_COLUMNS)}
+    if clean:
+        values = f"transform({values}, value -> {finite('value')})"
+        fields["is_fraud"] = label(fields["is_fraud"])
+    read = judged.selectExpr(
         *lines.columns,
-        "IF(line_no = 1, 'header', IF(reason IS NULL, 'record', 'rejected')) AS line_kind",
-        "reason",
+        "IF(line_no = 1, 'header', IF(_line.reason IS NULL, 'record', 'rejected')) AS line_kind",
+        "_line.reason",
         "expected_cells",
-        "IF(reason = 'blank', NULL, size(_cells)) AS found_cells",
-        f"IF(reason = 'bad_number', array_min({offenders}).name, NULL) AS bad_field",
-        f"nullif(get(_cells, _positions[{len(FIELDS)}]), '') AS {ID_KEY}",
-        *(
-            f"IF(_numbers[{i}] = '', double('nan'), try_cast(_numbers[{i}] AS double)) AS {column}"
-            for i, column in enumerate(FIELD_COLUMNS)
-        ),
+        "IF(_line.reason = 'blank', NULL, _line.size) AS found_cells",
+        f"IF(_line.reason = 'bad_number', {leftmost}, NULL) AS bad_field",
+        f"nullif(_line.id, '') AS {ID_KEY}",
+        f"IF(line_kind = 'record', {values}, NULL) AS _values",
+    )
+    return read.selectExpr(
+        "* EXCEPT (_values)", *(f"{value} AS {column}" for column, value in fields.items())
     )
 
 
 def records_of(parsed_lines: DataFrame) -> DataFrame:
-    """The records among parsed lines, with their fields as exported."""
+    """The records among parsed lines."""
     return parsed_lines.where("line_kind = 'record'").select(*LINE_COLUMNS, ID_KEY, *FIELD_COLUMNS)
 
 
@@ -115,7 +113,7 @@ class ExportTables(TableSet):
             *_REJECTION,
             "IF(line_kind = 'record', NULL, line_text) AS line_text",
             ID_KEY,
-            *cleaned(),
+            *FIELD_COLUMNS,
         )
         self.append(routed, batch)
         return self
@@ -218,6 +216,19 @@ def read_history_csv(folder: Folder) -> DataFrame:
     return scanned.select(*FIELDS).toDF(*FIELD_COLUMNS).selectExpr(*cleaned())
 
 
+def _judgement() -> str:
+    """A struct of a line's ``reason``, ``size`` in cells, ``id`` and ``numbers`` in field order."""
+    reason = f"""CASE WHEN line_no = 1 THEN NULL
+        WHEN size(cells) = 1 AND line_text RLIKE {_BLANK} THEN 'blank'
+        WHEN size(cells) != expected_cells THEN 'cell_count'
+        WHEN NOT concat_ws(',', numbers) RLIKE {_ALL_NUMBERS} THEN 'bad_number' END"""
+    return let(
+        f"struct({reason} AS reason, size(cells) AS size, get(cells, _id_position) AS id, numbers)",
+        cells=_cells(),
+        numbers="transform(_positions, position -> get(cells, position))",
+    )
+
+
 def _cells() -> str:
     """A line's cells, without one final carriage return and one pair of quotes around each."""
     shortened = "string(substring(binary(line_text), 1, octet_length(line_text) - 1))"

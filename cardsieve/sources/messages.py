@@ -16,10 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cardsieve.functions.literals import array, string
+from cardsieve.functions.literals import array, let, string
 from cardsieve.functions.numbers import cleaned, is_finite
 from cardsieve.operators.frames import compute_once
-from cardsieve.schema import FIELD_COLUMNS, FIELDS, ID_KEY, column_of, columns_of
+from cardsieve.schema import FIELD_COLUMNS, FIELDS, ID_KEY, columns_of
 
 JSON_TYPES = ("number", "string", "null", "other")
 
@@ -30,42 +30,51 @@ _JSON_STRING = string(r'"(?:[^"\\]++|\\.)*+"?')
 _LOOSE_INFINITY = f"(contains({_TEXT}, 'INF') OR contains({_TEXT}, '+I'))"
 
 
-def parse_messages(messages: DataFrame, feature_names: Sequence[str] = ()) -> DataFrame:
+def parse_messages(
+    messages: DataFrame, feature_names: Sequence[str] = (), clean: bool = True
+) -> DataFrame:
     """Add ``fault``, ``bad_field``, ``transaction_id`` and the typed fields to every message.
 
-    Missing numbers are null. ``feature_names`` may name further top-level keys to read.
+    ``feature_names`` may name further top-level keys to read. Missing numbers are null; a caller
+    that fills them anyway can save that step by turning ``clean`` off.
     """
     names = _with_fields(feature_names)
+    columns = columns_of(names)
     return _parse(messages, names).selectExpr(
         *messages.columns,
         "_verdict.*",
         f"{_id_as_sent()} AS {ID_KEY}",
-        *cleaned(columns_of(names)),
+        *(cleaned(columns) if clean else columns),
     )
 
 
-def events_of(messages: DataFrame, feature_names: Sequence[str] = ()) -> DataFrame:
+def events_of(
+    messages: DataFrame, feature_names: Sequence[str] = (), clean: bool = True
+) -> DataFrame:
     """The messages without a fault, typed and without their payload."""
-    parsed = parse_messages(messages, feature_names)
+    parsed = parse_messages(messages, feature_names, clean)
     return parsed.where("fault IS NULL").drop("payload", "fault", "bad_field")
 
 
+def with_claimed_id(messages: DataFrame) -> DataFrame:
+    """Add only ``transaction_id``, at a third of the cost. Faulty messages may get one too."""
+    first_look = f"from_json({_TEXT}, '{ID_KEY} string', {_OPTIONS}).{ID_KEY}"
+    return compute_once(messages, _id=first_look).selectExpr(
+        *messages.columns, f"{_id_as_sent()} AS {ID_KEY}"
+    )
+
+
 def features_as_sent(messages: DataFrame, feature_names: Sequence[str]) -> DataFrame:
-    """Per event, ``msg_id`` and the features: null only if the key is absent.
+    """Per event, ``msg_id`` and ``sent``, an array of the features: null only for an absent key.
 
     A key that was sent with anything but a number gives NaN.
     """
     events = _parse(messages, _with_fields(feature_names)).where("_verdict.fault IS NULL")
+    values, names = array(columns_of(feature_names)), array(map(string, feature_names))
+    mark = "(value, name) -> coalesce(value, IF(members[name] IS NULL, NULL, double('nan')))"
+    marked = let(f"zip_with({values}, {names}, {mark})", members=_members())
     may_hide_keys = f"_unparsed IS NOT NULL OR contains({_TEXT}, 'null')"
-    keys = f"IF({may_hide_keys}, map_keys({_members()}), NULL) AS _keys"
-    return events.selectExpr("*", keys).selectExpr(
-        "msg_id",
-        *(
-            f"coalesce({column}, IF(array_contains(_keys, {string(name)}), double('nan'), NULL))"
-            f" AS {column}"
-            for name, column in zip(feature_names, columns_of(feature_names))
-        ),
-    )
+    return events.selectExpr("msg_id", f"IF({may_hide_keys}, {marked}, {values}) AS sent")
 
 
 def with_members(messages: DataFrame) -> DataFrame:
@@ -87,9 +96,10 @@ def json_type(variant: str) -> str:
 
 def payload_of_record() -> str:
     """A record's JSON text. Null fields are left out; NaN and infinities are written bare."""
-    members = [f"""'"{name}":' || string({column_of(name)})""" for name in FIELDS]
+    keys = array(string(f'"{name}":') for name in FIELDS)
+    members = f"zip_with({keys}, {array(FIELD_COLUMNS)}, (key, value) -> key || string(value))"
     closing = f"substring(to_json(struct({ID_KEY})), 2)"
-    return f"'{{' || concat_ws(',', {', '.join(members)}, {closing})"
+    return f"'{{' || concat_ws(',', {members}, {closing})"
 
 
 def _with_fields(feature_names: Sequence[str]) -> list[str]:
@@ -137,7 +147,7 @@ def _verdict() -> str:
                      WHEN members IS NULL THEN 'malformed'
                      WHEN field IS NOT NULL THEN 'bad_type' END"""
     verdict = f"named_struct('fault', {fault}, 'bad_field', field)"
-    return _let("members", _members(), _let("field", first_bad, verdict))
+    return let(verdict, members=_members(), field=first_bad)
 
 
 def _members() -> str:
@@ -149,7 +159,7 @@ def _members() -> str:
     wrapped = f"""'[' || {_TEXT} || ',{{"' || digest || '":0}}]'"""
     pair = f"from_json({wrapped}, 'array<map<string,variant>>', {_OPTIONS})"
     is_alone = "size(pair) = 2 AND get(pair, 1)[digest] IS NOT NULL"
-    members = _let("digest", "md5(payload)", _let("pair", pair, f"IF({is_alone}, pair[0], NULL)"))
+    members = let(f"IF({is_alone}, pair[0], NULL)", digest="md5(payload)", pair=pair)
     outside_strings = f"regexp_replace({_TEXT}, {_JSON_STRING}, '')"
     return f"""CASE WHEN NOT is_valid_utf8({_TEXT}) THEN NULL
                     WHEN {_LOOSE_INFINITY} AND {outside_strings} RLIKE 'INF|[+]I' THEN NULL
@@ -164,8 +174,3 @@ def _id_as_sent() -> str:
     again = f"from_json({quoted}, '{ID_KEY} string', {_OPTIONS}).{ID_KEY}"
     # No double is spelled as long as a UUID, so most ids are spared the pattern.
     return f"IF(octet_length(_id) < 32 AND _id RLIKE {respelled}, {again}, _id)"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for a value that is computed once."""
-    return f"transform(array({value}), {name} -> {body})[0]"

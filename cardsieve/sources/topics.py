@@ -8,12 +8,14 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.functions.numbers import count_true
 from cardsieve.functions.times import from_instant
+from cardsieve.operators.quantiles import sketched_quantiles
 from cardsieve.schema import MESSAGE_SCHEMA
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import TABLE_SCHEMAS, parquet_writer, read_table, table_path
@@ -21,8 +23,11 @@ from cardsieve.sources.workspace import new_folder
 
 BATCH_SIZE = 1000
 
+# By default a restarted file source skips files that are a week older than the newest it has seen.
+ANY_AGE = "36500d"
+
 _STAMP_DIGITS = 15
-_ROWS_PER_TASK = 5_000
+_ROWS_PER_TASK = 2_500
 
 
 class Topic(Protocol):
@@ -87,12 +92,11 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic as Parquet files of at most ``file_rows`` messages, read in order of delivery.
+    """A topic as Parquet files of at most ``file_rows`` messages, one subfolder per delivery.
 
-    A file's name starts with the millisecond of its delivery, which is also its modification
-    time, the order in which Spark's file source takes files. Further columns of a message are
-    kept like Kafka headers, and read if ``header_schema`` declares them. ``file_rows`` may be None
-    for a topic that is only read without a batch size.
+    A delivery appears whole, by one rename, under a name that starts with its millisecond.
+    Further columns of a message are kept like Kafka headers, and read if ``header_schema``
+    declares them. ``file_rows`` may be None for a topic that is only read without a batch size.
     """
 
     folder: Folder
@@ -102,43 +106,45 @@ class FolderTopic:
     @classmethod
     def for_batches_of(cls, folder: Folder, batch_size: int) -> "FolderTopic":
         """A topic whose files are small enough for the cluster to share each micro-batch."""
-        cores = folder.spark.sparkContext.defaultParallelism
-        files_per_batch = max(1, min(cores, batch_size // _ROWS_PER_TASK))
-        return cls(folder, batch_size // files_per_batch)
+        return cls(folder, batch_size // _tasks_for(folder.spark, batch_size))
 
     @property
     def schema(self) -> str:
         return f"{MESSAGE_SCHEMA}, {self.header_schema}" if self.header_schema else MESSAGE_SCHEMA
 
     def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
-        self.deliver(self.prepare(messages, order))
-
-    def prepare(self, messages: DataFrame, order: Sequence[str] = ()) -> list[Folder]:
-        """Write messages where subscribers do not see them yet; returns the files in order."""
-        outbox = self.folder / f"_outbox-{uuid.uuid4().hex}"
-        writer = parquet_writer(messages.orderBy(*order) if order else messages)
-        writer.option("maxRecordsPerFile", self.file_rows or 0).parquet(outbox.path)
-        return [outbox / name for name in sorted(outbox.names(), key=_task_and_file_number)]
-
-    def prepare_deliveries(
-        self, messages: DataFrame, count: int, order: Sequence[str] = ()
-    ) -> list[list[Folder]]:
-        """Like ``prepare``, with the files in ``count`` groups of about equal size."""
-        fitting = self.for_batches_of(self.folder, max(1, math.ceil(messages.count() / count)))
-        file_rows = min(fitting.file_rows, self.file_rows or fitting.file_rows)
-        files = replace(self, file_rows=file_rows).prepare(messages, order)
-        return [files[len(files) * i // count : len(files) * (i + 1) // count] for i in range(count)]
-
-    def deliver(self, files: Sequence[Folder]) -> None:
-        """Show prepared files to subscribers, after all earlier ones."""
-        first = max(self._last_stamp() + 1, time.time_ns() // 1_000_000)
-        for stamp, file in enumerate(files, first):
-            file.set_modified(stamp)
-            file.move_to(self.folder / f"{stamp:0{_STAMP_DIGITS}d}-{uuid.uuid4().hex}.parquet")
+        """With an ``order``, subscribers get the messages in it even if they take few at a time."""
+        outbox = self._write_outbox(messages.orderBy(*order) if order else messages, self.file_rows)
+        stamp = self._next_stamp()
+        if order:
+            # Spark's file source takes files in the order of their modification times.
+            for name in sorted(outbox.names(), key=_task_and_file_number):
+                stamp += 1
+                (outbox / name).set_modified(stamp)
+        self.deliver(outbox, stamp)
+
+    def prepare_deliveries(self, messages: DataFrame, count: int, by: str) -> list[Folder]:
+        """Cut messages into up to ``count`` ranges of an integer column, to ``deliver`` later."""
+        steps = sketched_quantiles(by, [step / count for step in range(1, count + 1)])
+        rows, ends = messages.selectExpr("count(*)", steps).first()
+        if not rows:
+            return []
+        delivery = count_true(f"{by} > {end}L" for end in ends[:-1])
+        numbered = messages.selectExpr("*", f"{delivery} AS delivery")
+        file_rows = self.file_rows or _file_rows_for(messages.sparkSession, rows, count)
+        outbox = self._write_outbox(numbered, file_rows, "delivery")
+        deliveries = (outbox / f"delivery={number}" for number in range(count))
+        return [delivery for delivery in deliveries if delivery.exists()]
+
+    def deliver(self, prepared: Folder, stamp: int | None = None) -> None:
+        """Show a prepared delivery to subscribers."""
+        name = f"{stamp or self._next_stamp():0{_STAMP_DIGITS}d}-{uuid.uuid4().hex}"
+        prepared.move_to(self.folder / name)
 
     def read(self) -> DataFrame:
         """Everything delivered so far."""
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.create().path)
+        reader = self.folder.spark.read.schema(self.schema)
+        return reader.parquet(self.folder.create().path, recursiveFileLookup=True)
 
     def subscribe(
         self, checkpoint: Folder, batch_size: int | None = BATCH_SIZE, start: str = "latest"
@@ -154,33 +160,47 @@ class FolderTopic:
         note = checkpoint / "backlog_until"
         if not note.names():
             (note / (self._last_stamp() if start == "latest" else 0)).create()
-        reader = reader.option("pathGlobFilter", _stamps_after(int(note.names()[0])))
-        return reader.parquet(self.folder.create().path)
+        return reader.parquet((self.folder.create() / _stamps_after(int(note.names()[0]))).path)
+
+    def _write_outbox(self, messages: DataFrame, file_rows: int | None, *by: str) -> Folder:
+        outbox = self.folder / "_outbox" / uuid.uuid4().hex
+        writer = parquet_writer(messages).option("maxRecordsPerFile", file_rows or 0)
+        writer.parquet(outbox.path, partitionBy=list(by))
+        return outbox
 
     def _last_stamp(self) -> int:
         return max((int(name[:_STAMP_DIGITS]) for name in self.folder.names()), default=0)
 
+    def _next_stamp(self) -> int:
+        return max(self._last_stamp() + 1, time.time_ns() // 1_000_000)
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
     """A table as a stream of about ``batches`` micro-batches, in no particular order.
 
     The table's own files are streamed. Only a table with too few files is first copied to more.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", ANY_AGE)
     table = read_table(spark, data_dir, name)
     files = len(table.inputFiles())
     # As a pattern the path may name a single file; otherwise the source insists on a folder.
     path = table_path(data_dir, "{" + name + "}")
     if files < batches:
-        rows = table.count()
-        tasks = min(spark.sparkContext.defaultParallelism, rows // batches // _ROWS_PER_TASK)
-        copy = new_folder(spark, name)
-        file_rows = math.ceil(rows / batches / max(1, tasks))
+        copy, file_rows = new_folder(spark, name), _file_rows_for(spark, table.count(), batches)
         parquet_writer(table).option("maxRecordsPerFile", file_rows).parquet(copy.path)
         files, path = len(copy.names()), copy.path
     return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)
 
 
+def _tasks_for(spark: SparkSession, rows: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK))
+
+
+def _file_rows_for(spark: SparkSession, rows: int, batches: int) -> int:
+    """A file size at which the cluster can share each of so many batches."""
+    return math.ceil(rows / batches / _tasks_for(spark, rows // batches))
+
+
 def _task_and_file_number(name: str) -> tuple[int, int]:
     task, file = re.match(r"part-(\d+)-.*[-.]c(\d+)\.", name).groups()
     return int(task), int(file)

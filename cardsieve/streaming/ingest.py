@@ -10,6 +10,7 @@ from cardsieve.sources.exports import ExportTables, number_lines, scan_files
 from cardsieve.sources.folders import Folder
 from cardsieve.sources.messages import parse_messages
 from cardsieve.sources.tables import BatchTable
+from cardsieve.sources.topics import ANY_AGE
 from cardsieve.streaming.queries import TRIGGER_SECONDS, start_stream
 
 
@@ -20,8 +21,7 @@ def start_export_ingest(
     interval: float | None = TRIGGER_SECONDS,
 ) -> StreamingQuery:
     """Load every CSV file that appears below a folder, once. Files must arrive by rename."""
-    # A file moved in with an old modification time must still be loaded.
-    arrivals = scan_files(watched.create(), streaming=True, maxFileAge="36500d")
+    arrivals = scan_files(watched.create(), streaming=True, maxFileAge=ANY_AGE)
     return start_stream(
         arrivals, lambda lines, batch: tables.load(number_lines(lines), batch), checkpoint, interval
     )

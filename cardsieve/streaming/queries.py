@@ -1,6 +1,7 @@
 """Starting a checkpointed stream whose micro-batches go to a function."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -62,3 +63,20 @@ def run_stream(
 ) -> None:
     """Work off everything that the stream's source holds now."""
     start_stream(stream, write, checkpoint, None, settings).awaitTermination()
+
+
+def wait_until_idle(query: StreamingQuery) -> None:
+    """Wait until a running stream has worked off everything that its source holds now."""
+    # The first wait may be ended by a look at the source that began before this call.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[None]:
+    """Let a stream run during the block, and stop it once it has caught up or the block fails."""
+    try:
+        yield
+        wait_until_idle(query)
+    finally:
+        query.stop()

@@ -38,7 +38,7 @@ BATCH_STATISTICS = (
 
 
 def score_messages(messages: DataFrame, model: Model, label: str | None = None) -> DataFrame:
-    """Give events their ``score``, and faulty messages their ``fault``; only those keep a payload."""
+    """Give events their ``score``, and faulty messages their ``fault`` beside the payload."""
     scored = with_scores(parse_messages(messages, model.feature_names), score=model)
     # Without this check a null would be stored as clean, and NaN as an alert.
     checked = f"coalesce(nanvl(score, NULL), raise_error({string(f'{model.name} gave no score')}))"

@@ -93,7 +93,7 @@ def send_exports(
 
     The executors do the sending. A paced run publishes one slice of the schedule at a time.
     """
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, clean=False)
     rejected = write_table(rejected_of(parsed), quarantine / f"run_id={uuid.uuid4()}")
     waiting = lines.where("line_no > 1").count() - rejected.count()
     sent = min(waiting, limit) if limit else waiting

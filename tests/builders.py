@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.models.scoring import Feature, SavedModel
-from cardsieve.models.trees import NODE_SCHEMA
+from cardsieve.models.trees import node_table
 from cardsieve.operators.frames import local_frame
 from cardsieve.schema import MESSAGE_SCHEMA, PREDICTOR_COLUMNS
 from cardsieve.sources.tables import TABLE_SCHEMAS, table_path
@@ -54,10 +54,6 @@ def planted_history(spark: SparkSession, count: int = 1500, seed: int = 1) -> Da
     return spark.createDataFrame(pa.table([np.arange(count), *columns, labels], names))
 
 
-def node_table(rows: Sequence[tuple]) -> pa.Table:
-    return pa.table([list(column) for column in zip(*rows)], schema=NODE_SCHEMA)
-
-
 def stump(
     name: str = "forest", kind: str = "forest", low: float = 0.1, high: float = 0.9, on: str = "V1"
 ) -> SavedModel:

@@ -37,8 +37,8 @@ def test_lines_are_rejected_for_the_first_reason_that_applies(spark):
         "V2,V1": ("bad_number", 2, "V2"),
         "1,2\r\r": ("bad_number", 2, "V1"),
     }
-    not_numbers = (" 1", "1d", "0x1p3", "nan", "+inf", "Infinity", "1e", ".", "-", "٣", '""1""', '"')
-    verdicts |= {f"1,{cell}": ("bad_number", 2, "V1") for cell in not_numbers}
+    bad_cells = (" 1", "1d", "0x1p3", "nan", "+inf", "Infinity", "1e", ".", "-", "٣", '""1""', '"')
+    verdicts |= {f"1,{cell}": ("bad_number", 2, "V1") for cell in bad_cells}
     accepted = [",", "+1.,-.5E+3", "NaN,-inf", "007,1e999"]
     parsed = exports.parse_lines(line_frame(spark, file=["V2,V1", *verdicts, *accepted]))
     found = rows_of(exports.rejected_of(parsed), "line_text", "reason", "found_cells", "bad_field")

@@ -89,7 +89,8 @@ def test_sketched_latencies(spark, small_data):
 
 
 def test_daily_auc_is_close_to_the_exact_one(spark, tiny_data):
-    statement = f"""WITH RECURSIVE {shared_sql.EVENTS}, {shared_sql.scores("s", "events", "boosted")}
+    scores = shared_sql.scores("s", "events", "boosted")
+    statement = f"""WITH RECURSIVE {shared_sql.EVENTS}, {scores}
         SELECT sent_at::DATE AS sent_day, is_fraud, fraud_prob FROM s WHERE is_fraud IS NOT NULL"""
     days = run_sql(statement, tiny_data).to_pandas().groupby("sent_day")
     exact = {day: auc_of(rows) if rows.is_fraud.nunique() == 2 else None for day, rows in days}

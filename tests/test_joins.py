@@ -29,8 +29,8 @@ def test_a_message_gets_the_range_that_holds_it(spark, ranges):
     places = [(partition, offset) for partition in range(3) for offset in offsets]
 
     def holder(partition, offset):
-        holding = (batch for p, start, end, batch in ranges if p == partition and start <= offset < end)
-        return next(holding, None)
+        own = (held for number, *held in ranges if number == partition)
+        return next((batch for start, end, batch in own if start <= offset < end), None)
 
     messages = local_frame(spark, places, "partition_id bigint, msg_offset bigint")
     attached = attach_ranges(messages, local_frame(spark, ranges, RANGES))

@@ -7,7 +7,7 @@ from cardsieve.operators import metrics
 from cardsieve.operators.drift import FeatureBaseline
 from cardsieve.operators.frames import local_frame
 from tests import brute_force
-from tests.compare import rows_of
+from tests.compare import rows_of, values_of
 
 SCORED = "key int, is_fraud int, fraud_prob double"
 
@@ -27,10 +27,11 @@ def scored(spark, groups):
     return local_frame(spark, [*rows, (0, None, 1.0), (3, 1, 0.2)], SCORED)
 
 
-@pytest.mark.parametrize("measure", [metrics.exact_auc, metrics.discrete_auc])
-def test_auc_equals_the_share_of_rightly_ordered_pairs(many_tasks, scored, groups, measure):
-    found = [row[3] for row in rows_of(measure(scored, "fraud_prob", ["key"]))]
-    assert found == pytest.approx([*(brute_force.auc(*group) for group in groups), None])
+def test_auc_equals_the_share_of_rightly_ordered_pairs(many_tasks, scored, groups):
+    counted = scored.selectExpr("*", "is_fraud AS frauds", "1 - is_fraud AS non_frauds")
+    expected = pytest.approx([*(brute_force.auc(*group) for group in groups), None])
+    for measure in (metrics.exact_auc, metrics.histogram_auc):
+        assert values_of(measure(counted, "fraud_prob", ["key"]), "auc", "key") == expected
 
 
 def test_binned_auc_keeps_its_tolerance_even_where_bins_are_too_coarse(scored, groups):

@@ -15,12 +15,13 @@ from cardsieve.models.scoring import (
     rescale_per_batch,
     with_scores,
 )
+from cardsieve.models.trees import node_table
 from cardsieve.operators.frames import local_frame
 from cardsieve.plans.scoring import score_with_first_deployed
 from cardsieve.schema import PREDICTORS, column_of
 from cardsieve.sources.folders import Folder
 from tests import brute_force
-from tests.builders import message_frame, node_table, planted_history, stump
+from tests.builders import message_frame, planted_history, stump
 from tests.compare import rows_of, values_of
 
 

@@ -19,6 +19,7 @@ from cardsieve.sources.tables import Batch
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming import sender
 from cardsieve.streaming.monitors import MetricsTable
+from cardsieve.streaming.queries import running, wait_until_idle
 from cardsieve.streaming.retraining import DriftWatcher
 from cardsieve.streaming.scorer import (
     StoreWriter,
@@ -135,14 +136,11 @@ def test_a_running_scorer_switches_to_a_promoted_model(spark, folder, topic, sto
     checkpoint = folder / "checkpoint"
     messages = topic.subscribe(checkpoint, None)
     scorer = start_following_scorer(messages, models, stores, checkpoint, 0.05)
-    try:
+    with running(scorer):
         topic.publish(message_frame(spark, [FRAUD]))
-        scorer.processAllAvailable()
+        wait_until_idle(scorer)
         models.deploy(stump(high=0.7, on="speed"))
         topic.publish(message_frame(spark, [{"speed": 1}], first_id=1))
-        scorer.processAllAvailable()
-    finally:
-        scorer.stop()
     scored = rows_of(stores.decisions(), "model", "fraud_prob")
     assert scored == [("forest@1", 0.6), ("forest@2", 0.7)]
 
@@ -187,7 +185,7 @@ def test_records_are_sent_as_json_with_an_id_and_without_the_index(spark, folder
 def test_a_paced_and_limited_replay_sends_the_first_records_in_slices(spark, folder, topic):
     lines = line_frame(spark, b=["V1", "4", "5", "6"], a=["V1", "1", "x", "2", "3"])
     assert sender.send_exports(lines, topic, folder / "rejected", 20, 5, slice_seconds=0.1) == 5
-    slices = topic.read().groupBy("sent_at").agg(F.sort_array(F.collect_list("msg_id")).alias("ids"))
+    slices = topic.read().groupBy("sent_at").agg(F.expr("sort_array(collect_list(msg_id)) AS ids"))
     assert values_of(slices, "ids", "sent_at") == [[5, 7], [1, 8], [2]]
 
 
