@@ -6,8 +6,9 @@ import logging
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.folders import Folder
 from cardsieve.functions.decisions import ALERT_THRESHOLD
 from cardsieve.models.registry import ModelFolder
 from cardsieve.models.scoring import MeanEnsemble
@@ -15,12 +16,12 @@ from cardsieve.models.selection import compare_and_deploy
 from cardsieve.plans.catalog import JOBS
 from cardsieve.session import build_session
 from cardsieve.sources.exports import read_lines
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.stores import Connector, DecisionStores
 from cardsieve.sources.tables import write_table
 from cardsieve.sources.topics import BATCH_SIZE, FolderTopic, KafkaTopic, Topic
-from cardsieve.streaming import sender
-from cardsieve.streaming.queries import TRIGGER_SECONDS
+from cardsieve.streaming import monitors, sender
+from cardsieve.streaming.queries import TRIGGER_SECONDS, await_all, start_stream
+from cardsieve.streaming.retraining import DriftWatcher
 from cardsieve.streaming.scorer import start_following_scorer, start_scorer
 
 
@@ -44,8 +45,7 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
     models, checkpoint = ModelFolder(Folder(spark, args.models)), Folder(spark, args.checkpoint)
     deployed = models.deployed()
     stores = DecisionStores(Folder(spark, args.stores), mirrors=_mirrors(args))
-    messages = _topic(spark, args).subscribe(checkpoint, args.batch_size, args.start)
-    interval = None if args.drain else args.interval
+    messages, interval = _subscribe(spark, args, checkpoint), _interval(args)
     if args.follow_promotions:
         if args.ensemble or args.once_per_id:
             raise SystemExit("--follow-promotions excludes --ensemble and --once-per-id")
@@ -66,6 +66,29 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     compare_and_deploy(read_lines(Folder(spark, args.csv)), models).show(truncate=False)
 
 
+def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep tables of a topic's throughput and errors, and of the deployed model's performance."""
+    model, out = ModelFolder(Folder(spark, args.models)).deployed()[0], Folder(spark, args.out)
+    aggregates = {
+        "throughput": monitors.throughput_per_minute,
+        "performance": lambda messages: monitors.sliding_performance(messages, model),
+    }
+    tables = [
+        monitors.MetricsTable(aggregate(_subscribe(spark, args, out / name)), out / name)
+        for name, aggregate in aggregates.items()
+    ]
+    await_all([table.start(_interval(args)) for table in tables])
+
+
+def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Watch a topic for drift, and train and promote a new forest when it appears."""
+    history = spark.read.parquet(args.history).where("is_fraud IN (0, 1)")
+    out = Folder(spark, args.out)
+    watcher = DriftWatcher(history, ModelFolder(Folder(spark, args.models)), out)
+    messages = _subscribe(spark, args, out / "checkpoint")
+    start_stream(messages, watcher, out / "checkpoint", _interval(args)).awaitTermination()
+
+
 def promote(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make a saved version of a model the current one, for instance to roll back."""
     ModelFolder(Folder(spark, args.models)).promote(args.name, args.version)
@@ -91,6 +114,8 @@ def build_parser() -> argparse.ArgumentParser:
         (send, _send_options),
         (score, _score_options),
         (train, _train_options),
+        (monitor, _monitor_options),
+        (retrain, _retrain_options),
         (promote, _promote_options),
         (run, _run_options),
     ):
@@ -121,14 +146,10 @@ def _score_options(parser: argparse.ArgumentParser) -> None:
     add("--stores", required=True, help="folder of the stores")
     add("--checkpoint", required=True, help="folder in which a restart finds its place")
     add("--threshold", type=float, default=ALERT_THRESHOLD, help="alert from this probability on")
-    add("--batch-size", type=int, default=BATCH_SIZE, help="most messages per batch; 0: no limit")
-    add("--interval", type=float, default=TRIGGER_SECONDS, help="seconds between batches")
-    add("--start", choices=("latest", "earliest"), default="latest", help="for a new checkpoint")
-    add("--drain", action="store_true", help="work off what the topic holds, then end")
     add("--ensemble", action="store_true", help="average the forest and the boosted model")
     add("--once-per-id", action="store_true", help="store only each transaction id's first event")
     add("--follow-promotions", action="store_true", help="switch to newly promoted versions")
-    _topic_options(parser)
+    _subscriber_options(parser)
     add = parser.add_argument_group("MongoDB, at the address in $MONGO_URI").add_argument
     add("--mongo-database", help="also write the decisions to this database")
     add("--alerts-collection", default="alerts", help="collection for alerts")
@@ -140,6 +161,17 @@ def _train_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--models", required=True, help="model folder")
 
 
+def _monitor_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--models", required=True, help="model folder")
+    parser.add_argument("--out", required=True, help="folder of the tables and their checkpoints")
+    _subscriber_options(parser)
+
+
+def _retrain_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--history", required=True, help="Parquet table of past transactions")
+    _monitor_options(parser)
+
+
 def _promote_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("name", help="the model, such as forest")
     parser.add_argument("version", type=int)
@@ -157,6 +189,15 @@ def _run_options(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _subscriber_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument_group("micro-batches").add_argument
+    add("--batch-size", type=int, default=BATCH_SIZE, help="most messages per batch; 0: no limit")
+    add("--interval", type=float, default=TRIGGER_SECONDS, help="seconds between batches")
+    add("--start", choices=("latest", "earliest"), default="latest", help="for a new checkpoint")
+    add("--drain", action="store_true", help="work off what the topic holds, then end")
+    _topic_options(parser)
+
+
 def _topic_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument_group("topic").add_argument
     add("--bootstrap-servers", default="localhost:9092", help="Kafka brokers")
@@ -171,6 +212,14 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     return KafkaTopic(spark, args.bootstrap_servers, args.topic)
 
 
+def _subscribe(spark: SparkSession, args: argparse.Namespace, checkpoint: Folder) -> DataFrame:
+    return _topic(spark, args).subscribe(checkpoint, args.batch_size, args.start)
+
+
+def _interval(args: argparse.Namespace) -> float | None:
+    return None if args.drain else args.interval
+
+
 def _mirrors(args: argparse.Namespace) -> dict[str, Connector]:
     if not args.mongo_database:
         return {}

@@ -1,6 +1 @@
-"""Row-level rules, as Spark SQL expressions.
-
-The helpers take and return SQL text. Most projections here are over thirty columns wide and are
-built again for every micro-batch; text reaches the JVM in one call per column instead of one call
-per operator.
-"""
+"""Row-level rules as column expressions. Like Spark's own, they take a column or its name."""

@@ -1,34 +1,38 @@
 """From a fraud probability to a decision."""
 
-from cardsieve.functions.literals import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardsieve.functions.columns import ColumnOrName, as_column
 
 ALERT_THRESHOLD = 0.5
 HIGH_RISK = 0.8
 
 
-def flagged(probability: str = "fraud_prob", threshold: float = ALERT_THRESHOLD) -> str:
+def flagged(score: ColumnOrName = "fraud_prob", threshold: float = ALERT_THRESHOLD) -> Column:
     """1 from the threshold on, else 0."""
-    return f"int({probability} >= {double(threshold)})"
+    return (as_column(score) >= threshold).cast("int")
 
 
-def store(probability: str = "fraud_prob", threshold: float = ALERT_THRESHOLD) -> str:
+def store(score: ColumnOrName = "fraud_prob", threshold: float = ALERT_THRESHOLD) -> Column:
     """The store that a decision belongs in."""
-    return f"IF({probability} >= {double(threshold)}, 'alerts', 'clean')"
+    return F.when(as_column(score) >= threshold, "alerts").otherwise("clean")
 
 
-def risk_level(probability: str = "fraud_prob", threshold: float = ALERT_THRESHOLD) -> str:
+def risk_level(score: ColumnOrName = "fraud_prob", threshold: float = ALERT_THRESHOLD) -> Column:
     """LOW for whatever raises no alert; alerts are MEDIUM or, from ``HIGH_RISK`` on, HIGH."""
+    score = as_column(score)
     return (
-        f"CASE WHEN {probability} < {double(threshold)} THEN 'LOW'"
-        f" WHEN {probability} < {double(HIGH_RISK)} THEN 'MEDIUM'"
-        f" WHEN {probability} IS NOT NULL THEN 'HIGH' END"
+        F.when(score < threshold, "LOW")
+        .when(score < HIGH_RISK, "MEDIUM")
+        .when(score >= HIGH_RISK, "HIGH")
     )
 
 
-def decision(threshold: float = ALERT_THRESHOLD) -> list[str]:
-    """A select list of ``fraud_prob``, ``flagged`` and ``risk_level``."""
+def decision(threshold: float = ALERT_THRESHOLD) -> list[Column]:
+    """``fraud_prob`` with its ``flagged`` and ``risk_level``."""
     return [
-        "fraud_prob",
-        f"{flagged(threshold=threshold)} AS flagged",
-        f"{risk_level(threshold=threshold)} AS risk_level",
+        F.col("fraud_prob"),
+        flagged(threshold=threshold).alias("flagged"),
+        risk_level(threshold=threshold).alias("risk_level"),
     ]

@@ -1,39 +1,44 @@
 """The engineered predictors: two from the amount and two from the calendar."""
 
-from cardsieve.functions.literals import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardsieve.functions.columns import ColumnOrName, as_column
 from cardsieve.functions.numbers import finite, is_finite
 from cardsieve.functions.times import day
 
+QUARTILES = (0.25, 0.75)
 OUTLIER_FENCE = 1.5
 
 
-def log_amount(amount: str) -> str:
-    return f"IF({amount} > 0 AND {is_finite(amount)}, ln({amount}), NULL)"
+def log_amount(amount: ColumnOrName) -> Column:
+    """The natural logarithm; null unless the amount is positive and finite."""
+    return F.ln(finite(amount))
 
 
-def outlier_score(amount: str, q1: float | None, q3: float | None) -> str:
+def outlier_score(amount: ColumnOrName, q1: float | None, q3: float | None) -> Column:
     """How far the amount lies outside the quartiles, in interquartile ranges."""
     if q1 is None or q3 is None:
-        return double(None)
-    excess = f"greatest(0D, {double(q1)} - {amount}, {amount} - {double(q3)})"
-    score = finite(f"{excess} / {double(q3 - q1)}") if q3 > q1 else "0D"
-    return f"IF({is_finite(amount)}, {score}, NULL)"
+        return F.lit(None).cast("double")
+    amount = as_column(amount)
+    excess = F.greatest(F.lit(0.0), q1 - amount, amount - q3)
+    return F.when(is_finite(amount), finite(excess / (q3 - q1)) if q3 > q1 else 0.0)
 
 
-def day_of_week(time: str) -> str:
+def day_of_week(time: ColumnOrName) -> Column:
     """From 0 for Monday to 6 for Sunday."""
-    return f"double(weekday({day(time)}))"
+    return F.weekday(day(time)).cast("double")
 
 
-def is_weekend(time: str) -> str:
-    return f"double({day_of_week(time)} >= 5)"
+def is_weekend(time: ColumnOrName) -> Column:
+    return (day_of_week(time) >= 5).cast("double")
 
 
-def engineered(q1: float | None, q3: float | None) -> list[str]:
-    """A select list of all four, from ``amount``, its quartiles and ``event_time``."""
-    return [
-        f"{log_amount('amount')} AS log_amt",
-        f"{outlier_score('amount', q1, q3)} AS outlier_score",
-        f"{day_of_week('event_time')} AS day_of_week",
-        f"{is_weekend('event_time')} AS is_weekend",
-    ]
+def engineered(q1: float | None, q3: float | None) -> dict[str, Column]:
+    """All four by column name, from ``amount``, its quartiles and ``event_time``."""
+    return {
+        "log_amt": log_amount("amount"),
+        "outlier_score": outlier_score("amount", q1, q3),
+        "day_of_week": day_of_week("event_time"),
+        "is_weekend": is_weekend("event_time"),
+    }

@@ -4,35 +4,39 @@ A task that runs again after an executor is lost must give the same answer as it
 whatever the order of its rows, so nothing here uses ``uuid()`` or ``rand()``.
 """
 
-from cardsieve.functions.literals import string
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from cardsieve.functions.columns import ColumnOrName, as_column
+
+# The five groups of a UUID, less the two digits that state its version and its variant.
 _UUID_GROUPS = "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$"
 
 
-def derived_uuid(namespace: str, *key: str) -> str:
+def derived_uuid(namespace: str, *key: ColumnOrName) -> Column:
     """A name-based, lower-case UUID for the non-null key columns."""
-    digest = f"md5(concat_ws('/', {string(namespace)}, {', '.join(key)}))"
-    return f"regexp_replace({digest}, '{_UUID_GROUPS}', '$1-$2-3$3-8$4-$5')"
+    digest = F.md5(F.concat_ws("/", F.lit(namespace), *key))
+    return F.regexp_replace(digest, _UUID_GROUPS, "$1-$2-3$3-8$4-$5")
 
 
-def random_key(key: str, purpose: str, seed: int) -> str:
+def random_key(key: ColumnOrName, purpose: str, seed: int) -> Column:
     """A 64-bit number that looks random. Distinct keys get distinct numbers.
 
     For a fixed seed, xxHash64 of one 8-byte value is a permutation of those values.
     """
-    return f"xxhash64({seed}L, {string(purpose)}, bigint({key}))"
+    return F.xxhash64(F.lit(seed).cast("bigint"), F.lit(purpose), as_column(key).cast("bigint"))
 
 
-def random_below(limit: int, key: str, purpose: str, seed: int) -> str:
+def random_below(limit: int, key: ColumnOrName, purpose: str, seed: int) -> Column:
     """A uniform draw from 0 to ``limit - 1``."""
-    return f"pmod({random_key(key, purpose, seed)}, {limit}L)"
+    return F.pmod(random_key(key, purpose, seed), F.lit(limit))
 
 
-def random_fraction(key: str, purpose: str, seed: int) -> str:
+def random_fraction(key: ColumnOrName, purpose: str, seed: int) -> Column:
     """A uniform draw from [0, 1)."""
-    return f"(shiftrightunsigned({random_key(key, purpose, seed)}, 11) / {2**53}D)"
+    return F.shiftrightunsigned(random_key(key, purpose, seed), 11) / 2.0**53
 
 
-def experiment_arm(transaction_id: str) -> str:
+def experiment_arm(transaction_id: ColumnOrName) -> Column:
     """'a' or 'b' by the id's MD5 digest, so that a retry stays in its arm. Null ids go to 'a'."""
-    return f"IF(md5({transaction_id}) >= '8', 'b', 'a')"
+    return F.when(F.md5(transaction_id) >= "8", "b").otherwise("a")

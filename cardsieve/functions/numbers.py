@@ -1,56 +1,65 @@
 """Missing values, labels and safe arithmetic.
 
-A number is *missing* if it is null, NaN or infinite. Readers turn all three into null.
+A number is *missing* if it is null, NaN or infinite.
 """
 
+import math
 from collections.abc import Iterable
 
-from cardsieve.functions.literals import double
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardsieve.functions.columns import ColumnOrName, as_column
 from cardsieve.schema import FIELD_COLUMNS
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """Null for a null value. Spark sorts NaN above infinity, so one comparison covers both."""
-    return f"(abs({value}) < double('inf'))"
+    return F.abs(value) < math.inf
 
 
-def finite(value: str) -> str:
+def finite(value: ColumnOrName) -> Column:
     """The value, or null if it is missing."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
+    return F.when(is_finite(value), as_column(value))
 
 
-def filled(value: str, fill: float) -> str:
+def filled(value: ColumnOrName, fill: Column | float) -> Column:
     """The value, or ``fill`` if it is missing."""
-    return f"IF({is_finite(value)}, {value}, {double(fill)})"
+    return finite(value).otherwise(fill)
 
 
-def label(value: str) -> str:
+def label(value: ColumnOrName) -> Column:
     """0 or 1 if the value equals one of them, else null."""
-    return f"CASE WHEN {value} = 0 THEN 0 WHEN {value} = 1 THEN 1 END"
+    value = as_column(value)
+    return F.when(value == 0, 0).when(value == 1, 1)
 
 
-def cleaned(columns: Iterable[str] = FIELD_COLUMNS) -> list[str]:
-    """A select list of the columns under their own names, with null for missing values."""
+def cleaned(columns: Iterable[str] = FIELD_COLUMNS) -> list[Column]:
+    """The columns under their own names, with null for missing values and for other labels."""
+    # As text, each of these many columns takes one call into the JVM instead of five.
     return [
-        f"{label(column) if column == 'is_fraud' else finite(column)} AS {column}"
+        label(column).alias(column)
+        if column == "is_fraud"
+        else F.expr(f"IF(abs({column}) < double('inf'), {column}, NULL) AS {column}")
         for column in columns
     ]
 
 
-def count_true(conditions: Iterable[str]) -> str:
-    """How many of the conditions hold in a row."""
-    terms = [f"IF({condition}, 1, 0)" for condition in conditions]
-    return f"({' + '.join(terms) or 0})"
+def missing_count(values: ColumnOrName) -> Column:
+    """How many numbers of an array are missing."""
+    return F.size(F.filter(values, lambda value: finite(value).isNull()))
 
 
-def missing_count(columns: Iterable[str]) -> str:
-    return count_true(f"{is_finite(column)} IS NOT TRUE" for column in columns)
+def mean_of(values: Iterable[ColumnOrName]) -> Column:
+    """The mean of a few numbers within a row."""
+    first, *others = map(as_column, values)
+    return sum(others, first) / (1 + len(others))
 
 
-def ratio(part: str, whole: str) -> str:
+def ratio(part: Column, whole: Column) -> Column:
     """``part / whole``, or 0 where that is undefined."""
-    return f"coalesce(try_divide(double({part}), double({whole})), 0D)"
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def sigmoid(log_odds: str) -> str:
-    return f"(1D / (1D + exp(-({log_odds}))))"
+def sigmoid(log_odds: ColumnOrName) -> Column:
+    return 1.0 / (1.0 + F.exp(-as_column(log_odds)))

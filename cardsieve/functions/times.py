@@ -2,40 +2,50 @@
 
 from datetime import UTC, datetime
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardsieve.functions.columns import ColumnOrName, as_column
+
+_EPOCH = datetime(1970, 1, 1)
 
 
 def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-def from_instant(instant: str) -> str:
+def fixed_time(time: datetime | None) -> Column:
+    """A constant ``timestamp_ntz``; ``lit`` would read the time in this machine's zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
+def from_instant(instant: ColumnOrName) -> Column:
     """A ``timestamp`` as the zone-less time that a clock in UTC shows."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), fixed_time(_EPOCH))
 
 
-def to_instant(time: str) -> str:
+def to_instant(time: ColumnOrName) -> Column:
     """The inverse of ``from_instant``, for systems that have no zone-less type."""
-    return f"timestamp_micros(bigint({_seconds_between(_EPOCH, time)} * 1000000))"
+    return F.timestamp_seconds(_seconds_between(fixed_time(_EPOCH), time))
 
 
-def day(time: str) -> str:
-    return f"CAST({time} AS date)"
+def day(time: ColumnOrName) -> Column:
+    return as_column(time).cast("date")
 
 
-def midnight(time: str) -> str:
-    return f"CAST({day(time)} AS timestamp_ntz)"
+def midnight(time: ColumnOrName) -> Column:
+    return day(time).cast("timestamp_ntz")
 
 
-def week_start(time: str) -> str:
+def week_start(time: ColumnOrName) -> Column:
     """The Monday of the time's week."""
-    return f"date_sub({day(time)}, weekday({day(time)}))"
+    return F.date_sub(day(time), F.weekday(day(time)))
 
 
-def millis_between(start: str, end: str) -> str:
+def millis_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end - start`` in milliseconds, with microseconds as the fraction."""
-    return f"double({_seconds_between(start, end)} * 1000)"
+    return (_seconds_between(start, end) * 1000).cast("double")
 
 
-def _seconds_between(start: str, end: str) -> str:
-    return f"CAST({end} - {start} AS decimal(18, 6))"
+def _seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return (as_column(end) - as_column(start)).cast("decimal(18, 6)")

@@ -22,9 +22,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cardsieve.functions.numbers import finite
+from cardsieve.functions.numbers import is_finite
 from cardsieve.models.scoring import Feature, SavedModel, feature_matrix
 from cardsieve.models.trees import node_table
 from cardsieve.operators.balancing import ClassCounts
@@ -33,7 +32,7 @@ from cardsieve.operators.metrics import histogram_auc
 from cardsieve.operators.quantiles import sketched_quantiles
 from cardsieve.operators.splitting import SEED
 from cardsieve.schema import PREDICTORS, columns_of
-from cardsieve.sources.workspace import checkpoint
+from cardsieve.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -263,12 +262,12 @@ class _Grower:
 def _bin_edges(rows: DataFrame, names: Sequence[str]) -> np.ndarray:
     """Per feature, each bin's highest value. The bins hold about equal numbers of rows."""
     steps = [step / _BINS for step in range(1, _BINS)]
-    quantiles = F.expr(sketched_quantiles("value", steps, accuracy=4 * _BINS))
-    values = melt(rows, map(finite, columns_of(names)))
+    quantiles = sketched_quantiles("value", steps, accuracy=4 * _BINS)
+    values = melt(rows, columns_of(names)).where(is_finite("value"))
     edges = np.zeros((len(names), _BINS))
     edges[:, -1] = sys.float_info.max
     for slot, found in values.groupBy("slot").agg(quantiles).collect():
-        edges[slot, :-1] = found or 0
+        edges[slot, :-1] = found
     return edges
 
 

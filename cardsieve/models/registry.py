@@ -15,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from cardsieve.folders import Folder
 from cardsieve.models.scoring import Feature, SavedModel
 from cardsieve.models.trees import NODE_SCHEMA
 from cardsieve.operators.frames import local_frame
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import TABLE_SCHEMAS, read_table, table_path
 
 # The scorer takes the first of these that the folder holds.
@@ -110,7 +110,7 @@ def write_model(model: SavedModel, folder: Folder) -> None:
 def _read_models(folder: Folder, names: Sequence[str] | None) -> dict[str, SavedModel]:
     """Read the three tables in one job, whose result is bounded by ``MAX_MODEL_ROWS``."""
     frames = [
-        read_table(folder.spark, folder.path, table).selectExpr("*", f"'{table}' AS source")
+        read_table(folder.spark, folder.path, table).withColumn("source", F.lit(table))
         for table in _TABLES
         if Folder(folder.spark, table_path(folder.path, table)).exists()
     ]

@@ -3,6 +3,7 @@
 Scoring is a projection: it needs no shuffle, and works alike on tables and streams.
 """
 
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -13,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import array, double
-from cardsieve.functions.numbers import is_finite
+from cardsieve.functions.columns import doubles
+from cardsieve.functions.numbers import filled, mean_of, sigmoid
 from cardsieve.models.trees import Tree, build_trees
 from cardsieve.operators.joins import lookup_join
 from cardsieve.schema import columns_of
@@ -83,21 +84,19 @@ class SavedModel:
     def score(self) -> Column:
         if self.kind == "forest":
             return self._leaf_sum() / len(self.trees)
-        return self.margin() if self.kind == "margin" else 1.0 / (1.0 + F.exp(-self.margin()))
+        return self.margin() if self.kind == "margin" else sigmoid(self.margin())
 
     def margin(self) -> Column:
         """The log-odds of a linear or boosted model, or the raw output of a margin model."""
         if self.kind != "linear":
             return self.intercept + self._leaf_sum()
         # Written out term by term, a few models would be too much code for the JIT compiler.
-        constants = array(
-            f"named_struct('fill', {double(f.fill)}, 'center', {double(f.center)},"
-            f" 'slope', {double(f.weight / f.spread / _HEADROOM)})"
-            for f in self.features
-        )
-        term = f"(x, f) -> (IF({is_finite('x')}, x, f.fill) - f.center) * f.slope"
-        terms = f"zip_with({array(columns_of(self.feature_names))}, {constants}, {term})"
-        return self.intercept + _HEADROOM * F.expr(f"aggregate({terms}, 0D, (a, b) -> a + b)")
+        values = F.array(*columns_of(self.feature_names))
+        values = F.zip_with(values, doubles(f.fill for f in self.features), filled)
+        values = F.zip_with(values, doubles(f.center for f in self.features), operator.sub)
+        slopes = doubles(f.weight / f.spread / _HEADROOM for f in self.features)
+        terms = F.zip_with(values, slopes, operator.mul)
+        return self.intercept + _HEADROOM * F.aggregate(terms, F.lit(0.0), operator.add)
 
     def _leaf_sum(self) -> Column:
         """Thousands of nodes are too many for generated code, so numpy evaluates them."""
@@ -131,8 +130,7 @@ class MeanEnsemble:
         return features_of(*self.members)
 
     def score(self) -> Column:
-        first, *others = (member.score() for member in self.members)
-        return sum(others, first) / len(self.members)
+        return mean_of(member.score() for member in self.members)
 
 
 class CustomModel:
@@ -172,7 +170,7 @@ def with_scores(rows: DataFrame, **models: Model) -> DataFrame:
     """Add one score column per keyword. A feature that the rows lack counts as missing."""
     present = set(rows.columns)
     absent = [c for c in columns_of(features_of(*models.values())) if c not in present]
-    aligned = rows.selectExpr("*", *(f"double(NULL) AS {column}" for column in absent))
+    aligned = rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
     scores = [model.score().alias(column) for column, model in models.items()]
     return aligned.select("*", *scores).drop(*absent)
 
@@ -183,11 +181,11 @@ def rescale_per_batch(scored: DataFrame, raw_score: str, batch: str) -> DataFram
     The result depends on which rows share a batch. ``scored`` is read twice.
     """
     extremes = scored.groupBy(batch).agg(
-        F.expr(f"min({raw_score}) AS _lowest"), F.expr(f"max({raw_score}) AS _highest")
-    )
-    return lookup_join(scored, extremes, batch, "msg_id").selectExpr(
-        *scored.columns, f"({raw_score} - _lowest) / (_highest - _lowest + 1e-9) AS fraud_prob"
+        F.min(raw_score).alias("_lowest"), F.max(raw_score).alias("_highest")
     )
+    lowest, highest = F.col("_lowest"), F.col("_highest")
+    rescaled = ((F.col(raw_score) - lowest) / (highest - lowest + 1e-9)).alias("fraud_prob")
+    return lookup_join(scored, extremes, batch, "msg_id").select(*scored.columns, rescaled)
 
 
 def feature_matrix(columns: Sequence[pa.Array], fills: Sequence[float] | float) -> np.ndarray:

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.identity import random_below, random_fraction
-from cardsieve.functions.literals import array
 from cardsieve.operators.frames import local_frame
 from cardsieve.operators.neighbours import EXACT, nearest_neighbours
 from cardsieve.operators.ranking import number_rows
 from cardsieve.operators.splitting import SEED
-from cardsieve.sources.workspace import checkpoint
+from cardsieve.workspace import checkpoint
 
 NEIGHBOURS = 5
 
@@ -54,9 +53,8 @@ class ClassCounts(NamedTuple):
 
 def minority_points(filled: DataFrame, columns: Sequence[str], counts: ClassCounts) -> DataFrame:
     """The minority rows as ``id``, their ``row_id``, and ``vector``."""
-    return filled.where(f"is_fraud = {counts.minority}").selectExpr(
-        "row_id AS id", f"{array(columns)} AS vector"
-    )
+    minority = filled.where(F.col("is_fraud") == counts.minority)
+    return minority.select(F.col("row_id").alias("id"), F.array(*columns).alias("vector"))
 
 
 def synthesise(
@@ -77,8 +75,8 @@ def synthesise(
     """
     spark = filled.sparkSession
     if not counts.shortfall:
-        drawn = "synthetic_no bigint, is_fraud int, base_id bigint, neighbour_id bigint, gap double"
-        return local_frame(spark, [], ", ".join([drawn, *(f"{c} double" for c in columns)]))
+        draw = "synthetic_no bigint, is_fraud int, base_id bigint, neighbour_id bigint, gap double"
+        return local_frame(spark, [], ", ".join([draw, *(f"{c} double" for c in columns)]))
 
     k = min(k, min(counts) - 1)
     points = number_rows(checkpoint(minority_points(filled, columns, counts)), ["id"], "position")
@@ -87,26 +85,22 @@ def synthesise(
         nearest_neighbours(points.drop("position"), k, reach)
         .join(points, "id")
         .join(neighbours, "neighbour_id")
-        .selectExpr("*", f"(position - 1) * {k} + neighbour_rank - 1 AS segment")
+        .withColumn("segment", (F.col("position") - 1) * k + F.col("neighbour_rank") - 1)
     )
     tasks = max(spark.sparkContext.defaultParallelism, counts.shortfall // _DRAWS_PER_TASK)
-    draws = spark.range(1, counts.shortfall + 1, numPartitions=tasks).selectExpr(
-        "id AS synthetic_no", f"{random_below(min(counts) * k, 'id', 'segment', seed)} AS segment"
+    draws = spark.range(1, counts.shortfall + 1, numPartitions=tasks).select(
+        F.col("id").alias("synthetic_no"),
+        random_below(min(counts) * k, "id", "segment", seed).alias("segment"),
+    )
+    drawn = draws.join(segments, "segment").withColumns(
+        {"is_fraud": F.lit(counts.minority), "gap": random_fraction("synthetic_no", "gap", seed)}
+    )
+    between = (
+        f"vector[{i}] + gap * (neighbour[{i}] - vector[{i}]) AS {column}"
+        for i, column in enumerate(columns)
     )
-    return (
-        draws.join(segments, "segment")
-        .withColumn("gap", F.expr(random_fraction("synthetic_no", "gap", seed)))
-        .selectExpr(
-            "synthetic_no",
-            f"{counts.minority} AS is_fraud",
-            "id AS base_id",
-            "neighbour_id",
-            "gap",
-            *(
-                f"vector[{i}] + gap * (neighbour[{i}] - vector[{i}]) AS {column}"
-                for i, column in enumerate(columns)
-            ),
-        )
+    return drawn.selectExpr(
+        "synthetic_no", "is_fraud", "id AS base_id", "neighbour_id", "gap", *between
     )
 
 

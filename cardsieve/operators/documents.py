@@ -4,16 +4,21 @@ A placeholder id may be on a large share of the documents, so every per-id step
 that combines on the map side, and joins run only between tables with one row per id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_VERSION = ("scored_at", "doc_id", "fraud_prob", "store")
+from cardsieve.functions.times import day
+from cardsieve.operators.ranking import running_totals
+
+STORES = ("alerts", "clean")
+
+_DECISION = ("fraud_prob", "store", "scored_at")
 
 
 def both_stores(alerts: DataFrame, clean: DataFrame) -> DataFrame:
     """All documents; ``store`` names the one that holds each."""
-    in_alerts = alerts.selectExpr("*", "'alerts' AS store")
-    return in_alerts.unionByName(clean.selectExpr("*", "'clean' AS store"))
+    in_alerts = alerts.withColumn("store", F.lit("alerts"))
+    return in_alerts.unionByName(clean.withColumn("store", F.lit("clean")))
 
 
 def latest_documents(documents: DataFrame) -> DataFrame:
@@ -21,22 +26,20 @@ def latest_documents(documents: DataFrame) -> DataFrame:
 
     ``copies`` counts the id's documents and ``in_both`` says whether both stores had some.
     """
-    return (
-        documents.groupBy("transaction_id", F.expr("IF(transaction_id IS NULL, doc_id, NULL)"))
-        .agg(
-            F.expr(f"max(struct({', '.join(_VERSION)})) AS latest"),
-            F.expr("count(*) AS copies"),
-            F.expr("count_if(store = 'alerts') AS alerts"),
-        )
-        .selectExpr(
-            "latest.doc_id",
-            "transaction_id",
-            "latest.fraud_prob",
-            "latest.scored_at",
-            "latest.store",
-            "copies",
-            "alerts > 0 AND alerts < copies AS in_both",
-        )
+    own_group = F.when(F.isnull("transaction_id"), F.col("doc_id"))
+    per_id = documents.groupBy("transaction_id", own_group).agg(
+        F.max(F.struct("scored_at", "doc_id", "fraud_prob", "store")).alias("latest"),
+        F.count("*").alias("copies"),
+        F.count_if(F.col("store") == "alerts").alias("alerts"),
+    )
+    return per_id.selectExpr(
+        "latest.doc_id",
+        "transaction_id",
+        "latest.fraud_prob",
+        "latest.scored_at",
+        "latest.store",
+        "copies",
+        "alerts > 0 AND alerts < copies AS in_both",
     )
 
 
@@ -45,7 +48,7 @@ def latest_sent(events: DataFrame, column: str) -> DataFrame:
     return (
         events.where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
-        .agg(F.expr(f"max_by({column}, msg_id) AS {column}"))
+        .agg(F.max_by(column, "msg_id").alias(column))
     )
 
 
@@ -54,12 +57,12 @@ def upsert_decisions(target: DataFrame, updates: DataFrame) -> DataFrame:
 
     Both sides have one row per ``transaction_id``: ``fraud_prob``, ``store`` and ``scored_at``.
     """
-    decision = "struct(fraud_prob, store, scored_at)"
-    old = target.selectExpr("transaction_id", f"{decision} AS old")
-    new = updates.selectExpr("transaction_id", f"{decision} AS new")
-    return old.join(new, "transaction_id", "full").selectExpr(
+    old = target.select("transaction_id", F.struct(*_DECISION).alias("old"))
+    new = updates.select("transaction_id", F.struct(*_DECISION).alias("new"))
+    paired = old.join(new, "transaction_id", "full").withColumn("kept", F.coalesce("new", "old"))
+    return paired.selectExpr(
         "transaction_id",
-        *(f"coalesce(new, old).{c} AS {c}" for c in ("fraud_prob", "store", "scored_at")),
+        "kept.*",
         """CASE WHEN old IS NULL THEN 'inserted'
                 WHEN new IS NULL THEN 'kept'
                 WHEN new.store != old.store THEN 'moved'
@@ -68,24 +71,32 @@ def upsert_decisions(target: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(consumed_events: DataFrame, documents: DataFrame) -> DataFrame:
-    """The ids whose documents do not match the events consumed, each with its ``finding``."""
-    sightings = consumed_events.selectExpr("transaction_id", "'topic' AS store").union(
-        documents.select("transaction_id", "store")
+def running_counts(documents: DataFrame) -> DataFrame:
+    """For every time of writing: what it added to each store, and the day's counts so far."""
+    writes = (
+        documents.groupBy("scored_at")
+        .agg(*(F.count_if(F.col("store") == store).alias(store) for store in STORES))
+        .withColumn("scored_day", day("scored_at"))
     )
-    counted = (
-        sightings.where("transaction_id IS NOT NULL")
-        .groupBy("transaction_id")
-        .agg(
-            F.expr("count_if(store = 'topic') AS consumed"),
-            F.expr("count_if(store = 'alerts') AS alert_docs"),
-            F.expr("count_if(store = 'clean') AS clean_docs"),
-        )
+    return running_totals(writes, ["scored_day"], "scored_at", STORES).selectExpr(
+        "scored_at",
+        "alerts AS alerts_added",
+        "clean AS clean_added",
+        "alerts_running AS alerts_today",
+        "clean_running AS clean_today",
+    )
+
+
+def strongest_alerts(alerts: DataFrame, per_day: int) -> DataFrame:
+    """Each day's most suspicious documents, one per non-null id; the earlier one wins a tie."""
+    in_queue_order = F.struct(-F.col("fraud_prob"), "scored_at", "doc_id", "fraud_prob")
+    strongest = (
+        alerts.where("transaction_id IS NOT NULL")
+        .groupBy(day("scored_at").alias("scored_day"), "transaction_id")
+        .agg(F.min(in_queue_order).alias("alert"))
     )
-    return counted.selectExpr(
-        "*",
-        """CASE WHEN consumed = 0 THEN 'orphan'
-                WHEN alert_docs + clean_docs < consumed THEN 'lost'
-                WHEN alert_docs + clean_docs > consumed THEN 'duplicated'
-                WHEN alert_docs > 0 AND clean_docs > 0 THEN 'conflict' END AS finding""",
-    ).where("finding IS NOT NULL")
+    # Spark applies the limit in every task before the shuffle, so a day's alerts never meet.
+    rank = F.row_number().over(Window.partitionBy("scored_day").orderBy("alert"))
+    return strongest.select(
+        "scored_day", rank.alias("queue_rank"), "alert.doc_id", "transaction_id", "alert.fraud_prob"
+    ).where(F.col("queue_rank") <= per_day)

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import array, double, string
-from cardsieve.functions.numbers import count_true, finite
+from cardsieve.functions.columns import ColumnOrName, as_column, count_true, doubles
+from cardsieve.functions.numbers import is_finite
 from cardsieve.operators.frames import local_frame, melt
 from cardsieve.operators.quantiles import order_statistics
 from cardsieve.schema import PREDICTORS, columns_of
@@ -18,29 +18,27 @@ BINS = 10
 _SMALLEST_SHARE = 0.0001
 
 
-def bin_counts(bin_no: str, weight: str = "1L") -> str:
+def bin_sizes(bin_no: ColumnOrName, weight: Column | int = 1) -> Column:
     """An aggregate: the array of the ten bins' sizes."""
-    return array(f"coalesce(sum(IF({bin_no} = {i}, {weight}, 0)), 0)" for i in range(BINS))
+    bin_no = as_column(bin_no)
+    return F.array(*(F.zeroifnull(F.sum(F.when(bin_no == i, weight))) for i in range(BINS)))
 
 
-def total(counts: str) -> str:
-    return f"aggregate({counts}, 0L, (total, count) -> total + count)"
-
-
-def stability_index(live: str, baseline: str) -> str:
+def stability_index(live: ColumnOrName, baseline: ColumnOrName) -> Column:
     """The index for two arrays of bin sizes; null if either has no values."""
 
-    def shares(counts: str) -> str:
-        share = f"greatest(count / {total(counts)}, {double(_SMALLEST_SHARE)})"
-        return f"IF({total(counts)} > 0, transform({counts}, count -> {share}), NULL)"
+    def shares(sizes: ColumnOrName) -> Column:
+        total = _total(sizes)
+        raised = F.transform(sizes, lambda size: F.greatest(size / total, F.lit(_SMALLEST_SHARE)))
+        return F.when(total > 0, raised)
 
-    terms = f"zip_with({shares(live)}, {shares(baseline)}, (a, b) -> (a - b) * ln(a / b))"
-    return f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    return _total(F.zip_with(shares(live), shares(baseline), lambda a, b: (a - b) * F.ln(a / b)))
 
 
-def probability_bin(probability: str) -> str:
+def probability_bin(probability: ColumnOrName) -> Column:
     """Bins a tenth wide, each including its lower edge."""
-    return count_true(f"{probability} >= {double(edge / BINS)}" for edge in range(1, BINS))
+    probability = as_column(probability)
+    return count_true(probability >= edge / BINS for edge in range(1, BINS))
 
 
 @dataclass(frozen=True)
@@ -49,14 +47,14 @@ class FeatureBaseline:
 
     names: Sequence[str]
     edges: list[list[float | None]]
-    counts: list[list[int]]
+    sizes: list[list[int]]
 
     @classmethod
     def fit(cls, rows: DataFrame, names: Sequence[str] = PREDICTORS) -> "FeatureBaseline":
         def decile_ranks(count: int) -> list[int]:
             return [(step * count + BINS - 1) // BINS for step in range(1, BINS)]
 
-        columns = order_statistics(rows, [finite(c) for c in columns_of(names)], decile_ranks)
+        columns = order_statistics(rows, columns_of(names), decile_ranks)
         edges = [[column.values.get(r) for r in decile_ranks(column.count)] for column in columns]
         counted = dict(_binned(rows, names, edges, ()).collect())
         return cls(names, edges, [counted.get(slot, [0] * BINS) for slot in range(len(names))])
@@ -64,17 +62,19 @@ class FeatureBaseline:
     def compare(self, live: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per group and feature: ``baseline_count``, ``live_count`` and ``psi``."""
         per_feature = local_frame(
-            live.sparkSession, enumerate(self.counts), "slot int, baseline array<bigint>"
+            live.sparkSession,
+            zip(range(len(self.names)), self.names, self.sizes),
+            "slot int, feature_name string, baseline array<bigint>",
         )
         return (
             _binned(live, self.names, self.edges, by)
             .join(F.broadcast(per_feature), "slot")
-            .selectExpr(
+            .select(
                 *by,
-                f"{array(map(string, self.names))}[slot] AS feature_name",
-                f"{total('baseline')} AS baseline_count",
-                f"{total('counts')} AS live_count",
-                f"{stability_index('counts', 'baseline')} AS psi",
+                "feature_name",
+                _total("baseline").cast("bigint").alias("baseline_count"),
+                _total("sizes").cast("bigint").alias("live_count"),
+                stability_index("sizes", "baseline").alias("psi"),
             )
         )
 
@@ -83,11 +83,16 @@ def _binned(
     rows: DataFrame, names: Sequence[str], edges: list[list[float | None]], by: Sequence[str]
 ) -> DataFrame:
     """Bin sizes per group and slot. A value's bin is the number of edges below it."""
-    edges_below = count_true(f"{array(map(double, nth))}[slot] < value" for nth in zip(*edges))
+    slot, value = F.col("slot"), F.col("value")
+    edges_below = count_true(doubles(nth_edges)[slot] < value for nth_edges in zip(*edges))
     return (
-        melt(rows, map(finite, columns_of(names)), keep=by)
-        .groupBy(*by, "slot", F.expr(f"IF(value IS NULL, NULL, {edges_below}) AS bin_no"))
-        .agg(F.expr("count(*) AS size"))
-        .groupBy(*by, "slot")
-        .agg(F.expr(f"{bin_counts('bin_no', 'size')} AS counts"))
+        melt(rows, columns_of(names), keep=by)
+        .groupBy(*by, slot, F.when(is_finite(value), edges_below).alias("bin_no"))
+        .count()
+        .groupBy(*by, slot)
+        .agg(bin_sizes("bin_no", F.col("count")).alias("sizes"))
     )
+
+
+def _total(values: ColumnOrName) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

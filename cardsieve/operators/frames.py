@@ -3,11 +3,12 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardsieve.functions.literals import array, string
+from cardsieve.functions.columns import ColumnOrName
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -17,28 +18,27 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
 
 
-def compute_once(frame: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+def compute_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column so that it is evaluated once per row.
 
     Catalyst pushes a filter through a projection by copying the projected expression into it.
     It does not push one through a generator, and this one yields exactly one row.
     """
-    fields = ", ".join(f"'{name}', {value}" for name, value in expressions.items())
-    return frame.selectExpr("*", f"inline(array(named_struct({fields})))")
+    return frame.withColumn(name, F.explode(F.array(costly)))
 
 
-def melt(frame: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
+def melt(frame: DataFrame, values: Iterable[ColumnOrName], keep: Sequence[str] = ()) -> DataFrame:
     """One row per row and value: ``slot``, the value's position in the list, and ``value``.
 
     Grouping by slot keeps a per-column statistic in one narrow generated loop, where an
     aggregate over all columns side by side would be too wide to compile.
     """
-    return frame.selectExpr(*keep, f"posexplode({array(values)}) AS (slot, value)")
+    return frame.select(*keep, F.posexplode(F.array(*values)).alias("slot", "value"))
 
 
-def name_slots(per_slot: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``feature_name`` to one row per slot. A slot without a row gets one of nulls."""
-    slots = per_slot.sparkSession.range(len(names), numPartitions=1).selectExpr(
-        "int(id) AS slot", f"{array(map(string, names))}[int(id)] AS feature_name"
-    )
-    return slots.join(per_slot.hint("broadcast"), "slot", "left")
+def name_slots(
+    per_slot: DataFrame, names: Sequence[str], column: str = "feature_name"
+) -> DataFrame:
+    """Add each slot's name to one row per slot. A slot without a row gets one of nulls."""
+    slots = local_frame(per_slot.sparkSession, enumerate(names), f"slot int, {column} string")
+    return slots.coalesce(1).join(F.broadcast(per_slot), "slot", "left")

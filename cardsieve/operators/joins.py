@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.sources.workspace import checkpoint
+from cardsieve.workspace import checkpoint
 
 BROADCAST_ROWS = 200_000
 SALTS = 64
 
 _BUCKET_BITS = 6
-_WIDEST_SHIFT = 60
 
 
 def lookup_join(
@@ -28,8 +27,8 @@ def lookup_join(
     lookup = checkpoint(lookup)
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), key, how)
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {SALTS})) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
@@ -44,28 +43,29 @@ def attach_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     64 times wider than the last: a range then covers at most 65 buckets and a bucket meets at
     most 65 ranges. There is one join per class in use, usually one or two.
     """
-    carried = [c for c in ranges.columns if c not in ("partition_id", "start_offset", "end_offset")]
-    size_class = f"(length(bin(end_offset - start_offset)) - 1) DIV {_BUCKET_BITS}"
-    sized = ranges.where("start_offset < end_offset").selectExpr(
-        "*", f"int(least(greatest({size_class}, 1) * {_BUCKET_BITS}, {_WIDEST_SHIFT})) AS _shift"
-    )
-    shifts = sorted(row[0] for row in sized.select("_shift").distinct().collect())
+    carried = ranges.drop("partition_id", "start_offset", "end_offset").columns
+    start, end, offset = F.col("start_offset"), F.col("end_offset"), F.col("msg_offset")
+    size_class = F.greatest(F.floor(F.log2(end - start) / _BUCKET_BITS), F.lit(1))
+    sized = ranges.where(start < end).withColumn("shift", size_class * _BUCKET_BITS)
+    shifts = sorted(row.shift for row in sized.select("shift").distinct().collect())
+
     joined, matches = messages, []
     for shift in shifts or [_BUCKET_BITS]:
-        match = f"_range_{shift}"
-        first, last = f"shiftright(start_offset, {shift})", f"shiftright(end_offset - 1, {shift})"
-        buckets = sized.where(f"_shift = {shift}").selectExpr(
-            "partition_id AS _partition",
-            "start_offset AS _start",
-            "end_offset AS _end",
-            f"explode(sequence({first}, {last})) AS _bucket",
-            f"struct({', '.join(carried)}) AS {match}",
-        )
-        holds = (
-            f"partition_id = _partition AND shiftright(msg_offset, {shift}) = _bucket"
-            " AND _start <= msg_offset AND msg_offset < _end"
+        matches.append(f"_range_{shift}")
+        covered = F.sequence(F.shiftright(start, shift), F.shiftright(end - 1, shift))
+        buckets = sized.where(F.col("shift") == shift).select(
+            F.col("partition_id").alias("_partition"),
+            F.explode(covered).alias("_bucket"),
+            start,
+            end,
+            F.struct(*carried).alias(matches[-1]),
         )
-        matches.append(match)
-        joined = joined.join(buckets, F.expr(holds), "left").select(*messages.columns, *matches)
-    found = f"coalesce({', '.join(matches)})"
-    return joined.selectExpr(*messages.columns, *(f"{found}.{c} AS {c}" for c in carried))
+        holds = [
+            F.col("partition_id") == F.col("_partition"),
+            F.shiftright(offset, shift) == F.col("_bucket"),
+            start <= offset,
+            offset < end,
+        ]
+        joined = joined.join(buckets, holds, "left").select(*messages.columns, *matches)
+    found = F.coalesce(*matches)
+    return joined.select(*messages.columns, *(found[column].alias(column) for column in carried))

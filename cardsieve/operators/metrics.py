@@ -3,60 +3,94 @@
 Rows without a label count nowhere, and a ratio whose divisor is 0 is 0.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.columns import ColumnOrName, as_column
+from cardsieve.functions.decisions import flagged
 from cardsieve.functions.numbers import ratio
+from cardsieve.operators.frames import melt, name_slots
 from cardsieve.operators.joins import lookup_join
 from cardsieve.operators.ranking import running_totals
-from cardsieve.sources.workspace import checkpoint
+from cardsieve.workspace import checkpoint
 
-CONFUSION = ("tp", "fp", "fn", "tn")
-PRECISION = f"{ratio('tp', 'tp + fp')} AS precision"
-RECALL = f"{ratio('tp', 'tp + fn')} AS recall"
-F1 = f"{ratio('2 * tp', '2 * tp + fp + fn')} AS f1"
-FALSE_ALARM_RATE = f"{ratio('fp', 'fp + tn')} AS false_alarm_rate"
-HARD_AUC = "(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2 AS auc_hard"
+# Each count's prediction and label.
+CONFUSION = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
+CLASS_MEASURES = ("precision", "recall", "f1")
 
-_CLASSES = ("count_if(is_fraud = 1) AS frauds", "count_if(is_fraud = 0) AS non_frauds")
-_PAIRS = "double(sum(frauds)) * sum(non_frauds)"
+
+def decision_statistics() -> list[Column]:
+    """Aggregates of ``flagged`` and ``fraud_prob`` that describe a batch, labelled or not."""
+    return [
+        F.count("flagged").alias("total"),
+        F.count_if(F.col("flagged") == 1).alias("fraud"),
+        F.count_if(F.col("flagged") == 0).alias("clean"),
+        F.avg("fraud_prob").alias("mean_prob"),
+        F.max("fraud_prob").alias("max_prob"),
+    ]
+
+
+def label_counts() -> list[Column]:
+    """Aggregates that count all events, those with a label, and the frauds."""
+    return [
+        F.count("*").alias("event_count"),
+        F.count("is_fraud").alias("labelled"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+    ]
 
 
-def confusion_counts(flagged: str) -> list[Column]:
+def confusion_counts(prediction: ColumnOrName) -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn`` of a prediction that is 0 or 1."""
-    outcomes = zip(CONFUSION, [(1, 1), (1, 0), (0, 1), (0, 0)])
+    prediction, is_fraud = as_column(prediction), F.col("is_fraud")
     return [
-        F.expr(f"count_if({flagged} = {predicted} AND is_fraud = {label}) AS {name}")
-        for name, (predicted, label) in outcomes
+        F.count_if((prediction == predicted) & (is_fraud == label)).alias(name)
+        for name, (predicted, label) in CONFUSION.items()
     ]
 
 
+def with_measures(confusion: DataFrame, *names: str) -> DataFrame:
+    """Add those of ``CLASS_MEASURES``, ``false_alarm_rate`` and ``auc_hard`` that are named."""
+    tp, fp, fn, tn = map(F.col, CONFUSION)
+    measures = _class_measures(tp, fp, fn) | {
+        "false_alarm_rate": ratio(fp, fp + tn),
+        "auc_hard": (F.try_divide(tp, tp + fn) + F.try_divide(tn, tn + fp)) / 2,
+    }
+    return confusion.withColumns({name: measures[name] for name in names})
+
+
+def compare_decisions(scored: DataFrame, probabilities: Mapping[str, ColumnOrName]) -> DataFrame:
+    """Confusion counts, precision, recall and F1 for each model name's probability, in one pass."""
+    decided = melt(scored, map(flagged, probabilities.values()), keep=["is_fraud"])
+    per_slot = decided.groupBy("slot").agg(*confusion_counts("value"))
+    confusion = name_slots(per_slot, list(probabilities), "model_name").drop("slot").fillna(0)
+    return with_measures(confusion, *CLASS_MEASURES)
+
+
 def class_report(confusion: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each row of confusion counts: both classes' measures, accuracy and both averages."""
-
-    def of_class(hits: str, false_alarms: str, misses: str) -> list[str]:
-        return [
-            ratio(hits, f"{hits} + {false_alarms}"),
-            ratio(hits, f"{hits} + {misses}"),
-            ratio(f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
-        ]
-
-    zero, one, total = of_class("tn", "fn", "fp"), of_class("tp", "fp", "fn"), "tp + fp + fn + tn"
-    macro = [f"({a} + {b}) / 2" for a, b in zip(zero, one)]
-    weighted = [ratio(f"{a} * (tn + fp) + {b} * (tp + fn)", total) for a, b in zip(zero, one)]
-    rows = [
-        ["'0'", *zero, "tn + fp"],
-        ["'1'", *one, "tp + fn"],
-        ["'accuracy'", "NULL", "NULL", ratio("tp + tn", total), total],
-        ["'macro avg'", *macro, total],
-        ["'weighted avg'", *weighted, total],
+    tp, fp, fn, tn = map(F.col, CONFUSION)
+    zero, one = _class_measures(tn, fn, fp), _class_measures(tp, fp, fn)
+    zeros, ones = tn + fp, tp + fn
+    total = zeros + ones
+    rows = {
+        "0": (zero, zeros),
+        "1": (one, ones),
+        "accuracy": ({"f1": ratio(tp + tn, total)}, total),
+        "macro avg": ({m: (zero[m] + one[m]) / 2 for m in one}, total),
+        "weighted avg": ({m: ratio(zero[m] * zeros + one[m] * ones, total) for m in one}, total),
+    }
+    blank = F.lit(None).cast("double")
+    report = [
+        F.struct(
+            F.lit(row).alias("report_row"),
+            *(measures.get(name, blank).alias(name) for name in CLASS_MEASURES),
+            support.alias("support"),
+        )
+        for row, (measures, support) in rows.items()
     ]
-    cells = ", ".join(cell for row in rows for cell in row)
-    return confusion.selectExpr(
-        *keep, f"stack({len(rows)}, {cells}) AS (report_row, precision, recall, f1, support)"
-    )
+    return confusion.select(*keep, F.inline(F.array(*report)))
 
 
 def report_text(report: Sequence[tuple]) -> str:
@@ -74,21 +108,25 @@ def sweep_thresholds(scored: DataFrame, score: str = "fraud_prob") -> DataFrame:
     Rows are counted once, under the highest threshold they reach; all that follows works on 101
     rows. ``is_best`` marks the highest F1, and the highest such threshold on a tie.
     """
-    nearest = f"int(rint(greatest(0, least(1, {score})) * 100))"
-    reached = scored.selectExpr(f"{nearest} - int({score} < {nearest} / 100D) AS pct", "is_fraud")
+    nearest = F.rint(_clipped(score, 0.0) * 100).cast("int")
+    highest = F.when(F.col(score) >= nearest / 100, nearest).otherwise(nearest - 1)
+    reached = scored.select(highest.alias("threshold_pct"), "is_fraud")
     every_threshold = scored.sparkSession.range(101, numPartitions=1).selectExpr("int(id)", "NULL")
-    counted = reached.union(every_threshold).groupBy("pct").agg(*map(F.expr, _CLASSES))
-    at_or_above = "OVER (ORDER BY pct DESC)"
-    confusion = counted.selectExpr(
-        "pct AS threshold_pct",
-        f"sum(frauds) {at_or_above} AS tp",
-        f"sum(non_frauds) {at_or_above} AS fp",
-        f"sum(frauds) OVER () - sum(frauds) {at_or_above} AS fn",
-        f"sum(non_frauds) OVER () - sum(non_frauds) {at_or_above} AS tn",
+    counted = reached.union(every_threshold).groupBy("threshold_pct").agg(*_class_sizes())
+
+    rising = Window.orderBy("threshold_pct")
+    at_or_above = rising.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    below = rising.rowsBetween(Window.unboundedPreceding, -1)
+    confusion = counted.select(
+        "threshold_pct",
+        F.sum("frauds").over(at_or_above).alias("tp"),
+        F.sum("non_frauds").over(at_or_above).alias("fp"),
+        F.coalesce(F.sum("frauds").over(below), F.lit(0)).alias("fn"),
+        F.coalesce(F.sum("non_frauds").over(below), F.lit(0)).alias("tn"),
     ).where("threshold_pct >= 0")
-    return confusion.selectExpr("*", PRECISION, RECALL, FALSE_ALARM_RATE, F1).selectExpr(
-        "*", "row_number() OVER (ORDER BY f1 DESC, threshold_pct DESC) = 1 AS is_best"
-    )
+    best_first = Window.orderBy(F.desc("f1"), F.desc("threshold_pct"))
+    measured = with_measures(confusion, "precision", "recall", "false_alarm_rate", "f1")
+    return measured.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
 def exact_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -97,8 +135,8 @@ def exact_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
     The ROC AUC is the share of fraud and non-fraud pairs in which the fraud scores higher, ties
     counting half. No pairs are formed: each distinct score meets a running count of non-frauds.
     """
-    per_score = scored.groupBy(*by, F.expr(f"{score} AS _score")).agg(*map(F.expr, _CLASSES))
-    return running_totals(per_score, by, "_score", ["non_frauds"]).groupBy(*by).agg(*_auc())
+    per_score = scored.groupBy(*by, score).agg(*_class_sizes())
+    return running_totals(per_score, by, score, ["non_frauds"]).groupBy(*by).agg(*_auc())
 
 
 def histogram_auc(counted: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
@@ -106,10 +144,10 @@ def histogram_auc(counted: DataFrame, score: str, by: Sequence[str]) -> DataFram
 
     The score must have a bounded number of distinct values.
     """
-    histogram = counted.groupBy(*by, F.expr(f"{score} AS _bin")).agg(
-        F.expr("sum(frauds) AS frauds"), F.expr("sum(non_frauds) AS non_frauds")
+    histogram = counted.groupBy(*by, score).agg(
+        F.sum("frauds").alias("frauds"), F.sum("non_frauds").alias("non_frauds")
     )
-    return _auc_of_histogram(histogram, by)
+    return _auc_of_histogram(histogram, score, by)
 
 
 def binned_auc(
@@ -121,14 +159,14 @@ def binned_auc(
     within one bin can be misjudged, which bounds the error; a group over the tolerance is
     computed exactly instead. ``by`` must not be null.
     """
-    clipped = f"least(greatest({probability}, 1e-15), 1 - 1e-15)"
-    bin_no = F.expr(f"floor(ln({clipped} / (1 - {clipped})) * {resolution}) AS _bin")
-    histogram = scored.groupBy(by, bin_no).agg(
-        *map(F.expr, _CLASSES), F.expr(f"min({probability}) < max({probability}) AS is_mixed")
-    )
-    in_doubt = "sum(IF(is_mixed, frauds * (non_frauds / 2), 0))"
-    is_close = F.expr(f"{in_doubt} <= {tolerance} * {_PAIRS} AS is_close")
-    estimates = checkpoint(_auc_of_histogram(histogram, [by], is_close))
+    chance = _clipped(probability, 1e-15)
+    bin_no = F.floor(F.ln(chance / (1 - chance)) * resolution).alias("bin_no")
+    is_mixed = (F.min(probability) < F.max(probability)).alias("is_mixed")
+    histogram = scored.groupBy(by, bin_no).agg(*_class_sizes(), is_mixed)
+
+    in_doubt = F.expr("sum(IF(is_mixed, frauds * (non_frauds / 2), 0))")
+    is_close = (in_doubt <= tolerance * _pairs()).alias("is_close")
+    estimates = checkpoint(_auc_of_histogram(histogram, "bin_no", [by], is_close))
     close = estimates.where("is_close").drop("is_close")
     too_coarse = estimates.where("NOT is_close").select(by)
     if too_coarse.isEmpty():
@@ -137,16 +175,40 @@ def binned_auc(
     return close.union(exact_auc(again, probability, [by]))
 
 
-def _auc_of_histogram(histogram: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
-    running = f"sum(non_frauds) OVER (PARTITION BY {', '.join(by)} ORDER BY _bin)"
-    ranked = histogram.selectExpr("*", f"{running} AS non_frauds_running")
-    return ranked.groupBy(*by).agg(*_auc(), *measures)
+def _class_measures(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
+    return {
+        "precision": ratio(hits, hits + false_alarms),
+        "recall": ratio(hits, hits + misses),
+        "f1": ratio(2 * hits, 2 * hits + false_alarms + misses),
+    }
+
+
+def _class_sizes() -> list[Column]:
+    return [
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+        F.count_if(F.col("is_fraud") == 0).alias("non_frauds"),
+    ]
+
+
+def _clipped(probability: str, margin: float) -> Column:
+    return F.least(F.greatest(probability, F.lit(margin)), F.lit(1 - margin))
+
+
+def _auc_of_histogram(
+    histogram: DataFrame, order: str, by: Sequence[str], *measures: Column
+) -> DataFrame:
+    running = F.sum("non_frauds").over(Window.partitionBy(*by).orderBy(order))
+    return histogram.withColumn("non_frauds_running", running).groupBy(*by).agg(*_auc(), *measures)
 
 
 def _auc() -> list[Column]:
-    wins = "sum(frauds * (non_frauds_running - non_frauds / 2))"
+    wins = F.expr("sum(frauds * (non_frauds_running - non_frauds / 2))")
     return [
-        F.expr("coalesce(sum(frauds), 0) AS frauds"),
-        F.expr("coalesce(sum(non_frauds), 0) AS non_frauds"),
-        F.expr(f"try_divide({wins}, {_PAIRS}) AS auc"),
+        F.zeroifnull(F.sum("frauds")).alias("frauds"),
+        F.zeroifnull(F.sum("non_frauds")).alias("non_frauds"),
+        F.try_divide(wins, _pairs()).alias("auc"),
     ]
+
+
+def _pairs() -> Column:
+    return F.sum("frauds").cast("double") * F.sum("non_frauds")

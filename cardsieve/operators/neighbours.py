@@ -17,12 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.identity import random_fraction
 from cardsieve.operators.joins import lookup_join
-from cardsieve.sources.workspace import checkpoint
+from cardsieve.workspace import checkpoint
 
 EXACT = 1.0
 # Finds about 95% of the true neighbours of normally distributed points with 32 features.
@@ -56,18 +56,18 @@ def nearest_neighbours(
     """
     # Of equal points only the k + 1 lowest ids can be anyone's neighbour. Spark applies the limit
     # before the shuffle too, so a huge group of copies never meets in one task.
-    copy_no = "row_number() OVER (PARTITION BY vector ORDER BY id) AS copy_no"
-    targets = points.selectExpr("id", "vector", copy_no).where(f"copy_no <= {k + 1}")
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    targets = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
     count = points.count()
     if count <= block_rows:
         matches = _search_one_block(points, targets, k)
     else:
         centres = _fit_centres(points, count, min(_MAX_CELLS, math.ceil(2 * count / block_rows)))
         matches = _search_cells(points, targets, centres, k, reach, block_rows)
-    rank = "row_number() OVER (PARTITION BY id ORDER BY tie_key, neighbour_id)"
-    return matches.selectExpr(
-        "id", f"{rank} AS neighbour_rank", "neighbour_id", "sqrt(squared) AS distance"
-    ).where(f"neighbour_rank <= {k}")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("tie_key", "neighbour_id"))
+    return matches.select(
+        "id", rank.alias("neighbour_rank"), "neighbour_id", F.sqrt("squared").alias("distance")
+    ).where(F.col("neighbour_rank") <= k)
 
 
 def _search_one_block(points: DataFrame, targets: DataFrame, k: int) -> DataFrame:
@@ -90,9 +90,9 @@ def _search_cells(
     block_rows: int,
 ) -> DataFrame:
     located = checkpoint(targets.withColumn("cell", _cell_of(centres)))
-    sizes = located.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {block_rows})) AS parts"))
+    sizes = located.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
     parts = F.broadcast(checkpoint(sizes))
-    own_block = "struct(cell, int(pmod(xxhash64(id), parts)) AS part) AS block"
+    own_block = "struct(cell, pmod(xxhash64(id), parts) AS part) AS block"
     blocks = located.join(parts, "cell").selectExpr("id", "vector", own_block)
     at_home = checkpoint(
         points.withColumn("cell", _cell_of(centres))
@@ -101,7 +101,7 @@ def _search_cells(
     )
     nearby = checkpoint(_search_blocks(at_home, blocks, k, block_rows))
 
-    bounds = nearby.groupBy("id").agg(F.expr(f"IF(count(*) = {k}, max(tie_key), NULL) AS kth"))
+    bounds = nearby.groupBy("id").agg(F.when(F.count("*") == k, F.max("tie_key")).alias("kth"))
     bounded = at_home.join(bounds, "id", "left").selectExpr(
         "id", "vector", "coalesce(kth, bound) AS bound", "block AS home"
     )
@@ -122,19 +122,19 @@ def _search_blocks(visitors: DataFrame, blocks: DataFrame, k: int, block_rows: i
     visits = sizes.selectExpr("coalesce(sum(count), 1)").first()[0]
     cores = visitors.sparkSession.sparkContext.defaultParallelism
     chunk_rows = min(2 * block_rows, math.ceil(visits / cores))
-    chunks = sizes.selectExpr("block", f"int(ceil(count / {chunk_rows})) AS chunks")
+    chunks = sizes.select("block", F.ceil(F.col("count") / chunk_rows).alias("chunks"))
     # The work far outweighs the bytes, so adaptive execution must not merge these tasks.
     tasks = max(2 * cores, visits // _VISITS_PER_TASK)
 
-    def grouped(rows: DataFrame, chunk: str) -> GroupedData:
-        chunked = lookup_join(rows, chunks, "block", "id").selectExpr("*", f"{chunk} AS chunk")
+    def grouped(rows: DataFrame, chunk: Column) -> GroupedData:
+        chunked = lookup_join(rows, chunks, "block", "id").withColumn("chunk", chunk)
         # Both sides descend from the same points; renaming keeps Spark from confusing them.
         spread = chunked.toDF(*chunked.columns).repartition(tasks, "block", "chunk")
         return spread.groupBy("block", "chunk")
 
     return (
-        grouped(visitors, "int(pmod(xxhash64(id, block), chunks))")
-        .cogroup(grouped(blocks, "explode(sequence(0, chunks - 1))"))
+        grouped(visitors, F.expr("pmod(xxhash64(id, block), chunks)"))
+        .cogroup(grouped(blocks, F.expr("explode(sequence(0, chunks - 1))")))
         .applyInArrow(lambda chunk, block: _closest(chunk, block, k), _MATCHES)
     )
 
@@ -142,7 +142,7 @@ def _search_blocks(visitors: DataFrame, blocks: DataFrame, k: int, block_rows: i
 def _fit_centres(points: DataFrame, count: int, cells: int) -> np.ndarray:
     """The quality of the centres affects the amount of work, never an exact result."""
     share = _SAMPLE_PER_CELL * cells / count
-    sample = points.where(f"{random_fraction('id', 'centres', 0)} < {share}").selectExpr(
+    sample = points.where(random_fraction("id", "centres", 0) < share).selectExpr(
         "transform(vector, x -> greatest(-1e100, least(1e100, x))) AS features"
     )
     # MLlib fails if two of its starting points are equal.

@@ -7,13 +7,14 @@ the models here are defined on exact medians and the population deviation.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import array, double
-from cardsieve.functions.numbers import filled, finite
+from cardsieve.functions.columns import doubles
+from cardsieve.functions.numbers import filled
 from cardsieve.operators.frames import local_frame, melt
 from cardsieve.operators.quantiles import Ranked, order_statistics, quantile_ranks
 from cardsieve.schema import PREDICTORS, column_of, columns_of
@@ -46,11 +47,9 @@ class FeatureStatistics(NamedTuple):
     def spread(self) -> float:
         return self.deviation or 1.0
 
-    def expression(self) -> str:
+    def prepared(self) -> Column:
         value = filled(column_of(self.name), self.fill)
-        if self.mean is None:
-            return value
-        return f"({value} - {double(self.center)}) / {double(self.spread)}"
+        return value if self.mean is None else (value - self.center) / self.spread
 
 
 @dataclass(frozen=True)
@@ -63,9 +62,7 @@ class Preprocessor:
     ) -> "Preprocessor":
         """Learn each feature's median and, to standardise, its moments after filling."""
         columns = order_statistics(
-            rows,
-            [finite(column) for column in columns_of(names)],
-            lambda count: quantile_ranks(count, [0, 0.5, 1]),
+            rows, columns_of(names), lambda count: quantile_ranks(count, [0, 0.5, 1])
         )
         features = [
             FeatureStatistics(name, column.count, column.quantile(0.5))
@@ -90,12 +87,14 @@ class Preprocessor:
     def without_scaling(self) -> "Preprocessor":
         return Preprocessor(tuple(FeatureStatistics(*feature[:3]) for feature in self.features))
 
+    @cached_property
+    def columns(self) -> dict[str, Column]:
+        """The prepared features by column name. The statistics are constants in them."""
+        return {column_of(feature.name): feature.prepared() for feature in self.features}
+
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Replace the feature columns in place. The statistics are literals: no join is needed."""
-        prepared = {column_of(feature.name): feature.expression() for feature in self.features}
-        return rows.selectExpr(
-            *(f"{prepared[c]} AS {c}" if c in prepared else f"`{c}`" for c in rows.columns)
-        )
+        """Replace the feature columns in place."""
+        return rows.withColumns(self.columns)
 
 
 def _with_moments(
@@ -104,12 +103,15 @@ def _with_moments(
     # Dividing by a power of two near the largest value is exact, and keeps squares finite.
     largest = [max(map(abs, column.values.values()), default=1.0) for column in columns]
     units = [2.0 ** (math.frexp(value)[1] - 1) for value in largest]
-    scaled = f"value / {array(map(double, units))}[slot]"
-    measures = ["count(*)", f"avg({scaled})", f"stddev_pop({scaled})", "min(value) = max(value)"]
-    values = melt(rows, [feature.expression() for feature in features])
+    fill = doubles(feature.fill for feature in features)[F.col("slot")]
+    moments = (
+        melt(rows, columns_of(feature.name for feature in features))
+        .withColumn("value", filled("value", fill) / doubles(units)[F.col("slot")])
+        .groupBy("slot")
+        .agg(F.count("*"), F.avg("value"), F.stddev_pop("value"), F.min("value") == F.max("value"))
+    )
     fitted = list(features)
-    for row in values.groupBy("slot").agg(*map(F.expr, measures)).collect():
-        slot, count, mean, deviation, is_constant = row
+    for slot, count, mean, deviation, is_constant in moments.collect():
         # Rounding must not turn a constant feature into noise with a tiny deviation.
         fitted[slot] = features[slot]._replace(
             row_count=count,

@@ -1,8 +1,9 @@
 """Per-feature reports, each in one pass with a map-side aggregate."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import finite, is_finite
@@ -12,21 +13,24 @@ from cardsieve.schema import PREDICTORS, columns_of
 
 def missing_profile(rows: DataFrame, names: Sequence[str] = PREDICTORS) -> DataFrame:
     """How many values of each feature are null, NaN, infinite and finite, and their extremes."""
+    value = F.col("value")
     kinds = {
-        "null_count": "value IS NULL",
-        "nan_count": "isnan(value)",
-        "pos_inf_count": "value = double('inf')",
-        "neg_inf_count": "value = double('-inf')",
-        "finite_count": is_finite("value"),
+        "null_count": value.isNull(),
+        "nan_count": F.isnan(value),
+        "pos_inf_count": value == math.inf,
+        "neg_inf_count": value == -math.inf,
+        "finite_count": is_finite(value),
     }
-    measures = [
-        *(f"count_if({condition}) AS {name}" for name, condition in kinds.items()),
-        f"min({finite('value')}) AS min_value",
-        f"max({finite('value')}) AS max_value",
-    ]
-    per_slot = melt(rows, columns_of(names)).groupBy("slot").agg(*map(F.expr, measures))
-    counts = [f"coalesce({name}, 0) AS {name}" for name in kinds]
-    return name_slots(per_slot, names).selectExpr("feature_name", *counts, "min_value", "max_value")
+    per_slot = (
+        melt(rows, columns_of(names))
+        .groupBy("slot")
+        .agg(
+            *(F.count_if(condition).alias(name) for name, condition in kinds.items()),
+            F.min(finite(value)).alias("min_value"),
+            F.max(finite(value)).alias("max_value"),
+        )
+    )
+    return name_slots(per_slot, names).drop("slot").fillna(0, list(kinds))
 
 
 def sketched_medians(rows: DataFrame, names: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -34,15 +38,14 @@ def sketched_medians(rows: DataFrame, names: Sequence[str] = PREDICTORS) -> Data
 
     Over this many values a KLL sketch takes half the time of ``percentile_approx``.
     """
-    median = "kll_sketch_get_quantile_double(kll_sketch_agg_double(value, 16384), 0.5D)"
-    measures = [
-        "count(value) AS value_count",
-        f"IF(count(value) > 0, {median}, NULL) AS median_value",
-    ]
-    values = melt(rows, map(finite, columns_of(names)))
-    return name_slots(values.groupBy("slot").agg(*map(F.expr, measures)), names).selectExpr(
-        "feature_name", "coalesce(value_count, 0) AS value_count", "median_value"
+    median = F.expr("kll_sketch_get_quantile_double(kll_sketch_agg_double(value, 16384), 0.5D)")
+    per_slot = (
+        melt(rows, columns_of(names))
+        .where(is_finite("value"))
+        .groupBy("slot")
+        .agg(F.count("*").alias("value_count"), median.alias("median_value"))
     )
+    return name_slots(per_slot, names).drop("slot").fillna(0, ["value_count"])
 
 
 def rank_by_correlation(labelled: DataFrame, names: Sequence[str] = PREDICTORS) -> DataFrame:
@@ -50,19 +53,20 @@ def rank_by_correlation(labelled: DataFrame, names: Sequence[str] = PREDICTORS)
 
     Differences beyond nine decimals are rounding noise; such ties keep the features' order.
     """
-    varies = "min(value) < max(value) AND min(is_fraud) < max(is_fraud)"
-    pearson = "try_divide(covar_pop(value, is_fraud), stddev_pop(value) * stddev_pop(is_fraud))"
+    varies = (F.min("value") < F.max("value")) & (F.min("is_fraud") < F.max("is_fraud"))
+    spreads = F.stddev_pop("value") * F.stddev_pop("is_fraud")
+    pearson = F.try_divide(F.covar_pop("value", "is_fraud"), spreads)
     per_slot = (
         melt(labelled, columns_of(names), keep=["is_fraud"])
         .where(is_finite("value"))
         .groupBy("slot")
-        .agg(F.expr("count(*) AS values"), F.expr(f"IF({varies}, {pearson}, NULL) AS correlation"))
+        .agg(F.count("*").alias("value_count"), F.when(varies, pearson).alias("correlation"))
     )
-    strongest_first = "round(abs(correlation), 9) DESC NULLS LAST, slot"
     # The window sees one row per feature.
-    return name_slots(per_slot, names).selectExpr(
-        "feature_name",
-        "coalesce(`values`, 0) AS value_count",
-        "correlation",
-        f"row_number() OVER (ORDER BY {strongest_first}) AS feature_rank",
+    strongest_first = Window.orderBy(F.round(F.abs("correlation"), 9).desc_nulls_last(), "slot")
+    return (
+        name_slots(per_slot, names)
+        .fillna(0, ["value_count"])
+        .withColumn("feature_rank", F.row_number().over(strongest_first))
+        .drop("slot")
     )

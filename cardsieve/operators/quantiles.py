@@ -14,12 +14,13 @@ from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import array, double
+from cardsieve.functions.columns import ColumnOrName, doubles
+from cardsieve.functions.numbers import is_finite
 from cardsieve.operators.frames import local_frame, melt
-from cardsieve.sources.workspace import checkpoint
+from cardsieve.workspace import checkpoint
 
 BUCKETS = 4096
 SKETCH_ACCURACY = 10_000
@@ -75,16 +76,16 @@ def quantile_ranks(count: int, probabilities: Iterable[float]) -> set[int]:
 
 def order_statistics(
     frame: DataFrame,
-    columns: Sequence[str],
+    columns: Sequence[ColumnOrName],
     ranks_of: Callable[[int], Iterable[int]],
     buckets: int = BUCKETS,
 ) -> list[Ranked]:
     """For each column, the values at the ranks that ``ranks_of`` names for its count.
 
-    ``columns`` are SQL expressions, all bigint or all finite doubles. Nulls are ignored.
+    The columns are all bigint or all double. Missing values are ignored.
     """
-    values = melt(frame, columns).where("value IS NOT NULL")
-    histograms = _histograms(values, "slot", _COARSE_BUCKET)
+    values = melt(frame, columns).where(is_finite(F.col("value").cast("double")))
+    histograms = _histograms(values, "slot", F.expr(_COARSE_BUCKET))
     found = [Ranked(sum(b.rows for b in histograms[slot])) for slot in range(len(columns))]
     searches = [
         _Search(slot, 0, sorted(ranks_of(ranked.count)) if ranked.count else [])
@@ -111,16 +112,16 @@ def exact_quantiles(
 
 
 def sketched_quantiles(
-    column: str, probabilities: Iterable[float], accuracy: int = SKETCH_ACCURACY
-) -> str:
+    column: ColumnOrName, probabilities: Iterable[float], accuracy: int = SKETCH_ACCURACY
+) -> Column:
     """An aggregate that estimates quantiles in one pass, to a rank error of ``1 / accuracy``."""
-    return f"percentile_approx({column}, {array(map(double, probabilities))}, {accuracy})"
+    return F.percentile_approx(column, doubles(probabilities), accuracy)
 
 
-def _histograms(values: DataFrame, owner: str, *bucket: str) -> dict[int, list[_Bucket]]:
+def _histograms(values: DataFrame, owner: str, *bucket: Column) -> dict[int, list[_Bucket]]:
     """The buckets of each owner in rising order. ``bucket`` must rise with the value."""
-    counted = values.groupBy(owner, *map(F.expr, bucket)).agg(
-        F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS rows")
+    counted = values.groupBy(owner, *bucket).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
     )
     histograms = defaultdict(list)
     columns = counted.select(owner, "low", "high", "rows").toArrow().to_pydict().values()
@@ -168,10 +169,7 @@ def _look_closer(
     inside = values.join(F.broadcast(wanted), "slot").where("value BETWEEN lowest AND highest")
     if any(search.bucket.rows > buckets for search in searches):
         inside = checkpoint(inside)
-    histograms = _histograms(
-        inside,
-        "search",
-        f"floor(try_divide(value / 2 - lowest / 2, half_width) * {buckets})",
-        "IF(half_width = 0, value, NULL)",
-    )
+    # Halving first keeps the differences of the largest values finite.
+    part = F.floor(F.expr("try_divide(value / 2 - lowest / 2, half_width)") * buckets)
+    histograms = _histograms(inside, "search", part, F.expr("IF(half_width = 0, value, NULL)"))
     return inside.select("slot", "value"), histograms

@@ -7,12 +7,11 @@ Spark samples its boundaries and a retry could otherwise choose different ones.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import double
 from cardsieve.operators.frames import local_frame
-from cardsieve.sources.workspace import checkpoint
+from cardsieve.workspace import checkpoint
 
 # monotonically_increasing_id() holds the partition above this many bits and the row below.
 _ROW_BITS = 33
@@ -20,16 +19,15 @@ _ROW_BITS = 33
 
 def number_rows(frame: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add each row's position in the given order, from 1 and without gaps."""
-    ranged = checkpoint(
-        frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _place")
-    ).selectExpr("*", f"shiftright(_place, {_ROW_BITS}) AS _range")
+    placed = checkpoint(frame.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    ranged = placed.withColumn("_range", F.shiftright("_place", _ROW_BITS))
     shifts, before = [], 0
     for number, size in sorted(ranged.groupBy("_range").count().collect()):
         shifts.append((number, before + 1 - (number << _ROW_BITS)))
         before += size
     per_range = local_frame(frame.sparkSession, shifts, "_range bigint, _shift bigint")
-    return ranged.join(F.broadcast(per_range), "_range").selectExpr(
-        *frame.columns, f"_place + _shift AS {name}"
+    return ranged.join(F.broadcast(per_range), "_range").select(
+        *frame.columns, (F.col("_place") + F.col("_shift")).alias(name)
     )
 
 
@@ -41,32 +39,34 @@ def running_totals(
     ``order`` must be unique within a group; aggregate ties first, which also removes hot values.
     """
     ranged = checkpoint(
-        frame.repartitionByRange(*by, order).selectExpr(
-            "*", f"struct({', '.join(by) or 0}) AS _group", "spark_partition_id() AS _range"
-        )
+        frame.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
     )
-    across = "PARTITION BY _group"
-    earlier = f"{across} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    # As a struct, a group with a null key joins like any other.
+    ranged = ranged.withColumn("_group", F.struct(*by or [F.lit(0)]))
+    whole_group = Window.partitionBy("_group")
+    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only a range's first and last group can reach beyond it: at most two rows per range.
     carried = (
         ranged.groupBy("_group", "_range")
-        .agg(*(F.expr(f"sum({c}) AS {c}") for c in counts))
-        .selectExpr(
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .select(
             "_group",
             "_range",
-            f"count(*) OVER ({across}) AS _ranges",
-            *(f"sum({c}) OVER ({earlier}) AS _{c}_earlier" for c in counts),
-            *(f"sum({c}) OVER ({across}) AS _{c}_total" for c in counts),
+            F.count("*").over(whole_group).alias("_ranges"),
+            *(F.sum(count).over(earlier_ranges).alias(f"_{count}_earlier") for count in counts),
+            *(F.sum(count).over(whole_group).alias(f"_{count}_total") for count in counts),
         )
         .where("_ranges > 1")
     )
-    within = "PARTITION BY _group, _range"
-    so_far = f"{within} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
-    return ranged.join(F.broadcast(carried), ["_group", "_range"], "left").selectExpr(
-        *frame.columns,
-        *(f"coalesce(_{c}_earlier, 0) + sum({c}) OVER ({so_far}) AS {c}_running" for c in counts),
-        *(f"coalesce(_{c}_total, sum({c}) OVER ({within})) AS {c}_total" for c in counts),
-    )
+    in_range = Window.partitionBy("_range", *by)
+    so_far = in_range.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = []
+    for count in counts:
+        running = F.zeroifnull(f"_{count}_earlier") + F.sum(count).over(so_far)
+        total = F.coalesce(f"_{count}_total", F.sum(count).over(in_range))
+        totals += [running.alias(f"{count}_running"), total.alias(f"{count}_total")]
+    with_carry = ranged.join(F.broadcast(carried), ["_group", "_range"], "left")
+    return with_carry.select(*frame.columns, *totals)
 
 
 def grouped_quantiles(
@@ -76,14 +76,15 @@ def grouped_quantiles(
 
     Also gives each group's ``value_count`` and ``null_count``. Quantiles ignore nulls.
     """
-    distinct = frame.groupBy(*by, F.expr(f"{value} AS _value")).agg(
-        F.expr(f"count({value}) AS copies"), F.expr(f"count_if({value} IS NULL) AS nulls")
+    distinct = frame.groupBy(*by, value).agg(
+        F.count(value).alias("copies"), F.count_if(F.isnull(value)).alias("nulls")
     )
-    measures = ["sum(copies) AS value_count", "sum(nulls) AS null_count"]
+    measures = [F.sum("copies").alias("value_count"), F.sum("nulls").alias("null_count")]
     for name, probability in probabilities.items():
-        position = f"({double(probability)} * (copies_total - 1))"
-        low = f"min(IF(copies_running > floor({position}), _value, NULL))"
-        high = f"min(IF(copies_running > ceil({position}), _value, NULL))"
-        measures.append(f"{low} + ({high} - {low}) * max({position} % 1) AS {name}")
-    ranked = running_totals(distinct, by, "_value", ["copies"])
-    return ranked.groupBy(*by).agg(*map(F.expr, measures))
+        position = float(probability) * (F.col("copies_total") - 1)
+        low, high = (
+            F.min(F.when(F.col("copies_running") > rounded(position), F.col(value)))
+            for rounded in (F.floor, F.ceil)
+        )
+        measures.append((low + (high - low) * F.max(position % 1)).alias(name))
+    return running_totals(distinct, by, value, ["copies"]).groupBy(*by).agg(*measures)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.functions.identity import random_key
 from cardsieve.operators.quantiles import order_statistics
@@ -29,7 +30,8 @@ def stratified_split(
     comparison with it. No row is shuffled, and layout and order of the input do not matter.
     """
 
-    def last_ranks(rows: int) -> list[int]:
+    def cuts(rows: int) -> list[int]:
+        """Each part's last rank in a class of so many rows."""
         ranks, taken = [], 0
         for share in parts.values():
             taken += math.ceil((rows - taken) * share)
@@ -39,14 +41,11 @@ def stratified_split(
     if not all(0 < share <= 1 for share in parts.values()):
         raise ValueError("every share must be above 0 and at most 1")
     draw = random_key(key, "split", seed)
-    classes = order_statistics(
-        labelled, [f"IF(is_fraud = {label}, {draw}, NULL)" for label in (0, 1)], last_ranks
-    )
-    cases = [
-        f"WHEN is_fraud = {label} AND {draw} <= {ranked.values[rank]}L THEN '{part}'"
-        for label, ranked in enumerate(classes)
-        for part, rank in zip(parts, last_ranks(ranked.count))
+    class_draws = [F.when(F.col("is_fraud") == label, draw) for label in (0, 1)]
+    parts_reached = [
+        F.when(class_draw <= ranked.values[rank], part)
+        for class_draw, ranked in zip(class_draws, order_statistics(labelled, class_draws, cuts))
+        for part, rank in zip(parts, cuts(ranked.count))
         if ranked.count
     ]
-    split = f"CASE {' '.join(cases)} ELSE 'train' END" if cases else "'train'"
-    return labelled.selectExpr("*", f"{split} AS split")
+    return labelled.withColumn("split", F.coalesce(*parts_reached, F.lit("train")))

@@ -5,38 +5,43 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.decisions import flagged
 from cardsieve.functions.identity import experiment_arm
+from cardsieve.functions.numbers import mean_of
 from cardsieve.functions.times import day
-from cardsieve.models.scoring import SavedModel, with_scores
+from cardsieve.models.scoring import SavedModel, features_of, with_scores
 from cardsieve.operators import metrics
-from cardsieve.operators.frames import local_frame, melt
+from cardsieve.operators.drift import probability_bin
+from cardsieve.operators.frames import local_frame, melt, name_slots
 from cardsieve.plans import inputs
 from cardsieve.sources.messages import events_of
 from cardsieve.sources.tables import read_table
-from cardsieve.sources.workspace import output_folder
+from cardsieve.workspace import output_folder
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and measures on the labelled history for each model with probabilities."""
-    models = [m for m in inputs.model_folder(spark, data_dir).load_all() if m.gives_probability]
-    per_slot = _scores_by_slot(spark, data_dir, models).groupBy("slot")
-    confusion = per_slot.agg(*metrics.confusion_counts(flagged("value")))
-    return _per_model(confusion, models).fillna(0).selectExpr(
-        "model_name",
-        "feature_count",
-        *metrics.CONFUSION,
-        metrics.PRECISION,
-        metrics.RECALL,
-        metrics.F1,
-        metrics.HARD_AUC,
-    )
+    models = _models_with_probabilities(spark, data_dir)
+    scored, columns = _score_with_each(inputs.labelled_history(spark, data_dir), models)
+    results = metrics.with_measures(metrics.compare_decisions(scored, columns), "auc_hard")
+    sizes = [(model.name, len(model.features)) for model in models]
+    described = local_frame(spark, sizes, "model_name string, feature_count int")
+    return described.join(results, "model_name")
+
+
+def evaluate_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the deployed models' average decides better on labelled events than each alone."""
+    members = inputs.model_folder(spark, data_dir).deployed()
+    events = events_of(read_table(spark, data_dir, "txn_messages"), features_of(*members))
+    scored, columns = _score_with_each(events.where("is_fraud IS NOT NULL"), members)
+    return metrics.compare_decisions(scored, columns | {"average": mean_of(columns.values())})
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of every saved model on the labelled history."""
     models = inputs.model_folder(spark, data_dir).load_all()
-    aucs = metrics.exact_auc(_scores_by_slot(spark, data_dir, models), "value", ["slot"])
-    counts = ["frauds", "non_frauds"]
-    return _per_model(aucs, models).fillna(0, counts).select("model_name", *counts, "auc")
+    scored, columns = _score_with_each(inputs.labelled_history(spark, data_dir), models)
+    aucs = metrics.exact_auc(melt(scored, columns.values(), ["is_fraud"]), "value", ["slot"])
+    per_model = name_slots(aucs, list(columns), "model_name").drop("slot")
+    return per_model.fillna(0, ["frauds", "non_frauds"])
 
 
 def roc_auc_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +49,7 @@ def roc_auc_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     model = inputs.model_folder(spark, data_dir).load("boosted")
     messages = read_table(spark, data_dir, "txn_messages").where("sent_at IS NOT NULL")
     labelled = events_of(messages, model.feature_names).where("is_fraud IS NOT NULL")
-    scored = with_scores(labelled, fraud_prob=model).selectExpr(
-        f"{day('sent_at')} AS sent_day", "is_fraud", "fraud_prob"
-    )
+    scored = with_scores(labelled, fraud_prob=model).withColumn("sent_day", day("sent_at"))
     return metrics.binned_auc(scored, "fraud_prob", "sent_day")
 
 
@@ -67,15 +70,35 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sweep_thresholds(_forest_on_history(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's probabilities mean what they say, per tenth of the probability scale.
+
+    Oversampling and class weights inflate them, which shifts what the risk levels stand for.
+    """
+    models = _models_with_probabilities(spark, data_dir)
+    scored, columns = _score_with_each(inputs.labelled_history(spark, data_dir), models)
+    per_tenth = (
+        melt(scored, columns.values(), ["is_fraud"])
+        .groupBy("slot", probability_bin("value").alias("tenth"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("value").alias("mean_prob"),
+            F.avg("is_fraud").alias("fraud_rate"),
+        )
+    )
+    model_name = F.lit(list(columns))[F.col("slot")].alias("model_name")
+    return per_tenth.select(model_name, "*").drop("slot")
+
+
 def shadow_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the live forest and the challenger, run in its shadow, agree and differ."""
-    scored = inputs.scored_events(spark, data_dir, live="forest", shadow="challenger")
-    flags = [f"{flagged('live')} AS live_flag", f"{flagged('shadow')} AS shadow_flag"]
-    counted = scored.groupBy(*map(F.expr, flags)).agg(
-        F.expr("count(*) AS event_count"),
-        F.expr("count(is_fraud) AS labelled"),
-        F.expr("count_if(is_fraud = 1) AS frauds"),
-        F.expr("avg(abs(live - shadow)) AS mean_abs_diff"),
+    counted = (
+        inputs.scored_events(spark, data_dir, live="forest", shadow="challenger")
+        .groupBy(flagged("live").alias("live_flag"), flagged("shadow").alias("shadow_flag"))
+        .agg(
+            *metrics.label_counts(),
+            F.avg(F.abs(F.col("live") - F.col("shadow"))).alias("mean_abs_diff"),
+        )
     )
     pairs = local_frame(spark, [(0, 0), (0, 1), (1, 0), (1, 1)], "live_flag int, shadow_flag int")
     every_pair = pairs.join(counted, pairs.columns, "left")
@@ -84,16 +107,19 @@ def shadow_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_test_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide events by id between the forest (arm a) and the challenger (arm b), and compare."""
-    scored = inputs.scored_events(spark, data_dir, a="forest", b="challenger")
-    assigned = scored.selectExpr("*", f"{experiment_arm('transaction_id')} AS arm")
-    alert = flagged("IF(arm = 'a', a, b)")
-    counted = assigned.groupBy("arm").agg(
-        F.expr("count(*) AS event_count"),
-        F.expr(f"sum({alert}) AS alert_count"),
-        *metrics.confusion_counts(alert),
+    counted = (
+        inputs.scored_events(spark, data_dir, a="forest", b="challenger")
+        .withColumn("arm", experiment_arm("transaction_id"))
+        .withColumn("alert", F.when(F.col("arm") == "a", flagged("a")).otherwise(flagged("b")))
+        .groupBy("arm")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.sum("alert").alias("alert_count"),
+            *metrics.confusion_counts("alert"),
+        )
     )
     both_arms = local_frame(spark, [["a"], ["b"]], "arm string").join(counted, "arm", "left")
-    return both_arms.fillna(0).selectExpr("*", metrics.PRECISION, metrics.RECALL)
+    return metrics.with_measures(both_arms.fillna(0), "precision", "recall")
 
 
 def _forest_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,17 +127,12 @@ def _forest_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_scores(inputs.labelled_history(spark, data_dir), fraud_prob=forest)
 
 
-def _scores_by_slot(spark: SparkSession, data_dir: str, models: list[SavedModel]) -> DataFrame:
-    """All models' scores of the labelled history from one scan; ``slot`` is the model's place."""
-    columns = {f"score_{slot}": model for slot, model in enumerate(models)}
-    scored = with_scores(inputs.labelled_history(spark, data_dir), **columns)
-    return melt(scored, columns, keep=["is_fraud"])
+def _models_with_probabilities(spark: SparkSession, data_dir: str) -> list[SavedModel]:
+    models = inputs.model_folder(spark, data_dir).load_all()
+    return [model for model in models if model.gives_probability]
 
 
-def _per_model(per_slot: DataFrame, models: list[SavedModel]) -> DataFrame:
-    described = local_frame(
-        per_slot.sparkSession,
-        [(slot, model.name, len(model.features)) for slot, model in enumerate(models)],
-        "slot int, model_name string, feature_count int",
-    )
-    return described.join(per_slot, "slot", "left")
+def _score_with_each(rows: DataFrame, models: list[SavedModel]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with all models' scores from one scan, and each model name's score column."""
+    columns = {model.name: f"score_{number}" for number, model in enumerate(models)}
+    return with_scores(rows, **{columns[model.name]: model for model in models}), columns

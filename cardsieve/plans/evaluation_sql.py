@@ -71,6 +71,24 @@ SELECT *, {PRECISION_RECALL}, {ratio("fp", "fp + tn")} AS false_alarm_rate, {F1}
 FROM counted
 """
 
+SCORE_CALIBRATION = f"""
+WITH RECURSIVE {HISTORY}, {scores("scored", "labelled", None)}
+SELECT model_name, len([k FOR k IN range(1, 10) IF fraud_prob >= k / 10])::INT AS tenth,
+       count(*) AS row_count, avg(fraud_prob) AS mean_prob, avg(is_fraud) AS fraud_rate
+FROM scored JOIN saved_models USING (model_name) WHERE model_kind != 'margin' GROUP BY ALL
+"""
+
+EVALUATE_ENSEMBLE = f"""
+WITH RECURSIVE {EVENTS},
+{scores("forest", "events", "forest")}, {scores("boosted", "events", "boosted")},
+alone AS (FROM forest UNION ALL FROM boosted),
+candidates AS (
+    SELECT model_name, is_fraud, fraud_prob FROM alone
+    UNION ALL SELECT 'average', is_fraud, avg(fraud_prob) FROM alone GROUP BY msg_id, is_fraud)
+SELECT *, {PRECISION_RECALL}, {F1}
+FROM (SELECT model_name, {confusion("fraud_prob >= 0.5")} FROM candidates GROUP BY ALL)
+"""
+
 SHADOW_AGREEMENT = f"""
 WITH RECURSIVE {_LIVE_AND_CHALLENGER}
 SELECT live_flag, shadow_flag, count(live) AS event_count, count(is_fraud) AS labelled,

@@ -1,9 +1,9 @@
 """Features and training data: engineer, clean, profile, fill, scale, split and rebalance."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardsieve.functions.features import OUTLIER_FENCE, engineered, outlier_score
-from cardsieve.functions.literals import double
+from cardsieve.functions.features import OUTLIER_FENCE, QUARTILES, engineered, outlier_score
 from cardsieve.functions.numbers import cleaned, is_finite, missing_count
 from cardsieve.operators import balancing, profiling
 from cardsieve.operators.balancing import NEIGHBOURS, ClassCounts
@@ -16,9 +16,8 @@ from cardsieve.plans import inputs
 from cardsieve.schema import COMPONENTS, ENGINEERED, PREDICTOR_COLUMNS, columns_of
 from cardsieve.sources.messages import events_of
 from cardsieve.sources.tables import TableSet, read_table, write_table
-from cardsieve.sources.workspace import checkpoint, output_folder
+from cardsieve.workspace import checkpoint, output_folder
 
-QUARTILES = (0.25, 0.75)
 SELECTED_FEATURES = 10
 
 _PREDICTORS = ", ".join(f"{column} double" for column in PREDICTOR_COLUMNS)
@@ -31,12 +30,11 @@ def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     raw = read_table(spark, data_dir, "raw_txns")
     q1, q3 = exact_quantiles(_distinct_amounts(raw), "amount", QUARTILES)
-    table = raw.dropDuplicates(["raw_id"]).selectExpr(
-        "raw_id",
-        "transaction_id",
-        "event_time",
-        *cleaned([*columns_of(COMPONENTS), "amount", "is_fraud"]),
-        *engineered(q1, q3),
+    numbers = cleaned([*columns_of(COMPONENTS), "amount", "is_fraud"])
+    table = (
+        raw.dropDuplicates(["raw_id"])
+        .select("raw_id", "transaction_id", "event_time", *numbers)
+        .withColumns(engineered(q1, q3))
     )
     written = write_table(table, output_folder(spark, out_dir, "engineered"))
     return written.select("raw_id", "amount", *columns_of(ENGINEERED))
@@ -45,14 +43,14 @@ def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 def amount_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score unusual amounts against quartiles estimated in one pass."""
     amounts = _distinct_amounts(read_table(spark, data_dir, "raw_txns"))
-    q1, q3 = amounts.selectExpr(sketched_quantiles("amount", QUARTILES)).first()[0] or (None, None)
+    q1, q3 = amounts.select(sketched_quantiles("amount", QUARTILES)).first()[0] or (None, None)
     score = outlier_score("amount", q1, q3)
-    return amounts.selectExpr(
+    return amounts.select(
         "*",
-        f"{double(q1)} AS q1",
-        f"{double(q3)} AS q3",
-        f"{score} AS outlier_score",
-        f"{score} > {double(OUTLIER_FENCE)} AS is_outlier",
+        F.lit(q1).cast("double").alias("q1"),
+        F.lit(q3).cast("double").alias("q3"),
+        score.alias("outlier_score"),
+        (score > OUTLIER_FENCE).alias("is_outlier"),
     )
 
 
@@ -88,10 +86,8 @@ def feature_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history row with its missing predictors filled by the labelled rows' medians."""
     fitted = Preprocessor.fit(inputs.labelled_history(spark, data_dir))
-    rows = read_table(spark, data_dir, "txn_history").selectExpr(
-        "row_id", *PREDICTOR_COLUMNS, f"{missing_count(PREDICTOR_COLUMNS)} AS filled_count"
-    )
-    return fitted.apply(rows)
+    rows = read_table(spark, data_dir, "txn_history").select("row_id", *PREDICTOR_COLUMNS)
+    return fitted.apply(rows.withColumn("filled_count", missing_count(F.array(*PREDICTOR_COLUMNS))))
 
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +182,7 @@ def prepare_training_set(
 def feature_rank(spark: SparkSession, data_dir: str, keep: int = SELECTED_FEATURES) -> DataFrame:
     """Rank the predictors by their correlation with fraud, and mark the first ``keep``."""
     ranked = profiling.rank_by_correlation(inputs.labelled_history(spark, data_dir))
-    return ranked.selectExpr("*", f"feature_rank <= {keep} AS selected")
+    return ranked.withColumn("selected", F.col("feature_rank") <= keep)
 
 
 def _distinct_amounts(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from cardsieve.plans.shared_sql import (
     finite,
     wide_form,
 )
-from cardsieve.schema import PREDICTOR_COLUMNS, PREDICTORS
+from cardsieve.schema import PREDICTORS, PREDICTOR_COLUMNS
 
 _FITTED = f"""{HISTORY},
 medians AS (

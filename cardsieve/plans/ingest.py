@@ -3,9 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.functions.identity import derived_uuid
-from cardsieve.functions.literals import timestamp
+from cardsieve.functions.times import fixed_time
 from cardsieve.operators.joins import lookup_join
 from cardsieve.operators.ranking import number_rows
 from cardsieve.plans import inputs
@@ -16,9 +17,9 @@ from cardsieve.sources.messages import parse_messages
 from cardsieve.sources.stores import DEAD_LETTER_SCHEMA
 from cardsieve.sources.tables import BatchTable, read_table, write_table
 from cardsieve.sources.topics import FolderTopic, stream_table
-from cardsieve.sources.workspace import output_folder
 from cardsieve.streaming import sender
 from cardsieve.streaming.ingest import load_report, start_export_ingest, start_validator
+from cardsieve.workspace import output_folder
 
 
 def csv_load_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,8 +49,8 @@ def csv_stream_ingest(
     lines = read_table(spark, data_dir, "csv_lines")
     # An archived name need not be a legal path, so each file is restored under a number.
     files = number_rows(lines.where("line_no = 1").select("file_name"), ["file_name"], "file_no")
-    placed = lookup_join(lines, files, "file_name", "line_no").selectExpr(
-        "*", f"file_no % {deliveries} AS delivery"
+    placed = lookup_join(lines, files, "file_name", "line_no").withColumn(
+        "delivery", F.col("file_no") % deliveries
     )
     exports.write_files(placed, out / "restored", ["delivery", "file_no"])
     tables = ExportTables(out / "tables")
@@ -57,8 +58,8 @@ def csv_stream_ingest(
         (out / "restored" / name).move_to(out / "watched" / name)
         start_export_ingest(out / "watched", tables, out / "checkpoint", None).awaitTermination()
 
-    report = load_report(tables, "bigint(regexp_extract(file_name, 'file_no=([0-9]+)')) AS file_no")
-    return files.join(report, "file_no").drop("file_no")
+    file_no = F.regexp_extract("file_name", "file_no=([0-9]+)", 1).cast("bigint")
+    return files.join(load_report(tables, file_no.alias("file_no")), "file_no").drop("file_no")
 
 
 def history_csv_export_import(
@@ -76,14 +77,15 @@ def csv_publish_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     topic = FolderTopic(out / "topic", None, sender.TRACE_SCHEMA)
     sender.send_exports(read_table(spark, data_dir, "csv_lines"), topic, out / "rejected", rate=0)
     # The id is the last member; before it, commas occur only between members.
-    members = """split(substring_index(string(payload), '"transaction_id"', 1), ',')"""
-    return parse_messages(topic.read()).selectExpr(
-        "msg_id AS line_id",
+    text = F.col("payload").cast("string")
+    members = F.split(F.substring_index(text, '"transaction_id"', 1), ",")
+    return parse_messages(topic.read()).select(
+        F.col("msg_id").alias("line_id"),
         "given_id",
         "transaction_id",
-        f"size({members}) AS key_count",
+        F.size(members).alias("key_count"),
         "amount",
-        "string(payload) AS payload",
+        text.alias("payload"),
     )
 
 
@@ -142,11 +144,11 @@ def assign_ids_and_times(
     given = read_table(spark, data_dir, "raw_txns").selectExpr(
         "raw_id", "IF(trim(transaction_id) = '', NULL, transaction_id) AS given_id", "event_time"
     )
-    return given.distinct().selectExpr(
+    return given.distinct().select(
         "raw_id",
         "given_id",
-        f"coalesce(given_id, {derived_uuid('raw', 'raw_id')}) AS transaction_id",
-        "given_id IS NULL AS id_assigned",
-        f"coalesce(event_time, {timestamp(load_time)}) AS event_time",
-        "event_time IS NULL AS time_assigned",
+        F.coalesce("given_id", derived_uuid("raw", "raw_id")).alias("transaction_id"),
+        F.isnull("given_id").alias("id_assigned"),
+        F.coalesce("event_time", fixed_time(load_time)).alias("event_time"),
+        F.isnull("event_time").alias("time_assigned"),
     )

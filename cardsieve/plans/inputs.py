@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.folders import Folder
 from cardsieve.functions.numbers import cleaned
 from cardsieve.models.registry import ModelFolder
 from cardsieve.models.scoring import Model, features_of, with_scores
 from cardsieve.operators.documents import both_stores
 from cardsieve.operators.joins import attach_ranges
 from cardsieve.schema import PREDICTOR_COLUMNS
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.messages import events_of
 from cardsieve.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def model_folder(spark: SparkSession, data_dir: str) -> ModelFolder:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """``row_id``, the predictors and the label of every history row; missing values are null."""
-    return read_table(spark, data_dir, "txn_history").selectExpr(
+    return read_table(spark, data_dir, "txn_history").select(
         "row_id", *cleaned([*PREDICTOR_COLUMNS, "is_fraud"])
     )
 

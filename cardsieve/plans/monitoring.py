@@ -3,157 +3,70 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.audits import delivery, payloads
 from cardsieve.functions.decisions import flagged
-from cardsieve.functions.literals import array, string
-from cardsieve.functions.numbers import is_finite
-from cardsieve.functions.times import day, millis_between, week_start
+from cardsieve.functions.times import day, week_start
 from cardsieve.models.scoring import features_of, with_scores
 from cardsieve.operators import drift
-from cardsieve.operators.frames import local_frame, name_slots
-from cardsieve.operators.joins import attach_ranges, lookup_join
-from cardsieve.operators.ranking import grouped_quantiles
+from cardsieve.operators.frames import local_frame
 from cardsieve.plans import inputs
-from cardsieve.schema import FIELDS, ID_KEY
-from cardsieve.sources.messages import JSON_TYPES, features_as_sent, json_type, with_members
 from cardsieve.sources.tables import read_table
-from cardsieve.sources.workspace import checkpoint
 
 
 def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each predictor in each week's events has drifted from the history."""
     baseline = drift.FeatureBaseline.fit(read_table(spark, data_dir, "txn_history"))
     events = inputs.events(spark, data_dir).where("sent_at IS NOT NULL")
-    weekly = events.selectExpr("*", f"{week_start('sent_at')} AS week_start")
-    return baseline.compare(weekly, ["week_start"])
+    return baseline.compare(events.withColumn("week_start", week_start("sent_at")), ["week_start"])
 
 
 def score_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the forest's scores of each day's events have drifted from those of the history."""
     forest = inputs.model_folder(spark, data_dir).load("forest")
-    bins = drift.bin_counts("bin_no")
-    binned = f"{drift.probability_bin('fraud_prob')} AS bin_no"
+    bin_no, bin_sizes = drift.probability_bin("fraud_prob"), drift.bin_sizes("bin_no")
     past = with_scores(read_table(spark, data_dir, "txn_history"), fraud_prob=forest)
-    baseline = array(f"{size}L" for size in past.selectExpr(binned).selectExpr(bins).first()[0])
+    baseline = F.lit(past.withColumn("bin_no", bin_no).select(bin_sizes).first()[0])
 
     messages = read_table(spark, data_dir, "txn_messages").where("sent_at IS NOT NULL")
-    live = inputs.score_events(messages, fraud_prob=forest).selectExpr("*", binned)
-    daily = live.groupBy(F.expr(f"{day('sent_at')} AS sent_day")).agg(
-        F.expr("count(*) AS event_count"),
-        F.expr("avg(fraud_prob) AS mean_prob"),
-        F.expr(f"avg({flagged()}) AS alert_rate"),
-        F.expr(f"{bins} AS bins"),
+    daily = (
+        inputs.score_events(messages, fraud_prob=forest)
+        .withColumn("bin_no", bin_no)
+        .groupBy(day("sent_at").alias("sent_day"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.avg("fraud_prob").alias("mean_prob"),
+            F.avg(flagged()).alias("alert_rate"),
+            bin_sizes.alias("sizes"),
+        )
     )
-    return daily.selectExpr("*", f"{drift.stability_index('bins', baseline)} AS psi").drop("bins")
+    return daily.withColumn("psi", drift.stability_index("sizes", baseline)).drop("sizes")
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and top-level key: how often senders omit it, and with which JSON type they send it.
-
-    Expected keys are listed for every day, others for the days on which they occur.
-    """
-    expected = array(map(string, (*FIELDS, ID_KEY)))
-    by_type = [f"as_{name}" for name in JSON_TYPES]
-    # Each message also yields one entry without a key, which counts the day's messages.
-    entries = with_members(read_table(spark, data_dir, "txn_messages")).selectExpr(
-        f"struct({day('sent_at')} AS date) AS sent",
-        "inline(array_append(map_entries(members), NULL)) AS (key_name, value)",
-    )
-    sent_as = F.expr(f"{json_type('value')} AS json_type")
-    counted = checkpoint(entries.groupBy("sent", "key_name", sent_as).count())
-    days = counted.where("key_name IS NULL").selectExpr("sent", "count AS messages")
-    never_seen = days.selectExpr("sent", f"explode({expected})", "NULL", "0L")
-    per_key = (
-        counted.where("key_name IS NOT NULL")
-        .union(never_seen)
-        .groupBy("sent", "key_name")
-        .agg(*(F.expr(f"sum(IF(json_type = '{t}', count, 0)) AS as_{t}") for t in JSON_TYPES))
-    )
-    return lookup_join(per_key, days, "sent", "key_name").selectExpr(
-        "sent.date AS sent_day",
-        "key_name",
-        f"array_contains({expected}, key_name) AS is_expected",
-        f"messages - {' - '.join(by_type)} AS absent",
-        *by_type,
-    )
+    """Per day, which keys the senders add, omit or send with another JSON type."""
+    return payloads.keys_by_day(read_table(spark, data_dir, "txn_messages"))
 
 
 def model_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a deployment: how many events supply each feature of each saved model."""
     models = inputs.model_folder(spark, data_dir).load_all()
-    names = features_of(*models)
-    sent = features_as_sent(read_table(spark, data_dir, "txn_messages"), names)
-    per_slot = (
-        sent.selectExpr("posexplode_outer(sent) AS (slot, value)")
-        .groupBy("slot")
-        .agg(
-            F.expr("count(*) AS events"),
-            F.expr("count(value) AS present"),
-            F.expr(f"count_if({is_finite('value')}) AS usable"),
-        )
-    )
     wanted = local_frame(
         spark,
         [(m.name, number, name) for m in models for number, name in enumerate(m.feature_names)],
         "model_name string, feature_no bigint, feature_name string",
     )
-    return wanted.join(name_slots(per_slot, names).fillna(0), "feature_name").selectExpr(
-        *wanted.columns,
-        "usable",
-        "events - present AS absent",
-        "present - usable AS unusable",
-        "try_divide(usable, events) AS coverage",
-    )
+    messages = read_table(spark, data_dir, "txn_messages")
+    coverage = payloads.feature_coverage(messages, features_of(*models))
+    return wanted.join(coverage, "feature_name").select(*wanted.columns, *coverage.columns[1:])
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, exact quantiles of the delay from an id's first sending to its first decision.
-
-    Negative delays come from wrong clocks; they are counted and used no further.
-    """
-    sent = inputs.events(spark, data_dir).select("transaction_id", "sent_at")
-    stored = inputs.documents(spark, data_dir).select("transaction_id", "scored_at")
-    firsts = (
-        sent.unionByName(stored, allowMissingColumns=True)
-        .where("transaction_id IS NOT NULL")
-        .groupBy("transaction_id")
-        .agg(F.expr("min(sent_at) AS sent_at"), F.expr("min(scored_at) AS scored_at"))
-    )
-    delays = firsts.where("sent_at IS NOT NULL AND scored_at IS NOT NULL").selectExpr(
-        f"{day('scored_at')} AS scored_day",
-        f"IF(scored_at < sent_at, NULL, {millis_between('sent_at', 'scored_at')}) AS delay",
-    )
-    wanted = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99, "max_ms": 1.0}
-    return grouped_quantiles(delays, ["scored_day"], "delay", wanted).withColumnsRenamed(
-        {"value_count": "measured_count", "null_count": "negative_count"}
-    )
+    """Per day, the exact median, P95 and P99 delay from sending an id to storing its decision."""
+    events, documents = inputs.events(spark, data_dir), inputs.documents(spark, data_dir)
+    return delivery.latency_by_day(events, documents)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: the messages waiting behind a stopped scorer, and those that it skipped."""
-    log = read_table(spark, data_dir, "batch_offsets")
-    progress = log.groupBy("partition_id").agg(
-        F.expr("max(IF(committed_at IS NULL, NULL, end_offset)) AS committed_offset")
-    )
-    messages = read_table(spark, data_dir, "txn_messages").drop("payload")
-    placed = attach_ranges(messages, log.where("committed_at IS NOT NULL"))
-    waiting = "coalesce(msg_offset >= committed_offset, true)"
-    per_partition = (
-        lookup_join(placed, progress, "partition_id", "msg_offset", how="left")
-        .groupBy("partition_id")
-        .agg(
-            F.expr("count(*) AS message_count"),
-            F.expr("max(msg_offset) + 1 AS next_offset"),
-            F.expr(f"count_if({waiting}) AS waiting_count"),
-            F.expr(f"count_if(NOT {waiting} AND committed_at IS NULL) AS skipped_count"),
-            F.expr(f"min(IF({waiting}, sent_at, NULL)) AS oldest_waiting_at"),
-        )
-    )
-    return per_partition.join(progress, "partition_id", "full").selectExpr(
-        "partition_id",
-        "coalesce(message_count, 0) AS message_count",
-        "next_offset",
-        "committed_offset",
-        "coalesce(waiting_count, 0) AS waiting_count",
-        "coalesce(skipped_count, 0) AS skipped_count",
-        "oldest_waiting_at",
-    )
+    messages = read_table(spark, data_dir, "txn_messages")
+    return delivery.lag_by_partition(messages, read_table(spark, data_dir, "batch_offsets"))

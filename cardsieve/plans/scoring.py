@@ -5,17 +5,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.functions.columns import doubles
 from cardsieve.functions.decisions import decision, flagged, risk_level
-from cardsieve.functions.literals import array, double, string, timestamp
-from cardsieve.functions.numbers import is_finite, sigmoid
-from cardsieve.functions.times import day
+from cardsieve.functions.numbers import filled, mean_of, missing_count, sigmoid
+from cardsieve.functions.times import day, fixed_time
 from cardsieve.models.registry import PREFERENCE, ModelFolder
 from cardsieve.models.scoring import rescale_per_batch, with_scores
+from cardsieve.operators import metrics
 from cardsieve.plans import inputs
 from cardsieve.sources.messages import events_of, features_as_sent
 from cardsieve.sources.tables import read_table, write_table
-from cardsieve.sources.workspace import new_folder, output_folder
-from cardsieve.streaming.scorer import BATCH_STATISTICS
+from cardsieve.workspace import new_folder, output_folder
 
 
 def score_history_batch(
@@ -27,29 +27,30 @@ def score_history_batch(
     """Backfill: score every history row with the forest and write the scored table."""
     forest = inputs.model_folder(spark, data_dir).load("forest")
     scored = with_scores(read_table(spark, data_dir, "txn_history"), fraud_prob=forest)
-    table = scored.selectExpr("row_id", *decision(), f"{timestamp(scored_at)} AS scored_at")
+    table = scored.select("row_id", *decision(), fixed_time(scored_at).alias("scored_at"))
     return write_table(table, output_folder(spark, out_dir, "scored"))
 
 
 def score_with_first_deployed(messages: DataFrame, models: ModelFolder) -> DataFrame:
     """Score all events with the forest or, if the folder lacks it, with the boosted model."""
     model = models.deployed()[0]
-    return inputs.score_events(messages, fraud_prob=model).selectExpr(
+    return inputs.score_events(messages, fraud_prob=model).select(
         "msg_id",
         "transaction_id",
-        f"{string(model.name)} AS model_name",
+        F.lit(model.name).alias("model_name"),
         "fraud_prob",
-        f"{flagged()} AS flagged",
+        flagged().alias("flagged"),
     )
 
 
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all events with the saved logistic model, showing its log-odds too."""
     model = inputs.model_folder(spark, data_dir).load("logistic")
-    events = events_of(read_table(spark, data_dir, "txn_messages"), model.feature_names)
-    probability = sigmoid("log_odds")
-    return events.select("msg_id", "transaction_id", model.margin().alias("log_odds")).selectExpr(
-        "*", f"{probability} AS fraud_prob", f"{flagged(probability)} AS flagged"
+    return (
+        events_of(read_table(spark, data_dir, "txn_messages"), model.feature_names, clean=False)
+        .select("msg_id", "transaction_id", model.margin().alias("log_odds"))
+        .withColumn("fraud_prob", sigmoid("log_odds"))
+        .withColumn("flagged", flagged())
     )
 
 
@@ -60,12 +61,12 @@ def score_ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models = {f"{m.name}_prob": m for m in inputs.model_folder(spark, data_dir).deployed()}
     shown = [f"{name}_prob" for name in PREFERENCE]
-    scored = inputs.score_events(read_table(spark, data_dir, "txn_messages"), **models).selectExpr(
-        "*",
-        *(f"double(NULL) AS {column}" for column in shown if column not in models),
-        f"({' + '.join(models)}) / {len(models)} AS fraud_prob",
+    absent = {column: F.lit(None).cast("double") for column in shown if column not in models}
+    return (
+        inputs.score_events(read_table(spark, data_dir, "txn_messages"), **models)
+        .withColumns(absent | {"fraud_prob": mean_of(models)})
+        .select("msg_id", "transaction_id", *shown, *decision())
     )
-    return scored.selectExpr("msg_id", "transaction_id", *shown, *decision())
 
 
 def score_minmax_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,37 +74,33 @@ def score_minmax_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = inputs.scored_events(spark, data_dir, raw_score="booster")
     batched = inputs.in_logged_batches(scored, data_dir, "msg_id", "raw_score")
     raw = write_table(batched.select("msg_id", "batch_id", "raw_score"), new_folder(spark, "raw"))
-    return rescale_per_batch(raw, "raw_score", "batch_id").selectExpr(
-        "*", f"{flagged()} AS flagged"
-    )
+    return rescale_per_batch(raw, "raw_score", "batch_id").withColumn("flagged", flagged())
 
 
 def align_model_features(spark: SparkSession, data_dir: str, name: str = "challenger") -> DataFrame:
     """Each event's input vector in a saved model's own order, with its fill values for gaps."""
     model = inputs.model_folder(spark, data_dir).load(name)
-    fills = array(double(feature.fill) for feature in model.features)
-    usable = is_finite("value")
+    fills = doubles(feature.fill for feature in model.features)
     sent = features_as_sent(read_table(spark, data_dir, "txn_messages"), model.feature_names)
-    return sent.selectExpr(
+    return sent.select(
         "msg_id",
-        f"zip_with(sent, {fills}, (value, fill) -> IF({usable}, value, fill)) AS features",
-        "size(filter(sent, value -> value IS NULL)) AS absent_count",
-        f"size(filter(sent, value -> {usable} IS NOT TRUE)) AS filled_count",
+        F.zip_with("sent", fills, filled).alias("features"),
+        F.size(F.filter("sent", lambda value: value.isNull())).alias("absent_count"),
+        missing_count("sent").alias("filled_count"),
     )
 
 
 def risk_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and risk level under the forest: events, known frauds, money and mean score."""
-    scored = inputs.scored_events(spark, data_dir, fraud_prob="forest")
-    groups = [f"{day('sent_at')} AS sent_day", f"{risk_level()} AS risk_level"]
-    measures = [
-        "count(*) AS event_count",
-        "count(is_fraud) AS labelled",
-        "count_if(is_fraud = 1) AS frauds",
-        "coalesce(sum(amount), 0D) AS amount_sum",
-        "avg(fraud_prob) AS mean_prob",
-    ]
-    return scored.groupBy(*map(F.expr, groups)).agg(*map(F.expr, measures))
+    return (
+        inputs.scored_events(spark, data_dir, fraud_prob="forest")
+        .groupBy(day("sent_at").alias("sent_day"), risk_level().alias("risk_level"))
+        .agg(
+            *metrics.label_counts(),
+            F.zeroifnull(F.sum("amount")).alias("amount_sum"),
+            F.avg("fraud_prob").alias("mean_prob"),
+        )
+    )
 
 
 def batch_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,8 +108,8 @@ def batch_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = output_folder(spark, out_dir, "batch-stats")
     scored = inputs.scored_events(spark, data_dir, fraud_prob="forest")
     batched = inputs.in_logged_batches(scored, data_dir, "fraud_prob")
-    per_batch = batched.selectExpr("batch_id", *decision()).groupBy("batch_id")
-    statistics = write_table(per_batch.agg(*map(F.expr, BATCH_STATISTICS)), out / "statistics")
+    per_batch = batched.select("batch_id", *decision()).groupBy("batch_id")
+    statistics = write_table(per_batch.agg(*metrics.decision_statistics()), out / "statistics")
     line = "batch %d: total=%d fraud=%d clean=%d mean_prob=%.4f max_prob=%.4f"
     statistics.select(F.format_string(line, *statistics.columns)).write.text((out / "log").path)
     return statistics

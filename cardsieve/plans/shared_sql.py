@@ -6,7 +6,7 @@ rows ``x`` has a ``row_key``, and a long form ``x_values`` with one row per key
 
 from collections.abc import Iterable
 
-from cardsieve.schema import FIELDS, PREDICTOR_COLUMNS, PREDICTORS, column_of
+from cardsieve.schema import FIELDS, PREDICTORS, PREDICTOR_COLUMNS, column_of
 
 RISK_LEVEL = (
     "CASE WHEN fraud_prob < 0.5 THEN 'LOW' WHEN fraud_prob < 0.8e0 THEN 'MEDIUM' ELSE 'HIGH' END"

@@ -2,17 +2,23 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.audits.delivery import reconcile
 from cardsieve.functions import decisions
 from cardsieve.functions.decisions import ALERT_THRESHOLD
-from cardsieve.functions.literals import timestamp
-from cardsieve.functions.times import day, midnight
+from cardsieve.functions.times import day, fixed_time, midnight
 from cardsieve.operators import metrics
-from cardsieve.operators.documents import latest_documents, latest_sent, reconcile, upsert_decisions
+from cardsieve.operators.documents import (
+    STORES,
+    latest_documents,
+    latest_sent,
+    running_counts,
+    strongest_alerts,
+    upsert_decisions,
+)
 from cardsieve.operators.joins import lookup_join
-from cardsieve.operators.ranking import running_totals
 from cardsieve.plans import inputs
 from cardsieve.sources.messages import events_of, with_claimed_id
 from cardsieve.sources.stores import AlertsFolder
@@ -23,7 +29,7 @@ from cardsieve.sources.tables import (
     read_table,
     write_table,
 )
-from cardsieve.sources.workspace import checkpoint, new_folder, output_folder
+from cardsieve.workspace import checkpoint, new_folder, output_folder
 
 # The periods of two backfill runs, each from a time and before a time. They overlap by two days.
 BACKFILL_PERIODS = (
@@ -38,33 +44,23 @@ def store_today_counts(
     """Each store's documents since midnight UTC and in all; ``now`` defaults to the last write."""
     documents = inputs.documents(spark, data_dir)
     now = now or documents.selectExpr("max(scored_at)").first()[0]
-    since = midnight(timestamp(now) if now else "NULL")
-    rows = [
-        f"""named_struct(
-            'store', '{store}',
-            'since', {since},
-            'today_count', count_if(store = '{store}' AND scored_at >= {since}),
-            'total_count', count_if(store = '{store}'))"""
-        for store in ("alerts", "clean")
-    ]
-    return documents.selectExpr(f"inline(array({', '.join(rows)}))")
+    since = midnight(fixed_time(now))
+
+    def counts_of(store: str) -> Column:
+        is_own = F.col("store") == store
+        return F.struct(
+            F.lit(store).alias("store"),
+            since.alias("since"),
+            F.count_if(is_own & (F.col("scored_at") >= since)).alias("today_count"),
+            F.count_if(is_own).alias("total_count"),
+        )
+
+    return documents.agg(F.array(*map(counts_of, STORES)).alias("rows")).select(F.inline("rows"))
 
 
 def store_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every write to the stores: what it added, and each store's count for the day so far."""
-    writes = (
-        inputs.documents(spark, data_dir)
-        .groupBy("scored_at")
-        .agg(*(F.expr(f"count_if(store = '{store}') AS {store}") for store in ("alerts", "clean")))
-        .selectExpr("*", f"{day('scored_at')} AS scored_day")
-    )
-    return running_totals(writes, ["scored_day"], "scored_at", ["alerts", "clean"]).selectExpr(
-        "scored_at",
-        "alerts AS alerts_added",
-        "clean AS clean_added",
-        "alerts_running AS alerts_today",
-        "clean_running AS clean_today",
-    )
+    return running_counts(inputs.documents(spark, data_dir))
 
 
 def store_merge_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,19 +81,19 @@ def store_upsert_rescored(
     """
     out = output_folder(spark, out_dir, "upsert")
     target = VersionedTable(out / "decisions")
-    has_id = "transaction_id IS NOT NULL"
+    has_id = F.isnotnull("transaction_id")
     if not target.version():
         documents = inputs.documents(spark, data_dir)
-        VersionedTable(out / "documents_without_id").replace(documents.where(f"NOT {has_id}"))
+        VersionedTable(out / "documents_without_id").replace(documents.where(~has_id))
         target.replace(latest_documents(documents.where(has_id)))
 
     scored = inputs.scored_events(spark, data_dir, fraud_prob="forest")
     rescored = write_table(
         scored.select("msg_id", "transaction_id", "fraud_prob"), new_folder(spark, "rescored")
     )
-    VersionedTable(out / "events_without_id").replace(rescored.where(f"NOT {has_id}"))
-    updates = latest_sent(rescored, "fraud_prob").selectExpr(
-        "*", f"{decisions.store()} AS store", f"{timestamp(scored_at)} AS scored_at"
+    VersionedTable(out / "events_without_id").replace(rescored.where(~has_id))
+    updates = latest_sent(rescored, "fraud_prob").withColumns(
+        {"store": decisions.store(), "scored_at": fixed_time(scored_at)}
     )
     return target.replace(upsert_decisions(target.read(), updates))
 
@@ -112,14 +108,8 @@ def store_change_threshold(
     schema = f"{TABLE_SCHEMAS['fraud_alerts']}, store string, moved boolean"
     stores = TableSet(output_folder(spark, out_dir, "stores"), {"alerts": schema, "clean": schema})
     new_store = decisions.store(threshold=threshold)
-    stores.append(
-        inputs.documents(spark, data_dir).selectExpr(
-            "* EXCEPT (store)",
-            f"store != {new_store} AS moved",
-            f"{new_store} AS store",
-            f"{new_store} AS destination",
-        )
-    )
+    changes = {"moved": F.col("store") != new_store, "store": new_store, "destination": new_store}
+    stores.append(inputs.documents(spark, data_dir).withColumns(changes))
     return stores.read("alerts").union(stores.read("clean")).drop("run_id", "batch_id")
 
 
@@ -136,30 +126,19 @@ def stored_decision_performance(spark: SparkSession, data_dir: str) -> DataFrame
     labels = latest_sent(inputs.events(spark, data_dir).where("is_fraud IS NOT NULL"), "is_fraud")
     return (
         decided.join(labels, "transaction_id", "left")
-        .groupBy(F.expr(f"{day('scored_at')} AS scored_day"))
+        .groupBy(day("scored_at").alias("scored_day"))
         .agg(
-            *metrics.confusion_counts("int(store = 'alerts')"),
-            F.expr("count_if(is_fraud IS NULL) AS unlabelled"),
+            *metrics.confusion_counts((F.col("store") == "alerts").cast("int")),
+            F.count_if(F.isnull("is_fraud")).alias("unlabelled"),
         )
-        .selectExpr("*", metrics.PRECISION, metrics.RECALL)
+        .transform(metrics.with_measures, "precision", "recall")
     )
 
 
 def alert_triage_queue(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:
     """Each day's most suspicious stored alerts, one per id, with the amount last sent for it."""
-    strongest = (
-        read_table(spark, data_dir, "fraud_alerts")
-        .where("transaction_id IS NOT NULL")
-        .groupBy(F.expr(f"{day('scored_at')} AS scored_day"), "transaction_id")
-        .agg(F.expr("min(struct(-fraud_prob AS doubt, scored_at, doc_id, fraud_prob)) AS alert"))
-    )
-    # Spark applies the limit in every task before the shuffle, so a day's alerts never meet.
-    rank = "row_number() OVER (PARTITION BY scored_day ORDER BY alert) AS queue_rank"
-    queue = checkpoint(
-        strongest.selectExpr(
-            "scored_day", rank, "alert.doc_id", "transaction_id", "alert.fraud_prob"
-        ).where(f"queue_rank <= {per_day}")
-    )
+    queue = checkpoint(strongest_alerts(read_table(spark, data_dir, "fraud_alerts"), per_day))
+    # Only the messages that claim a queued id are parsed in full.
     messages = with_claimed_id(read_table(spark, data_dir, "txn_messages"))
     queued_ids = queue.select("transaction_id").distinct()
     queued = lookup_join(messages, queued_ids, "transaction_id", "msg_id", how="semi")
@@ -178,16 +157,16 @@ def alerts_folder_append(
     A batch that an earlier run delivered adds nothing. Its time is its earliest ``started_at``.
     """
     scored = inputs.scored_events(spark, data_dir, fraud_prob="forest")
-    flagged = scored.where(f"{decisions.flagged()} = 1")
+    flagged = scored.where(decisions.flagged() == 1)
     batched = inputs.in_logged_batches(flagged, data_dir, "msg_id", "transaction_id", "fraud_prob")
     log = read_table(spark, data_dir, "batch_offsets")
-    times = log.groupBy("batch_id").agg(F.expr("min(started_at) AS scored_at"))
+    times = log.groupBy("batch_id").agg(F.min("started_at").alias("scored_at"))
     timed = lookup_join(batched, times, "batch_id", "msg_id")
-    alerts = checkpoint(timed.selectExpr("*", "1 AS flagged"))
+    alerts = checkpoint(timed.withColumn("flagged", F.lit(1)))
 
     folder = AlertsFolder(output_folder(spark, out_dir, "alerts"))
+    scored_at = F.col("scored_at")
     for start, end in periods:
-        folder.append(
-            alerts.where(f"scored_at >= {timestamp(start)} AND scored_at < {timestamp(end)}")
-        )
+        is_due = (scored_at >= fixed_time(start)) & (scored_at < fixed_time(end))
+        folder.append(alerts.where(is_due))
     return folder.read()

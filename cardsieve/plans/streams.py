@@ -6,37 +6,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.decisions import decision, flagged, store
-from cardsieve.functions.features import engineered
-from cardsieve.functions.numbers import finite
-from cardsieve.functions.times import millis_between
+from cardsieve.folders import Folder
+from cardsieve.functions.features import QUARTILES
 from cardsieve.models.artifacts import deploy_fitted
 from cardsieve.models.baselines import ComponentEnergy
 from cardsieve.models.registry import ModelFolder
-from cardsieve.models.scoring import CustomModel, MeanEnsemble, Model, with_scores
+from cardsieve.models.scoring import CustomModel, MeanEnsemble, Model
 from cardsieve.models.training import RANDOM_FOREST, Trainer
-from cardsieve.operators import metrics
 from cardsieve.operators.joins import attach_ranges, lookup_join
-from cardsieve.operators.quantiles import exact_quantiles, sketched_quantiles
+from cardsieve.operators.quantiles import exact_quantiles
 from cardsieve.operators.ranking import number_rows, running_totals
 from cardsieve.plans import inputs
-from cardsieve.plans.features import QUARTILES
-from cardsieve.sources.folders import Folder
-from cardsieve.sources.messages import parse_messages
 from cardsieve.sources.stores import DecisionStores
-from cardsieve.sources.tables import Batch, BatchTable, TableSet, read_table
+from cardsieve.sources.tables import Batch, BatchTable, read_table
 from cardsieve.sources.topics import BATCH_SIZE, FolderTopic, stream_table
-from cardsieve.sources.workspace import output_folder
-from cardsieve.streaming import sender
-from cardsieve.streaming.dedup import first_arrivals
+from cardsieve.streaming import monitors, sender
 from cardsieve.streaming.monitors import MetricsTable, ProgressLog
-from cardsieve.streaming.queries import (
-    STATE_ON_DISK,
-    run_stream,
-    running,
-    start_stream,
-    wait_until_idle,
-)
+from cardsieve.streaming.queries import run_stream, running, start_stream, wait_until_idle
+from cardsieve.streaming.raw import raw_decision_tables, start_raw_scorer
 from cardsieve.streaming.retraining import DriftWatcher
 from cardsieve.streaming.scorer import (
     StoreWriter,
@@ -44,6 +31,7 @@ from cardsieve.streaming.scorer import (
     start_following_scorer,
     start_scorer,
 )
+from cardsieve.workspace import output_folder
 
 MICRO_BATCHES = 3
 
@@ -226,16 +214,10 @@ def stream_engineer_and_score(
     out = output_folder(spark, out_dir, "raw-scorer")
     ensemble = MeanEnsemble(inputs.model_folder(spark, data_dir).deployed())
     history = read_table(spark, data_dir, "txn_history")
-    quartiles = exact_quantiles(history, finite("amount"), QUARTILES)
+    quartiles = exact_quantiles(history, "amount", QUARTILES)
 
-    raw = stream_table(spark, data_dir, "raw_txns").selectExpr("*", *engineered(*quartiles))
-    scored = with_scores(raw, fraud_prob=ensemble).select("raw_id", "transaction_id", "fraud_prob")
-    routed = first_arrivals(scored, ["raw_id"], "raw_id").selectExpr(
-        "raw_id", "transaction_id", *decision(), f"{store()} AS destination"
-    )
-    schema = routed.drop("destination").schema.toNullable().toDDL()
-    tables = TableSet(out, {"alerts": schema, "clean": schema})
-    run_stream(routed, tables.append, out / "checkpoint", STATE_ON_DISK)
+    raw, tables = stream_table(spark, data_dir, "raw_txns"), raw_decision_tables(out)
+    start_raw_scorer(raw, ensemble, quartiles, tables, out / "checkpoint", None).awaitTermination()
     return tables.read("alerts").union(tables.read("clean")).drop("run_id", "batch_id")
 
 
@@ -244,19 +226,8 @@ def stream_throughput_errors(
 ) -> DataFrame:
     """Monitor the stream per minute: messages, bytes, throughput and the share of faulty ones."""
     messages = stream_table(spark, data_dir, "txn_messages", MICRO_BATCHES)
-    per_minute = (
-        parse_messages(messages)
-        .groupBy(F.window("sent_at", "1 minute").start.alias("minute_start"))
-        .agg(
-            F.expr("count(*) AS message_count"),
-            F.expr("count(fault) AS faulty_count"),
-            F.expr("sum(coalesce(length(payload), 0)) AS payload_bytes"),
-            F.expr("count(*) / 60 AS per_second"),
-            F.expr("count(fault) / count(*) AS error_rate"),
-        )
-    )
     out = output_folder(spark, out_dir, "throughput")
-    return MetricsTable(per_minute, "minute_start", out).catch_up()
+    return MetricsTable(monitors.throughput_per_minute(messages), out).catch_up()
 
 
 def stream_model_performance(
@@ -264,41 +235,18 @@ def stream_model_performance(
 ) -> DataFrame:
     """Monitor the forest's alert rate, precision and recall over a day that slides by six hours."""
     forest = inputs.model_folder(spark, data_dir).load("forest")
-    messages = stream_table(spark, data_dir, "txn_messages").where("sent_at IS NOT NULL")
-    per_window = (
-        inputs.score_events(messages, fraud_prob=forest)
-        .groupBy(F.window("sent_at", "24 hours", "6 hours").start.alias("window_start"))
-        .agg(
-            F.expr("count(*) AS event_count"),
-            F.expr(f"avg({flagged()}) AS alert_rate"),
-            *metrics.confusion_counts(flagged()),
-        )
-        .selectExpr("*", metrics.PRECISION, metrics.RECALL, metrics.F1)
-    )
-    out = output_folder(spark, out_dir, "performance")
-    return MetricsTable(per_window, "window_start", out).catch_up()
+    per_window = monitors.sliding_performance(stream_table(spark, data_dir, "txn_messages"), forest)
+    return MetricsTable(per_window, output_folder(spark, out_dir, "performance")).catch_up()
 
 
 def stream_latency_approx(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Monitor, per hour, sketched P95 and P99 of the delay from sending to the batch's commit."""
-    messages = stream_table(spark, data_dir, "txn_messages").drop("payload")
-    log = read_table(spark, data_dir, "batch_offsets").where("committed_at IS NOT NULL")
-    tail = sketched_quantiles("delay", [0.95, 0.99])
-    per_hour = (
-        attach_ranges(messages, log)
-        .where("committed_at >= sent_at")
-        .selectExpr("committed_at", f"{millis_between('sent_at', 'committed_at')} AS delay")
-        .groupBy(F.window("committed_at", "1 hour").start.alias("hour_start"))
-        .agg(
-            F.expr("count(*) AS measured_count"),
-            F.expr(f"{tail}[0] AS p95_ms"),
-            F.expr(f"{tail}[1] AS p99_ms"),
-            F.expr("max(delay) AS max_ms"),
-        )
+    per_hour = monitors.commit_latency_per_hour(
+        stream_table(spark, data_dir, "txn_messages"), read_table(spark, data_dir, "batch_offsets")
     )
-    return MetricsTable(per_hour, "hour_start", output_folder(spark, out_dir, "latency")).catch_up()
+    return MetricsTable(per_hour, output_folder(spark, out_dir, "latency")).catch_up()
 
 
 def stream_progress_log(
@@ -352,7 +300,7 @@ def continuous_retrain_and_swap(
 
     # Each delivery was one micro-batch of both streams.
     outcomes = stores.decisions().groupBy("batch_id")
-    measures = [F.expr("max(model) AS scored_with"), F.expr("sum(flagged) AS alert_count")]
+    measures = [F.max("model").alias("scored_with"), F.sum("flagged").alias("alert_count")]
     return watcher.checks.read().drop("run_id").join(outcomes.agg(*measures), "batch_id", "left")
 
 

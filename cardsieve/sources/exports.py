@@ -9,32 +9,31 @@ is *rejected* for the first of these reasons that applies, and a *record* otherw
 ``bad_number``  a field's cell is not empty, ``NaN``, ``inf``, ``-inf`` or a decimal number
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import array, let, string
+from cardsieve.folders import Folder
+from cardsieve.functions.columns import let, without_last_byte
 from cardsieve.functions.numbers import cleaned, finite, label
 from cardsieve.operators.frames import compute_once
 from cardsieve.operators.joins import lookup_join
 from cardsieve.operators.ranking import running_totals
-from cardsieve.schema import FIELD_COLUMNS, FIELD_SCHEMA, FIELDS, ID_KEY, INDEX_HEADER, column_of
-from cardsieve.sources.folders import Folder
+from cardsieve.schema import FIELDS, FIELD_COLUMNS, FIELD_SCHEMA, ID_KEY, INDEX_HEADER, column_of
 from cardsieve.sources.tables import Batch, TableSet
-from cardsieve.sources.workspace import checkpoint
+from cardsieve.workspace import checkpoint
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no")
 PART_LINES = 100_000
 
 _REJECTION = ("reason", "expected_cells", "found_cells", "bad_field")
 _LINE = "line_id bigint, file_name string, line_no bigint"
-_NAMES = array(map(string, FIELDS))
 _NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?inf)?+"
-_ONE_NUMBER = string(rf"\A{_NUMBER}\z")
-_ALL_NUMBERS = string(rf"\A{_NUMBER}(?:,{_NUMBER})*+\z")
-_BLANK = string(r"\A[ \t\r]*\z")
-_QUOTED_CELL = string(r'(?<![^,])"([^,]*)"(?![^,])')
+_NUMBERS = rf"\A{_NUMBER}(?:,{_NUMBER})*+\z"
+_BLANK = r"\A[ \t\r]*\z"
+_QUOTED_CELL = r'(?<![^,])"([^,]*)"(?![^,])'
 
 
 def parse_lines(lines: DataFrame, clean: bool = True) -> DataFrame:
@@ -45,35 +44,28 @@ def parse_lines(lines: DataFrame, clean: bool = True) -> DataFrame:
     fields, with null for missing numbers. Without ``clean`` the fields are as exported: null only
     if the file lacks the field, and NaN for an empty cell.
     """
-    headers = lines.where("line_no = 1").selectExpr("file_name", f"{_cells()} AS header")
-    layouts = headers.selectExpr(
-        "file_name",
-        "size(header) AS expected_cells",
-        f"transform({_NAMES}, name -> int(array_position(header, name) - 1)) AS _positions",
-        f"int(array_position(header, '{ID_KEY}') - 1) AS _id_position",
-    )
-    judged = compute_once(lookup_join(lines, layouts, "file_name", "line_no"), _line=_judgement())
-    offender = f"IF(NOT cell RLIKE {_ONE_NUMBER}, struct(_positions[i], {_NAMES}[i] AS name), NULL)"
-    leftmost = f"array_min(transform(_line.numbers, (cell, i) -> {offender})).name"
-    number = "IF(cell = '', double('nan'), try_cast(cell AS double))"
-    values = f"transform(_line.numbers, cell -> {number})"
-    fields = {column: f"get(_values, {i})" for i, column in enumerate(FIELD_COLUMNS)}
-    if clean:
-        values = f"transform({values}, value -> {finite('value')})"
-        fields["is_fraud"] = label(fields["is_fraud"])
-    read = judged.selectExpr(
+    laid_out = lookup_join(lines, _layouts(lines), "file_name", "line_no")
+    judged = compute_once(laid_out, "_line", _judgement())
+    reason, numbers = F.col("_line.reason"), F.col("_line.numbers")
+    kind = F.when(F.col("line_no") == 1, "header").when(reason.isNull(), "record")
+
+    def read(cell: Column) -> Column:
+        return F.when(cell == "", math.nan).otherwise(cell.try_cast("double"))
+
+    values = F.transform(numbers, read)
+    described = judged.select(
         *lines.columns,
-        "IF(line_no = 1, 'header', IF(_line.reason IS NULL, 'record', 'rejected')) AS line_kind",
-        "_line.reason",
+        kind.otherwise("rejected").alias("line_kind"),
+        reason,
         "expected_cells",
-        "IF(_line.reason = 'blank', NULL, _line.size) AS found_cells",
-        f"IF(_line.reason = 'bad_number', {leftmost}, NULL) AS bad_field",
-        f"nullif(_line.id, '') AS {ID_KEY}",
-        f"IF(line_kind = 'record', {values}, NULL) AS _values",
-    )
-    return read.selectExpr(
-        "* EXCEPT (_values)", *(f"{value} AS {column}" for column, value in fields.items())
+        F.when(reason != "blank", F.col("_line.size")).alias("found_cells"),
+        F.when(reason == "bad_number", _leftmost_offender(numbers)).alias("bad_field"),
+        F.nullif("_line.id", F.lit("")).alias(ID_KEY),
+        F.when(kind == "record", F.transform(values, finite) if clean else values).alias("_values"),
     )
+    fields = (f"get(_values, {i}) AS {column}" for i, column in enumerate(FIELD_COLUMNS))
+    parsed = described.selectExpr("* EXCEPT (_values)", *fields)
+    return parsed.withColumn("is_fraud", label("is_fraud")) if clean else parsed
 
 
 def records_of(parsed_lines: DataFrame) -> DataFrame:
@@ -108,7 +100,8 @@ class ExportTables(TableSet):
     def load(self, lines: DataFrame, batch: Batch | None = None) -> "ExportTables":
         """Append the lines of whole files. Missing numbers are stored as null."""
         routed = parse_lines(lines).selectExpr(
-            "IF(line_kind = 'rejected', line_kind, line_kind || 's') AS destination",
+            """CASE line_kind WHEN 'record' THEN 'records' WHEN 'header' THEN 'headers'
+                              ELSE 'rejected' END AS destination""",
             *LINE_COLUMNS,
             *_REJECTION,
             "IF(line_kind = 'record', NULL, line_text) AS line_text",
@@ -128,13 +121,12 @@ def scan_files(folder: Folder, streaming: bool = False, **options: object) -> Da
     """The lines of a file, or of all files below a folder, ready for ``number_lines``."""
     reader = folder.spark.readStream if streaming else folder.spark.read
     text = reader.options(recursiveFileLookup=True, **options).text(folder.path, lineSep="\n")
-    path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
-    below_folder = f"substring({path}, {len(folder.absolute_path().rstrip('/')) + 2})"
-    return text.selectExpr(
-        "_metadata.file_path AS file_path",
-        "_metadata.file_block_start AS block_start",
-        f"coalesce(nullif({below_folder}, ''), _metadata.file_name) AS file_name",
-        "value AS line_text",
+    path = F.expr("url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))")
+    below_folder = F.substr(path, F.lit(len(folder.absolute_path().rstrip("/")) + 2))
+    return text.select(
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.coalesce(F.nullif(below_folder, F.lit("")), "_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line_text"),
     )
 
 
@@ -153,7 +145,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     )
     blocks = (
         lines.groupBy("block")
-        .agg(F.expr("count(*) AS size"), F.expr("max(line_id) AS last_id"))
+        .agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
         .select("*", "block.*")
     )
     shifts = running_totals(blocks, ["file_name"], "block_start", ["size"]).selectExpr(
@@ -171,10 +163,11 @@ def write_files(
 
     A long file is written by many tasks, as parts that each start with its header.
     """
-    parted = lines.selectExpr(*by, "line_no", "line_text", f"line_no DIV {part_lines} AS part")
+    part = F.floor(F.col("line_no") / part_lines).alias("part")
+    parted = lines.select(*by, "line_no", "line_text", part)
     later_headers = (
         parted.groupBy(*by)
-        .agg(F.expr("max(part) AS last"))
+        .agg(F.max("part").alias("last"))
         .where("last > 0")
         .join(parted.where("line_no = 1"), list(by))
         .selectExpr(*by, "line_no", "line_text", "explode(sequence(1L, last))")
@@ -213,25 +206,55 @@ def read_history_csv(folder: Folder) -> DataFrame:
         positiveInf="inf",
         negativeInf="-inf",
     )
-    return scanned.select(*FIELDS).toDF(*FIELD_COLUMNS).selectExpr(*cleaned())
+    return scanned.select(*FIELDS).toDF(*FIELD_COLUMNS).select(*cleaned())
 
 
-def _judgement() -> str:
-    """A struct of a line's ``reason``, ``size`` in cells, ``id`` and ``numbers`` in field order."""
-    reason = f"""CASE WHEN line_no = 1 THEN NULL
-        WHEN size(cells) = 1 AND line_text RLIKE {_BLANK} THEN 'blank'
-        WHEN size(cells) != expected_cells THEN 'cell_count'
-        WHEN NOT concat_ws(',', numbers) RLIKE {_ALL_NUMBERS} THEN 'bad_number' END"""
-    return let(
-        f"struct({reason} AS reason, size(cells) AS size, get(cells, _id_position) AS id, numbers)",
-        cells=_cells(),
-        numbers="transform(_positions, position -> get(cells, position))",
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file, its number of cells and where its id and each field stand; -1 if nowhere."""
+
+    def position(name: Column) -> Column:
+        return (F.array_position("header", name) - 1).cast("int")
+
+    headers = lines.where("line_no = 1").withColumn("header", _cells())
+    return headers.select(
+        "file_name",
+        F.size("header").alias("expected_cells"),
+        F.transform(F.lit(list(FIELDS)), position).alias("_positions"),
+        position(F.lit(ID_KEY)).alias("_id_position"),
     )
 
 
-def _cells() -> str:
+def _judgement() -> Column:
+    """A struct of a line's ``reason``, ``size`` in cells, ``id`` and ``numbers`` in field order."""
+
+    def in_field_order(cells: Column) -> Column:
+        return F.transform("_positions", lambda position: F.get(cells, position))
+
+    def judge(cells: Column, numbers: Column) -> Column:
+        reason = (
+            F.when(F.col("line_no") == 1, None)
+            .when((F.size(cells) == 1) & F.col("line_text").rlike(_BLANK), "blank")
+            .when(F.size(cells) != F.col("expected_cells"), "cell_count")
+            .when(~F.concat_ws(",", numbers).rlike(_NUMBERS), "bad_number")
+        )
+        return F.struct(
+            reason.alias("reason"),
+            F.size(cells).alias("size"),
+            F.get(cells, "_id_position").alias("id"),
+            numbers.alias("numbers"),
+        )
+
+    return let(_cells(), lambda cells: let(in_field_order(cells), lambda own: judge(cells, own)))
+
+
+def _leftmost_offender(numbers: Column) -> Column:
+    fields = F.arrays_zip("_positions", numbers.alias("cell"), F.lit(list(FIELDS)).alias("name"))
+    return F.array_min(F.filter(fields, lambda field: ~field["cell"].rlike(_NUMBERS)))["name"]
+
+
+def _cells() -> Column:
     """A line's cells, without one final carriage return and one pair of quotes around each."""
-    shortened = "string(substring(binary(line_text), 1, octet_length(line_text) - 1))"
-    line = f"IF(endswith(line_text, '\\r'), {shortened}, line_text)"
-    unquoted = f"regexp_replace({line}, {_QUOTED_CELL}, '$1')"
-    return f"""split(IF(contains(line_text, '"'), {unquoted}, {line}), ',', -1)"""
+    text = F.col("line_text")
+    line = F.when(text.endswith("\r"), without_last_byte(text)).otherwise(text)
+    unquoted = F.regexp_replace(line, _QUOTED_CELL, "$1")
+    return F.split(F.when(text.contains('"'), unquoted).otherwise(line), ",")

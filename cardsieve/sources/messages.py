@@ -12,22 +12,35 @@ and the few that fail, or that might have been forgiven something, get a strict
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cardsieve.functions.literals import array, let, string
+from cardsieve.functions.columns import ColumnOrName, let, without_last_byte
 from cardsieve.functions.numbers import cleaned, is_finite
 from cardsieve.operators.frames import compute_once
-from cardsieve.schema import FIELD_COLUMNS, FIELDS, ID_KEY, columns_of
+from cardsieve.schema import FIELDS, FIELD_COLUMNS, ID_KEY, columns_of
 
 JSON_TYPES = ("number", "string", "null", "other")
 
-_TEXT = "string(payload)"
-_OPTIONS = "map('allowSingleQuotes', 'false', 'columnNameOfCorruptRecord', '_unparsed')"
-_BLANK = string(r"\A[ \t\r\n]*\z")
-_JSON_STRING = string(r'"(?:[^"\\]++|\\.)*+"?')
-_LOOSE_INFINITY = f"(contains({_TEXT}, 'INF') OR contains({_TEXT}, '+I'))"
+# The types that Spark gives to JSON values. Their first two letters tell them apart.
+_VARIANT_TYPES = {
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "VOID": "null",
+    "BOOLEAN": "other",
+    "ARRAY": "other",
+    "OBJECT": "other",
+}
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unparsed"}
+_BLANK = r"\A[ \t\r\n]*\z"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_RESPELLED_NUMBER = r'\A(-?\d+\.\d+(E-?\d+)?|0|"(NaN|-?Infinity)")\z'
+_NUMERIC_ID = rf'("{ID_KEY}"\s*:\s*)([-\dNI][-+.\w]*)'
 
 
 def parse_messages(
@@ -39,13 +52,8 @@ def parse_messages(
     that fills them anyway can save that step by turning ``clean`` off.
     """
     names = _with_fields(feature_names)
-    columns = columns_of(names)
-    return _parse(messages, names).selectExpr(
-        *messages.columns,
-        "_verdict.*",
-        f"{_id_as_sent()} AS {ID_KEY}",
-        *(cleaned(columns) if clean else columns),
-    )
+    numbers = cleaned(columns_of(names)) if clean else columns_of(names)
+    return _parse(messages, names).select(*messages.columns, "_verdict.*", _id_as_sent(), *numbers)
 
 
 def events_of(
@@ -57,11 +65,8 @@ def events_of(
 
 
 def with_claimed_id(messages: DataFrame) -> DataFrame:
-    """Add only ``transaction_id``, at a third of the cost. Faulty messages may get one too."""
-    first_look = f"from_json({_TEXT}, '{ID_KEY} string', {_OPTIONS}).{ID_KEY}"
-    return compute_once(messages, _id=first_look).selectExpr(
-        *messages.columns, f"{_id_as_sent()} AS {ID_KEY}"
-    )
+    """Add only ``transaction_id``, which is much cheaper. Faulty messages may get one too."""
+    return compute_once(messages, "_id", _id_in(_text())).select(*messages.columns, _id_as_sent())
 
 
 def features_as_sent(messages: DataFrame, feature_names: Sequence[str]) -> DataFrame:
@@ -69,37 +74,44 @@ def features_as_sent(messages: DataFrame, feature_names: Sequence[str]) -> DataF
 
     A key that was sent with anything but a number gives NaN.
     """
+    values, names = F.array(*columns_of(feature_names)), F.lit(list(feature_names))
+
+    def marked(members: Column) -> Column:
+        def mark(value: Column, name: Column) -> Column:
+            return F.coalesce(value, F.when(members[name].isNotNull(), float("nan")))
+
+        return F.zip_with(values, names, mark)
+
+    may_hide_keys = F.isnotnull("_unparsed") | _text().contains("null")
+    sent = F.when(may_hide_keys, let(_members(), marked)).otherwise(values)
     events = _parse(messages, _with_fields(feature_names)).where("_verdict.fault IS NULL")
-    values, names = array(columns_of(feature_names)), array(map(string, feature_names))
-    mark = "(value, name) -> coalesce(value, IF(members[name] IS NULL, NULL, double('nan')))"
-    marked = let(f"zip_with({values}, {names}, {mark})", members=_members())
-    may_hide_keys = f"_unparsed IS NOT NULL OR contains({_TEXT}, 'null')"
-    return events.selectExpr("msg_id", f"IF({may_hide_keys}, {marked}, {values}) AS sent")
+    return events.select("msg_id", sent.alias("sent"))
 
 
 def with_members(messages: DataFrame) -> DataFrame:
     """The well-formed messages with ``members``, a map from each top-level key to a variant."""
-    return compute_once(messages, members=_members()).where("members IS NOT NULL")
+    return compute_once(messages, "members", _members()).where("members IS NOT NULL")
 
 
-def json_type(variant: str) -> str:
+def json_type(variant: ColumnOrName) -> Column:
     """Which of ``JSON_TYPES`` a member's value has; null if there is no such member."""
-    names = {
-        **dict.fromkeys(("BIGINT", "DECIMAL", "DOUBLE"), "number"),
-        **dict.fromkeys(("BOOLEAN", "ARRAY", "OBJECT"), "other"),
-        "STRING": "string",
-        "VOID": "null",
-    }
-    by_prefix = ", ".join(f"'{spark_type[:2]}', '{name}'" for spark_type, name in names.items())
-    return f"map({by_prefix})[left(schema_of_variant({variant}), 2)]"
+    entries = ((spark_type[:2], name) for spark_type, name in _VARIANT_TYPES.items())
+    by_initials = F.create_map(*map(F.lit, chain.from_iterable(entries)))
+    return by_initials[F.substring(F.schema_of_variant(variant), 1, 2)]
 
 
-def payload_of_record() -> str:
-    """A record's JSON text. Null fields are left out; NaN and infinities are written bare."""
-    keys = array(string(f'"{name}":') for name in FIELDS)
-    members = f"zip_with({keys}, {array(FIELD_COLUMNS)}, (key, value) -> key || string(value))"
-    closing = f"substring(to_json(struct({ID_KEY})), 2)"
-    return f"'{{' || concat_ws(',', {members}, {closing})"
+def payload_of_record() -> Column:
+    """A record's JSON text, with its id last and without its null fields.
+
+    ``to_json`` would put NaN and the infinities in quotes, which makes them strings.
+    """
+    members = F.zip_with(
+        F.lit([f'"{name}":' for name in FIELDS]),
+        F.array(*FIELD_COLUMNS),
+        lambda key, value: F.concat(key, value.cast("string")),
+    )
+    id_and_brace = F.substr(F.to_json(F.struct(ID_KEY)), F.lit(2))
+    return F.concat(F.lit("{"), F.concat_ws(",", members, id_and_brace))
 
 
 def _with_fields(feature_names: Sequence[str]) -> list[str]:
@@ -118,59 +130,75 @@ def _parse(messages: DataFrame, names: Sequence[str]) -> DataFrame:
         ]
     )
     # As a generator, the parse runs once per message; see ``compute_once``.
-    parsed = messages.selectExpr(
-        "*",
-        f"inline(array(from_json({_TEXT}, {string(schema.json())}, {_OPTIONS})))"
-        f" AS (_unparsed, _id, {', '.join(columns_of(names))})",
-    )
-    return parsed.selectExpr("*", f"IF({_is_plain_event()}, NULL, {_verdict()}) AS _verdict")
+    first_look = F.inline(F.array(F.from_json(_text(), schema, _OPTIONS)))
+    parsed = messages.select("*", first_look.alias("_unparsed", "_id", *columns_of(names)))
+    return parsed.withColumn("_verdict", F.when(_is_plain_event(), None).otherwise(_verdict()))
 
 
-def _is_plain_event() -> str:
+def _is_plain_event() -> Column:
     """True if cheap searches for bytes prove that the first parse forgave the payload nothing."""
-    but_last_byte = "string(substring(payload, 1, length(payload) - 1))"
-    fields = ", ".join(FIELD_COLUMNS)
-    all_finite = f"{is_finite(f'least({fields})')} AND {is_finite(f'greatest({fields})')}"
-    may_be_quoted = " OR ".join(
-        f"contains({_TEXT}, {string(sign)})" for sign in ('NaN"', 'Infinity"', "\\")
-    )
-    return f"""(_unparsed IS NULL AND is_valid_utf8({_TEXT}) AND NOT {_LOOSE_INFINITY}
-        AND endswith({_TEXT}, '}}') AND NOT contains({but_last_byte}, '}}')
-        AND ({all_finite} OR NOT ({may_be_quoted})))"""
+    text = _text()
+    is_read = F.isnull("_unparsed") & F.is_valid_utf8(text)
+    nothing_follows = text.endswith("}") & ~without_last_byte("payload").contains("}")
+    all_finite = is_finite(F.least(*FIELD_COLUMNS)) & is_finite(F.greatest(*FIELD_COLUMNS))
+    may_be_quoted = text.contains('NaN"') | text.contains('Infinity"') | text.contains("\\")
+    return is_read & nothing_follows & ~_has_loose_infinity(text) & (all_finite | ~may_be_quoted)
 
 
-def _verdict() -> str:
+def _verdict() -> Column:
     """A struct of ``fault`` and ``bad_field``; both are null for an event."""
-    is_bad = f"{json_type('members[name]')} IN ('string', 'other')"
-    first_bad = f"get(filter({array(map(string, FIELDS))}, name -> {is_bad}), 0)"
-    fault = f"""CASE WHEN payload IS NULL OR {_TEXT} RLIKE {_BLANK} THEN 'empty'
-                     WHEN members IS NULL THEN 'malformed'
-                     WHEN field IS NOT NULL THEN 'bad_type' END"""
-    verdict = f"named_struct('fault', {fault}, 'bad_field', field)"
-    return let(verdict, members=_members(), field=first_bad)
 
+    def first_bad_field(members: Column) -> Column:
+        fields = F.lit(list(FIELDS))
+        return F.get(F.filter(fields, lambda f: json_type(members[f]).isin("string", "other")), 0)
+
+    def judge(members: Column, bad_field: Column) -> Column:
+        fault = (
+            F.when(F.isnull("payload") | _text().rlike(_BLANK), "empty")
+            .when(members.isNull(), "malformed")
+            .when(bad_field.isNotNull(), "bad_type")
+        )
+        return F.struct(fault.alias("fault"), bad_field.alias("bad_field"))
 
-def _members() -> str:
+    return let(_members(), lambda found: let(first_bad_field(found), lambda f: judge(found, f)))
+
+
+def _members() -> Column:
     """The top-level members as a map to variants; null unless the payload is exactly one object.
 
     The payload is parsed as the first of two array elements. The second is found only if nothing
     follows the object, and no payload can imitate it, since it holds the payload's own digest.
     """
-    wrapped = f"""'[' || {_TEXT} || ',{{"' || digest || '":0}}]'"""
-    pair = f"from_json({wrapped}, 'array<map<string,variant>>', {_OPTIONS})"
-    is_alone = "size(pair) = 2 AND get(pair, 1)[digest] IS NOT NULL"
-    members = let(f"IF({is_alone}, pair[0], NULL)", digest="md5(payload)", pair=pair)
-    outside_strings = f"regexp_replace({_TEXT}, {_JSON_STRING}, '')"
-    return f"""CASE WHEN NOT is_valid_utf8({_TEXT}) THEN NULL
-                    WHEN {_LOOSE_INFINITY} AND {outside_strings} RLIKE 'INF|[+]I' THEN NULL
-                    ELSE {members} END"""
+    text = _text()
+
+    def parse(digest: Column) -> Column:
+        def if_alone(pair: Column) -> Column:
+            return F.when((F.size(pair) == 2) & F.get(pair, 1)[digest].isNotNull(), pair[0])
 
+        wrapped = F.concat(F.lit("["), text, F.lit(',{"'), digest, F.lit('":0}]'))
+        return let(F.from_json(wrapped, "array<map<string,variant>>", _OPTIONS), if_alone)
 
-def _id_as_sent() -> str:
+    outside_strings = F.regexp_replace(text, _JSON_STRING, "")
+    is_loose = _has_loose_infinity(text) & _has_loose_infinity(outside_strings)
+    return F.when(F.is_valid_utf8(text) & ~is_loose, let(F.md5("payload"), parse))
+
+
+def _id_as_sent() -> Column:
     """The id. Spark respells an id sent as ``1.50`` or ``NaN``, so those are read again, quoted."""
-    respelled = string(r'\A(-?\d+\.\d+(E-?\d+)?|0|"(NaN|-?Infinity)")\z')
-    bare_id = string(rf'("{ID_KEY}"\s*:\s*)([-\dNI][-+.\w]*)')
-    quoted = f"""regexp_replace({_TEXT}, {bare_id}, '$1"$2"')"""
-    again = f"from_json({quoted}, '{ID_KEY} string', {_OPTIONS}).{ID_KEY}"
+    parsed = F.col("_id")
     # No double is spelled as long as a UUID, so most ids are spared the pattern.
-    return f"IF(octet_length(_id) < 32 AND _id RLIKE {respelled}, {again}, _id)"
+    is_respelled = (F.octet_length(parsed) < 32) & parsed.rlike(_RESPELLED_NUMBER)
+    quoted = F.regexp_replace(_text(), _NUMERIC_ID, '$1"$2"')
+    return F.when(is_respelled, _id_in(quoted)).otherwise(parsed).alias(ID_KEY)
+
+
+def _id_in(text: Column) -> Column:
+    return F.from_json(text, f"{ID_KEY} string", _OPTIONS)[ID_KEY]
+
+
+def _has_loose_infinity(text: Column) -> Column:
+    return text.contains("INF") | text.contains("+I")
+
+
+def _text() -> Column:
+    return F.col("payload").cast("string")

@@ -6,11 +6,12 @@ from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import timestamp
-from cardsieve.functions.times import day, to_instant
+from cardsieve.folders import Folder
+from cardsieve.functions.times import day, fixed_time, to_instant
+from cardsieve.operators.documents import STORES, both_stores
 from cardsieve.operators.joins import lookup_join
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import Batch, TableSet
 
 _PLACE = "msg_id bigint, partition_id bigint, msg_offset bigint"
@@ -18,12 +19,6 @@ _DECISION = (
     f"{_PLACE}, transaction_id string, is_fraud int, model string, fraud_prob double, flagged int,"
     " risk_level string, scored_at timestamp_ntz"
 )
-_DOCUMENT = (
-    "md5(_metadata.file_name || '#' || _metadata.row_index) AS _id",
-    "transaction_id",
-    "fraud_prob",
-    f"{to_instant('scored_at')} AS scored_at",
-)
 DEAD_LETTER_SCHEMA = f"{_PLACE}, fault string, bad_field string, payload binary"
 
 
@@ -77,18 +72,17 @@ class DecisionStores(TableSet):
         for name, mirror in self.mirrors.items():
             stored = self.tables[name].read_batch(batch)
             if stored.inputFiles():
-                mirror.write(stored.selectExpr(*_DOCUMENT))
+                mirror.write(_as_documents(stored))
         return is_new
 
     def decisions(self) -> DataFrame:
         """Both stores together; ``store`` names the one that holds the row."""
-        alerts = self.read("alerts").selectExpr("*", "'alerts' AS store")
-        return alerts.union(self.read("clean").selectExpr("*", "'clean' AS store"))
+        return both_stores(self.read("alerts"), self.read("clean"))
 
     def counts_since(self, since: datetime) -> dict[str, int]:
         """Rows per store from a time on. Parquet statistics let the scan skip older batches."""
-        recent = self.decisions().where(f"scored_at >= {timestamp(since)}")
-        return {"alerts": 0, "clean": 0} | dict(recent.groupBy("store").count().collect())
+        recent = self.decisions().where(F.col("scored_at") >= fixed_time(since))
+        return dict.fromkeys(STORES, 0) | dict(recent.groupBy("store").count().collect())
 
 
 class AlertsFolder:
@@ -110,7 +104,7 @@ class AlertsFolder:
         stored = self.read()
         known = stored.select("batch_id").distinct()
         new = lookup_join(alerts, known, "batch_id", "msg_id", how="anti")
-        by_day = new.selectExpr(*stored.columns, f"{day('scored_at')} AS scored_day")
+        by_day = new.select(*stored.columns, day("scored_at").alias("scored_day"))
         with (self.folder / f"run_id={uuid.uuid4()}").staged() as staged:
             writer = by_day.hint("rebalance", "scored_day").write.partitionBy("scored_day")
             writer.parquet(staged.path)
@@ -118,3 +112,12 @@ class AlertsFolder:
     def read(self) -> DataFrame:
         stored = self.folder.spark.read.schema(self.SCHEMA).parquet(self.folder.path)
         return stored.drop("run_id", "scored_day")
+
+
+def _as_documents(stored: DataFrame) -> DataFrame:
+    return stored.select(
+        F.md5(F.concat_ws("#", "_metadata.file_name", "_metadata.row_index")).alias("_id"),
+        "transaction_id",
+        "fraud_prob",
+        to_instant("scored_at").alias("scored_at"),
+    )

@@ -7,9 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from cardsieve.folders import Folder
 from cardsieve.operators.frames import local_frame
 from cardsieve.schema import COMPONENTS, FIELD_SCHEMA, MESSAGE_SCHEMA, columns_of
-from cardsieve.sources.folders import Folder
 
 _DOCUMENTS = "doc_id bigint, transaction_id string, fraud_prob double, scored_at timestamp_ntz"
 _COMPONENTS = ", ".join(f"{column} double" for column in columns_of(COMPONENTS))

@@ -12,14 +12,15 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardsieve.functions.numbers import count_true
+from cardsieve.folders import Folder
+from cardsieve.functions.columns import count_true
 from cardsieve.functions.times import from_instant
 from cardsieve.operators.quantiles import sketched_quantiles
 from cardsieve.schema import MESSAGE_SCHEMA
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import TABLE_SCHEMAS, parquet_writer, read_table, table_path
-from cardsieve.sources.workspace import new_folder
+from cardsieve.workspace import new_folder
 
 BATCH_SIZE = 1000
 
@@ -81,12 +82,12 @@ class KafkaTopic:
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """Kafka records as messages. ``msg_id`` packs the offset and the partition."""
-        return records.selectExpr(
-            "shiftleft(offset, 16) + partition AS msg_id",
-            "bigint(partition) AS partition_id",
-            "offset AS msg_offset",
-            f"{from_instant('timestamp')} AS sent_at",
-            "value AS payload",
+        return records.select(
+            (F.shiftleft("offset", 16) + F.col("partition")).alias("msg_id"),
+            F.col("partition").cast("bigint").alias("partition_id"),
+            F.col("offset").alias("msg_offset"),
+            from_instant("timestamp").alias("sent_at"),
+            F.col("value").alias("payload"),
         )
 
 
@@ -114,7 +115,12 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
         """With an ``order``, subscribers get the messages in it even if they take few at a time."""
-        outbox = self._write_outbox(messages.orderBy(*order) if order else messages, self.file_rows)
+        if order:
+            messages = messages.orderBy(*order)
+        elif self.file_rows:
+            # Batches are counted in files, so nearly empty files would slow subscribers down.
+            messages = messages.hint("rebalance")
+        outbox = self._write_outbox(messages, self.file_rows)
         stamp = self._next_stamp()
         if order:
             # Spark's file source takes files in the order of their modification times.
@@ -126,11 +132,11 @@ class FolderTopic:
     def prepare_deliveries(self, messages: DataFrame, count: int, by: str) -> list[Folder]:
         """Cut messages into up to ``count`` ranges of an integer column, to ``deliver`` later."""
         steps = sketched_quantiles(by, [step / count for step in range(1, count + 1)])
-        rows, ends = messages.selectExpr("count(*)", steps).first()
+        rows, ends = messages.select(F.count("*"), steps).first()
         if not rows:
             return []
-        delivery = count_true(f"{by} > {end}L" for end in ends[:-1])
-        numbered = messages.selectExpr("*", f"{delivery} AS delivery")
+        delivery = count_true(F.col(by) > end for end in ends[:-1])
+        numbered = messages.withColumn("delivery", delivery)
         file_rows = self.file_rows or _file_rows_for(messages.sparkSession, rows, count)
         outbox = self._write_outbox(numbered, file_rows, "delivery")
         deliveries = (outbox / f"delivery={number}" for number in range(count))

@@ -5,21 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.columns import ColumnOrName
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+
+def first_arrivals(stream: DataFrame, keys: Sequence[ColumnOrName], *order: str) -> DataFrame:
     """Per key, the row with the lowest ``order`` in the first micro-batch that has the key.
 
+    ``order`` may be left out if the rows of a key are copies.
+
     Keys are remembered in the checkpoint without a time limit, since a retry may come any time.
     ``dropDuplicates`` would pick any row of a batch and send all rows of a hot key to one task;
     as an aggregate, each task passes on one row per key. ``current_timestamp()`` is the batch's
     logged time, so a key is new exactly while its first and last sighting agree.
     """
-    rows = stream.selectExpr("*", "struct(*) AS _row", "current_timestamp() AS _batch_time")
     return (
-        rows.groupBy(*map(F.expr, keys))
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
         .agg(
-            F.expr(f"min_by(_row, struct(_batch_time, {order})) AS _first"),
-            F.expr("min(_batch_time) = max(_batch_time) AS _is_new"),
+            F.min_by(F.struct(*stream.columns), F.struct("_batch_time", *order)).alias("_first"),
+            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
         )
         .where("_is_new")
         .select("_first.*")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.folders import Folder
+from cardsieve.functions.columns import ColumnOrName
 from cardsieve.functions.numbers import missing_count
 from cardsieve.schema import PREDICTOR_COLUMNS
 from cardsieve.sources.exports import ExportTables, number_lines, scan_files
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.messages import parse_messages
 from cardsieve.sources.tables import BatchTable
 from cardsieve.sources.topics import ANY_AGE
@@ -27,33 +28,25 @@ def start_export_ingest(
     )
 
 
-def load_report(tables: ExportTables, by: str = "file_name") -> DataFrame:
+def load_report(tables: ExportTables, by: ColumnOrName = "file_name") -> DataFrame:
     """Per loaded file: its records and rejected lines, their labels, gaps and total amount.
 
     ``by`` may be another expression of the file's name, to report on several files as one.
     """
-    records = tables.read("records").selectExpr(
-        "file_name",
-        "'record' AS kind",
-        "is_fraud",
-        "amount",
-        f"{missing_count(PREDICTOR_COLUMNS)} AS gaps",
+    lines = tables.read("records").withColumn("table", F.lit("records"))
+    for table in ("rejected", "headers"):
+        others = tables.read(table).select("file_name", F.lit(table).alias("table"))
+        lines = lines.unionByName(others, allowMissingColumns=True)
+    is_record = F.col("table") == "records"
+    has_gaps = missing_count(F.array(*PREDICTOR_COLUMNS)) > 0
+    return lines.groupBy(by).agg(
+        F.count_if(is_record).alias("records"),
+        F.count_if(F.col("table") == "rejected").alias("rejected"),
+        F.count("is_fraud").alias("labelled"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+        F.count_if(is_record & has_gaps).alias("incomplete"),
+        F.zeroifnull(F.sum("amount")).alias("amount_sum"),
     )
-    others = (
-        tables.read("rejected")
-        .selectExpr("file_name", "'rejected' AS kind")
-        .union(tables.read("headers").selectExpr("file_name", "'header'"))
-    )
-    measures = [
-        "count_if(kind = 'record') AS records",
-        "count_if(kind = 'rejected') AS rejected",
-        "count(is_fraud) AS labelled",
-        "count_if(is_fraud = 1) AS frauds",
-        "count_if(gaps > 0) AS incomplete",
-        "coalesce(sum(amount), 0D) AS amount_sum",
-    ]
-    lines = records.unionByName(others, allowMissingColumns=True)
-    return lines.groupBy(F.expr(by)).agg(*map(F.expr, measures))
 
 
 def start_validator(

@@ -6,23 +6,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.folders import Folder
+from cardsieve.functions.decisions import flagged
+from cardsieve.functions.times import millis_between
+from cardsieve.models.scoring import Model, with_scores
+from cardsieve.operators import metrics
 from cardsieve.operators.frames import local_frame
-from cardsieve.sources.folders import Folder
+from cardsieve.operators.joins import attach_ranges
+from cardsieve.operators.quantiles import sketched_quantiles
+from cardsieve.sources.messages import events_of, parse_messages
 from cardsieve.sources.tables import BatchTable
 from cardsieve.streaming.queries import TRIGGER_SECONDS, start_stream
 
 
+def throughput_per_minute(messages: DataFrame) -> DataFrame:
+    """Messages, bytes and the share of faulty messages for each minute of ``sent_at``."""
+    return (
+        parse_messages(messages)
+        .groupBy(F.window("sent_at", "1 minute").start.alias("minute_start"))
+        .agg(
+            F.count("*").alias("message_count"),
+            F.count("fault").alias("faulty_count"),
+            F.sum(F.zeroifnull(F.length("payload"))).alias("payload_bytes"),
+            (F.count("*") / 60).alias("per_second"),
+            (F.count("fault") / F.count("*")).alias("error_rate"),
+        )
+    )
+
+
+def sliding_performance(
+    messages: DataFrame, model: Model, length: str = "24 hours", step: str = "6 hours"
+) -> DataFrame:
+    """A model's alert rate, and its precision and recall on labelled events, per window."""
+    events = events_of(messages.where("sent_at IS NOT NULL"), model.feature_names)
+    return (
+        with_scores(events, fraud_prob=model)
+        .groupBy(F.window("sent_at", length, step).start.alias("window_start"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.avg(flagged()).alias("alert_rate"),
+            *metrics.confusion_counts(flagged()),
+        )
+        .transform(metrics.with_measures, *metrics.CLASS_MEASURES)
+    )
+
+
+def commit_latency_per_hour(messages: DataFrame, offset_log: DataFrame) -> DataFrame:
+    """Sketched P95 and P99 of the delay from sending a message to committing its batch."""
+    tail = sketched_quantiles("delay", [0.95, 0.99])
+    return (
+        attach_ranges(messages.drop("payload"), offset_log.where("committed_at IS NOT NULL"))
+        .where("committed_at >= sent_at")
+        .withColumn("delay", millis_between("sent_at", "committed_at"))
+        .groupBy(F.window("committed_at", "1 hour").start.alias("hour_start"))
+        .agg(
+            F.count("*").alias("measured_count"),
+            tail[0].alias("p95_ms"),
+            tail[1].alias("p99_ms"),
+            F.max("delay").alias("max_ms"),
+        )
+    )
+
+
 class MetricsTable:
-    """Keeps a streaming aggregate, with one row per ``key``, as a table.
+    """Keeps a streaming aggregate, whose first column is its key, as a table.
 
     Each micro-batch appends only the rows that it changed, and a reader takes each key's last.
     There is no watermark, so a message updates its window however late it comes; the state grows
     with the number of windows, not with the traffic.
     """
 
-    def __init__(self, aggregate: DataFrame, key: str, folder: Folder):
+    def __init__(self, aggregate: DataFrame, folder: Folder):
         self.aggregate = aggregate
-        self.key = key
         self.folder = folder
         self._changes = BatchTable(folder / "changes", aggregate.schema.toNullable().toDDL())
 
@@ -33,11 +88,18 @@ class MetricsTable:
     def catch_up(self) -> DataFrame:
         """Work off what the source holds now and return the table."""
         self.start(interval=None).awaitTermination()
-        return self.read()
+        return _last_per_key(self._changes.read())
 
-    def read(self) -> DataFrame:
-        last = F.expr(f"max_by(struct({', '.join(self.aggregate.columns)}), batch_id) AS last")
-        return self._changes.read().groupBy(self.key).agg(last).select("last.*")
+
+def read_metrics(folder: Folder) -> DataFrame:
+    """The current rows of a ``MetricsTable`` that has finished at least one micro-batch."""
+    return _last_per_key(folder.spark.read.parquet((folder / "changes").path))
+
+
+def _last_per_key(changes: DataFrame) -> DataFrame:
+    columns = changes.drop("run_id", "batch_id").columns
+    last = F.max_by(F.struct(*columns), "batch_id").alias("last")
+    return changes.groupBy(columns[0]).agg(last).select("last.*")
 
 
 class ProgressLog:

@@ -1,13 +1,13 @@
 """Starting a checkpointed stream whose micro-batches go to a function."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cardsieve.folders import Folder
 from cardsieve.session import fallback_settings
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.tables import Batch
 
 TRIGGER_SECONDS = 10
@@ -65,6 +65,12 @@ def run_stream(
     start_stream(stream, write, checkpoint, None, settings).awaitTermination()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all streams have ended. The failure of any one is raised without delay."""
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(1)]
+
+
 def wait_until_idle(query: StreamingQuery) -> None:
     """Wait until a running stream has worked off everything that its source holds now."""
     # The first wait may be ended by a look at the source that began before this call.

@@ -6,15 +6,15 @@ The two streams share only the topic and the model folder, so scoring goes on du
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.functions.literals import string
+from cardsieve.folders import Folder
 from cardsieve.models.artifacts import deploy_fitted
 from cardsieve.models.registry import ModelFolder
 from cardsieve.models.training import PLAIN_FOREST, Recipe, Trainer
 from cardsieve.operators.drift import BINS, FeatureBaseline
 from cardsieve.operators.frames import local_frame
-from cardsieve.schema import FIELD_COLUMNS, FIELD_SCHEMA, PREDICTOR_COLUMNS, PREDICTORS
-from cardsieve.sources.folders import Folder
+from cardsieve.schema import FIELD_COLUMNS, FIELD_SCHEMA, PREDICTORS, PREDICTOR_COLUMNS
 from cardsieve.sources.messages import events_of
 from cardsieve.sources.tables import Batch, BatchTable
 
@@ -71,12 +71,7 @@ class DriftWatcher:
         self.traffic.append(events_of(messages).select("msg_id", *FIELD_COLUMNS), batch)
         arrived = self.traffic.read_batch(batch)
         self._baseline = self._baseline or self._fit_baseline(batch.run_id)
-        compared = self._baseline.compare(arrived).where(
-            f"live_count >= {_FEWEST_VALUES} AND psi IS NOT NULL"
-        )
-        excess = f"psi - {_CHANCE}D * (1 / live_count + 1 / baseline_count)"
-        worst = max(compared.selectExpr(excess, "feature_name", "psi").collect(), default=None)
-        beyond_chance, feature, psi = worst or (0.0, None, None)
+        beyond_chance, feature, psi = _worst_drift(self._baseline.compare(arrived))
 
         drifted = beyond_chance > self.limit
         if drifted:
@@ -88,7 +83,17 @@ class DriftWatcher:
         self.checks.append(local_frame(messages.sparkSession, [check], _CHECK), batch)
 
     def _fit_baseline(self, run_id: str) -> FeatureBaseline:
-        retrained = self.checks.read().where(f"retrained AND run_id = {string(run_id)}")
+        retrained = self.checks.read().where(F.col("retrained") & (F.col("run_id") == run_id))
         last = retrained.selectExpr("max(batch_id)").first()[0]
         rows = self.history if last is None else self.traffic.read_batch(Batch(run_id, last))
         return FeatureBaseline.fit(rows, WATCHED)
+
+
+def _worst_drift(per_feature: DataFrame) -> tuple[float, str | None, float | None]:
+    """How far the worst feature's index exceeds what chance explains, its name, and the index."""
+    drifts = [
+        (psi - _CHANCE * (1 / live_count + 1 / baseline_count), name, psi)
+        for name, baseline_count, live_count, psi in per_feature.collect()
+        if live_count >= _FEWEST_VALUES and psi is not None
+    ]
+    return max(drifts, default=(0.0, None, None))

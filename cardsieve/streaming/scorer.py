@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardsieve.functions import decisions
-from cardsieve.functions.decisions import ALERT_THRESHOLD
-from cardsieve.functions.literals import string, timestamp
-from cardsieve.functions.times import utc_now
+from cardsieve import workspace
+from cardsieve.folders import Folder
+from cardsieve.functions.decisions import ALERT_THRESHOLD, decision
+from cardsieve.functions.numbers import finite
+from cardsieve.functions.times import fixed_time, utc_now
 from cardsieve.models.registry import ModelFolder
 from cardsieve.models.scoring import Model, rescale_per_batch, with_scores
-from cardsieve.sources import workspace
-from cardsieve.sources.folders import Folder
+from cardsieve.operators.metrics import decision_statistics
 from cardsieve.sources.messages import parse_messages
 from cardsieve.sources.stores import DecisionStores
 from cardsieve.sources.tables import Batch
@@ -28,29 +28,22 @@ from cardsieve.streaming.queries import STATE_ON_DISK, TRIGGER_SECONDS, start_st
 
 log = logging.getLogger(__name__)
 
-BATCH_STATISTICS = (
-    "count(flagged) AS total",
-    "count_if(flagged = 1) AS fraud",
-    "count_if(flagged = 0) AS clean",
-    "avg(fraud_prob) AS mean_prob",
-    "max(fraud_prob) AS max_prob",
-)
-
 
 def score_messages(messages: DataFrame, model: Model, label: str | None = None) -> DataFrame:
     """Give events their ``score``, and faulty messages their ``fault`` beside the payload."""
     scored = with_scores(parse_messages(messages, model.feature_names), score=model)
     # Without this check a null would be stored as clean, and NaN as an alert.
-    checked = f"coalesce(nanvl(score, NULL), raise_error({string(f'{model.name} gave no score')}))"
-    return scored.selectExpr(
-        *(column for column in messages.columns if column not in ("sent_at", "payload")),
+    checked = F.coalesce(finite("score"), F.raise_error(f"{model.name} gave no score"))
+    is_event = F.isnull("fault")
+    return scored.select(
+        *messages.drop("sent_at", "payload").columns,
         "fault",
         "bad_field",
-        "IF(fault IS NULL, NULL, payload) AS payload",
-        "IF(fault IS NULL, transaction_id, NULL) AS transaction_id",
-        "IF(fault IS NULL, is_fraud, NULL) AS is_fraud",
-        f"{string(label or model.name)} AS model",
-        f"IF(fault IS NULL, {checked}, NULL) AS score",
+        F.when(~is_event, F.col("payload")).alias("payload"),
+        F.when(is_event, F.col("transaction_id")).alias("transaction_id"),
+        F.when(is_event, F.col("is_fraud")).alias("is_fraud"),
+        F.lit(label or model.name).alias("model"),
+        F.when(is_event, checked).alias("score"),
     )
 
 
@@ -76,7 +69,7 @@ class StoreWriter:
 
     def __call__(self, scored: DataFrame, batch: Batch) -> None:
         now, observation = self.clock(), Observation()
-        decided = self._decide(scored, now).observe(observation, *map(F.expr, BATCH_STATISTICS))
+        decided = self._decide(scored, now).observe(observation, *decision_statistics())
         routed = decided.selectExpr(
             "*",
             """explode(CASE WHEN fault IS NOT NULL THEN array('dead_letter')
@@ -95,11 +88,8 @@ class StoreWriter:
             graded = rescale_per_batch(whole_batch, "score", "_batch")
         else:
             graded = scored.selectExpr("*", "score AS fraud_prob")
-        return graded.selectExpr(
-            *(column for column in scored.columns if column != "score"),
-            *decisions.decision(self.threshold),
-            f"{timestamp(now)} AS scored_at",
-        )
+        kept = scored.drop("score").columns
+        return graded.select(*kept, *decision(self.threshold), fixed_time(now).alias("scored_at"))
 
     def _report(self, batch: Batch, now: datetime, statistics: dict) -> None:
         if not statistics.get("total"):
@@ -135,7 +125,7 @@ def start_scorer(
     """
     scored = score_messages(messages, model)
     if once_per_id:
-        own_key = "IF(transaction_id IS NULL, msg_id, NULL)"
+        own_key = F.when(F.isnull("transaction_id"), F.col("msg_id"))
         scored = first_arrivals(scored, ["transaction_id", own_key], "msg_id")
     writer = StoreWriter(stores, threshold, rescale=not model.gives_probability)
     return start_stream(scored, writer, checkpoint, interval, STATE_ON_DISK)

@@ -8,17 +8,16 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.folders import Folder
 from cardsieve.functions.identity import derived_uuid
-from cardsieve.functions.literals import double, timestamp
-from cardsieve.functions.times import utc_now
+from cardsieve.functions.times import fixed_time, utc_now
 from cardsieve.operators.ranking import number_rows
 from cardsieve.schema import FIELD_COLUMNS
 from cardsieve.sources.exports import parse_lines, records_of, rejected_of
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.messages import payload_of_record
 from cardsieve.sources.tables import write_table
 from cardsieve.sources.topics import Topic
-from cardsieve.sources.workspace import checkpoint, new_folder
+from cardsieve.workspace import checkpoint, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -50,31 +49,28 @@ def schedule(
     if 0 < limit <= _TOP_ROWS:
         records = records.orderBy(*SEND_ORDER).limit(limit)
     numbered = number_rows(checkpoint(records), SEND_ORDER, "seq")
-    due_ms = f"floor((seq - 1) * 1000 / {double(rate)})" if rate else "0L"
-    return numbered.where(f"seq <= {limit}" if limit else "true").selectExpr(
-        "*",
-        f"{due_ms} AS due_ms",
-        f"{due_ms} DIV {round(slice_seconds * 1000)} AS slice_no",
-        f"(seq - 1) DIV {FLUSH_EVERY} AS flush_no",
+    earlier = F.col("seq") - 1
+    due_ms = F.floor(earlier * 1000 / rate) if rate else F.lit(0).cast("bigint")
+    return (numbered.where(earlier < limit) if limit else numbered).withColumns(
+        {
+            "due_ms": due_ms,
+            "slice_no": F.floor(due_ms / round(slice_seconds * 1000)),
+            "flush_no": F.floor(earlier / FLUSH_EVERY),
+        }
     )
 
 
 def as_messages(records: DataFrame) -> DataFrame:
     """The records as messages sent now. One without an id gets the same new id in every run."""
-    content = f"xxhash64({', '.join(FIELD_COLUMNS)})"
-    new_id = derived_uuid("export", "file_name", "line_no", content)
-    identified = records.withColumns(
-        {
-            "given_id": F.col("transaction_id"),
-            "transaction_id": F.expr(f"coalesce(transaction_id, {new_id})"),
-        }
-    )
-    return identified.selectExpr(
-        "line_id AS msg_id",
-        f"pmod(line_id, {TOPIC_PARTITIONS}) AS partition_id",
-        "line_id AS msg_offset",
-        f"{timestamp(utc_now())} AS sent_at",
-        f"binary({payload_of_record()}) AS payload",
+    new_id = derived_uuid("export", "file_name", "line_no", F.xxhash64(*FIELD_COLUMNS))
+    given_id = F.col("transaction_id")
+    ids = {"given_id": given_id, "transaction_id": F.coalesce(given_id, new_id)}
+    return records.withColumns(ids).select(
+        F.col("line_id").alias("msg_id"),
+        F.pmod("line_id", F.lit(TOPIC_PARTITIONS)).alias("partition_id"),
+        F.col("line_id").alias("msg_offset"),
+        fixed_time(utc_now()).alias("sent_at"),
+        payload_of_record().cast("binary").alias("payload"),
         "file_name",
         "line_no",
         "given_id",
@@ -112,7 +108,7 @@ def _slices(scheduled: DataFrame) -> Iterator[DataFrame]:
     outbox = write_table(scheduled, new_folder(scheduled.sparkSession, "outbox"))
     count = outbox.selectExpr("coalesce(max(slice_no) + 1, 0)").first()[0]
     for number in range(count):
-        yield outbox.where(f"slice_no = {number}")
+        yield outbox.where(F.col("slice_no") == number)
         log.info("sent slice %d of %d", number + 1, count)
 
 

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.sources.folders import Folder
+from cardsieve.folders import Folder
 
 
 def shared_folder(spark: SparkSession) -> Folder:

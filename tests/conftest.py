@@ -1,13 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from cardsieve.folders import Folder
 from cardsieve.models.registry import ModelFolder
 from cardsieve.session import build_session
-from cardsieve.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,21 @@ def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def start_job(spark: SparkSession) -> Iterator[Callable[[Callable, str], Future]]:
+    """Starts a job, whose result comes as an Arrow table. Tiny jobs run well side by side."""
+    pool = ThreadPoolExecutor(4)
+    yield lambda job, data_dir: pool.submit(lambda: job(spark, data_dir).toArrow())
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def selected_jobs(request: pytest.FixtureRequest) -> list[Callable]:
+    """The values of the parameter ``job`` in those of this module's tests that will run."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    return [test.callspec.params["job"] for test in tests if "job" in test.fixturenames]
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path))

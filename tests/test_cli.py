@@ -2,10 +2,13 @@ import pytest
 
 from cardsieve.cli import build_parser, main
 from cardsieve.models.artifacts import load_bare
-from cardsieve.schema import PREDICTOR_COLUMNS, PREDICTORS
+from cardsieve.schema import PREDICTORS, PREDICTOR_COLUMNS
 from cardsieve.sources.stores import DecisionStores
+from cardsieve.sources.tables import table_path
+from cardsieve.sources.topics import FolderTopic
+from cardsieve.streaming.monitors import read_metrics
 from tests import brute_force
-from tests.builders import planted_history
+from tests.builders import message_frame, planted_history, stump
 
 
 @pytest.fixture
@@ -42,6 +45,20 @@ def test_from_csv_files_to_trained_models_to_alerts(spark, tmp_path, folder, mod
     assert brute_force.auc(decided.is_fraud, decided.fraud_prob) > 0.95
 
 
+def test_monitors_and_the_drift_watcher_follow_a_topic(spark, folder, models, command, tiny_data):
+    models.deploy(stump())
+    FolderTopic(folder / "topic").publish(message_frame(spark, [{"V1": 1, "Class": 1}, {}, "{"]))
+    options = "--topic-folder @topic --models @models --start earliest --drain"
+    command(f"monitor {options} --out @metrics")
+    command(f"retrain {options} --out @watcher --history {table_path(tiny_data, 'txn_history')}")
+    throughput = read_metrics(folder / "metrics" / "throughput").first()
+    performance = read_metrics(folder / "metrics" / "performance").first()
+    [check] = spark.read.parquet((folder / "watcher" / "checks").path).collect()
+    assert (throughput.message_count, throughput.faulty_count) == (3, 1)
+    assert (performance.alert_rate, performance.recall) == (0.5, 1)
+    assert (check.event_count, check.retrained) == (2, False)
+
+
 def test_the_scorer_does_not_start_without_a_model(command, tmp_path):
     with pytest.raises(FileNotFoundError, match="train and save one"):
         command("score --topic-folder @t --models @m --stores @s --checkpoint @c")

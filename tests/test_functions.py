@@ -3,24 +3,28 @@ import uuid
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardsieve.functions import decisions, features, identity, numbers, times
-from cardsieve.functions.literals import double, string, timestamp
+from cardsieve.functions.columns import doubles
+from cardsieve.functions.times import fixed_time
 from cardsieve.schema import column_of
 
 MISSING = [None, math.nan, math.inf, -math.inf]
 
 
+def double(value):
+    return F.lit(value).cast("double")
+
+
 @pytest.fixture
 def evaluate(spark):
-    return lambda expressions: list(spark.range(1).selectExpr(*expressions).first())
+    return lambda expressions: list(spark.range(1).select(*expressions).first())
 
 
-def test_literals_arrive_unchanged(evaluate):
-    doubles = [0.1, -1 / 3, 5e-324, 1.7976931348623157e308, -math.inf, None]
-    texts = ["it's", "back\\slash", "${spark.app.name}", "naïve", ""]
-    assert evaluate(map(double, doubles)) == doubles
-    assert evaluate(map(string, texts)) == texts
+def test_constant_arrays_keep_every_bit(evaluate):
+    values = [0.1, -1 / 3, 5e-324, 1.7976931348623157e308, -math.inf]
+    assert evaluate([doubles(values)]) == [values]
 
 
 def test_keys_that_differ_in_case_get_different_columns():
@@ -55,23 +59,24 @@ def test_outlier_score_is_the_distance_from_the_quartiles(evaluate):
 
 
 def test_the_calendar_turns_at_midnight_utc(evaluate):
-    moments = [timestamp(datetime(2025, 5, 11, 23, 59, 59)), timestamp(datetime(2025, 5, 12))]
+    moments = [fixed_time(datetime(2025, 5, 11, 23, 59, 59)), fixed_time(datetime(2025, 5, 12))]
     assert evaluate(map(features.day_of_week, moments)) == [6, 0]
     assert evaluate(map(features.is_weekend, moments)) == [1, 0]
     assert evaluate(map(times.week_start, moments)) == [date(2025, 5, 5), date(2025, 5, 12)]
 
 
 def test_time_arithmetic_ignores_daylight_saving(evaluate):
-    start, end = timestamp(datetime(2025, 3, 9, 1)), timestamp(datetime(2025, 3, 9, 4, 0, 0, 250))
+    start = fixed_time(datetime(2025, 3, 9, 1))
+    end = fixed_time(datetime(2025, 3, 9, 4, 0, 0, 250))
     instant = times.to_instant(end)
     assert evaluate(
-        [times.millis_between(start, end), f"unix_micros({instant})", times.from_instant(instant)]
+        [times.millis_between(start, end), F.unix_micros(instant), times.from_instant(instant)]
     ) == [10_800_000.25, 1_741_492_800_000_250, datetime(2025, 3, 9, 4, 0, 0, 250)]
 
 
 def test_derived_ids_are_distinct_uuids_that_survive_a_rerun(spark):
     def derive(tasks):
-        ids = spark.range(500, numPartitions=tasks).selectExpr(identity.derived_uuid("raw", "id"))
+        ids = spark.range(500, numPartitions=tasks).select(identity.derived_uuid("raw", "id"))
         return [row[0] for row in ids.collect()]
 
     ids = derive(1)

@@ -1,6 +1,6 @@
 """Every job that has a DuckDB statement, on the smallest sample with odd rows mixed in."""
 
-import importlib
+import importlib.util
 import math
 
 import pyarrow as pa
@@ -22,11 +22,11 @@ ODD_LINES = {
 }
 
 
-def statement_of(name):
+def statement_of(job):
     """A job's statement is the constant of its name, in the ``_sql`` module beside its own."""
-    module = f"{JOBS[name].__module__}_sql"
+    module = f"{job.__module__}_sql"
     if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), name.upper(), None)
+        return getattr(importlib.import_module(module), job.__name__.upper(), None)
     return None
 
 
@@ -60,6 +60,11 @@ def odd_data(tmp_path_factory, tiny_data):
     return write_data_folder(tmp_path_factory.mktemp("odd"), tiny_data, **tables)
 
 
-@pytest.mark.parametrize("name", list(filter(statement_of, JOBS)))
-def test_a_job_agrees_with_its_statement(spark, odd_data, name):
-    assert_same_rows(JOBS[name](spark, odd_data).toArrow(), run_sql(statement_of(name), odd_data))
+@pytest.fixture(scope="module")
+def results(selected_jobs, start_job, odd_data):
+    return {job: start_job(job, odd_data) for job in selected_jobs}
+
+
+@pytest.mark.parametrize("job", list(filter(statement_of, JOBS.values())))
+def test_a_job_agrees_with_its_statement(results, odd_data, job):
+    assert_same_rows(results[job].result(), run_sql(statement_of(job), odd_data))

@@ -12,7 +12,7 @@ from cardsieve.models.registry import ModelFolder
 from cardsieve.plans import evaluation, features, ingest, shared_sql, streams, training
 from cardsieve.plans.features_sql import MINORITY_NEIGHBOURS
 from cardsieve.plans.ingest_sql import CSV_LOAD_TYPED, PARSE_EVENTS
-from cardsieve.schema import PREDICTOR_COLUMNS, PREDICTORS, column_of
+from cardsieve.schema import PREDICTORS, PREDICTOR_COLUMNS, column_of
 from tests import brute_force
 from tests.builders import labelled_sample, read_sample
 from tests.compare import run_sql
@@ -119,6 +119,11 @@ def test_the_training_set_is_prepared_from_train_rows_alone(spark, tiny_data):
     assert prepared[prepared.split == "train"].is_fraud.mean() == 0.5
 
 
+@pytest.fixture(scope="module")
+def trained(selected_jobs, start_job, small_data):
+    return {job: start_job(job, small_data) for job in selected_jobs}
+
+
 @pytest.mark.parametrize(
     ("job", "lowest_auc"),
     [
@@ -132,8 +137,8 @@ def test_the_training_set_is_prepared_from_train_rows_alone(spark, tiny_data):
         (training.train_booster_early_stop, 0.85),
     ],
 )
-def test_training_jobs_find_held_out_frauds(spark, small_data, job, lowest_auc):
-    predictions = job(spark, small_data).toPandas()
+def test_training_jobs_find_held_out_frauds(trained, small_data, job, lowest_auc):
+    predictions = trained[job].result().to_pandas()
     assert sorted(predictions.row_id) == sorted(labelled_sample(small_data).index)
     assert predictions.fraud_prob.between(0, 1).all()
     assert auc_of(predictions[predictions.split == "test"]) >= lowest_auc

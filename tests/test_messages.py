@@ -80,7 +80,8 @@ def test_a_further_feature_of_the_wrong_type_is_missing_but_no_fault(spark):
 def test_absent_keys_differ_from_unusable_ones(spark):
     payloads = [{"age": 3}, {}, {"memo": "null", "x": {"age": 1}}, {"age": None}, {"age": "3"}]
     sent = features_as_sent(message_frame(spark, payloads), ["age"])
-    assert json.dumps(values_of(sent, column_of("age"), "msg_id")) == "[3.0, null, null, NaN, NaN]"
+    ages = [age for [age] in values_of(sent, "sent", "msg_id")]
+    assert json.dumps(ages) == "[3.0, null, null, NaN, NaN]"
 
 
 def test_the_id_cannot_be_a_feature(spark):

@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from cardsieve.folders import Folder
 from cardsieve.models.registry import ModelFolder
 from cardsieve.models.scoring import (
     CustomModel,
@@ -19,7 +20,6 @@ from cardsieve.models.trees import node_table
 from cardsieve.operators.frames import local_frame
 from cardsieve.plans.scoring import score_with_first_deployed
 from cardsieve.schema import PREDICTORS, column_of
-from cardsieve.sources.folders import Folder
 from tests import brute_force
 from tests.builders import message_frame, planted_history, stump
 from tests.compare import rows_of, values_of

@@ -5,9 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from cardsieve import workspace
+from cardsieve.folders import Folder
 from cardsieve.operators.frames import local_frame
-from cardsieve.sources import workspace
-from cardsieve.sources.folders import Folder
 from cardsieve.sources.stores import AlertsFolder, Connector
 from cardsieve.sources.tables import Batch, BatchTable, TableSet, VersionedTable, write_table
 from cardsieve.sources.topics import FolderTopic, KafkaTopic

@@ -148,7 +148,7 @@ def test_a_running_scorer_switches_to_a_promoted_model(spark, folder, topic, sto
 def test_a_late_message_updates_its_window(spark, folder, topic):
     messages = topic.subscribe(folder / "start", None, "earliest")
     per_day = messages.groupBy(F.window("sent_at", "1 day").start.alias("day")).count()
-    table = MetricsTable(per_day, "day", folder / "metrics")
+    table = MetricsTable(per_day, folder / "metrics")
     for days_later in ("msg_id * 400", "0"):
         sent_at = F.expr(f"sent_at + make_dt_interval(int({days_later}))")
         topic.publish(message_frame(spark, [{}, {}]).withColumn("sent_at", sent_at))
