@@ -9,6 +9,7 @@ BROADCAST_ROWS = 200_000
 SALTS = 64
 
 _BUCKET_BITS = 6
+_MOST_BUCKETS = 2**_BUCKET_BITS + 1
 
 
 def lookup_join(
@@ -32,7 +33,9 @@ def lookup_join(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def attach_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+def attach_ranges(
+    messages: DataFrame, ranges: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """Add to each message the other columns of the offset range that holds it, else nulls.
 
     A range holds the offsets from ``start_offset`` up to but not including ``end_offset`` in its
@@ -41,16 +44,17 @@ def attach_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     The join is on partition and offset bucket, so a busy partition spreads over many tasks and a
     message meets only the ranges near it. Ranges are sorted into size classes, each with buckets
     64 times wider than the last: a range then covers at most 65 buckets and a bucket meets at
-    most 65 ranges. There is one join per class in use, usually one or two.
+    most 65 ranges. There is one join per class in use, usually one or two. A class with few
+    ranges is broadcast, so that a few very long ones cannot gather their messages in one task.
     """
     carried = ranges.drop("partition_id", "start_offset", "end_offset").columns
     start, end, offset = F.col("start_offset"), F.col("end_offset"), F.col("msg_offset")
     size_class = F.greatest(F.floor(F.log2(end - start) / _BUCKET_BITS), F.lit(1))
     sized = ranges.where(start < end).withColumn("shift", size_class * _BUCKET_BITS)
-    shifts = sorted(row.shift for row in sized.select("shift").distinct().collect())
+    range_counts = dict(sized.groupBy("shift").count().collect()) or {_BUCKET_BITS: 0}
 
     joined, matches = messages, []
-    for shift in shifts or [_BUCKET_BITS]:
+    for shift, count in sorted(range_counts.items()):
         matches.append(f"_range_{shift}")
         covered = F.sequence(F.shiftright(start, shift), F.shiftright(end - 1, shift))
         buckets = sized.where(F.col("shift") == shift).select(
@@ -60,6 +64,8 @@ def attach_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
             end,
             F.struct(*carried).alias(matches[-1]),
         )
+        if count * _MOST_BUCKETS <= broadcast_rows:
+            buckets = F.broadcast(buckets)
         holds = [
             F.col("partition_id") == F.col("_partition"),
             F.shiftright(offset, shift) == F.col("_bucket"),

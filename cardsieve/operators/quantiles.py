@@ -85,6 +85,7 @@ def order_statistics(
     The columns are all bigint or all double. Missing values are ignored.
     """
     values = melt(frame, columns).where(is_finite(F.col("value").cast("double")))
+    values = values.withColumn("copies", F.lit(1))
     histograms = _histograms(values, "slot", F.expr(_COARSE_BUCKET))
     found = [Ranked(sum(b.rows for b in histograms[slot])) for slot in range(len(columns))]
     searches = [
@@ -121,7 +122,7 @@ def sketched_quantiles(
 def _histograms(values: DataFrame, owner: str, *bucket: Column) -> dict[int, list[_Bucket]]:
     """The buckets of each owner in rising order. ``bucket`` must rise with the value."""
     counted = values.groupBy(owner, *bucket).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("copies").alias("rows")
     )
     histograms = defaultdict(list)
     columns = counted.select(owner, "low", "high", "rows").toArrow().to_pydict().values()
@@ -166,10 +167,15 @@ def _look_closer(
         rows,
         f"search int, slot int, lowest {kind}, highest {kind}, half_width double",
     )
-    inside = values.join(F.broadcast(wanted), "slot").where("value BETWEEN lowest AND highest")
+
+    def searched(values: DataFrame) -> DataFrame:
+        return values.join(F.broadcast(wanted), "slot").where("value BETWEEN lowest AND highest")
+
     if any(search.bucket.rows > buckets for search in searches):
-        inside = checkpoint(inside)
+        # More passes may follow. They get only the values in question, and a hot one only once.
+        distinct = searched(values).groupBy("slot", "value").agg(F.sum("copies").alias("copies"))
+        values = checkpoint(distinct)
     # Halving first keeps the differences of the largest values finite.
     part = F.floor(F.expr("try_divide(value / 2 - lowest / 2, half_width)") * buckets)
-    histograms = _histograms(inside, "search", part, F.expr("IF(half_width = 0, value, NULL)"))
-    return inside.select("slot", "value"), histograms
+    itself = F.expr("IF(half_width = 0, value, NULL)")
+    return values, _histograms(searched(values), "search", part, itself)

@@ -301,7 +301,8 @@ def continuous_retrain_and_swap(
     # Each delivery was one micro-batch of both streams.
     outcomes = stores.decisions().groupBy("batch_id")
     measures = [F.max("model").alias("scored_with"), F.sum("flagged").alias("alert_count")]
-    return watcher.checks.read().drop("run_id").join(outcomes.agg(*measures), "batch_id", "left")
+    checks = watcher.checks.read().drop("run_id")
+    return checks.join(outcomes.agg(*measures), "batch_id", "left").orderBy("batch_id")
 
 
 def _score_all(

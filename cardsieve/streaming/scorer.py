@@ -84,10 +84,10 @@ class StoreWriter:
 
     def _decide(self, scored: DataFrame, now: datetime) -> DataFrame:
         if self.rescale:
-            whole_batch = workspace.checkpoint(scored.selectExpr("*", "0 AS _batch"))
+            whole_batch = workspace.checkpoint(scored.withColumn("_batch", F.lit(0)))
             graded = rescale_per_batch(whole_batch, "score", "_batch")
         else:
-            graded = scored.selectExpr("*", "score AS fraud_prob")
+            graded = scored.withColumn("fraud_prob", F.col("score"))
         kept = scored.drop("score").columns
         return graded.select(*kept, *decision(self.threshold), fixed_time(now).alias("scored_at"))
 

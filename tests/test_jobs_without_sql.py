@@ -7,6 +7,7 @@ import uuid
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Row
 
 from cardsieve.models.registry import ModelFolder
 from cardsieve.plans import evaluation, features, ingest, shared_sql, streams, training
@@ -20,6 +21,25 @@ from tests.compare import run_sql
 COLUMNS = list(PREDICTOR_COLUMNS)
 
 
+def of_job(job):
+    """Gives a test the job's ``result`` on the small sample, as an Arrow table."""
+    return pytest.mark.parametrize("job", [job])
+
+
+@pytest.fixture(scope="module")
+def started(selected_jobs, start_job, small_data):
+    return {job: start_job(job, small_data) for job in selected_jobs}
+
+
+@pytest.fixture
+def result(started, job):
+    return started[job].result()
+
+
+def as_tuples(table):
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
 def assert_estimates(estimate, values, probability):
     values, last = np.sort(values), len(values) - 1
     low, high = math.floor((probability - 0.001) * last), math.ceil((probability + 0.001) * last)
@@ -30,9 +50,10 @@ def auc_of(rows, score="fraud_prob"):
     return brute_force.auc(rows.is_fraud, rows[score])
 
 
-def test_published_messages_carry_the_records(spark, tiny_data):
-    records = run_sql(CSV_LOAD_TYPED, tiny_data).sort_by("line_id").to_pylist()
-    sent = ingest.csv_publish_events(spark, tiny_data).orderBy("line_id").collect()
+@of_job(ingest.csv_publish_events)
+def test_published_messages_carry_the_records(result, small_data):
+    records = run_sql(CSV_LOAD_TYPED, small_data).sort_by("line_id").to_pylist()
+    sent = [Row(**row) for row in result.sort_by("line_id").to_pylist()]
     for record, message in zip(records, sent, strict=True):
         event = json.loads(message.payload)
         assert (message.key_count, message.amount) == (len(event), record["amount"])
@@ -44,9 +65,10 @@ def test_published_messages_carry_the_records(spark, tiny_data):
             assert record[column_of(name)] == (value if math.isfinite(value) else None)
 
 
-def test_every_raw_transaction_gets_an_id_and_a_time(spark, small_data):
+@of_job(ingest.assign_ids_and_times)
+def test_every_raw_transaction_gets_an_id_and_a_time(result, small_data):
     raw = read_sample(small_data, "raw_txns").to_pandas().drop_duplicates("raw_id")
-    filled = ingest.assign_ids_and_times(spark, small_data).toPandas()
+    filled = result.to_pandas()
     both = filled.merge(raw, on="raw_id", suffixes=("", "_raw"), validate="1:1")
     blank = both.transaction_id_raw.fillna("").str.strip(" ") == ""
     assert len(both) == len(raw) and both.event_time.notna().all()
@@ -56,8 +78,9 @@ def test_every_raw_transaction_gets_an_id_and_a_time(spark, small_data):
     assert (both.time_assigned == (both.event_time != both.event_time_raw)).all()
 
 
-def test_sketched_quartiles(spark, small_data):
-    scored = features.amount_outliers_approx(spark, small_data).toPandas()
+@of_job(features.amount_outliers_approx)
+def test_sketched_quartiles(result):
+    scored = result.to_pandas()
     [(q1, q3)] = set(zip(scored.q1, scored.q3))
     assert_estimates(q1, scored.amount, 0.25)
     assert_estimates(q3, scored.amount, 0.75)
@@ -66,21 +89,23 @@ def test_sketched_quartiles(spark, small_data):
     assert scored.raw_id.is_unique and (scored.is_outlier == (outside > 1.5)).all()
 
 
-def test_sketched_medians(spark, small_data):
+@of_job(features.feature_medians_approx)
+def test_sketched_medians(result, small_data):
     events = run_sql(PARSE_EVENTS, small_data).to_pandas()
-    medians = features.feature_medians_approx(spark, small_data).collect()
+    medians = as_tuples(result)
     assert len(medians) == len(PREDICTORS)
     for name, count, median in medians:
         assert count == events[column_of(name)].count()
         assert_estimates(median, events[column_of(name)].dropna(), 0.5)
 
 
-def test_sketched_latencies(spark, small_data):
+@of_job(streams.stream_latency_approx)
+def test_sketched_latencies(result, small_data):
     statement = f"""WITH {shared_sql.HELD}
         SELECT date_trunc('hour', committed_at) AS hour, epoch_us(committed_at - sent_at) / 1000 ms
         FROM held JOIN txn_messages USING (msg_id) WHERE committed_at >= sent_at"""
     hours = dict(list(run_sql(statement, small_data).to_pandas().groupby("hour").ms))
-    for hour, count, p95, p99, most in streams.stream_latency_approx(spark, small_data).collect():
+    for hour, count, p95, p99, most in as_tuples(result):
         delays = hours.pop(hour)
         assert (count, most) == (len(delays), delays.max())
         assert_estimates(p95, delays, 0.95)
@@ -88,29 +113,44 @@ def test_sketched_latencies(spark, small_data):
     assert not hours
 
 
-def test_daily_auc_is_close_to_the_exact_one(spark, tiny_data):
+@of_job(evaluation.roc_auc_daily_approx)
+def test_daily_auc_is_close_to_the_exact_one(result, small_data):
     scores = shared_sql.scores("s", "events", "boosted")
     statement = f"""WITH RECURSIVE {shared_sql.EVENTS}, {scores}
         SELECT sent_at::DATE AS sent_day, is_fraud, fraud_prob FROM s WHERE is_fraud IS NOT NULL"""
-    days = run_sql(statement, tiny_data).to_pandas().groupby("sent_day")
+    days = run_sql(statement, small_data).to_pandas().groupby("sent_day")
     exact = {day: auc_of(rows) if rows.is_fraud.nunique() == 2 else None for day, rows in days}
-    found = evaluation.roc_auc_daily_approx(spark, tiny_data).select("sent_day", "auc").collect()
+    found = as_tuples(result.select(["sent_day", "auc"]))
     assert dict(found) == pytest.approx(exact, abs=0.005)
 
 
-def test_approximate_neighbours_and_synthetic_rows_use_near_rows(spark, tiny_data):
-    exact = run_sql(MINORITY_NEIGHBOURS, tiny_data).to_pandas()
-    near = features.minority_neighbours_approx(spark, tiny_data).toPandas()
+@of_job(features.minority_neighbours_approx)
+def test_approximate_neighbours_are_nearly_as_close_as_the_exact_ones(result, small_data):
+    near, exact = result.to_pandas(), run_sql(MINORITY_NEIGHBOURS, small_data).to_pandas()
     assert len(near) == len(exact) and near.distance.sum() <= 1.05 * exact.distance.sum()
-    made = features.smote_oversample(spark, tiny_data).toPandas()
-    assert len(made) == np.ptp(labelled_sample(tiny_data).is_fraud.value_counts())
+
+
+@of_job(features.smote_oversample)
+def test_synthetic_rows_even_the_classes_and_come_from_near_rows(result, small_data):
+    made, exact = result.to_pandas(), run_sql(MINORITY_NEIGHBOURS, small_data).to_pandas()
+    assert len(made) == np.ptp(labelled_sample(small_data).is_fraud.value_counts())
     assert set(zip(made.base_id, made.neighbour_id)) <= set(zip(exact.row_id, exact.neighbour_id))
 
 
-def test_the_training_set_is_prepared_from_train_rows_alone(spark, tiny_data):
-    prepared = features.prepare_training_set(spark, tiny_data).toPandas()
+@pytest.mark.parametrize(
+    ("job", "percent"), [(features.split_stratified, 30), (features.split_three_way, 20)]
+)
+def test_splits_hold_out_the_same_share_of_each_class(result, small_data, percent):
+    sizes, split = labelled_sample(small_data).is_fraud.value_counts(), result.to_pandas()
+    held_out = split[split.split == "test"].is_fraud.value_counts()
+    assert dict(held_out) == dict(np.ceil(sizes * percent / 100))
+
+
+@of_job(features.prepare_training_set)
+def test_the_training_set_is_prepared_from_train_rows_alone(result, small_data):
+    prepared = result.to_pandas()
     given = prepared[prepared.origin == "given"].set_index("row_id").sort_index()
-    sample = labelled_sample(tiny_data).sort_index()[COLUMNS]
+    sample = labelled_sample(small_data).sort_index()[COLUMNS]
     is_train = (given.split == "train").to_numpy()
     filled = sample.fillna(sample[is_train].median())
     standardised = (filled - filled[is_train].mean()) / filled[is_train].std(ddof=0)
@@ -119,9 +159,16 @@ def test_the_training_set_is_prepared_from_train_rows_alone(spark, tiny_data):
     assert prepared[prepared.split == "train"].is_fraud.mean() == 0.5
 
 
-@pytest.fixture(scope="module")
-def trained(selected_jobs, start_job, small_data):
-    return {job: start_job(job, small_data) for job in selected_jobs}
+@of_job(streams.continuous_retrain_and_swap)
+def test_each_delivery_is_scored_by_the_model_that_the_last_one_left(result, small_data):
+    checks = result.to_pandas()
+    assert checks.event_count.sum() == len(run_sql(PARSE_EVENTS, small_data))
+    assert checks.retrained.any() and not checks.retrained[0]
+    pd.testing.assert_series_equal(
+        checks.model_version, checks.retrained.cumsum() + 1, check_names=False
+    )
+    before = checks.model_version.shift(fill_value=1)
+    assert list(checks.scored_with) == [f"forest@{version}" for version in before]
 
 
 @pytest.mark.parametrize(
@@ -137,22 +184,24 @@ def trained(selected_jobs, start_job, small_data):
         (training.train_booster_early_stop, 0.85),
     ],
 )
-def test_training_jobs_find_held_out_frauds(trained, small_data, job, lowest_auc):
-    predictions = trained[job].result().to_pandas()
+def test_training_jobs_find_held_out_frauds(result, small_data, lowest_auc):
+    predictions = result.to_pandas()
     assert sorted(predictions.row_id) == sorted(labelled_sample(small_data).index)
     assert predictions.fraud_prob.between(0, 1).all()
     assert auc_of(predictions[predictions.split == "test"]) >= lowest_auc
 
 
-def test_the_boosting_curve_rises(spark, small_data):
-    curve = training.boosting_curve(spark, small_data).toPandas().set_index("round_no")
+@of_job(training.boosting_curve)
+def test_the_boosting_curve_rises(result):
+    curve = result.to_pandas().set_index("round_no")
     assert list(curve.index) == [1, *range(50, 1001, 50)]
     assert curve.reached.is_monotonic_decreasing
     for aucs in (curve.train_auc, curve.valid_auc):
         assert (aucs.notna() == curve.reached).all() and aucs[50] > aucs[1]
 
 
-def test_logistic_coefficients_match_newtons_method(spark, small_data):
+@of_job(training.logistic_coefficients)
+def test_logistic_coefficients_match_newtons_method(result, small_data):
     sample = labelled_sample(small_data)
     labels, filled = sample.is_fraud.to_numpy(), sample[COLUMNS].fillna(sample[COLUMNS].median())
     inputs = ((filled - filled.mean()) / filled.std(ddof=0)).assign(intercept=1.0).to_numpy()
@@ -163,12 +212,13 @@ def test_logistic_coefficients_match_newtons_method(spark, small_data):
         curvature = inputs.T * (weights * chance * (1 - chance)) @ inputs + np.diag(penalised)
         slope = inputs.T @ (weights * (chance - labels)) + penalised * best
         best -= np.linalg.solve(curvature, slope) / 2
-    found = dict(training.logistic_coefficients(spark, small_data).collect())
+    found = dict(as_tuples(result))
     assert found == pytest.approx(dict(zip([*PREDICTORS, "intercept"], best)), abs=0.01)
 
 
-def test_a_reloaded_forest_scores_as_the_original(spark, tiny_data):
-    scored = training.model_save_and_reload(spark, tiny_data).toPandas()
+@of_job(training.model_save_and_reload)
+def test_a_reloaded_forest_scores_as_the_original(result):
+    scored = result.to_pandas()
     np.testing.assert_allclose(scored.prob_reloaded, scored.prob_fitted, rtol=0, atol=1e-12)
     np.testing.assert_array_equal(scored.prob_bare, scored.prob_fitted.where(scored.is_complete))
     assert not scored.is_complete.all()
@@ -184,14 +234,16 @@ def test_a_candidate_is_promoted_only_if_it_wins(spark, tiny_data, folder):
     assert ModelFolder(folder).current_version("forest") == (2 if wins else 1)
 
 
-def test_a_fresh_forest_scores_the_stream(spark, small_data):
-    scored = streams.train_deploy_and_score(spark, small_data).toPandas()
+@of_job(streams.train_deploy_and_score)
+def test_a_fresh_forest_scores_the_stream(result, small_data):
+    scored = result.to_pandas()
     assert sorted(scored.msg_id) == sorted(run_sql(PARSE_EVENTS, small_data)["msg_id"].to_pylist())
     assert auc_of(scored) >= 0.9
 
 
-def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, small_data):
-    delivered = streams.stream_bounded_batches(spark, small_data).toPandas()
+@of_job(streams.stream_bounded_batches)
+def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(result, small_data):
+    delivered = result.to_pandas()
     sizes = delivered.batch_no.value_counts().sort_index()
     assert delivered.msg_id.is_unique
     assert len(delivered) == len(read_sample(small_data, "txn_messages"))
@@ -200,18 +252,8 @@ def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, small_da
     assert in_order.is_monotonic_increasing.all()
 
 
-def test_the_progress_log_accounts_for_every_message(spark, tiny_data):
-    log = streams.stream_progress_log(spark, tiny_data).toPandas()
+@of_job(streams.stream_progress_log)
+def test_the_progress_log_accounts_for_every_message(result, small_data):
+    log = result.to_pandas()
     assert log.batch_id.is_unique and (log.duration_ms >= log.write_ms).all()
-    assert log.input_rows.sum() == len(read_sample(tiny_data, "txn_messages"))
-
-
-def test_each_delivery_is_scored_by_the_model_that_the_last_one_left(spark, small_data):
-    checks = streams.continuous_retrain_and_swap(spark, small_data).orderBy("batch_id").toPandas()
-    assert checks.event_count.sum() == len(run_sql(PARSE_EVENTS, small_data))
-    assert checks.retrained.any() and not checks.retrained[0]
-    pd.testing.assert_series_equal(
-        checks.model_version, checks.retrained.cumsum() + 1, check_names=False
-    )
-    before = checks.model_version.shift(fill_value=1)
-    assert list(checks.scored_with) == [f"forest@{version}" for version in before]
+    assert log.input_rows.sum() == len(read_sample(small_data, "txn_messages"))

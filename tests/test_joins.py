@@ -24,7 +24,8 @@ def test_a_lookup_join_equals_a_plain_join(spark, how, broadcast_rows):
         [(0, 0, 2, 1), (0, 4999, 2**61, 2), (1, 9, 3, 3)],
     ],
 )
-def test_a_message_gets_the_range_that_holds_it(spark, ranges):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_message_gets_the_range_that_holds_it(spark, ranges, broadcast_rows):
     offsets = (-6, -5, 0, 1, 63, 64, 65, 66, 4999, 5000, 2**40, 2**61)
     places = [(partition, offset) for partition in range(3) for offset in offsets]
 
@@ -33,5 +34,5 @@ def test_a_message_gets_the_range_that_holds_it(spark, ranges):
         return next((batch for start, end, batch in own if start <= offset < end), None)
 
     messages = local_frame(spark, places, "partition_id bigint, msg_offset bigint")
-    attached = attach_ranges(messages, local_frame(spark, ranges, RANGES))
+    attached = attach_ranges(messages, local_frame(spark, ranges, RANGES), broadcast_rows)
     assert rows_of(attached) == [(*place, holder(*place)) for place in places]

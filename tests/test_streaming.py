@@ -18,7 +18,7 @@ from cardsieve.sources.stores import Connector, DecisionStores
 from cardsieve.sources.tables import Batch
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming import sender
-from cardsieve.streaming.monitors import MetricsTable
+from cardsieve.streaming.monitors import MetricsTable, read_metrics
 from cardsieve.streaming.queries import running, wait_until_idle
 from cardsieve.streaming.retraining import DriftWatcher
 from cardsieve.streaming.scorer import (
@@ -153,7 +153,7 @@ def test_a_late_message_updates_its_window(spark, folder, topic):
         sent_at = F.expr(f"sent_at + make_dt_interval(int({days_later}))")
         topic.publish(message_frame(spark, [{}, {}]).withColumn("sent_at", sent_at))
         table.catch_up()
-    assert values_of(table.read(), "count", "day") == [3, 1]
+    assert values_of(read_metrics(table.folder), "count", "day") == [3, 1]
 
 
 def test_one_lasting_shift_causes_one_retraining(spark, folder, models):
