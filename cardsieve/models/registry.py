@@ -39,9 +39,16 @@ class ModelFolder:
         version = self.current_version(name) if version is None else version
         found = _read_models(self.location(name, version), [name])
         if not found:
-            raise FileNotFoundError(f"no model {name!r} in {self.folder}; train and save it first")
+            raise self._not_found(name)
         return found[name]
 
+    def require(self, names: Sequence[str]) -> list[SavedModel]:
+        """The current versions of several models, read together."""
+        models = self.load_all(names)
+        if missing := set(names) - {model.name for model in models}:
+            raise self._not_found(min(missing))
+        return models
+
     def load_all(self, names: Sequence[str] | None = None) -> list[SavedModel]:
         """The current version of those of the models that exist, in order; by default all."""
         models = _read_models(self.folder, names)
@@ -92,6 +99,9 @@ class ModelFolder:
     def location(self, name: str, version: int) -> Folder:
         return self.folder / "versions" / name / version if version else self.folder
 
+    def _not_found(self, name: str) -> FileNotFoundError:
+        return FileNotFoundError(f"no model {name!r} in {self.folder}; train and save it first")
+
 
 def write_model(model: SavedModel, folder: Folder) -> None:
     spark = folder.spark

@@ -5,6 +5,7 @@ the models here are defined on exact medians and the population deviation.
 """
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -49,7 +50,12 @@ class FeatureStatistics(NamedTuple):
 
     def prepared(self) -> Column:
         value = filled(column_of(self.name), self.fill)
-        return value if self.mean is None else (value - self.center) / self.spread
+        if self.mean is None:
+            return value
+        if math.isinf(sys.float_info.max + abs(self.center)):
+            # Subtracting first, which is more accurate, could overflow here.
+            return value / self.spread - self.center / self.spread
+        return (value - self.center) / self.spread
 
 
 @dataclass(frozen=True)

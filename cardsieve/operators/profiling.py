@@ -55,7 +55,7 @@ def rank_by_correlation(labelled: DataFrame, names: Sequence[str] = PREDICTORS)
     """
     varies = (F.min("value") < F.max("value")) & (F.min("is_fraud") < F.max("is_fraud"))
     spreads = F.stddev_pop("value") * F.stddev_pop("is_fraud")
-    pearson = F.try_divide(F.covar_pop("value", "is_fraud"), spreads)
+    pearson = finite(F.try_divide(F.covar_pop("value", "is_fraud"), spreads))
     per_slot = (
         melt(labelled, columns_of(names), keep=["is_fraud"])
         .where(is_finite("value"))

@@ -47,7 +47,7 @@ def score_events(messages: DataFrame, **models: Model) -> DataFrame:
 def scored_events(spark: SparkSession, data_dir: str, **names: str) -> DataFrame:
     """All events, with one score column per keyword, from the saved model that it names."""
     models = model_folder(spark, data_dir)
-    loaded = {column: models.load(name) for column, name in names.items()}
+    loaded = dict(zip(names, models.require(list(names.values()))))
     return score_events(read_table(spark, data_dir, "txn_messages"), **loaded)
 
 

@@ -12,7 +12,7 @@ is *rejected* for the first of these reasons that applies, and a *record* otherw
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.folders import Folder
@@ -20,7 +20,6 @@ from cardsieve.functions.columns import let, without_last_byte
 from cardsieve.functions.numbers import cleaned, finite, label
 from cardsieve.operators.frames import compute_once
 from cardsieve.operators.joins import lookup_join
-from cardsieve.operators.ranking import running_totals
 from cardsieve.schema import FIELDS, FIELD_COLUMNS, FIELD_SCHEMA, ID_KEY, INDEX_HEADER, column_of
 from cardsieve.sources.tables import Batch, TableSet
 from cardsieve.workspace import checkpoint
@@ -29,6 +28,7 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no")
 PART_LINES = 100_000
 
 _REJECTION = ("reason", "expected_cells", "found_cells", "bad_field")
+_REJECTION_SCHEMA = "reason string, expected_cells int, found_cells int, bad_field string"
 _LINE = "line_id bigint, file_name string, line_no bigint"
 _NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|-?inf)?+"
 _NUMBERS = rf"\A{_NUMBER}(?:,{_NUMBER})*+\z"
@@ -82,17 +82,12 @@ def rejected_of(parsed_lines: DataFrame) -> DataFrame:
 class ExportTables(TableSet):
     """Where loaded exports go: every line is in ``records``, ``rejected`` or ``headers``."""
 
-    REJECTED = (
-        f"{_LINE}, reason string, expected_cells int, found_cells int, bad_field string,"
-        " line_text string"
-    )
-
     def __init__(self, folder: Folder):
         super().__init__(
             folder,
             {
                 "records": f"{_LINE}, {ID_KEY} string, {FIELD_SCHEMA}",
-                "rejected": self.REJECTED,
+                "rejected": f"{_LINE}, {_REJECTION_SCHEMA}, line_text string",
                 "headers": f"{_LINE}, line_text string",
             },
         )
@@ -143,14 +138,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
             "line_text",
         )
     )
-    blocks = (
-        lines.groupBy("block")
-        .agg(F.count("*").alias("size"), F.max("line_id").alias("last_id"))
-        .select("*", "block.*")
-    )
-    shifts = running_totals(blocks, ["file_name"], "block_start", ["size"]).selectExpr(
-        "block", "size_running - last_id AS shift"
-    )
+    # The window sees one row per block.
+    so_far = F.sum(F.count("*")).over(Window.partitionBy("block.file_name").orderBy("block"))
+    shifts = lines.groupBy("block").agg((so_far - F.max("line_id")).alias("shift"))
     return lookup_join(lines, shifts, "block", "line_id").selectExpr(
         "line_id", "block.file_name", "line_id + shift AS line_no", "line_text"
     )

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from cardsieve.folders import Folder
 from cardsieve.models.artifacts import deploy_fitted
 from cardsieve.models.registry import ModelFolder
+from cardsieve.models.selection import history_with_traffic
 from cardsieve.models.training import PLAIN_FOREST, Recipe, Trainer
 from cardsieve.operators.drift import BINS, FeatureBaseline
 from cardsieve.operators.frames import local_frame
-from cardsieve.schema import FIELD_COLUMNS, FIELD_SCHEMA, PREDICTORS, PREDICTOR_COLUMNS
+from cardsieve.schema import FIELD_COLUMNS, FIELD_SCHEMA, PREDICTORS
 from cardsieve.sources.messages import events_of
 from cardsieve.sources.tables import Batch, BatchTable
 
@@ -34,13 +35,6 @@ _CHECK = (
 )
 
 
-def history_with_traffic(labelled_history: DataFrame, events: DataFrame) -> DataFrame:
-    """Labelled history and labelled events as one training table with a unique ``row_id``."""
-    columns = [*PREDICTOR_COLUMNS, "is_fraud"]
-    recent = events.where("is_fraud IS NOT NULL").selectExpr("shiftleft(msg_id, 1) + 1", *columns)
-    return labelled_history.selectExpr("shiftleft(row_id, 1) AS row_id", *columns).union(recent)
-
-
 class DriftWatcher:
     """Handles micro-batches of messages; pass it to ``start_stream``.
 

@@ -64,6 +64,12 @@ def test_standardising_copes_with_huge_and_constant_features(spark):
     assert Preprocessor.from_frame(fitted.to_frame(spark)) == fitted
 
 
+def test_standardising_does_not_overflow(spark):
+    rows = local_frame(spark, [[1.7e308]] * 3 + [[-1.7e308]], "v1 double")
+    scaled = Preprocessor.fit(rows, ["V1"], standardise=True).apply(rows)
+    assert values_of(scaled, "v1") == pytest.approx([-(3**0.5), *[3**-0.5] * 3])
+
+
 def test_features_without_a_correlation_rank_last(spark):
     rows = [(0.1, 1.0, 3.0, 0), (0.1, 2.0, 2.0, 0), (0.1, math.nan, 1.0, 1)]
     ranked = rank_by_correlation(local_frame(spark, rows, f"{THREE}, is_fraud int"), NAMES)

@@ -10,7 +10,7 @@ from cardsieve.folders import Folder
 from cardsieve.operators.frames import local_frame
 from cardsieve.sources.stores import AlertsFolder, Connector
 from cardsieve.sources.tables import Batch, BatchTable, TableSet, VersionedTable, write_table
-from cardsieve.sources.topics import FolderTopic, KafkaTopic
+from cardsieve.sources.topics import FolderTopic, KafkaTopic, stream_table
 from cardsieve.streaming.queries import run_stream
 from tests.builders import NOON, message_frame
 from tests.compare import rows_of, values_of
@@ -104,6 +104,16 @@ def test_only_the_first_start_skips_the_backlog(spark, folder):
     assert consume(topic, folder) == [(0, 1)]
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_streamed_whole_in_several_batches(spark, folder, files):
+    messages = message_frame(spark, ["{}"] * 30).coalesce(1).repartition(files)
+    write_table(messages, folder / "txn_messages.parquet")
+    seen = BatchTable(folder / "seen", "msg_id bigint")
+    run_stream(stream_table(spark, folder.path, "txn_messages", 3), seen.append, folder / "log")
+    assert values_of(seen.read(), "msg_id") == list(range(30))
+    assert set(values_of(seen.read(), "batch_id")) == {0, 1, 2}
+
+
 def test_a_batch_cannot_be_smaller_than_a_file(folder):
     with pytest.raises(ValueError, match="whole file"):
         FolderTopic(folder, file_rows=100).subscribe(folder / "checkpoint", batch_size=10)

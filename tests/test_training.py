@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -57,7 +58,7 @@ def test_rows_of_one_class_give_models_that_raise_no_alert(spark):
 
 
 def test_loading_from_an_empty_folder_says_what_to_do(models):
-    for load in (models.load, lambda name: load_bare(models, name)):
+    for load in (models.load, lambda name: models.require([name]), partial(load_bare, models)):
         with pytest.raises(FileNotFoundError, match="train and save"):
             load("forest")
 
