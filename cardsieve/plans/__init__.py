@@ -1,6 +1,6 @@
 """Ready-made jobs over a data folder.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. A job that writes also takes
-``out_dir``, which defaults to a new folder under ``spark.checkpoint.dir``. Beside each module, a
-``_sql`` module states the same results in plain DuckDB SQL, which the tests compare them with.
+Each takes ``(spark, data_dir)`` and returns a DataFrame. A job that writes does so below
+``out_dir``, which defaults to a new folder under ``spark.checkpoint.dir``. Where SQL can state a
+job's result, the ``_sql`` module beside it does so for DuckDB, and the tests compare the two.
 """

@@ -14,7 +14,7 @@ from cardsieve.operators.frames import local_frame, melt, name_slots
 from cardsieve.plans import inputs
 from cardsieve.sources.messages import events_of
 from cardsieve.sources.tables import read_table
-from cardsieve.workspace import output_folder
+from cardsieve.workspace import output_table
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def classification_report(
     report = metrics.class_report(confusion)
     rows = report.collect()
     text = local_frame(spark, [[metrics.report_text(rows)]], "value string")
-    text.write.text(output_folder(spark, out_dir, "report").path)
+    text.write.text(output_table(spark, out_dir, "report").path)
     return local_frame(spark, rows, report.schema.toDDL())
 
 

@@ -16,7 +16,7 @@ from cardsieve.plans import inputs
 from cardsieve.schema import COMPONENTS, ENGINEERED, PREDICTOR_COLUMNS, columns_of
 from cardsieve.sources.messages import events_of
 from cardsieve.sources.tables import TableSet, read_table, write_table
-from cardsieve.workspace import checkpoint, output_folder
+from cardsieve.workspace import checkpoint, output_folder, output_table
 
 SELECTED_FEATURES = 10
 
@@ -36,7 +36,7 @@ def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None =
         .select("raw_id", "transaction_id", "event_time", *numbers)
         .withColumns(engineered(q1, q3))
     )
-    written = write_table(table, output_folder(spark, out_dir, "engineered"))
+    written = write_table(table, output_table(spark, out_dir, "engineered"))
     return written.select("raw_id", "amount", *columns_of(ENGINEERED))
 
 
@@ -63,7 +63,7 @@ def clean_training_table(
         output_folder(spark, out_dir, "training"), {"training": schema, "unlabelled": schema}
     )
     route = "IF(is_fraud IS NULL, 'unlabelled', 'training') AS destination"
-    tables.append(inputs.history(spark, data_dir).selectExpr("*", route))
+    tables.fill(inputs.history(spark, data_dir).selectExpr("*", route))
     return tables.read("training").drop("run_id", "batch_id")
 
 
@@ -114,7 +114,7 @@ def preprocess_new_events(
     """Fit filling and scaling on the history, save them, and apply the saved copy to all events."""
     fitted = Preprocessor.fit(inputs.labelled_history(spark, data_dir), standardise=True)
     saved = write_table(
-        fitted.to_frame(spark).coalesce(1), output_folder(spark, out_dir, "statistics")
+        fitted.to_frame(spark).coalesce(1), output_table(spark, out_dir, "statistics")
     )
     events = events_of(read_table(spark, data_dir, "txn_messages"), clean=False)
     return Preprocessor.from_frame(saved).apply(events.select("msg_id", *PREDICTOR_COLUMNS))

@@ -19,7 +19,7 @@ from cardsieve.sources.tables import BatchTable, read_table, write_table
 from cardsieve.sources.topics import FolderTopic, stream_table
 from cardsieve.streaming import sender
 from cardsieve.streaming.ingest import load_report, start_export_ingest, start_validator
-from cardsieve.workspace import output_folder
+from cardsieve.workspace import output_folder, output_table
 
 
 def csv_load_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def csv_load_typed(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def csv_rejected_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The CSV lines that cannot be loaded, and why. The written table also keeps their text."""
     rejected = exports.rejected_of(exports.parse_lines(read_table(spark, data_dir, "csv_lines")))
-    return write_table(rejected, output_folder(spark, out_dir, "rejected")).drop("line_text")
+    return write_table(rejected, output_table(spark, out_dir, "rejected")).drop("line_text")
 
 
 def csv_stream_ingest(
@@ -66,7 +66,7 @@ def history_csv_export_import(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Export the training table as CSV with header and index, and scan it back without loss."""
-    out = output_folder(spark, out_dir, "history-csv")
+    out = output_table(spark, out_dir, "history-csv")
     exports.write_history_csv(read_table(spark, data_dir, "txn_history"), out)
     return exports.read_history_csv(out)
 
@@ -116,7 +116,7 @@ def parse_events(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     events = inputs.events(spark, data_dir).select(
         "msg_id", "sent_at", "transaction_id", *FIELD_COLUMNS
     )
-    return write_table(events, output_folder(spark, out_dir, "events"))
+    return write_table(events, output_table(spark, out_dir, "events"))
 
 
 def dead_letter_messages(

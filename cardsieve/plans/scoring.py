@@ -15,7 +15,7 @@ from cardsieve.operators import metrics
 from cardsieve.plans import inputs
 from cardsieve.sources.messages import events_of, features_as_sent
 from cardsieve.sources.tables import read_table, write_table
-from cardsieve.workspace import new_folder, output_folder
+from cardsieve.workspace import new_folder, output_folder, output_table
 
 
 def score_history_batch(
@@ -28,7 +28,7 @@ def score_history_batch(
     forest = inputs.model_folder(spark, data_dir).load("forest")
     scored = with_scores(read_table(spark, data_dir, "txn_history"), fraud_prob=forest)
     table = scored.select("row_id", *decision(), fixed_time(scored_at).alias("scored_at"))
-    return write_table(table, output_folder(spark, out_dir, "scored"))
+    return write_table(table, output_table(spark, out_dir, "scored"))
 
 
 def score_with_first_deployed(messages: DataFrame, models: ModelFolder) -> DataFrame:

@@ -109,7 +109,7 @@ def store_change_threshold(
     stores = TableSet(output_folder(spark, out_dir, "stores"), {"alerts": schema, "clean": schema})
     new_store = decisions.store(threshold=threshold)
     changes = {"moved": F.col("store") != new_store, "store": new_store, "destination": new_store}
-    stores.append(inputs.documents(spark, data_dir).withColumns(changes))
+    stores.fill(inputs.documents(spark, data_dir).withColumns(changes))
     return stores.read("alerts").union(stores.read("clean")).drop("run_id", "batch_id")
 
 

@@ -93,7 +93,7 @@ class ExportTables(TableSet):
         )
 
     def load(self, lines: DataFrame, batch: Batch | None = None) -> "ExportTables":
-        """Append the lines of whole files. Missing numbers are stored as null."""
+        """Store the lines of whole files, as a further batch or else as the only one."""
         routed = parse_lines(lines).selectExpr(
             """CASE line_kind WHEN 'record' THEN 'records' WHEN 'header' THEN 'headers'
                               ELSE 'rejected' END AS destination""",
@@ -103,7 +103,10 @@ class ExportTables(TableSet):
             ID_KEY,
             *FIELD_COLUMNS,
         )
-        self.append(routed, batch)
+        if batch:
+            self.append(routed, batch)
+        else:
+            self.fill(routed)
         return self
 
 

@@ -67,10 +67,6 @@ class Batch(NamedTuple):
     run_id: str
     batch_id: int = 0
 
-    @classmethod
-    def of_new_run(cls) -> "Batch":
-        return cls(str(uuid.uuid4()))
-
     @property
     def path(self) -> str:
         return f"run_id={self.run_id}/batch_id={self.batch_id}"
@@ -110,14 +106,19 @@ class TableSet:
         self.folder = folder
         self.tables = {name: BatchTable(folder / name, schema) for name, schema in schemas.items()}
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+    def fill(self, rows: DataFrame) -> None:
+        """Write the tables' only batch. Fails if one has rows, which a rerun would double."""
+        if any(table.folder.names() for table in self.tables.values()):
+            raise FileExistsError(f"the tables in {self.folder} are not empty")
+        self.append(rows, Batch(str(uuid.uuid4())))
+
+    def append(self, rows: DataFrame, batch: Batch) -> bool:
         """Add a batch; returns False, and adds nothing, if it was written before.
 
         One rename decides the content of all tables. If a run dies while it hands the parts to
         their tables, the next attempt hands over the rest of that same content, so a row cannot
         land in two tables even if the second attempt would have routed it differently.
         """
-        batch = batch or Batch.of_new_run()
         decided = self.folder / "_batches" / batch.path
         is_new = _write_once(rows, decided, "destination")
         for part in decided.names():

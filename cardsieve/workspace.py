@@ -35,6 +35,11 @@ def output_folder(spark: SparkSession, path: str | None, purpose: str) -> Folder
     return Folder(spark, path) if path else new_folder(spark, purpose)
 
 
+def output_table(spark: SparkSession, path: str | None, name: str) -> Folder:
+    """Where a job with a single output writes it: under its name in the job's folder."""
+    return output_folder(spark, path, name) / name
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the frame once and cut its lineage, keeping its partitions and their order."""
     shared_folder(frame.sparkSession)

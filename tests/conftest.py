@@ -13,9 +13,9 @@ from cardsieve.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving, since no result may depend on the zone."""
+    """A session that retries tasks, in a zone with daylight saving; neither may affect results."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "4g",
             # Tiny jobs end before the optimising compiler could repay its time.

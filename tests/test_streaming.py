@@ -3,11 +3,13 @@
 import json
 import logging
 import math
+import os
 import time
 from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -115,6 +117,24 @@ def test_a_model_that_gives_no_score_stops_the_stream(spark, topic, drain):
         drain(CustomModel(Clueless()))
 
 
+def test_a_task_that_dies_halfway_leaves_no_second_copy(spark, topic, stores, drain):
+    class DiesOnItsSecondBlock:
+        feature_names = ("V1",)
+        blocks = 0
+
+        def predict_proba(self, block):
+            self.blocks += 1
+            attempt = TaskContext.get().attemptNumber()
+            if attempt == 0 and self.blocks == 2:
+                os._exit(1)
+            return np.full(len(block), float(attempt))
+
+    many = message_frame(spark, [FRAUD] * 15_000).coalesce(1)
+    topic.publish(many)
+    drain(CustomModel(DiesOnItsSecondBlock()))
+    assert rows_of(stores.decisions(), "msg_id", "store") == [(n, "alerts") for n in range(15_000)]
+
+
 def test_each_batch_is_logged_with_the_counts_since_midnight(spark, stores, caplog):
     clock = iter([NOON, NOON, NOON, NOON + timedelta(hours=12)])
     write = StoreWriter(stores, clock=clock.__next__)
