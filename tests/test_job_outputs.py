@@ -43,7 +43,7 @@ def test_each_logged_batch_gets_a_line_with_four_decimals(spark, tiny_data, fold
 
 def test_the_class_report_is_also_written_as_text(spark, tiny_data, folder):
     report = evaluation.classification_report(spark, tiny_data, folder.path)
-    text = spark.read.text(folder.path, wholetext=True).first().value
+    text = spark.read.text((folder / "report").path, wholetext=True).first().value
     assert all(f"{f1:.4f}" in text for (f1,) in rows_of(report, "f1"))
 
 
