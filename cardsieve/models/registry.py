@@ -31,6 +31,8 @@ _TABLES = ("saved_models", "model_features", "model_nodes")
 
 
 class ModelFolder:
+    """Saves models as numbered versions, and knows which version of each is current."""
+
     def __init__(self, folder: Folder):
         self.folder = folder
 

@@ -27,6 +27,8 @@ _HEADROOM = 2.0**128
 
 
 class Model(Protocol):
+    """What scoring needs of a saved model, an ensemble or a custom model."""
+
     name: str
     feature_names: Sequence[str]
     gives_probability: bool

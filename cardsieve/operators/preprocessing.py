@@ -60,6 +60,8 @@ class FeatureStatistics(NamedTuple):
 
 @dataclass(frozen=True)
 class Preprocessor:
+    """Fills, and perhaps standardises, features with the statistics of some training rows."""
+
     features: tuple[FeatureStatistics, ...]
 
     @classmethod

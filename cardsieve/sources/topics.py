@@ -32,6 +32,8 @@ _ROWS_PER_TASK = 2_500
 
 
 class Topic(Protocol):
+    """What the sender and the subscribing streams need of a topic."""
+
     def publish(self, messages: DataFrame) -> None:
         """Append messages to the topic."""
 
