@@ -18,6 +18,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
 
 
+def spare_name(purpose: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    name = f"_{purpose}"
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def compute_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column so that it is evaluated once per row.
 

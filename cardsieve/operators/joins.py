@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.operators.frames import spare_name
 from cardsieve.workspace import checkpoint
 
 BROADCAST_ROWS = 200_000
-SALTS = 64
+ROWS_PER_SALT = 100_000
 
 _BUCKET_BITS = 6
 _MOST_BUCKETS = 2**_BUCKET_BITS + 1
@@ -19,18 +20,43 @@ def lookup_join(
     spread_by: str,
     how: str = "inner",
     broadcast_rows: int = BROADCAST_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join rows to a narrow table with one row per key; ``how`` is inner, left, semi or anti.
 
-    The lookup is counted, and broadcast only if it is small. Otherwise each key's rows are
-    spread over ``SALTS`` tasks by the column ``spread_by``, which should vary within a key.
+    The lookup is counted, and broadcast only if it is small. Otherwise both sides are shuffled,
+    with the hot keys spread by the column ``spread_by``, which should vary within a key.
     """
     lookup = checkpoint(lookup)
     if lookup.count() <= broadcast_rows:
         return rows.join(F.broadcast(lookup), key, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    salt = spare_name("salt", rows, lookup)
+    salted, copies = salt_hot_keys(rows, lookup, key, spread_by, salt, rows_per_salt)
+    return salted.join(copies, [key, salt], how).drop(salt)
+
+
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, salt: str, rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join with a further key, ``salt``, that splits the keys with many rows.
+
+    A key gets one salt per ``rows_per_salt`` of its rows, and its lookup row is copied for each;
+    an ordinary key has the single salt 0. The hot keys are broadcast, so in a very large table
+    a salt takes enough rows to leave at most ``BROADCAST_ROWS`` of them.
+    """
+    sizes = checkpoint(rows.groupBy(key).count().where(F.col("count") > rows_per_salt))
+    hot_rows = sizes.agg(F.sum("count")).first()[0] or 0
+    rows_per_salt = max(rows_per_salt, hot_rows // BROADCAST_ROWS)
+    hot = F.broadcast(
+        sizes.where(F.col("count") > rows_per_salt).select(
+            key, F.ceil(F.col("count") / rows_per_salt).alias(salt)
+        )
+    )
+    salts = F.coalesce(salt, F.lit(1))
+    return (
+        rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), salts)),
+        lookup.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def attach_ranges(

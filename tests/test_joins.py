@@ -1,7 +1,7 @@
 import pytest
 
 from cardsieve.operators.frames import local_frame
-from cardsieve.operators.joins import attach_ranges, lookup_join
+from cardsieve.operators.joins import attach_ranges, lookup_join, salt_hot_keys
 from tests.compare import rows_of
 
 RANGES = "partition_id bigint, start_offset bigint, end_offset bigint, batch_id bigint"
@@ -12,10 +12,25 @@ RANGES = "partition_id bigint, start_offset bigint, end_offset bigint, batch_id
 def test_a_lookup_join_equals_a_plain_join(spark, how, broadcast_rows):
     rows = spark.range(300).selectExpr("id", "IF(id < 200, 1, nullif(id % 7, 0)) AS key")
     lookup = spark.range(4).selectExpr("id AS key", "id * 10 AS value")
-    joined = lookup_join(rows, lookup, "key", "id", how, broadcast_rows)
+    joined = lookup_join(rows, lookup, "key", "id", how, broadcast_rows, rows_per_salt=20)
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
+def test_only_hot_keys_are_spread_and_copied(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, 1 + id % 100) AS key")
+    lookup = spark.range(101).selectExpr("id AS key")
+    salted, copies = salt_hot_keys(rows, lookup, "key", "id", "salt", rows_per_salt=100)
+    ordinary = [(key, 0) for key in range(1, 101)]
+    assert rows_of(copies) == [(0, salt) for salt in range(10)] + ordinary
+    assert max(size for *_, size in rows_of(salted.groupBy("key", "salt").count())) < 150
+
+
+def test_a_lookup_join_keeps_a_column_named_like_its_salt(spark):
+    rows = spark.range(5).selectExpr("id", "id % 2 AS key", "'mine' AS _salt")
+    joined = lookup_join(rows, spark.range(1).toDF("key"), "key", "id", broadcast_rows=0)
+    assert rows_of(joined, "id", "_salt") == [(0, "mine"), (2, "mine"), (4, "mine")]
+
+
 @pytest.mark.parametrize(
     "ranges",
     [
