@@ -52,6 +52,11 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.makeQualified(path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The full address, for libraries that do not know Spark's default file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def set_modified(self, epoch_millis: int) -> None:
         file_system, path = self._resolve()
         file_system.setTimes(path, epoch_millis, -1)

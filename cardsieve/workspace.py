@@ -44,3 +44,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the frame once and cut its lineage, keeping its partitions and their order."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def written(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute the frame once as a Parquet table, which is smaller than a checkpoint.
+
+    Readers can skip its columns, but it keeps neither partitions nor order.
+    """
+    path = new_folder(frame.sparkSession, purpose).path
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
