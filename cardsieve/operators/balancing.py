@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.identity import random_below, random_fraction
 from cardsieve.operators.frames import local_frame
-from cardsieve.operators.neighbours import EXACT, nearest_neighbours
+from cardsieve.operators.neighbours import Search, nearest_neighbours
 from cardsieve.operators.ranking import number_rows
 from cardsieve.operators.splitting import SEED
 from cardsieve.workspace import checkpoint
@@ -62,7 +62,7 @@ def synthesise(
     columns: Sequence[str],
     counts: ClassCounts,
     k: int = NEIGHBOURS,
-    reach: float = EXACT,
+    search: Search = nearest_neighbours,
     seed: int = SEED,
 ) -> DataFrame:
     """The synthetic minority rows that even the classes, numbered by ``synthetic_no``.
@@ -82,7 +82,7 @@ def synthesise(
     points = number_rows(checkpoint(minority_points(filled, columns, counts)), ["id"], "position")
     neighbours = points.selectExpr("id AS neighbour_id", "vector AS neighbour")
     segments = (
-        nearest_neighbours(points.drop("position"), k, reach)
+        search(points.drop("position"), k)
         .join(points, "id")
         .join(neighbours, "neighbour_id")
         .withColumn("segment", (F.col("position") - 1) * k + F.col("neighbour_rank") - 1)
@@ -105,9 +105,12 @@ def synthesise(
 
 
 def oversample(
-    filled: DataFrame, columns: Sequence[str], counts: ClassCounts, reach: float = EXACT
+    filled: DataFrame,
+    columns: Sequence[str],
+    counts: ClassCounts,
+    search: Search = nearest_neighbours,
 ) -> DataFrame:
     """The given and the synthetic rows: ``row_id``, ``origin``, ``is_fraud`` and the columns."""
     given = filled.selectExpr("row_id", "'given' AS origin", "is_fraud", *columns)
-    synthetic = synthesise(filled, columns, counts, reach=reach)
+    synthetic = synthesise(filled, columns, counts, search=search)
     return given.union(synthetic.selectExpr("bigint(NULL)", "'synthetic'", "is_fraud", *columns))

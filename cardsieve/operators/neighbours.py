@@ -1,239 +1,189 @@
-"""Nearest neighbours by Euclidean distance, exact or approximate, without a join of all pairs.
+"""Nearest neighbours by Euclidean distance, exact or approximate, over an index of cells.
 
-The method follows the Voronoi-partitioned join of Lu, Shen, Chen and Ooi (VLDB 2012):
-
-1. k-means centres divide space into cells, and crowded cells are hashed into several *blocks*.
-2. Each point searches its own block. The k-th distance found there bounds the true one.
-3. The point then visits only those other blocks whose cell comes closer than that bound.
-4. The few candidates that beat the bound are merged per point.
-
-A task compares one block with one bounded chunk of visitors and emits at most k rows for each.
+``points`` have a unique ``id`` and a finite ``vector``, and are read several times. Both searches
+give each point ``k`` others, or all if there are fewer, as rows of ``id``, ``neighbour_rank``
+from 1, ``neighbour_id`` and ``distance``. Squared distances that agree to ten decimals are tied,
+and the lower id comes first.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.identity import random_fraction
-from cardsieve.operators.joins import lookup_join
+from cardsieve.functions.identity import random_key
+from cardsieve.operators.cells import CellIndex, Choice, Rings
+from cardsieve.operators.distances import (
+    ROUNDING,
+    TIE_DECIMALS,
+    Matches,
+    Points,
+    closest,
+    squared_distances,
+)
 from cardsieve.workspace import checkpoint
 
-EXACT = 1.0
-# Finds about 95% of the true neighbours of normally distributed points with 32 features.
-APPROXIMATE = 1 / 3
+Search = Callable[[DataFrame, int], DataFrame]
 
-# About 4 MB for 32 features. Moving a visitor costs as much as comparing it with half a block.
+# About 4 MB for 32 features.
 BLOCK_ROWS = 16_384
+CELL_ROWS = 256
+PROBES = 24
+MIN_RECALL = 0.85
 
-# Bounds what is sent to every task: 4 MB of centres for 32 features.
-_MAX_CELLS = 16_384
-_SAMPLE_PER_CELL = 256
-_VISITS_PER_TASK = 1_000_000
-_MATRIX_CELLS = 1 << 20
-_TIE_DECIMALS = 10
-_ROUNDING = 1e-13
-_MATCHES = "id bigint, neighbour_id bigint, squared double, tie_key double"
+_RINGS_PER_EXACT_BLOCK = 32
+_RECALL_SAMPLE = 1000
 _UNBOUNDED = "double('inf') AS bound"
 
 
-def nearest_neighbours(
-    points: DataFrame, k: int, reach: float = EXACT, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """The ``k`` nearest other points of every point, or all others if there are fewer.
-
-    ``points`` has a unique ``id`` and a finite ``vector``, and is read several times. The result
-    has ``id``, ``neighbour_rank`` from 1, ``neighbour_id`` and ``distance``. Squared distances
-    that agree to ten decimals are tied, and the lower id comes first.
+def nearest_neighbours(points: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The true nearest neighbours (Lu, Shen, Chen and Ooi, VLDB 2012).
 
-    With ``reach`` below 1 a point skips the cells beyond that fraction of its bound. In many
-    dimensions a neighbour rarely lies straight across a border, so few are missed.
+    Each point first searches its own ring, and the k-th distance found there bounds the true one.
+    It then visits only the rings that could hold something closer. In many dimensions few rings
+    can be ruled out, and the work approaches that of comparing all pairs.
     """
-    # Of equal points only the k + 1 lowest ids can be anyone's neighbour. Spark applies the limit
-    # before the shuffle too, so a huge group of copies never meets in one task.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    targets = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1)
     count = points.count()
     if count <= block_rows:
-        matches = _search_one_block(points, targets, k)
-    else:
-        centres = _fit_centres(points, count, min(_MAX_CELLS, math.ceil(2 * count / block_rows)))
-        matches = _search_cells(points, targets, centres, k, reach, block_rows)
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("tie_key", "neighbour_id"))
-    return matches.select(
-        "id", rank.alias("neighbour_rank"), "neighbour_id", F.sqrt("squared").alias("distance")
-    ).where(F.col("neighbour_rank") <= k)
+        return _ranked(_search_one_block(points, k), k)
+    index = index_of(points, k, max(1, block_rows // _RINGS_PER_EXACT_BLOCK), block_rows)
+    nearby, bounded = search_at_home(index, points, k, count)
+    visits = count * (int(index.rings.block[-1]) + 1)
+    return _ranked(nearby.union(index.search(bounded, rings_within_bound(index), k, visits)), k)
+
+
+def approximate_neighbours(
+    points: DataFrame,
+    k: int,
+    probes: int = PROBES,
+    min_recall: float = MIN_RECALL,
+    cell_rows: int = CELL_ROWS,
+) -> DataFrame:
+    """The nearest neighbours within the ``probes`` cells that lie nearest to each point.
+
+    That is a fixed amount of work per point. If a sample of the points shows that it would find
+    less than ``min_recall`` of the true neighbours, all points visit enough further cells.
+    """
+    count = points.count()
+    if not count:
+        return _ranked(points.sparkSession.createDataFrame([], Matches.SCHEMA), k)
+    index = index_of(points, k, cell_rows, BLOCK_ROWS)
+    # With more than k cells, each of which holds a point, nobody is short of neighbours.
+    probes = max(probes, k + 1, probes_for_recall(index, points, k, min_recall))
+    visitors = _spread(points).selectExpr("id", "vector", _UNBOUNDED)
+    return _ranked(index.search(visitors, nearest_cells(index, probes), k, count * probes), k)
+
+
+def index_of(points: DataFrame, k: int, cell_rows: int, block_rows: int) -> CellIndex:
+    """An index of the points that can be among anyone's k neighbours."""
+    targets = checkpoint(_possible_neighbours(points, k))
+    return CellIndex(targets, targets.count(), cell_rows, block_rows)
+
+
+def search_at_home(
+    index: CellIndex, points: DataFrame, k: int, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """The matches within each point's own ring, and the points with the ``bound`` they give."""
+    rings, located = index.rings, checkpoint(index.locate(_spread(points)))
+    unbounded = located.selectExpr("*", _UNBOUNDED)
+    nearby = checkpoint(index.search(unbounded, lambda rows, *_: _is_home(rows, rings), k, count))
+    kth = nearby.groupBy("id").agg(F.when(F.count("*") == k, F.max("tie_key")).alias("bound"))
+    return nearby, _spread(located.join(kth, "id", "left").fillna(float("inf"), ["bound"]))
+
+
+def rings_within_bound(index: CellIndex) -> Choice:
+    """Chooses the rings away from home that two tests fail to rule out; any doubt means a visit.
+
+    A ring is out of reach if the border of its cell is, or if the visitor's distance from its
+    centre differs too much from every radius in the ring.
+    """
+    centres, rings = index.centres, index.rings
+
+    def choose(visitors: pa.RecordBatch, squared: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        limits = visitors["bound"].to_numpy()[:, None] + 10.0**-TIE_DECIMALS
+        slack = 64 * ROUNDING * (norms[:, None] + limits + squared)
+        _, apart, _ = next(squared_distances(centres[squared.argmin(axis=1)], centres))
+        farther_by = squared - squared.min(axis=1, keepdims=True) - slack
+        beyond_border = farther_by > 2 * np.sqrt(limits * (apart + slack))
 
+        least = np.sqrt((squared - slack).clip(0))[:, rings.cell]
+        most = np.sqrt((squared + slack).clip(0))[:, rings.cell]
+        reach = np.sqrt(limits) + 64 * ROUNDING * rings.outer
+        off_ring = (least - rings.outer > reach) | (rings.inner - most > reach)
+        return ~(beyond_border[:, rings.cell] | off_ring | _is_home(visitors, rings))
 
-def _search_one_block(points: DataFrame, targets: DataFrame, k: int) -> DataFrame:
-    """Targets that were counted and fit one block are sent to the points instead."""
-    block = targets.toArrow()
+    return choose
+
+
+def nearest_cells(index: CellIndex, probes: int) -> Choice:
+    """Chooses the rings of the ``probes`` nearest cells that hold a point."""
+    occupied, place_of_ring = np.unique(index.rings.cell, return_inverse=True)
+    probes = min(probes, len(occupied))
+
+    def choose(visitors: pa.RecordBatch, squared: np.ndarray, norms: np.ndarray) -> np.ndarray:
+        nearest = np.argpartition(squared[:, occupied], probes - 1, axis=1)[:, :probes]
+        chosen = np.zeros((len(visitors), len(occupied)), bool)
+        np.put_along_axis(chosen, nearest, True, axis=1)
+        return chosen[:, place_of_ring]
+
+    return choose
+
+
+def probes_for_recall(index: CellIndex, points: DataFrame, k: int, recall: float) -> int:
+    """How many cells it takes to reach that share of the true neighbours of a sample of points."""
+    drawn = points.orderBy(random_key("id", "recall", 0)).limit(_RECALL_SAMPLE)
+    sample = Points.of(drawn.toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for visitors in batches:
-            yield from _closest(visitors, block, k).to_batches()
+        best, bounds = [], np.full(len(sample.ids), np.inf)
+        for batch in batches:
+            best = [Matches.best_of([*best, closest(sample, bounds, Points.of(batch), k)], k)]
+        yield from map(Matches.to_batch, best)
 
-    return points.selectExpr("id", "vector", _UNBOUNDED).mapInArrow(search, _MATCHES)
+    true = _ranked(index.targets.select("id", "vector").mapInArrow(search, Matches.SCHEMA), k)
+    cells = index.targets.selectExpr("id AS neighbour_id", "cell")
+    vectors, needed = dict(zip(*sample)), [0]
+    for row in cells.join(F.broadcast(true), "neighbour_id").collect():
+        with np.errstate(over="ignore"):
+            apart = ((index.centres - vectors[row.id]) ** 2).sum(axis=1)
+        needed.append(np.sum(apart <= apart[row.cell]))
+    return int(np.quantile(needed, recall, method="higher"))
 
 
-def _search_cells(
-    points: DataFrame,
-    targets: DataFrame,
-    centres: np.ndarray,
-    k: int,
-    reach: float,
-    block_rows: int,
-) -> DataFrame:
-    located = checkpoint(targets.withColumn("cell", _cell_of(centres)))
-    sizes = located.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("parts"))
-    parts = F.broadcast(checkpoint(sizes))
-    own_block = "struct(cell, pmod(xxhash64(id), parts) AS part) AS block"
-    blocks = located.join(parts, "cell").selectExpr("id", "vector", own_block)
-    at_home = checkpoint(
-        points.withColumn("cell", _cell_of(centres))
-        .join(parts, "cell", "left")
-        .selectExpr("id", "vector", _UNBOUNDED, own_block)
-    )
-    nearby = checkpoint(_search_blocks(at_home, blocks, k, block_rows))
-
-    bounds = nearby.groupBy("id").agg(F.when(F.count("*") == k, F.max("tie_key")).alias("kth"))
-    bounded = at_home.join(bounds, "id", "left").selectExpr(
-        "id", "vector", "coalesce(kth, bound) AS bound", "block AS home"
-    )
-    visitors = (
-        checkpoint(bounded.withColumn("cells", _cells_within(centres, reach)))
-        .selectExpr("id", "vector", "bound", "home", "explode(cells) AS cell")
-        .join(parts, "cell")
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        .where("NOT struct(cell, part) <=> home")
-        .selectExpr("id", "vector", "bound", "struct(cell, part) AS block")
-    )
-    return nearby.union(_search_blocks(visitors, blocks, k, block_rows))
-
-
-def _search_blocks(visitors: DataFrame, blocks: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """Match visitors with their block, which is copied for each chunk of its visitors."""
-    sizes = checkpoint(visitors.groupBy("block").count())
-    visits = sizes.selectExpr("coalesce(sum(count), 1)").first()[0]
-    cores = visitors.sparkSession.sparkContext.defaultParallelism
-    chunk_rows = min(2 * block_rows, math.ceil(visits / cores))
-    chunks = sizes.select("block", F.ceil(F.col("count") / chunk_rows).alias("chunks"))
-    # The work far outweighs the bytes, so adaptive execution must not merge these tasks.
-    tasks = max(2 * cores, visits // _VISITS_PER_TASK)
-
-    def grouped(rows: DataFrame, chunk: Column) -> GroupedData:
-        chunked = lookup_join(rows, chunks, "block", "id").withColumn("chunk", chunk)
-        # Both sides descend from the same points; renaming keeps Spark from confusing them.
-        spread = chunked.toDF(*chunked.columns).repartition(tasks, "block", "chunk")
-        return spread.groupBy("block", "chunk")
-
-    return (
-        grouped(visitors, F.expr("pmod(xxhash64(id, block), chunks)"))
-        .cogroup(grouped(blocks, F.expr("explode(sequence(0, chunks - 1))")))
-        .applyInArrow(lambda chunk, block: _closest(chunk, block, k), _MATCHES)
-    )
-
-
-def _fit_centres(points: DataFrame, count: int, cells: int) -> np.ndarray:
-    """The quality of the centres affects the amount of work, never an exact result."""
-    share = _SAMPLE_PER_CELL * cells / count
-    sample = points.where(random_fraction("id", "centres", 0) < share).selectExpr(
-        "transform(vector, x -> greatest(-1e100, least(1e100, x))) AS features"
-    )
-    # MLlib fails if two of its starting points are equal.
-    distinct = checkpoint(sample.distinct())
-    cells = min(cells, distinct.count())
-    if cells == 1:
-        return np.array(distinct.first())
-    model = KMeans(k=cells, initMode="random", maxIter=6, seed=0).fit(distinct)
-    return np.array(model.clusterCenters())
-
-
-def _cell_of(centres: np.ndarray) -> Column:
-    """The number of the centre nearest to ``vector``."""
-
-    @F.arrow_udf("int")
-    def cell_of(vectors: pa.Array) -> pa.Array:
-        cells = np.zeros(len(vectors), np.int32)
-        for rows, squared, _ in _squared_distances(_matrix(vectors), centres):
-            cells[rows] = squared.argmin(axis=1)
-        return pa.array(cells)
-
-    return cell_of("vector")
-
-
-def _cells_within(centres: np.ndarray, reach: float) -> Column:
-    """The cells whose border with that of ``vector`` is within reach; any doubt means a visit."""
-
-    @F.arrow_udf("array<int>")
-    def cells_within(vectors: pa.Array, bounds: pa.Array) -> pa.Array:
-        limits = bounds.to_numpy() + 10.0**-_TIE_DECIMALS
-        cells, counts = [np.zeros(0, np.int64)], [[0]]
-        for rows, squared, norms in _squared_distances(_matrix(vectors), centres):
-            _, apart, _ = next(_squared_distances(centres[squared.argmin(axis=1)], centres))
-            slack = 64 * _ROUNDING * ((norms + limits[rows])[:, None] + squared)
-            farther_by = squared - squared.min(axis=1, keepdims=True) - slack
-            visits = ~(farther_by > 2 * reach * np.sqrt(limits[rows, None] * (apart + slack)))
-            visits |= np.isinf(squared)
-            cells.append(np.flatnonzero(visits) % len(centres))
-            counts.append(visits.sum(axis=1))
-        offsets = np.concatenate(counts).cumsum().astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
-
-    return cells_within("vector", "bound")
-
-
-def _closest(visitors: pa.Table | pa.RecordBatch, block: pa.Table, k: int) -> pa.Table:
-    """For each visitor, its k closest other points of the block that are within its bound.
-
-    A matrix product finds a shortlist, with room for its rounding error; the shortlist is then
-    measured by subtraction, which is accurate for close points.
+def _is_home(visitors: pa.RecordBatch, rings: Rings) -> np.ndarray:
+    cells, radii = (visitors[name].to_numpy()[:, None] for name in ("cell", "radius"))
+    return (cells == rings.cell) & (rings.inner <= radii) & (radii <= rings.outer)
+
+
+def _search_one_block(points: DataFrame, k: int) -> DataFrame:
+    """Points that were counted and fit one block need no index: the block is sent to every task."""
+    block = Points.of(_possible_neighbours(points, k).toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield closest(Points.of(batch), np.full(len(batch), np.inf), block, k).to_batch()
+
+    return points.select("id", "vector").mapInArrow(search, Matches.SCHEMA)
+
+
+def _possible_neighbours(points: DataFrame, k: int) -> DataFrame:
+    """Of equal points only the k + 1 lowest ids can be anyone's neighbour.
+
+    Spark applies the limit before the shuffle too, so a huge group of copies never meets in a task.
     """
-    found = [[np.zeros(0, kind)] for kind in (np.int64, np.int64, np.float64, np.float64)]
-    if len(visitors) and len(block):
-        points, others = _matrix(visitors["vector"]), _matrix(block["vector"])
-        ids, other_ids = visitors["id"].to_numpy(), block["id"].to_numpy()
-        bounds = visitors["bound"].to_numpy()
-        stretches = np.arange(0, len(others), max(1, len(others) // (8 * k)))
-        for rows, quick, norms in _squared_distances(points, others):
-            limit = bounds[rows]
-            if len(others) > k and np.isinf(limit).any():
-                # Any k + 1 points bound the k-th neighbour; the best of each stretch do it well.
-                best = np.fmin.reduceat(quick, stretches, axis=1)
-                limit = np.fmin(limit, np.partition(best, k, axis=1)[:, k])
-            limit = limit + 2 * 10.0**-_TIE_DECIMALS + 8 * _ROUNDING * (norms + np.abs(limit))
-            me, other = np.divmod(np.flatnonzero(~(quick > limit[:, None])), len(others))
-            me += rows.start
-            squared = ((points[me] - others[other]) ** 2).sum(axis=1)
-            tie_key = np.where(squared < 1e15, squared.round(_TIE_DECIMALS), squared)
-            order = np.lexsort((other_ids[other], tie_key, me))
-            order = order[((ids[me] != other_ids[other]) & (tie_key <= bounds[me]))[order]]
-            kept = order[np.arange(len(order)) - np.searchsorted(me[order], me[order]) < k]
-            for parts, values in zip(found, (ids[me], other_ids[other], squared, tie_key)):
-                parts.append(values[kept])
-    columns = [np.concatenate(parts) for parts in found]
-    return pa.table(columns, names=["id", "neighbour_id", "squared", "tie_key"])
-
-
-def _squared_distances(
-    points: np.ndarray, others: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Yield slices of points, their quick squared distances to all others, and their norms."""
-    norms = (points**2).sum(axis=1)
-    left = np.column_stack([points, norms, np.ones(len(points))])
-    right = np.vstack([-2 * others.T, np.ones(len(others)), (others**2).sum(axis=1)])
-    step = max(1, _MATRIX_CELLS // len(others))
-    reused = np.empty((min(step, len(points)), len(others)))
-    for start in range(0, len(points), step):
-        rows = slice(start, start + step)
-        yield rows, np.matmul(left[rows], right, out=reused[: len(left[rows])]), norms[rows]
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = pc.list_flatten(vectors).to_numpy()
-    return values.reshape(len(vectors), len(values) // max(1, len(vectors)))
+    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}").select("id", "vector")
+
+
+def _spread(points: DataFrame) -> DataFrame:
+    """Visitors cause far more work than their bytes suggest, so every core gets some."""
+    return points.repartition(2 * points.sparkSession.sparkContext.defaultParallelism, "id")
+
+
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("tie_key", "neighbour_id"))
+    return matches.select(
+        "id", rank.alias("neighbour_rank"), "neighbour_id", F.sqrt("squared").alias("distance")
+    ).where(F.col("neighbour_rank") <= k)

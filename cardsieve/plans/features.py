@@ -8,7 +8,7 @@ from cardsieve.functions.numbers import cleaned, is_finite, missing_count
 from cardsieve.operators import balancing, profiling
 from cardsieve.operators.balancing import NEIGHBOURS, ClassCounts
 from cardsieve.operators.frames import local_frame
-from cardsieve.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbours
+from cardsieve.operators.neighbours import Search, approximate_neighbours, nearest_neighbours
 from cardsieve.operators.preprocessing import Preprocessor
 from cardsieve.operators.quantiles import exact_quantiles, sketched_quantiles
 from cardsieve.operators.splitting import TRAIN_TEST, TRAIN_VALID_TEST, stratified_split
@@ -141,16 +141,18 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("row_count > 0")
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str, reach: float = EXACT) -> DataFrame:
+def minority_neighbours(
+    spark: SparkSession, data_dir: str, search: Search = nearest_neighbours
+) -> DataFrame:
     """The five nearest minority rows of every minority row, after median filling."""
     filled, counts = _filled_history(spark, data_dir)
     points = checkpoint(balancing.minority_points(filled, PREDICTOR_COLUMNS, counts))
-    return nearest_neighbours(points, NEIGHBOURS, reach).withColumnRenamed("id", "row_id")
+    return search(points, NEIGHBOURS).withColumnRenamed("id", "row_id")
 
 
 def minority_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near minority rows of every minority row, for classes too large to search exactly."""
-    return minority_neighbours(spark, data_dir, APPROXIMATE)
+    return minority_neighbours(spark, data_dir, approximate_neighbours)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,37 @@ import numpy as np
 import pytest
 
 from cardsieve.operators.frames import local_frame
-from cardsieve.operators.neighbours import APPROXIMATE, BLOCK_ROWS, nearest_neighbours
+from cardsieve.operators.neighbours import (
+    BLOCK_ROWS,
+    MIN_RECALL,
+    PROBES,
+    approximate_neighbours,
+    index_of,
+    nearest_cells,
+    nearest_neighbours,
+    probes_for_recall,
+    rings_within_bound,
+    search_at_home,
+)
 from tests import brute_force
 from tests.compare import rows_of
 
 
-def search(spark, points, **options):
-    frame = local_frame(spark, enumerate(points.tolist()), "id bigint, vector array<double>")
-    return rows_of(nearest_neighbours(frame, 5, **options))
+def frame_of(spark, points):
+    return local_frame(spark, enumerate(points.tolist()), "id bigint, vector array<double>")
+
+
+def search(spark, points, method=nearest_neighbours, **options):
+    return rows_of(method(frame_of(spark, points), 5, **options))
+
+
+def cloud(count):
+    """Normally distributed points with 32 features of falling spread."""
+    return np.random.default_rng(0).normal(size=(count, 32)) / np.linspace(1, 4, 32)
+
+
+def pairs_compared(packs):
+    return packs.groupBy().sum("pairs").first()[0]
 
 
 def awkward_points():
@@ -40,15 +63,40 @@ def test_the_exact_search_equals_brute_force(spark, block_rows):
     assert [row[3] for row in found] == pytest.approx(distances)
 
 
+def test_the_exact_search_skips_most_pairs_in_few_dimensions(spark):
+    points = frame_of(spark, cloud(4000)[:, :4])
+    index = index_of(points, 5, cell_rows=32, block_rows=512)
+    _, bounded = search_at_home(index, points, 5, 4000)
+    assert pairs_compared(index.packs(bounded, rings_within_bound(index))) < 0.1 * 4000**2
+
+
+@pytest.mark.parametrize("method", [nearest_neighbours, approximate_neighbours])
 @pytest.mark.parametrize("count", [0, 1, 3])
-def test_few_points_get_all_others(spark, count):
-    assert len(search(spark, np.eye(count))) == count * max(0, count - 1)
+def test_few_points_get_all_others(spark, method, count):
+    assert len(search(spark, np.eye(count), method)) == count * max(0, count - 1)
 
 
-def test_the_approximate_search_misses_few_neighbours(spark):
-    points = np.random.default_rng(0).normal(size=(2000, 32)) / np.linspace(1, 4, 32)
-    found = search(spark, points, reach=APPROXIMATE, block_rows=100)
-    distances = np.array([row[3] for row in found]).reshape(2000, 5)
+@pytest.mark.parametrize("probes", [1, PROBES])
+def test_the_approximate_search_keeps_its_bounds_even_if_given_too_few_probes(spark, probes):
+    points = cloud(3000)
+    found = search(spark, points, approximate_neighbours, probes=probes, cell_rows=24)
+    distances = np.array([row[3] for row in found]).reshape(3000, 5)
     nearest = np.linalg.norm(points[brute_force.neighbours(points, 5)] - points[:, None], axis=2)
-    assert (distances <= nearest[:, 4:] + 1e-12).mean() >= 0.9
+    assert 0.8 <= (distances <= nearest[:, 4:] + 1e-12).mean() < 1
     assert distances.sum() <= 1.01 * nearest.sum()
+
+
+def test_the_approximate_search_gives_copies_and_outliers_five_neighbours(spark):
+    found = search(spark, awkward_points(), approximate_neighbours, probes=1, cell_rows=4)
+    assert len({(me, other) for me, _, other, _ in found if me != other}) == 600 * 5
+
+
+def test_four_times_the_points_cost_the_approximate_search_under_five_times_the_pairs(spark):
+    def pairs(count):
+        points = frame_of(spark, cloud(count))
+        index = index_of(points, 5, cell_rows=64, block_rows=BLOCK_ROWS)
+        probes = max(PROBES, probes_for_recall(index, points, 5, MIN_RECALL))
+        visitors = points.selectExpr("*", "double('inf') AS bound")
+        return pairs_compared(index.packs(visitors, nearest_cells(index, probes)))
+
+    assert pairs(10_000) < 5 * pairs(2500)
