@@ -1,35 +1,32 @@
 """Depth-two boosted trees that stop when the validation ROC AUC no longer rises.
 
-MLlib's boosting stops on loss only, cannot continue a fit, and scans the rows twice per round.
-This is second-order boosting with proposed splits (Chen and Guestrin, KDD 2016), arranged so that
-a *stretch* of rounds takes two aggregations:
-
-1. Gradients summed per feature bin give a shortlist of promising splits.
-2. Gradients summed per *cell*, a combination of sides of those splits, are all that the trees of
-   the stretch need, since none of them can tell two rows of a cell apart.
-
-Neither result grows with the rows. Leaf values are whole multiples of a small unit, so there are
-few distinct scores, and each round's exact AUC comes from a histogram without a sort.
+MLlib's boosting stops on loss only and cannot continue a fit, so this is second-order boosting
+over binned features (Chen and Guestrin, KDD 2016) as a series of Spark aggregations. Each round
+draws its own rows and features. For each level of its tree, the executors sum the rows' gradients
+by node, feature and bin, and the best of all those splits is taken. The sums do not grow with the
+number of rows.
+
+Bins are exact quantiles, draws are hashes of a row's id, and gradients and leaves are whole
+multiples of small units, so the model does not depend on how the rows are partitioned.
 """
 
 import logging
 import math
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cardsieve.functions.numbers import is_finite
 from cardsieve.models.scoring import Feature, SavedModel, feature_matrix
 from cardsieve.models.trees import node_table
 from cardsieve.operators.balancing import ClassCounts
-from cardsieve.operators.frames import melt
 from cardsieve.operators.metrics import histogram_auc
-from cardsieve.operators.quantiles import sketched_quantiles
+from cardsieve.operators.quantiles import order_statistics
 from cardsieve.operators.splitting import SEED
 from cardsieve.schema import PREDICTORS, columns_of
 from cardsieve.workspace import checkpoint
@@ -37,16 +34,18 @@ from cardsieve.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 REPORT_EVERY = 50
+BINS = 256
+LEAF_UNIT = 2.0**-14
 
-_BINS = 256
-_FOLDS = 5
-_LEAF_UNIT = 2.0**-10
-_SUMS = ("frauds", "chances", "squares")
+_GRADIENT_UNIT = 2.0**-24
+# The sums of so many tasks, 256 kB each at most, are added up without a shuffle.
+_COLLECTED_TASKS = 32
+_BLOCK = "split string, ids binary, labels binary, margins binary, bins binary"
 
 
 @dataclass(frozen=True)
 class BoosterSettings:
-    """``row_share`` is rounded to fifths. A stretch has ``2 ** shortlist`` cells."""
+    """``leaf_penalty`` is the L2 penalty, and a leaf's weight the sum of its rows' p(1 - p)."""
 
     learning_rate: float = 0.039
     row_share: float = 0.8
@@ -55,14 +54,20 @@ class BoosterSettings:
     patience: int = 50
     leaf_penalty: float = 1.0
     min_leaf_weight: float = 1.0
-    shortlist: int = 14
     seed: int = SEED
 
-    def stretch_after(self, rounds: int) -> int:
-        """How long the next shortlist lasts. Early on, the best splits change quickly."""
-        longest = min(self.patience, int(2 / self.learning_rate))
-        length = longest // 2 if rounds < 2 * longest else longest
-        return max(1, min(length, self.max_rounds - rounds))
+    def drawn_rows(self, row_ids: np.ndarray, round_no: int) -> np.ndarray:
+        """Which rows a round uses, by a hash of the id whose keys depend on round and seed."""
+        keys = np.random.default_rng([self.seed, round_no, 0]).integers(2**64, size=3, dtype="u8")
+        mixed = row_ids.view(np.uint64) ^ keys[0]
+        for key in keys[1:]:
+            mixed = (mixed ^ (mixed >> 32)) * (key | 1)
+        return mixed < self.row_share * 2.0**64
+
+    def drawn_features(self, count: int, round_no: int) -> np.ndarray:
+        """The ascending positions of the features that a round uses."""
+        shuffled = np.random.default_rng([self.seed, round_no, 1]).permutation(count)
+        return np.sort(shuffled[: max(1, round(count * self.feature_share))])
 
 
 @dataclass(frozen=True)
@@ -76,45 +81,40 @@ class BoosterFit:
     valid_auc: dict[int, float | None]
 
 
-class _Rows(NamedTuple):
-    """One task's rows of a split. ``bins`` has one matrix row per feature."""
+class _Block(NamedTuple):
+    """Some rows of a split. ``bins`` has a matrix row per feature; margins are in leaf units."""
 
     split: str
-    first_id: int
+    ids: np.ndarray
     labels: np.ndarray
+    margins: np.ndarray
     bins: np.ndarray
 
+    def packed(self) -> pa.RecordBatch:
+        cells = [self.split, *(values.tobytes() for values in self[1:])]
+        return pa.record_batch([[cell] for cell in cells], names=self._fields)
 
-class _Tree(NamedTuple):
-    """Three places on a shortlist, and four leaves in units of ``_LEAF_UNIT``."""
-
-    root: int
-    left: int
-    right: int
-    leaves: np.ndarray | None = None
-
-    def leaf_of(self, cells: np.ndarray) -> np.ndarray:
-        side = cells >> self.root & 1
-        return 2 * side + (side & cells >> self.right | (1 - side) & cells >> self.left)
 
-    def predict(self, cells: np.ndarray) -> np.ndarray:
-        return self.leaves.take(self.leaf_of(cells))
+class _Split(NamedTuple):
+    """Sends a row to the right if its bin of the feature is above ``bin_no``; by default none."""
 
+    feature: int = 0
+    bin_no: int = BINS - 1
 
-class _Stretch(NamedTuple):
-    """A shortlist, the trees grown from it, and their summed leaves per cell.
+    def goes_right(self, bins: np.ndarray) -> np.ndarray:
+        return bins[self.feature] > self.bin_no
 
-    Bit i of a row's cell says that its bin of ``features[i]`` is above ``bins[i]``.
-    """
 
-    features: np.ndarray
-    bins: np.ndarray
-    trees: Sequence[_Tree] = ()
-    cell_scores: np.ndarray | None = None
+class _Tree(NamedTuple):
+    root: _Split
+    left: _Split
+    right: _Split
+    leaves: np.ndarray
 
-    def cells_of(self, rows: _Rows) -> np.ndarray:
-        sides = rows.bins[self.features] > self.bins[:, None]
-        return sum(side * np.int32(1 << place) for place, side in enumerate(sides))
+    def predict(self, bins: np.ndarray) -> np.ndarray:
+        side = self.root.goes_right(bins)
+        below = side & self.right.goes_right(bins) | ~side & self.left.goes_right(bins)
+        return self.leaves.take(2 * side.view(np.uint8) + below)
 
 
 def reported_rounds(last: int) -> list[int]:
@@ -129,146 +129,119 @@ def fit_booster(
 ) -> BoosterFit:
     """Fit to the rows whose ``split`` is 'train' and stop by those whose ``split`` is 'valid'.
 
-    A missing value is treated like the estimated median of the train rows.
+    A missing value is treated like the median of the train rows.
     """
     train = rows.where("split = 'train'")
     counts = ClassCounts.of(train)
     prior = math.log((counts.frauds + 0.5) / (counts.non_frauds + 0.5))
     edges = _bin_edges(train, names)
-    features = tuple(map(Feature, names, edges[:, _BINS // 2 - 1].tolist()))
-    packed = checkpoint(_pack(rows.where("split IN ('train', 'valid')"), features, edges))
-
-    grower = _Grower(packed.where("split = 'train'"), len(names), prior, settings)
-    aucs, best = {"train": {}, "valid": {}}, 1
-    while grower.rounds < (stop := min(settings.max_rounds, best + settings.patience)):
-        # Overshooting the stop a little is cheaper than measuring after every stretch.
-        measured, until = len(grower.stretches), max(stop, grower.rounds * 5 // 4)
-        while grower.rounds < min(until, settings.max_rounds):
-            grower.add_stretch()
-        for round_no, split, auc in _measure(packed, grower.stretches, measured):
+    features = tuple(map(Feature, names, edges[:, BINS // 2 - 1].tolist()))
+    blocks = _pack(rows.where("split IN ('train', 'valid')"), features, edges)
+
+    trees, aucs, best = [], {"train": {}, "valid": {}}, 1
+    while len(trees) < (stop := min(settings.max_rounds, best + settings.patience)):
+        # The checkpoint holds the margins so far, so a pass adds only the trees grown since.
+        blocks, first = checkpoint(blocks), len(trees) + 1
+        last = min(stop, REPORT_EVERY * math.ceil(first / REPORT_EVERY))
+        grown = _grow_trees(blocks, range(first, last + 1), len(names), prior, settings)
+        for round_no, split, auc in _measure(blocks, grown, first):
             aucs[split][round_no] = auc
-        best = _best_round(aucs["valid"], settings.patience)
-
-    for round_no in reported_rounds(stop):
-        train_auc, valid_auc = (aucs[split].get(round_no) for split in ("train", "valid"))
-        log.info("boosting round %d: train AUC %s, valid AUC %s", round_no, train_auc, valid_auc)
-    nodes = [node for node in _nodes(grower.stretches, names, edges) if node[0] < best]
-    model = SavedModel(name, "boosted", prior, features, node_table(nodes))
+        for round_no in sorted(set(reported_rounds(last)) - set(range(first))):
+            found = (aucs[split].get(round_no) for split in ("train", "valid"))
+            log.info("boosting round %d: train AUC %s, valid AUC %s", round_no, *found)
+        best = max(range(1, last + 1), key=lambda round_no: aucs["valid"].get(round_no) or 0)
+        trees, blocks = trees + grown, _with_trees(blocks, grown)
+
+    nodes = node_table(_nodes(trees[:best], names, edges))
+    model = SavedModel(name, "boosted", prior, features, nodes)
     return BoosterFit(model, best, stop, aucs["train"], aucs["valid"])
 
 
-class _Grower:
-    """Adds one stretch of trees after another."""
-
-    def __init__(self, packed: DataFrame, width: int, prior: float, settings: BoosterSettings):
-        self.packed = packed
-        self.width = width
-        self.prior = prior
-        self.settings = settings
-        self.random = np.random.default_rng(settings.seed)
-        self.stretches: list[_Stretch] = []
-        self.rounds = 0
-
-    def add_stretch(self) -> None:
-        stretch, deal = self._shortlist(), int(self.random.integers(2**32))
-        cells = np.arange(1 << len(stretch.features), dtype=np.int32)
-
-        def cell_and_fold(rows: _Rows) -> list[np.ndarray]:
-            dealer = np.random.default_rng([deal, abs(rows.first_id)])
-            folds = dealer.integers(_FOLDS, size=len(rows.labels))
-            return [stretch.cells_of(rows) * _FOLDS + folds]
-
-        trees = list(self._boost(self._sum_by(cell_and_fold, 1, len(cells) * _FOLDS)[:, 0]))
-        cell_scores = sum(tree.predict(cells) for tree in trees)
-        self.stretches.append(stretch._replace(trees=trees, cell_scores=cell_scores))
-        self.rounds += len(trees)
-
-    def _shortlist(self) -> _Stretch:
-        """The best split of each of the most promising features."""
-        frauds, chances, squares = self._sum_by(lambda rows: rows.bins, self.width, _BINS)
-        up_to_bin = np.cumsum([chances - frauds, chances - squares], axis=2)
-        gains = self._gains(up_to_bin, up_to_bin[:, :, -1:])
-        features = np.argsort(-gains.max(axis=1), kind="stable")[: self.settings.shortlist]
-        return _Stretch(features, gains.argmax(axis=1)[features].astype(np.uint8))
-
-    def _sum_by(
-        self, keys_of: Callable[[_Rows], Iterable[np.ndarray]], groupings: int, size: int
-    ) -> np.ndarray:
-        """The rows' sums of label, fraud probability and its square, by grouping and key.
-
-        ``keys_of`` gives, for each grouping, the rows' keys from 0 to ``size - 1``.
-        """
-        prior, stretches = self.prior, self.stretches
+def _grow_trees(
+    blocks: DataFrame, rounds: range, width: int, prior: float, settings: BoosterSettings
+) -> list[_Tree]:
+    """A tree for each of the rounds, from two passes over the train rows each."""
+    train, trees = blocks.where("split = 'train'").persist(), []
+    needs_shuffle = train.rdd.getNumPartitions() > _COLLECTED_TASKS
+
+    def sums_below(parent: _Split, round_no: int, features: np.ndarray) -> np.ndarray:
+        """The drawn rows' gradients and weights, by side of the split, feature and bin."""
+        shape = 2, 2, len(features), BINS
 
         def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _unpack(batches):
-                chance = _sigmoid(prior + _LEAF_UNIT * _scores(rows, stretches))
-                terms = (rows.labels.astype(float), chance, chance**2)
-                sums = np.hstack([[np.bincount(k, t, size) for t in terms] for k in keys_of(rows)])
-                used = np.flatnonzero(sums.any(axis=0))
-                yield pa.record_batch([used, *sums[:, used]], names=["key", *_SUMS])
-
-        schema = ", ".join(["key bigint", *(f"{name} double" for name in _SUMS)])
-        summed = self.packed.mapInArrow(task_sums, schema).groupBy("key").sum(*_SUMS)
-        keys, *found = (column.to_numpy() for column in summed.toArrow().columns)
-        sums = np.zeros((len(_SUMS), groupings * size))
-        sums[:, keys] = found
-        return sums.reshape(-1, groupings, size)
-
-    def _boost(self, sums: np.ndarray) -> Iterator[_Tree]:
-        """Grow a stretch's trees, each on some of the folds and some of the features.
-
-        A cell counts as equal rows whose number and probability give its gradient and weight.
-        """
-        settings, keys = self.settings, np.flatnonzero(sums.any(axis=0))
-        (cells, folds), (frauds, chances, squares) = np.divmod(keys, _FOLDS), sums[:, keys]
-        sizes, margins = chances**2 / squares, np.log(squares / (chances - squares))
-        places = min(settings.shortlist, self.width)
-        goes_left = 1.0 - (cells[:, None] >> np.arange(places) & 1)
-
-        def draw(count: int, share: float) -> np.ndarray:
-            return self.random.permutation(count) < round(count * share)
-
-        def best_split(terms: np.ndarray, allowed: np.ndarray) -> int:
-            """A place on the shortlist, or else the one after it, which sends all rows left."""
-            gains = self._gains(terms @ goes_left, terms.sum(axis=1, keepdims=True))
-            return int(np.append(np.where(allowed, gains, -1), 0).argmax())
-
-        for _ in range(settings.stretch_after(self.rounds)):
-            sampled = draw(_FOLDS, settings.row_share)[folds]
-            allowed = draw(self.width, settings.feature_share)[:places]
-            chance = _sigmoid(margins)
-            terms = sampled * [sizes * chance - frauds, sizes * chance * (1 - chance)]
-            root = best_split(terms, allowed)
-            below = (best_split(terms * (cells >> root & 1 == side), allowed) for side in (0, 1))
-            tree = _Tree(root, *below)
-            gradient, weight = (np.bincount(tree.leaf_of(cells), term, 4) for term in terms)
-            steps = -settings.learning_rate * gradient / (weight + settings.leaf_penalty)
-            tree = tree._replace(leaves=np.rint(steps / _LEAF_UNIT).astype(np.int32))
-            margins += _LEAF_UNIT * tree.predict(cells)
-            yield tree
-
-    def _gains(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        """How much splits lower the loss, given gradients and weights; -1 if a side is light."""
-
-        def quality(sums: np.ndarray) -> np.ndarray:
-            return sums[0] ** 2 / (sums[1] + self.settings.leaf_penalty)
-
-        right = whole - left
-        is_heavy = np.minimum(left[1], right[1]) >= self.settings.min_leaf_weight
-        return np.where(is_heavy, quality(left) + quality(right) - quality(whole), -1)
+            sums = np.zeros(shape, np.int64)
+            for block in _unpack(batches, trees):
+                drawn = settings.drawn_rows(block.ids, round_no)
+                sums += _block_sums(block, prior, drawn, parent, features)
+            used = np.flatnonzero(sums)
+            yield pa.record_batch({"place": used, "total": sums.ravel()[used]})
+
+        summed = train.mapInArrow(task_sums, "place bigint, total bigint")
+        if needs_shuffle:
+            summed = summed.groupBy("place").agg(F.sum("total"))
+        sums = np.zeros(shape, np.int64)
+        np.add.at(sums.ravel(), *(column.to_numpy() for column in summed.toArrow().columns))
+        return sums
+
+    try:
+        for round_no in rounds:
+            features = settings.drawn_features(width, round_no)
+            root, _ = _best_split(sums_below(_Split(), round_no, features)[0], features, settings)
+            sides = sums_below(root, round_no, features)
+            splits, leaves = zip(*(_best_split(side, features, settings) for side in sides))
+            trees.append(_Tree(root, *splits, np.concatenate(leaves)))
+    finally:
+        train.unpersist()
+    return trees
+
+
+def _block_sums(
+    block: _Block, prior: float, drawn: np.ndarray, parent: _Split, features: np.ndarray
+) -> np.ndarray:
+    chance = 0.5 + 0.5 * np.tanh((prior + LEAF_UNIT * block.margins) / 2)
+    terms = np.rint(drawn * [chance - block.labels, chance * (1 - chance)] / _GRADIENT_UNIT)
+    sums, sides = np.empty((2, 2, len(features), BINS), np.int64), parent.goes_right(block.bins)
+    first_bins = BINS * sides
+    for place, feature in enumerate(features):
+        keys = first_bins + block.bins[feature]
+        for kind, term in enumerate(terms):
+            sums[:, kind, place] = np.bincount(keys, term, 2 * BINS).reshape(2, BINS)
+    return sums
+
+
+def _best_split(
+    sums: np.ndarray, features: np.ndarray, settings: BoosterSettings
+) -> tuple[_Split, np.ndarray]:
+    """The split of a node that lowers the loss most, if any does, and its two leaves."""
+
+    def step(node: np.ndarray) -> np.ndarray:
+        return -node[0] / (node[1] + settings.leaf_penalty)
+
+    def leaves(*nodes: np.ndarray) -> np.ndarray:
+        steps = settings.learning_rate * step(np.transpose(nodes))
+        return np.rint(steps / LEAF_UNIT).astype(np.int32)
+
+    left = sums.cumsum(axis=2) * _GRADIENT_UNIT
+    whole = left[:, 0, -1]
+    right = whole[:, None, None] - left
+    gains = whole[0] * step(whole) - left[0] * step(left) - right[0] * step(right)
+    gains[np.minimum(left[1], right[1]) < settings.min_leaf_weight] = 0
+    place, bin_no = divmod(int(gains.argmax()), BINS)
+    if gains[place, bin_no] <= 0:
+        return _Split(), leaves(whole, whole)
+    split = _Split(int(features[place]), bin_no)
+    return split, leaves(left[:, place, bin_no], right[:, place, bin_no])
 
 
 def _bin_edges(rows: DataFrame, names: Sequence[str]) -> np.ndarray:
     """Per feature, each bin's highest value. The bins hold about equal numbers of rows."""
-    steps = [step / _BINS for step in range(1, _BINS)]
-    quantiles = sketched_quantiles("value", steps, accuracy=4 * _BINS)
-    values = melt(rows, columns_of(names)).where(is_finite("value"))
-    edges = np.zeros((len(names), _BINS))
-    edges[:, -1] = sys.float_info.max
-    for slot, found in values.groupBy("slot").agg(quantiles).collect():
-        edges[slot, :-1] = found
-    return edges
+
+    def ranks(count: int) -> list[int]:
+        return [(step * count + BINS - 1) // BINS for step in range(1, BINS)]
+
+    columns = order_statistics(rows, columns_of(names), ranks)
+    inner = [[column.values.get(rank, 0.0) for rank in ranks(column.count)] for column in columns]
+    return np.pad(inner, [(0, 0), (0, 1)], constant_values=sys.float_info.max)
 
 
 def _pack(rows: DataFrame, features: Sequence[Feature], edges: np.ndarray) -> DataFrame:
@@ -279,91 +252,64 @@ def _pack(rows: DataFrame, features: Sequence[Feature], edges: np.ndarray) -> Da
         for batch in batches:
             values = feature_matrix([batch[column] for column in columns], fills)
             bins = np.array(list(map(np.searchsorted, edges, values)), np.uint8)
-            ids, labels = batch["row_id"].to_numpy(), batch["is_fraud"].to_numpy().astype(np.uint8)
+            ids = batch["row_id"].to_numpy().astype(np.int64)
+            labels = batch["is_fraud"].to_numpy().astype(np.uint8)
             splits = batch["split"].to_numpy(zero_copy_only=False)
             for split in sorted(set(splits)):
                 own = splits == split
-                block = (split, ids[own][0], labels[own].tobytes(), bins[:, own].tobytes())
-                yield pa.record_batch([[value] for value in block], names=_Rows._fields)
-
-    return rows.mapInArrow(pack, "split string, first_id bigint, labels binary, bins binary")
-
+                margins = np.zeros(own.sum(), np.int32)
+                yield _Block(split, ids[own], labels[own], margins, bins[:, own]).packed()
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Rows]:
-    """A task's blocks, joined per split. They are an eighth the size of the rows it read."""
-    blocks = [block for batch in batches for block in batch.to_pylist()]
-    for split in sorted({block["split"] for block in blocks}):
-        own = [block for block in blocks if block["split"] == split]
-        labels, bins = ([np.frombuffer(b[c], np.uint8) for b in own] for c in ("labels", "bins"))
-        matrices = [matrix.reshape(-1, len(rows)) for matrix, rows in zip(bins, labels)]
-        yield _Rows(split, own[0]["first_id"], np.hstack(labels), np.hstack(matrices))
+    return rows.mapInArrow(pack, _BLOCK)
 
 
-def _measure(packed: DataFrame, stretches: Sequence[_Stretch], measured: int) -> list[tuple]:
-    """The AUC after each round beyond the first ``measured`` stretches; on 'train' if reported."""
-    earlier, recent = stretches[:measured], stretches[measured:]
-    reported = reported_rounds(sum(len(stretch.trees) for stretch in stretches))
-
-    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _unpack(batches):
-            scores, round_no = _scores(rows, earlier), sum(len(s.trees) for s in earlier)
-            for stretch in recent:
-                cells = stretch.cells_of(rows)
-                for round_no, tree in enumerate(stretch.trees, round_no + 1):
-                    scores += tree.predict(cells)
-                    if rows.split == "valid" or round_no in reported:
-                        yield _histogram(rows, scores, round_no)
-
-    schema = "round_no bigint, is_valid boolean, score bigint, non_frauds bigint, frauds bigint"
-    aucs = histogram_auc(packed.mapInArrow(histograms, schema), "score", ["round_no", "is_valid"])
-    return aucs.selectExpr("round_no", "IF(is_valid, 'valid', 'train')", "auc").collect()
+def _unpack(batches: Iterator[pa.RecordBatch], trees: Sequence[_Tree] = ()) -> Iterator[_Block]:
+    """A task's blocks one by one, with the trees added to their margins."""
+    for split, *cells in (row for batch in batches for row in zip(*batch.columns)):
+        buffers = (cell.as_buffer() for cell in cells)
+        ids, labels, margins, bins = map(np.frombuffer, buffers, ("i8", "u1", "i4", "u1"))
+        bins = bins.reshape(-1, len(ids))
+        margins = sum((tree.predict(bins) for tree in trees), margins)
+        yield _Block(split.as_py(), ids, labels, margins, bins)
 
 
-def _histogram(rows: _Rows, scores: np.ndarray, round_no: int) -> pa.RecordBatch:
-    places = scores - scores.min()
-    counts = np.bincount(2 * places + rows.labels, minlength=2 * places.max() + 2).reshape(-1, 2)
-    used = np.flatnonzero(counts[:, 0] + counts[:, 1])
-    return pa.record_batch(
-        {
-            "round_no": pa.repeat(round_no, len(used)),
-            "is_valid": pa.repeat(rows.split == "valid", len(used)),
-            "score": used + scores.min(),
-            "non_frauds": counts[used, 0],
-            "frauds": counts[used, 1],
-        }
-    )
+def _with_trees(blocks: DataFrame, trees: Sequence[_Tree]) -> DataFrame:
+    return blocks.mapInArrow(lambda batches: map(_Block.packed, _unpack(batches, trees)), _BLOCK)
 
 
-def _best_round(valid_auc: dict[int, float | None], patience: int) -> int:
-    """The first round with the highest AUC before patience runs out."""
-    best = 1
-    for round_no in sorted(valid_auc):
-        if round_no <= best + patience and (valid_auc[round_no] or 0) > (valid_auc[best] or 0):
-            best = round_no
-    return best
-
-
-def _scores(rows: _Rows, stretches: Sequence[_Stretch]) -> np.ndarray:
-    start = np.zeros(len(rows.labels), np.int32)
-    return sum((stretch.cell_scores.take(stretch.cells_of(rows)) for stretch in stretches), start)
+def _measure(blocks: DataFrame, trees: Sequence[_Tree], first_round: int) -> list[tuple]:
+    """The exact AUC after each of the trees: on 'valid', and on 'train' if the round is reported.
 
+    Margins are whole numbers in a limited range, so a histogram of them replaces a sort.
+    """
+    reported = reported_rounds(first_round + len(trees) - 1)
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    """Kept away from 0 and 1, so that every row has some weight."""
-    return 1 / (1 + np.exp(-margins.clip(-20, 20)))
+    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split, _, labels, margins, bins in _unpack(batches):
+            for round_no, tree in enumerate(trees, first_round):
+                margins = margins + tree.predict(bins)
+                if split == "valid" or round_no in reported:
+                    keys, counts = np.unique(2 * margins + labels, return_counts=True)
+                    yield pa.record_batch(
+                        {
+                            "round_no": pa.repeat(round_no, len(keys)),
+                            "is_valid": pa.repeat(split == "valid", len(keys)),
+                            "margin": keys >> 1,
+                            "non_frauds": counts * (1 - keys % 2),
+                            "frauds": counts * (keys % 2),
+                        }
+                    )
+
+    schema = "round_no bigint, is_valid boolean, margin int, non_frauds bigint, frauds bigint"
+    aucs = histogram_auc(blocks.mapInArrow(histograms, schema), "margin", ["round_no", "is_valid"])
+    return aucs.selectExpr("round_no", "IF(is_valid, 'valid', 'train')", "auc").collect()
 
 
-def _nodes(
-    stretches: Sequence[_Stretch], names: Sequence[str], edges: np.ndarray
-) -> Iterator[tuple]:
+def _nodes(trees: Sequence[_Tree], names: Sequence[str], edges: np.ndarray) -> Iterator[tuple]:
     """The trees as rows of the model folder, with values in place of bins."""
-    tree_no = 0
-    for stretch in stretches:
-        splits = [*zip(stretch.features, stretch.bins), (0, _BINS - 1)]
-        for *places, leaves in stretch.trees:
-            for node_no, (feature, bin_no) in enumerate(splits[place] for place in places):
-                test = names[feature], edges[feature, bin_no]
-                yield tree_no, node_no, False, *test, 2 * node_no + 1, 2 * node_no + 2, 0.0
-            for node_no, leaf in enumerate(leaves, len(places)):
-                yield tree_no, node_no, True, "", 0.0, -1, -1, leaf * _LEAF_UNIT
-            tree_no += 1
+    for tree_no, (*splits, leaves) in enumerate(trees):
+        for node_no, (feature, bin_no) in enumerate(splits):
+            test = names[feature], edges[feature, bin_no]
+            yield tree_no, node_no, False, *test, 2 * node_no + 1, 2 * node_no + 2, 0.0
+        for node_no, leaf in enumerate(leaves, len(splits)):
+            yield tree_no, node_no, True, "", 0.0, -1, -1, leaf * LEAF_UNIT

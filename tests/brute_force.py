@@ -2,10 +2,11 @@
 
 import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
+from cardsieve.models.booster import BINS, BoosterSettings
 from cardsieve.models.scoring import SavedModel
 from cardsieve.schema import FIELDS
 
@@ -24,6 +25,33 @@ def neighbours(points: np.ndarray, k: int) -> list[list[int]]:
     return found
 
 
+def boosted_margins(
+    ids: np.ndarray, values: np.ndarray, labels: np.ndarray, settings: BoosterSettings
+) -> Iterator[np.ndarray]:
+    """The rows' log-odds after each round, trying every quantile of every drawn feature in turn."""
+    steps = np.arange(1, BINS) / BINS
+    cuts = [np.quantile(c[np.isfinite(c)], steps, method="inverted_cdf") for c in values.T]
+    values = np.where(np.isfinite(values), values, [own[BINS // 2 - 1] for own in cuts])
+    margins = np.full(len(ids), math.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
+    for round_no in range(1, settings.max_rounds + 1):
+        chance, drawn = 1 / (1 + np.exp(-margins)), settings.drawn_rows(ids, round_no)
+        gradient, weight = drawn * (chance - labels), drawn * chance * (1 - chance)
+        features = settings.drawn_features(len(cuts), round_no)
+
+        def step(rows: np.ndarray) -> float:
+            return -(gradient @ rows) / (weight @ rows + settings.leaf_penalty)
+
+        def best_parts(rows: np.ndarray) -> Sequence[np.ndarray]:
+            tests = (values[:, feature] <= cut for feature in features for cut in cuts[feature])
+            splits = ((rows & left, rows & ~left) for left in tests)
+            allowed = (s for s in splits if min(map(weight.dot, s)) >= settings.min_leaf_weight)
+            return min([[rows], *allowed], key=lambda s: sum(gradient @ r * step(r) for r in s))
+
+        leaves = (leaf for side in best_parts(np.ones_like(drawn)) for leaf in best_parts(side))
+        margins = margins + settings.learning_rate * sum(leaf * step(leaf) for leaf in leaves)
+        yield margins
+
+
 def fault(payload: bytes | None) -> tuple[str | None, str | None]:
     """A payload's fault and bad field."""
     if not (payload or b"").strip(b" \t\r\n"):

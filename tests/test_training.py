@@ -9,7 +9,9 @@ from cardsieve.models.artifacts import deploy_fitted, load_bare
 from cardsieve.models.booster import BoosterSettings, fit_booster
 from cardsieve.models.scoring import with_scores
 from cardsieve.models.training import Trainer
+from cardsieve.operators.neighbours import nearest_neighbours
 from cardsieve.operators.splitting import TRAIN_VALID_TEST, stratified_split
+from cardsieve.schema import PREDICTOR_COLUMNS
 from tests import brute_force
 from tests.builders import planted_history
 
@@ -46,6 +48,12 @@ def test_a_model_finds_unseen_frauds_and_its_saved_copy_scores_alike(spark, fitt
     np.testing.assert_allclose(scored.saved, scored.fraud_prob, rtol=0, atol=1e-12)
 
 
+def test_a_search_of_many_blocks_trains_the_same_model(spark, fitted):
+    in_blocks = Trainer(planted_history(spark), search=partial(nearest_neighbours, block_rows=64))
+    found, expected = in_blocks.fit(RECIPES["linear"]).classifier, fitted["linear"].classifier
+    np.testing.assert_allclose(found.coefficients, expected.coefficients, atol=1e-4)
+
+
 def test_training_needs_rows(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         Trainer(planted_history(spark).limit(0)).fit(training.DECISION_TREE)
@@ -77,6 +85,25 @@ def test_the_boosters_auc_is_that_of_the_model_it_returns(three_way, boosted):
     assert aucs["test"] > 0.95
 
 
+def test_the_first_trees_are_those_of_a_search_through_every_split(three_way):
+    settings = BoosterSettings(max_rounds=4, learning_rate=0.3)
+    fit = fit_booster(three_way, settings=settings)
+    train = three_way.where("split = 'train'").withColumn("margin", fit.model.margin()).toPandas()
+    columns = (train[name].to_numpy() for name in ("row_id", list(PREDICTOR_COLUMNS), "is_fraud"))
+    expected = list(brute_force.boosted_margins(*columns, settings))
+    assert fit.best_round >= 3
+    np.testing.assert_allclose(train.margin, expected[fit.best_round - 1], atol=2e-4)
+
+
+def test_every_round_draws_its_own_rows_and_features():
+    settings, ids = BoosterSettings(), np.arange(100_000)
+    first, second = (settings.drawn_rows(ids, round_no) for round_no in (1, 2))
+    features = {tuple(settings.drawn_features(32, round_no)) for round_no in range(1, 11)}
+    assert [first.mean(), (first & second).mean()] == pytest.approx([0.8, 0.64], abs=0.005)
+    assert (settings.drawn_rows(ids[::-7], 1) == first[::-7]).all()
+    assert [len(drawn) for drawn in features] == [29] * 10
+
+
 def test_test_rows_do_not_affect_boosting(three_way, boosted):
     flipped = three_way.selectExpr(
         "* EXCEPT (is_fraud)", "IF(split = 'test', 1 - is_fraud, is_fraud) AS is_fraud"
@@ -84,6 +111,11 @@ def test_test_rows_do_not_affect_boosting(three_way, boosted):
     assert fit_booster(flipped, settings=SHORT_BOOSTING) == boosted
 
 
+def test_the_layout_of_the_rows_does_not_affect_boosting(three_way):
+    fit = partial(fit_booster, settings=BoosterSettings(max_rounds=3))
+    assert fit(three_way.repartition(33, "row_id")) == fit(three_way)
+
+
 def test_boosting_without_frauds_keeps_the_first_round(three_way):
     fit = fit_booster(three_way.where("is_fraud = 0"), settings=replace(SHORT_BOOSTING, patience=5))
     assert (fit.best_round, fit.stop_round, fit.valid_auc[1]) == (1, 6, None)
