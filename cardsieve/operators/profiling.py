@@ -1,4 +1,4 @@
-"""Per-feature reports, each in one pass with a map-side aggregate."""
+"""Per-feature reports from map-side aggregates."""
 
 import math
 from collections.abc import Sequence
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.columns import doubles
 from cardsieve.functions.numbers import finite, is_finite
 from cardsieve.operators.frames import melt, name_slots
 from cardsieve.schema import PREDICTORS, columns_of
@@ -53,12 +54,15 @@ def rank_by_correlation(labelled: DataFrame, names: Sequence[str] = PREDICTORS)
 
     Differences beyond nine decimals are rounding noise; such ties keep the features' order.
     """
+    values = melt(labelled, columns_of(names), keep=["is_fraud"]).where(is_finite("value"))
+    # Dividing by a power of two near the largest value is exact, and keeps squares finite.
+    largest = dict(values.groupBy("slot").agg(F.max(F.abs("value"))).collect())
+    units = doubles(2.0 ** (math.frexp(largest.get(n, 1.0))[1] - 1) for n in range(len(names)))
     varies = (F.min("value") < F.max("value")) & (F.min("is_fraud") < F.max("is_fraud"))
     spreads = F.stddev_pop("value") * F.stddev_pop("is_fraud")
     pearson = finite(F.try_divide(F.covar_pop("value", "is_fraud"), spreads))
     per_slot = (
-        melt(labelled, columns_of(names), keep=["is_fraud"])
-        .where(is_finite("value"))
+        values.withColumn("value", F.col("value") / units[F.col("slot")])
         .groupBy("slot")
         .agg(F.count("*").alias("value_count"), F.when(varies, pearson).alias("correlation"))
     )

@@ -70,6 +70,12 @@ def test_standardising_does_not_overflow(spark):
     assert values_of(scaled, "v1") == pytest.approx([-(3**0.5), *[3**-0.5] * 3])
 
 
+def test_huge_and_tiny_values_have_a_correlation(spark):
+    rows = [(1e200, 1e-200, 1.0, 1), (1.0, 0.0, 0.0, 1), (2.0, 0.0, 0.0, 0)]
+    ranked = rank_by_correlation(local_frame(spark, rows, f"{THREE}, is_fraud int"), NAMES)
+    assert values_of(ranked, "correlation") == pytest.approx([0.5] * 3)
+
+
 def test_features_without_a_correlation_rank_last(spark):
     rows = [(0.1, 1.0, 3.0, 0), (0.1, 2.0, 2.0, 0), (0.1, math.nan, 1.0, 1)]
     ranked = rank_by_correlation(local_frame(spark, rows, f"{THREE}, is_fraud int"), NAMES)
