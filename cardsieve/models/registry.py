@@ -75,12 +75,22 @@ class ModelFolder:
         return version
 
     @contextmanager
-    def new_version(self, name: str) -> Iterator[tuple[int, Folder]]:
-        """The next version's number, and a folder to fill that becomes that version."""
-        version = max(map(int, (self.folder / "versions" / name).names()), default=0) + 1
+    def new_version(self, name: str, origin: str | None = None) -> Iterator[tuple[int, Folder]]:
+        """The next version's number, and a folder to fill that becomes that version.
+
+        ``origin`` names the work that it comes from, so that a retry can find it again.
+        """
+        version = max(self._versions(name), default=0) + 1
         with self.location(name, version).staged() as staged:
+            if origin:
+                (staged / "origin" / origin).create()
             yield version, staged
 
+    def version_from(self, name: str, origin: str) -> int | None:
+        """The version that was saved with this origin, if there is one."""
+        marks = ((n, self.location(name, n) / "origin" / origin) for n in self._versions(name))
+        return next((version for version, mark in marks if mark.exists()), None)
+
     def promote(self, name: str, version: int) -> None:
         """Make a version the current one; promoting an older one rolls back."""
         if not self.location(name, version).exists():
@@ -101,6 +111,9 @@ class ModelFolder:
     def location(self, name: str, version: int) -> Folder:
         return self.folder / "versions" / name / version if version else self.folder
 
+    def _versions(self, name: str) -> list[int]:
+        return list(map(int, (self.folder / "versions" / name).names()))
+
     def _not_found(self, name: str) -> FileNotFoundError:
         return FileNotFoundError(f"no model {name!r} in {self.folder}; train and save it first")
 

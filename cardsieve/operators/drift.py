@@ -56,8 +56,12 @@ class FeatureBaseline:
 
         columns = order_statistics(rows, columns_of(names), decile_ranks)
         edges = [[column.values.get(r) for r in decile_ranks(column.count)] for column in columns]
-        counted = dict(_binned(rows, names, edges, ()).collect())
-        return cls(names, edges, [counted.get(slot, [0] * BINS) for slot in range(len(names))])
+        return cls(names, edges, cls(names, edges, []).sizes_in(rows))
+
+    def sizes_in(self, rows: DataFrame) -> list[list[int]]:
+        """Per feature, how many of the rows' values fall into each bin."""
+        counted = dict(_binned(rows, self.names, self.edges, ()).collect())
+        return [counted.get(slot, [0] * BINS) for slot in range(len(self.names))]
 
     def compare(self, live: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Per group and feature: ``baseline_count``, ``live_count`` and ``psi``."""

@@ -3,14 +3,17 @@
 import posixpath
 import uuid
 from collections.abc import Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.folders import Folder
 from cardsieve.operators.frames import local_frame
 from cardsieve.schema import COMPONENTS, FIELD_SCHEMA, MESSAGE_SCHEMA, columns_of
 
+_BATCHES_PER_FOLDER = 10_000
 _DOCUMENTS = "doc_id bigint, transaction_id string, fraud_prob double, scored_at timestamp_ntz"
 _COMPONENTS = ", ".join(f"{column} double" for column in columns_of(COMPONENTS))
 
@@ -73,7 +76,10 @@ class Batch(NamedTuple):
 
 
 class BatchTable:
-    """An append-only table that takes each batch once, however often it is appended."""
+    """An append-only table that takes each batch once, however often it is appended.
+
+    A ``TableSet`` may file its batches by day, in folders ``day=<date>`` of the table.
+    """
 
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder.create()
@@ -83,14 +89,25 @@ class BatchTable:
         """Add a batch; returns False, and adds nothing, if it was written before."""
         return _write_once(rows, self.folder / batch.path)
 
-    def read(self) -> DataFrame:
-        """The table's own columns, followed by ``run_id`` and ``batch_id``."""
-        schema = f"{self.schema}, run_id string, batch_id bigint"
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path)
+    def holds(self, batch: Batch) -> bool:
+        return (self.folder / batch.path).exists()
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """The table's own columns, followed by ``run_id`` and ``batch_id``.
 
-    def read_batch(self, batch: Batch) -> DataFrame:
+        With ``since``, only the folders of that and later days are listed.
+        """
+        schema, folders = f"{self.schema}, run_id string, batch_id bigint", [self.folder]
+        if since:
+            folders = [self.folder / day for day in self.folder.names() if day >= f"day={since}"]
+        if not folders:
+            return local_frame(self.folder.spark, [], schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*map(str, folders)).drop("day")
+
+    def read_batch(self, batch: Batch, day: str = "") -> DataFrame:
         """The table's own columns in one batch, found without listing the others."""
-        spark, part = self.folder.spark, self.folder / batch.path
+        spark, part = self.folder.spark, self.folder / day / batch.path
         if not part.exists():
             return local_frame(spark, [], self.schema)
         return spark.read.schema(self.schema).parquet(part.path)
@@ -112,22 +129,33 @@ class TableSet:
             raise FileExistsError(f"the tables in {self.folder} are not empty")
         self.append(rows, Batch(str(uuid.uuid4())))
 
-    def append(self, rows: DataFrame, batch: Batch) -> bool:
-        """Add a batch; returns False, and adds nothing, if it was written before.
+    def append(self, rows: DataFrame, batch: Batch, day: date | None = None) -> bool:
+        """Add a batch, under its day if one is given; returns False if it was written before.
 
         One rename decides the content of all tables. If a run dies while it hands the parts to
         their tables, the next attempt hands over the rest of that same content, so a row cannot
-        land in two tables even if the second attempt would have routed it differently.
+        land in two tables or days even if the second attempt would have routed it differently.
         """
-        decided = self.folder / "_batches" / batch.path
-        is_new = _write_once(rows, decided, "destination")
-        for part in decided.names():
-            table = self.tables[part.removeprefix("destination=")]
-            (decided / part).move_to(table.folder / batch.path)
+        decided = self._decided(batch)
+        if day:
+            is_new = _write_once(rows.withColumn("day", F.lit(day)), decided, "day", "destination")
+        else:
+            is_new = _write_once(rows, decided, "destination")
+        for filed_under in self.days_of(batch) if day else [""]:
+            for part in (decided / filed_under).names():
+                table = self.tables[part.removeprefix("destination=")]
+                (decided / filed_under / part).move_to(table.folder / filed_under / batch.path)
         return is_new
 
-    def read(self, name: str) -> DataFrame:
-        return self.tables[name].read()
+    def days_of(self, batch: Batch) -> list[str]:
+        """The folder of the day that a batch was filed under; none if it had no rows."""
+        return self._decided(batch).names()
+
+    def read(self, name: str, since: date | None = None) -> DataFrame:
+        return self.tables[name].read(since)
+
+    def _decided(self, batch: Batch) -> Folder:
+        return self.folder / "_batches" / (batch.batch_id // _BATCHES_PER_FOLDER) / batch.path
 
 
 class VersionedTable:

@@ -1,46 +1,76 @@
-"""A stream beside the scorer that watches for drift, retrains, and promotes the new model.
+"""A stream beside the scorer that watches for drift, retrains, and promotes a better model.
 
 The two streams share only the topic and the model folder, so scoring goes on during training.
 """
 
 import logging
+from collections.abc import Sequence
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.folders import Folder
-from cardsieve.models.artifacts import deploy_fitted
+from cardsieve.functions.identity import random_fraction
+from cardsieve.models.artifacts import save_fitted
 from cardsieve.models.registry import ModelFolder
-from cardsieve.models.selection import history_with_traffic
+from cardsieve.models.scoring import with_scores
+from cardsieve.models.selection import history_with_traffic, promote_if_better
 from cardsieve.models.training import PLAIN_FOREST, Recipe, Trainer
-from cardsieve.operators.drift import BINS, FeatureBaseline
+from cardsieve.operators.drift import BINS, FeatureBaseline, stability_index
 from cardsieve.operators.frames import local_frame
-from cardsieve.schema import FIELD_COLUMNS, FIELD_SCHEMA, PREDICTORS
+from cardsieve.operators.splitting import SEED
+from cardsieve.schema import FIELD_COLUMNS, FIELD_SCHEMA, PREDICTORS, column_of
 from cardsieve.sources.messages import events_of
 from cardsieve.sources.tables import Batch, BatchTable
 
 log = logging.getLogger(__name__)
 
 DRIFT_LIMIT = 0.1
+WINDOW_VALUES = 20 * BINS
+HELD_OUT_SHARE = 0.3
 
 # A few days of traffic never have the weekdays of a month, so the calendar is not watched.
 WATCHED = tuple(name for name in PREDICTORS if name not in ("DayOfWeek", "IsWeekend"))
 
 # Without drift, the index times the effective sample size is about chi-squared with nine degrees
-# of freedom. This much of it is put down to chance; fewer values than the minimum prove nothing.
+# of freedom. This much of it is put down to chance.
 _CHANCE = 34.0
-_FEWEST_VALUES = 20 * BINS
+_WATCH = (
+    "name string, edges array<double>, baseline array<bigint>, pending array<bigint>, since bigint"
+)
 _CHECK = (
-    "event_count bigint, feature_name string, psi double, retrained boolean, model_version bigint"
+    "event_count bigint, feature_name string, psi double, retrained boolean, promoted boolean,"
+    f" model_version bigint, watches array<struct<{_WATCH}>>"
 )
 
 
+class _Watch(NamedTuple):
+    """A feature's baseline, and the bin sizes of its values from batch ``since`` on."""
+
+    name: str
+    edges: list[float | None]
+    baseline: list[int]
+    pending: list[int]
+    since: int
+
+    def excess(self, psi: float) -> float:
+        """How far an index exceeds what chance explains."""
+        return psi - _CHANCE * (1 / sum(self.pending) + 1 / sum(self.baseline))
+
+
 class DriftWatcher:
     """Handles micro-batches of messages; pass it to ``start_stream``.
 
-    Each batch is compared with the baseline: first the history, then the batch that last caused
-    a retraining, so that one lasting shift causes one retraining. All that the watcher knows is
-    in its tables ``traffic`` and ``checks``, from which a restart continues.
+    Each feature's values add up over the batches until there are ``window_values`` of them, and
+    are then compared with its baseline, so every value is checked once however small the batches
+    are. The baseline is first the history, and then the window checked at the last retraining,
+    so that one lasting shift causes one retraining.
+
+    A fixed share of the labelled traffic is never trained on, and a new model is promoted only if
+    it beats the current one there. All that the watcher knows is in its tables ``traffic`` and
+    ``checks``, from which a restart continues; a batch that comes again makes no second version.
     """
 
     def __init__(
@@ -51,43 +81,85 @@ class DriftWatcher:
         name: str = "forest",
         recipe: Recipe = PLAIN_FOREST,
         limit: float = DRIFT_LIMIT,
+        window_values: int = WINDOW_VALUES,
     ):
         self.history = labelled_history
         self.models = models
         self.name = name
         self.recipe = recipe
         self.limit = limit
+        self.window_values = window_values
         self.traffic = BatchTable(folder / "traffic", f"msg_id bigint, {FIELD_SCHEMA}")
         self.checks = BatchTable(folder / "checks", _CHECK)
-        self._baseline: FeatureBaseline | None = None
 
     def __call__(self, messages: DataFrame, batch: Batch) -> None:
         self.traffic.append(events_of(messages).select("msg_id", *FIELD_COLUMNS), batch)
+        if self.checks.holds(batch):
+            return
         arrived = self.traffic.read_batch(batch)
-        self._baseline = self._baseline or self._fit_baseline(batch.run_id)
-        beyond_chance, feature, psi = _worst_drift(self._baseline.compare(arrived))
+        watches = _with_arrivals(self._watches_before(batch), arrived)
+        full = [watch for watch in watches if sum(watch.pending) >= self.window_values]
+        excess, feature, psi = self._worst_drift(full)
 
-        drifted = beyond_chance > self.limit
+        following = batch.batch_id + 1
+        renewed = [watch._replace(pending=[0] * BINS, since=following) for watch in full]
+        drifted, promoted = excess > self.limit, False
         if drifted:
             log.info("batch %d: %s drifted (PSI %.4f), retraining", batch.batch_id, feature, psi)
-            rows = history_with_traffic(self.history, self.traffic.read())
-            deploy_fitted(Trainer(rows).fit(self.recipe), self.models, self.name)
-            self._baseline = None
-        check = (arrived.count(), feature, psi, drifted, self.models.current_version(self.name))
+            promoted = self._retrain(batch)
+            renewed = _watches_of(self._windows(full, batch), [w.name for w in full], following)
+        waiting = [watch for watch in watches if watch not in full]
+        version = self.models.current_version(self.name)
+        check = arrived.count(), feature, psi, drifted, promoted, version, [*renewed, *waiting]
         self.checks.append(local_frame(messages.sparkSession, [check], _CHECK), batch)
 
-    def _fit_baseline(self, run_id: str) -> FeatureBaseline:
-        retrained = self.checks.read().where(F.col("retrained") & (F.col("run_id") == run_id))
-        last = retrained.selectExpr("max(batch_id)").first()[0]
-        rows = self.history if last is None else self.traffic.read_batch(Batch(run_id, last))
-        return FeatureBaseline.fit(rows, WATCHED)
-
-
-def _worst_drift(per_feature: DataFrame) -> tuple[float, str | None, float | None]:
-    """How far the worst feature's index exceeds what chance explains, its name, and the index."""
-    drifts = [
-        (psi - _CHANCE * (1 / live_count + 1 / baseline_count), name, psi)
-        for name, baseline_count, live_count, psi in per_feature.collect()
-        if live_count >= _FEWEST_VALUES and psi is not None
-    ]
-    return max(drifts, default=(0.0, None, None))
+    def _watches_before(self, batch: Batch) -> list[_Watch]:
+        last = self.checks.read_batch(batch._replace(batch_id=batch.batch_id - 1)).first()
+        if last is None:
+            return _watches_of(self.history, WATCHED, batch.batch_id)
+        return [_Watch(*watch) for watch in last.watches]
+
+    def _worst_drift(self, watches: Sequence[_Watch]) -> tuple[float, str | None, float | None]:
+        """The greatest excess of an index over chance, with its feature and the index."""
+        rows = local_frame(self.history.sparkSession, watches, _WATCH)
+        indices = zip(watches, rows.select(stability_index("pending", "baseline")).collect())
+        drifts = [(w.excess(psi), w.name, psi) for w, (psi,) in indices if psi is not None]
+        return max(drifts, default=(0.0, None, None))
+
+    def _windows(self, watches: Sequence[_Watch], batch: Batch) -> DataFrame:
+        """The traffic with just those values of each feature that were pending."""
+        number = F.col("batch_id")
+        recent = self.traffic.read().where(
+            (F.col("run_id") == batch.run_id) & (number >= min(w.since for w in watches))
+        )
+        columns = {column_of(watch.name): watch.since for watch in watches}
+        return recent.withColumns({c: F.when(number >= n, F.col(c)) for c, n in columns.items()})
+
+    def _retrain(self, batch: Batch) -> bool:
+        """Train a candidate unless an earlier attempt at the batch did; say if it is promoted."""
+        labelled = self.traffic.read().where("is_fraud IS NOT NULL")
+        held_out = random_fraction("msg_id", "held-out", SEED) < HELD_OUT_SHARE
+        origin = f"{batch.run_id}-{batch.batch_id}"
+        version = self.models.version_from(self.name, origin)
+        if version is None:
+            rows = history_with_traffic(self.history, labelled.where(~held_out))
+            version, _ = save_fitted(Trainer(rows).fit(self.recipe), self.models, self.name, origin)
+        if version == self.models.current_version(self.name):
+            return True
+        compared = with_scores(
+            labelled.where(held_out),
+            deployed_prob=self.models.load(self.name),
+            candidate_prob=self.models.load(self.name, version),
+        )
+        return promote_if_better(compared, self.models, self.name, version)
+
+
+def _watches_of(rows: DataFrame, names: Sequence[str], since: int) -> list[_Watch]:
+    fitted = FeatureBaseline.fit(rows, names)
+    return [_Watch(*found, [0] * BINS, since) for found in zip(names, fitted.edges, fitted.sizes)]
+
+
+def _with_arrivals(watches: Sequence[_Watch], arrived: DataFrame) -> list[_Watch]:
+    names, edges, sizes, pending, _ = zip(*watches)
+    added = np.add(pending, FeatureBaseline(names, edges, sizes).sizes_in(arrived)).tolist()
+    return [watch._replace(pending=own) for watch, own in zip(watches, added)]
