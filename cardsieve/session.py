@@ -32,15 +32,27 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process on one machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 @contextmanager
-def fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of the settings that the session leaves unset."""
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str]
+) -> Iterator[None]:
+    """Apply, for the length of the block, the overrides and the defaults that the session lacks."""
     with _changing_settings:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        before = {key: spark.conf.get(key, None) for key in {**defaults, **overrides}}
+        changes = {key: value for key, value in defaults.items() if before[key] is None}
+        changes.update(overrides)
+        for key, value in changes.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key in changes:
+                if before[key] is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, before[key])

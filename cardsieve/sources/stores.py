@@ -3,13 +3,13 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.folders import Folder
-from cardsieve.functions.times import day, fixed_time, to_instant
+from cardsieve.functions.times import day, fixed_time, to_instant, utc_now
 from cardsieve.operators.documents import STORES, both_stores
 from cardsieve.operators.joins import lookup_join
 from cardsieve.sources.tables import Batch, TableSet
@@ -62,25 +62,25 @@ class DecisionStores(TableSet):
             },
         )
 
-    def append(self, rows: DataFrame, batch: Batch) -> bool:
-        """Store a batch once, and then copy it to the mirrors.
+    def append(self, rows: DataFrame, batch: Batch, day: date | None = None) -> bool:
+        """Store a batch once, under the given day or today, and then copy it to the mirrors.
 
         A document is named after its stored row, so copying a batch again adds no second one.
         """
-        is_new = super().append(rows, batch)
+        is_new = super().append(rows, batch, day or utc_now().date())
         for name, mirror in self.mirrors.items():
-            stored = self.tables[name].read_batch(batch)
+            stored = self.tables[name].read_batch(batch, *self.days_of(batch))
             if stored.inputFiles():
                 mirror.write(_as_documents(stored))
         return is_new
 
-    def decisions(self) -> DataFrame:
-        """Both stores together; ``store`` names the one that holds the row."""
-        return both_stores(self.read("alerts"), self.read("clean"))
+    def decisions(self, since: date | None = None) -> DataFrame:
+        """Both stores together, from a day on; ``store`` names the one that holds the row."""
+        return both_stores(self.read("alerts", since), self.read("clean", since))
 
     def counts_since(self, since: datetime) -> dict[str, int]:
-        """Rows per store from a time on. Parquet statistics let the scan skip older batches."""
-        recent = self.decisions().where(F.col("scored_at") >= fixed_time(since))
+        """Rows per store from a time on. The folders of earlier days are not even listed."""
+        recent = self.decisions(since.date()).where(F.col("scored_at") >= fixed_time(since))
         return dict.fromkeys(STORES, 0) | dict(recent.groupBy("store").count().collect())
 
 

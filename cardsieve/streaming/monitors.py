@@ -81,9 +81,11 @@ class MetricsTable:
         self.folder = folder
         self._changes = BatchTable(folder / "changes", aggregate.schema.toNullable().toDDL())
 
-    def start(self, interval: float | None = TRIGGER_SECONDS) -> StreamingQuery:
-        checkpoint = self.folder / "checkpoint"
-        return start_stream(self.aggregate, self._changes.append, checkpoint, interval)
+    def start(
+        self, interval: float | None = TRIGGER_SECONDS, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        write, checkpoint = self._changes.append, self.folder / "checkpoint"
+        return start_stream(self.aggregate, write, checkpoint, interval, None, state_partitions)
 
     def catch_up(self) -> DataFrame:
         """Work off what the source holds now and return the table."""

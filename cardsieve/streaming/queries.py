@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardsieve.folders import Folder
-from cardsieve.session import fallback_settings
+from cardsieve.session import is_local, temporary_settings
 from cardsieve.sources.tables import Batch
 
 TRIGGER_SECONDS = 10
@@ -28,12 +28,16 @@ def start_stream(
     checkpoint: Folder,
     interval: float | None = TRIGGER_SECONDS,
     settings: dict[str, str] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call ``write`` for each micro-batch, every ``interval`` seconds.
 
     Without an interval the stream works off what is there and ends. A batch counts as done only
     when ``write`` returns, so it comes again, under the same name, after any failure. Of an
     aggregate, ``write`` gets the rows that the batch changed.
+
+    A new checkpoint fixes the number of ``state_partitions`` for good. It defaults to the session's
+    shuffle partitions, or to one per core in a local session that sets none.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
@@ -49,9 +53,12 @@ def start_stream(
     )
     writer = stream.writeStream.foreachBatch(handle).outputMode("update").trigger(**trigger)
     spark = stream.sparkSession
-    # Adaptive execution cannot merge state partitions, so by default there is one per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with fallback_settings(spark, partitions | (settings or {})):
+    key, defaults = "spark.sql.shuffle.partitions", dict(settings or {})
+    # On a cluster, the cores of this moment say little about the years of a stream.
+    if is_local(spark):
+        defaults[key] = str(spark.sparkContext.defaultParallelism)
+    chosen = {key: str(state_partitions)} if state_partitions else {}
+    with temporary_settings(spark, defaults, chosen):
         return writer.option("checkpointLocation", checkpoint.path).start()
 
 

@@ -5,7 +5,7 @@ shuffle, and its statistics are gathered by that same job.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, Observation
@@ -31,12 +31,34 @@ log = logging.getLogger(__name__)
 
 def score_messages(messages: DataFrame, model: Model, label: str | None = None) -> DataFrame:
     """Give events their ``score``, and faulty messages their ``fault`` beside the payload."""
-    scored = with_scores(parse_messages(messages, model.feature_names), score=model)
+    carried = messages.drop("sent_at", "payload").columns
+    return score_parsed(parse_messages(messages, model.feature_names), model, carried, label)
+
+
+def score_first_arrivals(messages: DataFrame, model: Model) -> DataFrame:
+    """Like ``score_messages``, without the later events of each non-null transaction id.
+
+    Only events with an id enter the stream's state; all other messages go around it.
+    """
+    carried = messages.drop("sent_at", "payload").columns
+    parsed = parse_messages(messages, model.feature_names)
+    has_id = F.isnull("fault") & F.isnotnull("transaction_id")
+    named, others = (score_parsed(parsed.where(own), model, carried) for own in (has_id, ~has_id))
+    events = named.drop("fault", "bad_field", "payload")
+    first = first_arrivals(events, ["transaction_id"], "msg_id")
+    return others.unionByName(first, allowMissingColumns=True)
+
+
+def score_parsed(
+    parsed: DataFrame, model: Model, carried: Sequence[str], label: str | None = None
+) -> DataFrame:
+    """Score messages that have their ``fault`` and their fields, and keep the columns carried."""
+    scored = with_scores(parsed, score=model)
     # Without this check a null would be stored as clean, and NaN as an alert.
     checked = F.coalesce(finite("score"), F.raise_error(f"{model.name} gave no score"))
     is_event = F.isnull("fault")
     return scored.select(
-        *messages.drop("sent_at", "payload").columns,
+        *carried,
         "fault",
         "bad_field",
         F.when(~is_event, F.col("payload")).alias("payload"),
@@ -76,7 +98,7 @@ class StoreWriter:
                             WHEN flagged = 1 THEN array('alerts', 'alerts_folder')
                             ELSE array('clean') END) AS destination""",
         )
-        if self.stores.append(routed, batch):
+        if self.stores.append(routed, batch, now.date()):
             self._report(batch, now, observation.get)
         else:
             self._counted_since = None
@@ -118,17 +140,16 @@ def start_scorer(
     interval: float | None = TRIGGER_SECONDS,
     threshold: float = ALERT_THRESHOLD,
     once_per_id: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Score a stream of messages into the stores, each message exactly once.
 
-    With ``once_per_id``, only the first event of each non-null transaction id is stored.
+    With ``once_per_id``, only the first event of each non-null transaction id is stored, and the
+    ids are remembered in ``state_partitions`` parts; see ``start_stream``.
     """
-    scored = score_messages(messages, model)
-    if once_per_id:
-        own_key = F.when(F.isnull("transaction_id"), F.col("msg_id"))
-        scored = first_arrivals(scored, ["transaction_id", own_key], "msg_id")
+    scored = (score_first_arrivals if once_per_id else score_messages)(messages, model)
     writer = StoreWriter(stores, threshold, rescale=not model.gives_probability)
-    return start_stream(scored, writer, checkpoint, interval, STATE_ON_DISK)
+    return start_stream(scored, writer, checkpoint, interval, STATE_ON_DISK, state_partitions)
 
 
 def start_following_scorer(

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.folders import Folder
+from cardsieve.session import is_local
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     in_use = context.getCheckpointDir()
     path = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if path is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="cardsieve-")
     if in_use is None:
