@@ -7,7 +7,7 @@ renamed into place, so readers see all of it or none of it.
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
@@ -78,6 +78,21 @@ class Folder:
         yield hidden
         hidden.move_to(self)
 
+    def reserve(self, count: int) -> int:
+        """The first of ``count`` consecutive numbers that this folder gives to nobody else.
+
+        A claim is a subfolder named after its first number, which one rename wins. What is inside
+        says where the claim ends, and whose it is.
+        """
+        while True:
+            last = max(map(int, self.names()), default=None)
+            first = 0 if last is None else int((self / last).names()[0].split("-")[0])
+            receipt = f"{first + max(count, 1)}-{uuid.uuid4().hex}"
+            with suppress(FileExistsError), (self / first).staged() as claim:
+                (claim / receipt).create()
+            if (self / first / receipt).exists():
+                return first
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

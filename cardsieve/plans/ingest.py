@@ -1,6 +1,7 @@
 """Getting transactions in: CSV exports, their replay as messages, and parsing those messages."""
 
 from datetime import datetime
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,12 +76,13 @@ def csv_publish_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish every CSV record as a JSON message with an id, and return the topic as read back."""
     out = output_folder(spark, out_dir, "publish")
     topic = FolderTopic(out / "topic", None, sender.TRACE_SCHEMA)
-    sender.send_exports(read_table(spark, data_dir, "csv_lines"), topic, out / "rejected", rate=0)
+    lines = read_table(spark, data_dir, "csv_lines")
+    sender.send_exports(lines, topic, out / "rejected", sender.UNPACED)
     # The id is the last member; before it, commas occur only between members.
     text = F.col("payload").cast("string")
     members = F.split(F.substring_index(text, '"transaction_id"', 1), ",")
     return parse_messages(topic.read()).select(
-        F.col("msg_id").alias("line_id"),
+        "line_id",
         "given_id",
         "transaction_id",
         F.size(members).alias("key_count"),
@@ -104,11 +106,36 @@ def replay_first_records(
     out = output_folder(spark, out_dir, "replay")
     topic = FolderTopic(out / "topic", None, sender.TRACE_SCHEMA)
     lines = read_table(spark, data_dir, "csv_lines")
-    sender.send_exports(lines, topic, out / "rejected", rate=0, limit=limit)
-    sent = parse_messages(topic.read()).selectExpr(
-        "msg_id AS line_id", "file_name", "line_no", "given_id", "amount"
+    sender.send_exports(lines, topic, out / "rejected", sender.Replay(rate=0, limit=limit))
+    return parse_messages(topic.read()).select("seq", *LINE_COLUMNS, "given_id", "amount")
+
+
+def send_interrupt_and_continue(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rate: float = 0
+) -> DataFrame:
+    """A drill: interrupt a send after its first slice, and continue from the count it reports.
+
+    Returns the topic as read back, with the send that each message came from and that send's count.
+    """
+    out = output_folder(spark, out_dir, "interrupted")
+    topic = FolderTopic(out / "topic", None, sender.TRACE_SCHEMA)
+    source = read_table(spark, data_dir, "csv_lines"), topic, out / "rejected"
+    sliced, stop = sender.Replay(rate, min_slices=3), Event()
+    first = sender.send_exports(*source, sliced, stop, on_progress=lambda sent: stop.set())
+    last_before = topic.read().selectExpr("max(msg_id)").first()[0]
+    second = sender.send_exports(*source, sender.Replay(rate, skip=first))
+
+    in_first = F.col("msg_id") <= F.lit(last_before)
+    return parse_messages(topic.read()).select(
+        "line_id",
+        "seq",
+        "amount",
+        F.when(in_first, 1).otherwise(2).alias("send_no"),
+        F.when(in_first, first).otherwise(second).cast("bigint").alias("reported_count"),
+        "msg_id",
+        "partition_id",
+        "msg_offset",
     )
-    return sender.schedule(sent).select("seq", *sent.columns)
 
 
 def parse_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

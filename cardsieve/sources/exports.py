@@ -12,7 +12,7 @@ is *rejected* for the first of these reasons that applies, and a *record* otherw
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardsieve.folders import Folder
@@ -128,24 +128,33 @@ def scan_files(folder: Folder, streaming: bool = False, **options: object) -> Da
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Give scanned lines their ``line_no`` in the file, and a ``line_id`` unique in this scan.
+def number_lines(scanned: DataFrame, ids: Folder | None = None) -> DataFrame:
+    """Give scanned lines their ``line_no`` in the file, and a ``line_id`` in the order of files.
+
+    The ids start at 0, unless they are reserved from a folder that several scans share.
 
     Large files are read in blocks by many tasks. Each block numbers its own lines and adds the
     sizes of the blocks before it, so the lines themselves are not shuffled.
     """
     lines = checkpoint(
         scanned.selectExpr(
-            "monotonically_increasing_id() AS line_id",
+            "monotonically_increasing_id() AS place",
             "struct(file_name, block_start) AS block",
             "line_text",
         )
     )
-    # The window sees one row per block.
-    so_far = F.sum(F.count("*")).over(Window.partitionBy("block.file_name").orderBy("block"))
-    shifts = lines.groupBy("block").agg((so_far - F.max("line_id")).alias("shift"))
-    return lookup_join(lines, shifts, "block", "line_id").selectExpr(
-        "line_id", "block.file_name", "line_id + shift AS line_no", "line_text"
+    first_id = ids.reserve(lines.count()) if ids else 0
+
+    def shift(blocks: WindowSpec) -> Column:
+        """The window sees one row per block."""
+        return F.sum(F.count("*")).over(blocks.orderBy("block")) - F.max("place")
+
+    shifts = lines.groupBy("block").agg(
+        (shift(Window.partitionBy()) + first_id - 1).alias("to_id"),
+        shift(Window.partitionBy("block.file_name")).alias("to_line_no"),
+    )
+    return lookup_join(lines, shifts, "block", "place").selectExpr(
+        "place + to_id AS line_id", "block.file_name", "place + to_line_no AS line_no", "line_text"
     )
 
 

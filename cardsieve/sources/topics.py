@@ -7,11 +7,10 @@ import math
 import re
 import time
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.folders import Folder
@@ -34,8 +33,14 @@ _ROWS_PER_TASK = 2_500
 class Topic(Protocol):
     """What the sender and the subscribing streams need of a topic."""
 
-    def publish(self, messages: DataFrame) -> None:
-        """Append messages to the topic."""
+    def reserve_ids(self, count: int) -> int:
+        """The first of ``count`` consecutive ids, for the messages of one send."""
+
+    def publish(self, messages: DataFrame, ordered: bool = False) -> int:
+        """Append messages to the topic, and return how many it took.
+
+        If they are ``ordered``, and sorted by offset within each partition, they arrive so.
+        """
 
     def subscribe(
         self, checkpoint: Folder, batch_size: int | None = BATCH_SIZE, start: str = "latest"
@@ -54,9 +59,14 @@ class KafkaTopic:
     servers: str
     name: str
 
-    def publish(self, messages: DataFrame) -> None:
-        writer = messages.selectExpr("payload AS value").write.format("kafka")
-        writer.options(**self.write_options()).save()
+    def reserve_ids(self, count: int) -> int:
+        """Any will do, since the brokers give each message the place that subscribers see."""
+        return 0
+
+    def publish(self, messages: DataFrame, ordered: bool = False) -> int:
+        records, counter = _counted(self.as_records(messages, ordered))
+        records.write.format("kafka").options(**self.write_options()).save()
+        return counter.get.get("messages", 0)
 
     def subscribe(
         self, checkpoint: Folder, batch_size: int | None = BATCH_SIZE, start: str = "latest"
@@ -81,6 +91,14 @@ class KafkaTopic:
             **limit,
         }
 
+    @staticmethod
+    def as_records(messages: DataFrame, ordered: bool) -> DataFrame:
+        """Messages as Kafka records. Kafka keeps the order of one key from one task."""
+        if not ordered:
+            return messages.selectExpr("payload AS value")
+        lanes = messages.repartition("partition_id").sortWithinPartitions("msg_offset")
+        return lanes.selectExpr("string(partition_id) AS key", "payload AS value")
+
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
         """Kafka records as messages. ``msg_id`` packs the offset and the partition."""
@@ -115,21 +133,24 @@ class FolderTopic:
     def schema(self) -> str:
         return f"{MESSAGE_SCHEMA}, {self.header_schema}" if self.header_schema else MESSAGE_SCHEMA
 
-    def publish(self, messages: DataFrame, order: Sequence[str] = ()) -> None:
-        """With an ``order``, subscribers get the messages in it even if they take few at a time."""
-        if order:
-            messages = messages.orderBy(*order)
-        elif self.file_rows:
+    def reserve_ids(self, count: int) -> int:
+        return (self.folder / "_ids").reserve(count)
+
+    def publish(self, messages: DataFrame, ordered: bool = False) -> int:
+        """Subscribers get ``ordered`` messages in their order even if they take few at a time."""
+        if self.file_rows and not ordered:
             # Batches are counted in files, so nearly empty files would slow subscribers down.
             messages = messages.hint("rebalance")
+        messages, counter = _counted(messages)
         outbox = self._write_outbox(messages, self.file_rows)
         stamp = self._next_stamp()
-        if order:
+        if ordered:
             # Spark's file source takes files in the order of their modification times.
             for name in sorted(outbox.names(), key=_task_and_file_number):
                 stamp += 1
                 (outbox / name).set_modified(stamp)
         self.deliver(outbox, stamp)
+        return counter.get.get("messages", 0)
 
     def prepare_deliveries(self, messages: DataFrame, count: int, by: str) -> list[Folder]:
         """Cut messages into up to ``count`` ranges of an integer column, to ``deliver`` later."""
@@ -200,6 +221,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 1
     return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(path)
 
 
+def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
+    counter = Observation()
+    return messages.observe(counter, F.count("*").alias("messages")), counter
+
+
 def _tasks_for(spark: SparkSession, rows: int) -> int:
     return max(1, min(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK))
 

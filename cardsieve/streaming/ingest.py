@@ -10,7 +10,7 @@ from cardsieve.functions.numbers import missing_count
 from cardsieve.schema import PREDICTOR_COLUMNS
 from cardsieve.sources.exports import ExportTables, number_lines, scan_files
 from cardsieve.sources.messages import parse_messages
-from cardsieve.sources.tables import BatchTable
+from cardsieve.sources.tables import Batch, BatchTable
 from cardsieve.sources.topics import ANY_AGE
 from cardsieve.streaming.queries import TRIGGER_SECONDS, start_stream
 
@@ -23,9 +23,11 @@ def start_export_ingest(
 ) -> StreamingQuery:
     """Load every CSV file that appears below a folder, once. Files must arrive by rename."""
     arrivals = scan_files(watched.create(), streaming=True, maxFileAge=ANY_AGE)
-    return start_stream(
-        arrivals, lambda lines, batch: tables.load(number_lines(lines), batch), checkpoint, interval
-    )
+
+    def load(scanned: DataFrame, batch: Batch) -> None:
+        tables.load(number_lines(scanned, ids=tables.folder / "_line_ids"), batch)
+
+    return start_stream(arrivals, load, checkpoint, interval)
 
 
 def load_report(tables: ExportTables, by: ColumnOrName = "file_name") -> DataFrame:

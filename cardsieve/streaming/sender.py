@@ -1,9 +1,12 @@
-"""The sender: CSV records become JSON messages on a topic, all at once or at a set pace."""
+"""The sender: CSV records become JSON messages on a topic, in file order and at a set pace."""
 
 import logging
+import math
 import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,30 +31,53 @@ TOPIC_PARTITIONS = 40
 SEND_ORDER = ("file_name", "line_no")
 
 # Columns that travel beside each payload in a folder topic, and tie a message to its line.
-TRACE_SCHEMA = "file_name string, line_no bigint, given_id string"
+TRACE_SCHEMA = "line_id bigint, seq bigint, file_name string, line_no bigint, given_id string"
 
 # Up to this limit each task keeps its own first rows; a larger one needs the full numbering.
 _TOP_ROWS = 100_000
+_UNPACED_SLICE_ROWS = 1_000_000_000
+
+
+@dataclass(frozen=True)
+class Replay:
+    """Which records a send takes, and how fast.
+
+    It leaves out the first ``skip`` records, so that it can continue an interrupted send, and then
+    takes ``limit`` records, or all for 0. They go out in slices of ``slice_seconds`` at ``rate``
+    a second, or without waiting for 0. A send can stop only between two slices, so ``min_slices``
+    cuts even a short or unpaced one into so many.
+    """
+
+    rate: float = EVENTS_PER_SECOND
+    limit: int = 0
+    skip: int = 0
+    slice_seconds: float = SLICE_SECONDS
+    min_slices: int = 1
+
+    def __post_init__(self):
+        if min(self.rate, self.limit, self.skip) < 0 or self.min_slices < 1:
+            raise ValueError("rate, limit and skip cannot be negative, and a send needs a slice")
+
+    def slice_rows(self, total: int) -> int:
+        paced_rows = round(self.rate * self.slice_seconds) if self.rate else _UNPACED_SLICE_ROWS
+        return max(1, min(paced_rows, math.ceil(total / self.min_slices)))
+
+
+UNPACED = Replay(rate=0)
 
 
 def schedule(
-    records: DataFrame,
-    rate: float = EVENTS_PER_SECOND,
-    limit: int = 0,
-    slice_seconds: float = SLICE_SECONDS,
+    records: DataFrame, rate: float = EVENTS_PER_SECOND, slice_seconds: float = SLICE_SECONDS
 ) -> DataFrame:
     """Number records in sending order and add ``due_ms``, ``slice_no`` and ``flush_no``.
 
-    A ``rate`` of 0 makes every record due at once; a ``limit`` of 0 keeps all records.
+    A ``rate`` of 0 makes every record due at once.
     """
-    if rate < 0 or limit < 0:
-        raise ValueError("rate and limit cannot be negative")
-    if 0 < limit <= _TOP_ROWS:
-        records = records.orderBy(*SEND_ORDER).limit(limit)
-    numbered = number_rows(checkpoint(records), SEND_ORDER, "seq")
+    if rate < 0:
+        raise ValueError("the rate cannot be negative")
     earlier = F.col("seq") - 1
     due_ms = F.floor(earlier * 1000 / rate) if rate else F.lit(0).cast("bigint")
-    return (numbered.where(earlier < limit) if limit else numbered).withColumns(
+    return number_rows(checkpoint(records), SEND_ORDER, "seq").withColumns(
         {
             "due_ms": due_ms,
             "slice_no": F.floor(due_ms / round(slice_seconds * 1000)),
@@ -60,62 +86,77 @@ def schedule(
     )
 
 
-def as_messages(records: DataFrame) -> DataFrame:
-    """The records as messages sent now. One without an id gets the same new id in every run."""
-    new_id = derived_uuid("export", "file_name", "line_no", F.xxhash64(*FIELD_COLUMNS))
-    given_id = F.col("transaction_id")
-    ids = {"given_id": given_id, "transaction_id": F.coalesce(given_id, new_id)}
-    return records.withColumns(ids).select(
-        F.col("line_id").alias("msg_id"),
-        F.pmod("line_id", F.lit(TOPIC_PARTITIONS)).alias("partition_id"),
-        F.col("line_id").alias("msg_offset"),
-        fixed_time(utc_now()).alias("sent_at"),
-        payload_of_record().cast("binary").alias("payload"),
-        "file_name",
-        "line_no",
-        "given_id",
-    )
-
-
 def send_exports(
     lines: DataFrame,
     topic: Topic,
     quarantine: Folder,
-    rate: float = EVENTS_PER_SECOND,
-    limit: int = 0,
-    slice_seconds: float = SLICE_SECONDS,
+    replay: Replay = Replay(),
+    stop: Event | None = None,
+    on_progress: Callable[[int], object] = lambda sent: None,
 ) -> int:
     """Publish the records among CSV lines, write the rejected ones aside, and return the count.
 
-    The executors do the sending. A paced run publishes one slice of the schedule at a time.
+    The executors parse each line once and do the sending. Setting ``stop`` ends the send after
+    the slice under way. The count is of the messages that the topic took; ``on_progress`` gets it
+    after every slice, and it is logged however the send ends.
     """
-    parsed = parse_lines(lines, clean=False)
-    rejected = write_table(rejected_of(parsed), quarantine / f"run_id={uuid.uuid4()}")
-    waiting = lines.where("line_no > 1").count() - rejected.count()
-    sent = min(waiting, limit) if limit else waiting
-
-    records = records_of(parsed)
-    if rate or limit:
-        records = schedule(records, rate, limit, slice_seconds)
-    for due in paced(_slices(records), slice_seconds) if rate else [records]:
-        topic.publish(as_messages(due))
-    log.info("sent %d events", sent)
+    only_if_rejected = F.when(F.col("line_kind") == "rejected", F.col("line_text"))
+    parsed = checkpoint(parse_lines(lines, clean=False).withColumn("line_text", only_if_rejected))
+    write_table(rejected_of(parsed), quarantine / f"run_id={uuid.uuid4()}")
+
+    waiting = _in_sending_order(records_of(parsed), replay)
+    total, sent = waiting.count(), 0
+    shift = topic.reserve_ids(total) - replay.skip - 1
+    beat = replay.slice_rows(total) / replay.rate if replay.rate else 0
+    try:
+        for due in paced(_slices(waiting, total, replay), beat, stop):
+            sent += topic.publish(_as_messages(due, shift), ordered=True)
+            on_progress(sent)
+    finally:
+        log.info("sent %d of %d events", sent, total)
     return sent
 
 
-def _slices(scheduled: DataFrame) -> Iterator[DataFrame]:
-    # Sorted Parquet lets each slice read only its own row groups.
-    outbox = write_table(scheduled, new_folder(scheduled.sparkSession, "outbox"))
-    count = outbox.selectExpr("coalesce(max(slice_no) + 1, 0)").first()[0]
-    for number in range(count):
-        yield outbox.where(F.col("slice_no") == number)
-        log.info("sent slice %d of %d", number + 1, count)
-
-
-def paced(items: Iterable, seconds: float) -> Iterator:
-    """Yield the items on a fixed beat; the time that the caller takes does not add up."""
-    start = None
+def paced(items: Iterable, seconds: float, stop: Event | None = None) -> Iterator:
+    """Yield the items on a fixed beat until ``stop`` is set; the caller's time does not add up."""
+    start, stop = None, stop or Event()
     for number, item in enumerate(items):
         start = start or time.monotonic()
-        time.sleep(max(0.0, start + number * seconds - time.monotonic()))
+        if stop.wait(max(0.0, start + number * seconds - time.monotonic())):
+            return
         yield item
+
+
+def _in_sending_order(records: DataFrame, replay: Replay) -> DataFrame:
+    """The records that the send takes, sorted, with their position among all records as ``seq``."""
+    last = replay.skip + replay.limit
+    if replay.limit and last <= _TOP_ROWS:
+        records = records.orderBy(*SEND_ORDER).limit(last)
+    numbered = number_rows(records, SEND_ORDER, "seq").where(F.col("seq") > replay.skip)
+    return numbered.where(F.col("seq") <= last) if replay.limit else numbered
+
+
+def _slices(waiting: DataFrame, total: int, replay: Replay) -> Iterator[DataFrame]:
+    rows = replay.slice_rows(total)
+    if total == rows:
+        yield waiting
+    elif total:
+        # Sorted Parquet lets each slice read only its own row groups.
+        outbox = write_table(waiting, new_folder(waiting.sparkSession, "outbox"))
+        for before in range(replay.skip, replay.skip + total, rows):
+            yield outbox.where(F.col("seq").between(before + 1, before + rows)).orderBy("seq")
+
+
+def _as_messages(records: DataFrame, shift: int) -> DataFrame:
+    """The records as messages sent now. One without an id gets the same new id in every run."""
+    new_id = derived_uuid("export", "file_name", "line_no", F.xxhash64(*FIELD_COLUMNS))
+    given_id, msg_id = F.col("transaction_id"), F.col("seq") + shift
+    ids = {"given_id": given_id, "transaction_id": F.coalesce(given_id, new_id)}
+    return records.withColumns(ids).select(
+        msg_id.alias("msg_id"),
+        (msg_id % TOPIC_PARTITIONS).alias("partition_id"),
+        F.floor(msg_id / TOPIC_PARTITIONS).alias("msg_offset"),
+        fixed_time(utc_now()).alias("sent_at"),
+        payload_of_record().cast("binary").alias("payload"),
+        *(field.split()[0] for field in TRACE_SCHEMA.split(", ")),
+    )

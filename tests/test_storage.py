@@ -1,6 +1,7 @@
 """Folders, tables, stores and topics: what they promise when a run fails or comes again."""
 
-from datetime import UTC, datetime
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -57,6 +58,24 @@ def test_a_batch_that_died_between_two_tables_is_completed_as_first_decided(
     assert values_of(tables.read("odd"), "id") == [1, 3]
 
 
+def test_a_batch_stays_under_the_day_of_its_first_attempt(spark, folder):
+    tables = TableSet(folder, {"t": "id bigint"})
+    first, second = date(2025, 5, 9), date(2025, 5, 10)
+    for number, (batch_id, day) in enumerate([(0, first), (0, second), (1, second)]):
+        rows = spark.range(number, number + 1).selectExpr("id", "'t' AS destination")
+        tables.append(rows, Batch("run", batch_id), day)
+    recent = tables.read("t", since=second)
+    assert rows_of(tables.read("t")) == [(0, "run", 0), (2, "run", 1)]
+    assert rows_of(recent) == [(2, "run", 1)]
+    assert all(f"day={second}" in path for path in recent.inputFiles())
+    assert rows_of(tables.read("t", since=date.max)) == []
+
+
+def test_reserved_numbers_never_overlap_even_in_a_race(folder):
+    with ThreadPoolExecutor(4) as pool:
+        assert sorted(pool.map(folder.reserve, [10] * 8)) == list(range(0, 80, 10))
+
+
 def test_replacing_a_table_leaves_readers_of_the_old_version_alone(spark, folder):
     table = VersionedTable(folder)
     old = table.replace(spark.range(2))
@@ -91,7 +110,8 @@ def consume(topic, folder, **options):
 
 def test_a_folder_topic_delivers_in_order_and_in_bounded_batches(spark, folder):
     topic = FolderTopic(folder / "topic", file_rows=2)
-    topic.publish(message_frame(spark, ["{}"] * 9).repartition(3), order=["msg_offset"])
+    messages = message_frame(spark, ["{}"] * 9).repartition(3).orderBy("msg_offset")
+    assert topic.publish(messages, ordered=True) == 9
     consumed = consume(topic, folder, batch_size=5, start="earliest")
     assert consumed == [(n // 4, n) for n in range(9)]
 
@@ -131,6 +151,12 @@ def test_kafka_options_carry_the_batch_size_and_the_start(spark):
     assert topic.write_options()["kafka.acks"] == "all"
 
 
+def test_ordered_kafka_records_of_one_key_leave_one_task_in_order(spark):
+    messages = message_frame(spark, map(str, range(9))).repartition(3)
+    records = KafkaTopic.as_records(messages, ordered=True).collect()
+    assert records == [("0", b"%d" % n) for n in range(9)]
+
+
 def test_kafka_records_become_messages(spark):
     sent = datetime(2025, 5, 6, 12, tzinfo=UTC)
     records = spark.createDataFrame(
