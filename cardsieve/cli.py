@@ -4,7 +4,10 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+import signal
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,7 @@ from cardsieve.functions.decisions import ALERT_THRESHOLD
 from cardsieve.models.registry import ModelFolder
 from cardsieve.models.scoring import MeanEnsemble
 from cardsieve.models.selection import compare_and_deploy
+from cardsieve.operators.neighbours import approximate_neighbours, nearest_neighbours
 from cardsieve.plans.catalog import JOBS
 from cardsieve.session import build_session
 from cardsieve.sources.exports import read_lines
@@ -21,9 +25,12 @@ from cardsieve.sources.tables import write_table
 from cardsieve.sources.topics import BATCH_SIZE, FolderTopic, KafkaTopic, Topic
 from cardsieve.streaming import monitors, sender
 from cardsieve.streaming.queries import TRIGGER_SECONDS, await_all, start_stream
+from cardsieve.streaming.redrive import redrive_stores, start_redrive
 from cardsieve.streaming.retraining import DriftWatcher
 from cardsieve.streaming.scorer import start_following_scorer, start_scorer
 
+_SEARCHES = {"exact": nearest_neighbours, "approximate": approximate_neighbours}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
@@ -33,11 +40,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def send(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the records of CSV exports as JSON messages."""
+    """Publish the records of CSV exports as JSON messages. Ctrl-C stops after the current slice."""
     lines, quarantine = read_lines(Folder(spark, args.csv)), Folder(spark, args.quarantine)
-    sender.send_exports(
-        lines, _topic(spark, args), quarantine, args.rate, args.limit, args.slice_seconds
-    )
+    replay = sender.Replay(args.rate, args.limit, args.skip, args.slice_seconds, args.min_slices)
+    with _interrupt_as_event() as stop:
+        sender.send_exports(lines, _topic(spark, args), quarantine, replay, stop)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,16 +61,25 @@ def score(spark: SparkSession, args: argparse.Namespace) -> None:
         )
     else:
         model = MeanEnsemble(deployed) if args.ensemble else deployed[0]
-        query = start_scorer(
-            messages, model, stores, checkpoint, interval, args.threshold, args.once_per_id
-        )
+        options = args.threshold, args.once_per_id, args.state_partitions
+        query = start_scorer(messages, model, stores, checkpoint, interval, *options)
+    query.awaitTermination()
+
+
+def redrive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retry a scorer's new dead letters: score those that can be repaired, and park the rest."""
+    model, out = ModelFolder(Folder(spark, args.models)).deployed()[0], Folder(spark, args.out)
+    dead_letters = DecisionStores(Folder(spark, args.stores)).tables["dead_letter"]
+    query = start_redrive(
+        dead_letters, model, redrive_stores(out), out / "checkpoint", threshold=args.threshold
+    )
     query.awaitTermination()
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare five classifiers on CSV exports, and deploy the two that the scorer uses."""
-    models = ModelFolder(Folder(spark, args.models))
-    compare_and_deploy(read_lines(Folder(spark, args.csv)), models).show(truncate=False)
+    lines, models = read_lines(Folder(spark, args.csv)), ModelFolder(Folder(spark, args.models))
+    compare_and_deploy(lines, models, _SEARCHES[args.neighbours]).show(truncate=False)
 
 
 def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,11 +93,11 @@ def monitor(spark: SparkSession, args: argparse.Namespace) -> None:
         monitors.MetricsTable(aggregate(_subscribe(spark, args, out / name)), out / name)
         for name, aggregate in aggregates.items()
     ]
-    await_all([table.start(_interval(args)) for table in tables])
+    await_all([table.start(_interval(args), args.state_partitions) for table in tables])
 
 
 def retrain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Watch a topic for drift, and train and promote a new forest when it appears."""
+    """Watch a topic for drift, train a new forest when it appears, and promote it if it wins."""
     history = spark.read.parquet(args.history).where("is_fraud IN (0, 1)")
     out = Folder(spark, args.out)
     watcher = DriftWatcher(history, ModelFolder(Folder(spark, args.models)), out)
@@ -113,6 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command, add_options in (
         (send, _send_options),
         (score, _score_options),
+        (redrive, _redrive_options),
         (train, _train_options),
         (monitor, _monitor_options),
         (retrain, _retrain_options),
@@ -136,6 +153,8 @@ def _send_options(parser: argparse.ArgumentParser) -> None:
     add("--quarantine", required=True, help="folder for rejected lines")
     add("--rate", type=float, default=sender.EVENTS_PER_SECOND, help="events a second; 0: unpaced")
     add("--limit", type=int, default=0, help="send only this many records; 0: all")
+    add("--skip", type=int, default=0, help="continue after so many records, sent before")
+    add("--min-slices", type=int, default=1, help="points at which even an unpaced run can stop")
     add("--slice-seconds", type=float, default=sender.SLICE_SECONDS, help="beat of a paced run")
     _topic_options(parser)
 
@@ -156,9 +175,19 @@ def _score_options(parser: argparse.ArgumentParser) -> None:
     add("--clean-collection", default="clean", help="collection for all other decisions")
 
 
+def _redrive_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--models", required=True, help="model folder")
+    add("--stores", required=True, help="folder of the scorer's stores")
+    add("--out", required=True, help="folder of the recovered decisions and the parked messages")
+    add("--threshold", type=float, default=ALERT_THRESHOLD, help="alert from this probability on")
+
+
 def _train_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--csv", required=True, help="a CSV file, or a folder of them")
-    parser.add_argument("--models", required=True, help="model folder")
+    add = parser.add_argument
+    add("--csv", required=True, help="a CSV file, or a folder of them")
+    add("--models", required=True, help="model folder")
+    add("--neighbours", choices=_SEARCHES, default="exact", help="the search behind oversampling")
 
 
 def _monitor_options(parser: argparse.ArgumentParser) -> None:
@@ -194,6 +223,7 @@ def _subscriber_options(parser: argparse.ArgumentParser) -> None:
     add("--batch-size", type=int, default=BATCH_SIZE, help="most messages per batch; 0: no limit")
     add("--interval", type=float, default=TRIGGER_SECONDS, help="seconds between batches")
     add("--start", choices=("latest", "earliest"), default="latest", help="for a new checkpoint")
+    add("--state-partitions", type=int, help="parts of a new checkpoint's state, fixed for good")
     add("--drain", action="store_true", help="work off what the topic holds, then end")
     _topic_options(parser)
 
@@ -206,6 +236,17 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     add("--file-rows", type=int, default=BATCH_SIZE, help="most messages per file of that folder")
 
 
+@contextmanager
+def _interrupt_as_event() -> Iterator[Event]:
+    """During the block, Ctrl-C sets the event instead of cancelling the running job."""
+    interrupted = Event()
+    earlier = signal.signal(signal.SIGINT, lambda *_: interrupted.set())
+    try:
+        yield interrupted
+    finally:
+        signal.signal(signal.SIGINT, earlier)
+
+
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     if args.topic_folder:
         return FolderTopic(Folder(spark, args.topic_folder), args.file_rows)

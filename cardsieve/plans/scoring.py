@@ -9,10 +9,12 @@ from cardsieve.functions.columns import doubles
 from cardsieve.functions.decisions import decision, flagged, risk_level
 from cardsieve.functions.numbers import filled, mean_of, missing_count, sigmoid
 from cardsieve.functions.times import day, fixed_time
+from cardsieve.models.explaining import strongest_reasons
 from cardsieve.models.registry import PREFERENCE, ModelFolder
 from cardsieve.models.scoring import rescale_per_batch, with_scores
 from cardsieve.operators import metrics
 from cardsieve.plans import inputs
+from cardsieve.schema import columns_of
 from cardsieve.sources.messages import events_of, features_as_sent
 from cardsieve.sources.tables import read_table, write_table
 from cardsieve.workspace import new_folder, output_folder, output_table
@@ -43,6 +45,18 @@ def score_with_first_deployed(messages: DataFrame, models: ModelFolder) -> DataF
     )
 
 
+def explain_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write, for analysts, the three features that raise each of the forest's alerts the most."""
+    forest = inputs.model_folder(spark, data_dir).load("forest")
+    scored = inputs.score_events(read_table(spark, data_dir, "txn_messages"), fraud_prob=forest)
+    alerts = scored.where(flagged() == 1).select(
+        "msg_id", "transaction_id", "fraud_prob", *columns_of(forest.feature_names)
+    )
+    reasons = strongest_reasons(alerts, forest, "msg_id")
+    table = reasons.selectExpr("msg_id", "reason_rank", "* EXCEPT (msg_id, reason_rank)")
+    return write_table(table, output_table(spark, out_dir, "reasons"))
+
+
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all events with the saved logistic model, showing its log-odds too."""
     model = inputs.model_folder(spark, data_dir).load("logistic")

@@ -17,6 +17,25 @@ SELECT row_id, fraud_prob, {FLAGGED} AS flagged, {RISK_LEVEL} AS risk_level, {RU
 FROM scored
 """
 
+EXPLAIN_ALERTS = f"""
+WITH RECURSIVE {EVENTS}, {scores("scored", "events", "forest")},
+variants AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_key, msg_id, transaction_id, fraud_prob AS alert_prob,
+           feature_no, feature_name AS left_out
+    FROM scored JOIN model_features USING (model_name) WHERE fraud_prob >= 0.5),
+variants_values AS (
+    SELECT v.row_key, feature_name, value
+    FROM variants v JOIN events_values e ON e.row_key = msg_id AND feature_name != left_out),
+{scores("rescored", "variants", "forest")}
+SELECT msg_id,
+       row_number() OVER (PARTITION BY msg_id ORDER BY round(r.fraud_prob, 9), feature_no)
+           AS reason_rank,
+       transaction_id, alert_prob AS fraud_prob, left_out AS feature_name, value AS feature_value,
+       r.fraud_prob AS prob_without
+FROM rescored r LEFT JOIN events_values e ON e.row_key = msg_id AND e.feature_name = left_out
+QUALIFY reason_rank <= 3
+"""
+
 SCORE_LOGISTIC = f"""
 WITH RECURSIVE {EVENTS}, {scores("scored", "events", "logistic")}
 SELECT msg_id, transaction_id, margin AS log_odds, fraud_prob, {FLAGGED} AS flagged FROM scored

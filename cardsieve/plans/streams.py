@@ -17,13 +17,15 @@ from cardsieve.operators.joins import attach_ranges, lookup_join
 from cardsieve.operators.quantiles import exact_quantiles
 from cardsieve.operators.ranking import number_rows, running_totals
 from cardsieve.plans import inputs
-from cardsieve.sources.stores import DecisionStores
+from cardsieve.sources.stores import DEAD_LETTER_SCHEMA, DecisionStores
 from cardsieve.sources.tables import Batch, BatchTable, read_table
 from cardsieve.sources.topics import BATCH_SIZE, FolderTopic, stream_table
 from cardsieve.streaming import monitors, sender
+from cardsieve.streaming.ingest import start_validator
 from cardsieve.streaming.monitors import MetricsTable, ProgressLog
 from cardsieve.streaming.queries import run_stream, running, start_stream, wait_until_idle
 from cardsieve.streaming.raw import raw_decision_tables, start_raw_scorer
+from cardsieve.streaming.redrive import redrive_stores, start_redrive
 from cardsieve.streaming.retraining import DriftWatcher
 from cardsieve.streaming.scorer import (
     StoreWriter,
@@ -157,7 +159,7 @@ def stream_bounded_batches(
     archive = read_table(spark, data_dir, "txn_messages")
     batch_size = batch_size or max(BATCH_SIZE, math.ceil(archive.count() / 8))
     topic = FolderTopic.for_batches_of(out / "topic", batch_size)
-    topic.publish(archive, order=["partition_id", "msg_offset"])
+    topic.publish(archive.orderBy("partition_id", "msg_offset"), ordered=True)
 
     log = BatchTable(out / "delivered", ", ".join(f"{column} bigint" for column in _PLACE))
     messages = topic.subscribe(out / "checkpoint", batch_size, "earliest")
@@ -175,10 +177,39 @@ def csv_to_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = output_folder(spark, out_dir, "file-to-alert")
     forest = inputs.model_folder(spark, data_dir).load("forest")
     topic = FolderTopic(out / "topic", None, sender.TRACE_SCHEMA)
-    sender.send_exports(read_table(spark, data_dir, "csv_lines"), topic, out / "rejected", rate=0)
+    lines = read_table(spark, data_dir, "csv_lines")
+    sender.send_exports(lines, topic, out / "rejected", sender.UNPACED)
     messages = topic.subscribe(out / "checkpoint", None, "earliest")
     alerts = _score_all(messages, forest, out, sender.TRACE_SCHEMA).read("alerts")
-    return alerts.selectExpr("msg_id AS line_id", "file_name", "given_id", "fraud_prob")
+    return alerts.select("line_id", "file_name", "given_id", "fraud_prob")
+
+
+def dead_letter_redrive(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Collect the dead letters and retry them: score those that can be repaired, park the rest.
+
+    Returns each faulty message with its original fault, where it went and what was repaired.
+    """
+    out = output_folder(spark, out_dir, "redrive")
+    forest = inputs.model_folder(spark, data_dir).load("forest")
+    dead_letters = BatchTable(out / "dead_letter", DEAD_LETTER_SCHEMA)
+    messages = stream_table(spark, data_dir, "txn_messages")
+    start_validator(messages, dead_letters, out / "validator-checkpoint", None).awaitTermination()
+    stores = redrive_stores(out / "stores")
+    start_redrive(dead_letters, forest, stores, out / "redrive-checkpoint").awaitTermination()
+
+    recovered = stores.decisions().selectExpr(
+        "msg_id",
+        "original_fault AS fault",
+        "store AS destination",
+        "transaction_id",
+        "fraud_prob",
+        "converted_count",
+        "nulled_count",
+    )
+    parked = stores.read("dead_letter").selectExpr("msg_id", "fault", "'parked' AS destination")
+    return recovered.unionByName(parked, allowMissingColumns=True)
 
 
 def score_custom_model(
@@ -278,7 +309,8 @@ def continuous_retrain_and_swap(
     """Replay the archive past a scorer and a drift watcher that retrains it while it runs.
 
     Returns one row per delivery: the predictor that drifted most, whether that caused a
-    retraining, the model version current afterwards, and the one that scored the delivery.
+    retraining, whether the new model won and was promoted, the model version current afterwards,
+    and the one that scored the delivery.
     """
     out = output_folder(spark, out_dir, "continuous")
     models = ModelFolder(out / "models")
@@ -301,7 +333,7 @@ def continuous_retrain_and_swap(
     # Each delivery was one micro-batch of both streams.
     outcomes = stores.decisions().groupBy("batch_id")
     measures = [F.max("model").alias("scored_with"), F.sum("flagged").alias("alert_count")]
-    checks = watcher.checks.read().drop("run_id")
+    checks = watcher.checks.read().drop("run_id", "watches")
     return checks.join(outcomes.agg(*measures), "batch_id", "left").orderBy("batch_id")
 
 

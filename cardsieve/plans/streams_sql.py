@@ -12,10 +12,11 @@ from cardsieve.plans.shared_sql import (
     RISK_LEVEL,
     STORE,
     confusion,
+    finite,
     long_form,
     scores,
 )
-from cardsieve.schema import COMPONENTS, columns_of
+from cardsieve.schema import COMPONENTS, FIELDS, columns_of
 
 _SCORED = f"WITH RECURSIVE {EVENTS}, {HELD}, {scores('scored', 'events', 'forest')}"
 _DECISION = f"transaction_id, fraud_prob, {FLAGGED} AS flagged"
@@ -29,6 +30,30 @@ SELECT msg_id, {STORE} AS destination, transaction_id, fraud_prob FROM scored
 UNION ALL SELECT msg_id, 'dead_letter', NULL, NULL FROM messages WHERE fault IS NOT NULL
 """
 
+DEAD_LETTER_REDRIVE = rf"""
+WITH RECURSIVE {MESSAGES},
+letters AS MATERIALIZED (
+    SELECT msg_id, fault, IF(json_valid(body), body::JSON, NULL) AS whole,
+           IF(json_array_length(whole) = 1, whole -> 0, whole) AS retried
+    FROM messages WHERE fault IS NOT NULL),
+repaired AS (SELECT msg_id AS row_key, retried FROM letters WHERE json_type(retried) = 'OBJECT'),
+repaired_values AS MATERIALIZED (
+    SELECT row_key, member.key AS feature_name, member.value ->> '$' AS spelling,
+           member.type NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL') AS mistyped,
+           IF(regexp_full_match(spelling, '-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'),
+              {finite("try_cast(spelling AS DOUBLE)")}, NULL) AS value
+    FROM repaired, json_each(retried) member WHERE member.key IN {FIELDS}),
+{scores("scored", "repaired", "forest")},
+recovered AS (
+    SELECT row_key AS msg_id, {STORE} AS store, retried ->> 'transaction_id' AS transaction_id,
+           fraud_prob, count(value) FILTER (mistyped) AS converted_count,
+           count(*) FILTER (mistyped AND value IS NULL) AS nulled_count
+    FROM scored LEFT JOIN repaired_values USING (row_key) GROUP BY ALL)
+SELECT msg_id, fault, coalesce(store, 'parked') AS destination, transaction_id, fraud_prob,
+       converted_count, nulled_count
+FROM letters LEFT JOIN recovered USING (msg_id)
+"""
+
 STREAM_RESUME_FROM_OFFSETS = f"""
 {_SCORED}
 SELECT msg_id, partition_id, msg_offset, {_DECISION}, batch_id IS NOT NULL AS was_started

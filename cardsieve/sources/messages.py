@@ -11,7 +11,7 @@ A message is *faulty* for the first of these reasons that applies, and an *event
 and the few that fail, or that might have been forgiven something, get a strict second look.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from cardsieve.functions.columns import ColumnOrName, let, without_last_byte
-from cardsieve.functions.numbers import cleaned, is_finite
+from cardsieve.functions.numbers import cleaned, finite, is_finite
 from cardsieve.operators.frames import compute_once
 from cardsieve.schema import FIELDS, FIELD_COLUMNS, ID_KEY, columns_of
 
@@ -38,6 +38,8 @@ _VARIANT_TYPES = {
 }
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unparsed"}
 _BLANK = r"\A[ \t\r\n]*\z"
+_JSON_ARRAY = r"(?s)\A[ \t\r\n]*\[(.*)\][ \t\r\n]*\z"
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"?'
 _RESPELLED_NUMBER = r'\A(-?\d+\.\d+(E-?\d+)?|0|"(NaN|-?Infinity)")\z'
 _NUMERIC_ID = rf'("{ID_KEY}"\s*:\s*)([-\dNI][-+.\w]*)'
@@ -64,6 +66,46 @@ def events_of(
     return parsed.where("fault IS NULL").drop("payload", "fault", "bad_field")
 
 
+def repair_messages(messages: DataFrame, feature_names: Sequence[str] = ()) -> DataFrame:
+    """Read faulty messages leniently: add ``is_repaired``, the id and the typed fields.
+
+    An array that holds only an object stands for that object. In an object, a field of the wrong
+    type becomes the finite number that its string spells exactly, or else null; ``converted_count``
+    and ``nulled_count`` count the two cases. The payload stays as it was.
+    """
+
+    def spelled(member: Column) -> Column:
+        text = F.when(json_type(member) == "string", member.cast("string"))
+        return finite(F.when(text.rlike(_JSON_NUMBER), text.try_cast("double")))
+
+    def value(name: Column, place: Column) -> Column:
+        member = F.col("members")[name]
+        as_sent = F.when(json_type(member) == "number", member.try_cast("double"))
+        return F.coalesce(as_sent, F.when(place < len(FIELDS), spelled(member)))
+
+    def count(applies: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter(F.lit(list(FIELDS)), lambda name: applies(F.col("members")[name])))
+
+    inner = F.regexp_replace(_text(), _JSON_ARRAY, "$1").cast("binary")
+    unwrapped = messages.withColumns(
+        {"_sent": F.col("payload"), "payload": F.when(F.is_valid_utf8(_text()), inner)}
+    )
+    names = _with_fields(feature_names)
+    read = compute_once(with_claimed_id(unwrapped), "members", _members())
+    values = {column: F.col("_values")[n] for n, column in enumerate(columns_of(names))}
+    typed = compute_once(read, "_values", F.transform(F.lit(names), value)).withColumns(values)
+    converted = count(lambda member: spelled(member).isNotNull())
+    mistyped = count(lambda member: json_type(member).isin("string", "other"))
+    return typed.withColumn("payload", F.col("_sent")).select(
+        *messages.columns,
+        F.isnotnull("members").alias("is_repaired"),
+        ID_KEY,
+        *cleaned(columns_of(names)),
+        converted.alias("converted_count"),
+        (mistyped - converted).alias("nulled_count"),
+    )
+
+
 def with_claimed_id(messages: DataFrame) -> DataFrame:
     """Add only ``transaction_id``, which is much cheaper. Faulty messages may get one too."""
     return compute_once(messages, "_id", _id_in(_text())).select(*messages.columns, _id_as_sent())

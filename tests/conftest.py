@@ -39,14 +39,25 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="module")

@@ -9,10 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import Row
 
+from cardsieve.models.artifacts import load_bare
 from cardsieve.models.registry import ModelFolder
 from cardsieve.plans import evaluation, features, ingest, shared_sql, streams, training
 from cardsieve.plans.features_sql import MINORITY_NEIGHBOURS
-from cardsieve.plans.ingest_sql import CSV_LOAD_TYPED, PARSE_EVENTS
+from cardsieve.plans.ingest_sql import CSV_LOAD_TYPED, PARSE_EVENTS, REPLAY_SCHEDULE
 from cardsieve.schema import PREDICTORS, PREDICTOR_COLUMNS, column_of
 from tests import brute_force
 from tests.builders import labelled_sample, read_sample
@@ -28,7 +29,7 @@ def of_job(job):
 
 @pytest.fixture(scope="module")
 def started(selected_jobs, start_job, small_data):
-    return {job: start_job(job, small_data) for job in selected_jobs}
+    return {job: start_job(job, small_data) for job in dict.fromkeys(selected_jobs)}
 
 
 @pytest.fixture
@@ -65,6 +66,18 @@ def test_published_messages_carry_the_records(result, small_data):
             assert record[column_of(name)] == (value if math.isfinite(value) else None)
 
 
+@of_job(ingest.send_interrupt_and_continue)
+def test_a_continued_send_leaves_neither_gap_nor_repeat(result, small_data):
+    records = run_sql(CSV_LOAD_TYPED, small_data).to_pandas().set_index("line_id")
+    order = run_sql(REPLAY_SCHEDULE, small_data).sort_by("seq")["line_id"].to_pylist()
+    sent = result.to_pandas().sort_values("seq")
+    assert list(sent.line_id) == order and list(sent.seq) == list(range(1, len(order) + 1))
+    np.testing.assert_array_equal(sent.amount, records.amount[order])
+    assert set(sent.send_no) == {1, 2} and sent.send_no.is_monotonic_increasing
+    assert (sent.reported_count == sent.groupby("send_no").seq.transform("size")).all()
+    assert sent.msg_id.is_unique and sent.groupby("partition_id").msg_offset.diff().min() > 0
+
+
 @of_job(ingest.assign_ids_and_times)
 def test_every_raw_transaction_gets_an_id_and_a_time(result, small_data):
     raw = read_sample(small_data, "raw_txns").to_pandas().drop_duplicates("raw_id")
@@ -164,8 +177,10 @@ def test_each_delivery_is_scored_by_the_model_that_the_last_one_left(result, sma
     checks = result.to_pandas()
     assert checks.event_count.sum() == len(run_sql(PARSE_EVENTS, small_data))
     assert checks.retrained.any() and not checks.retrained[0]
+    assert checks.retrained[checks.promoted].all()
+    promoted_versions = (checks.retrained.cumsum() + 1).where(checks.promoted, 1)
     pd.testing.assert_series_equal(
-        checks.model_version, checks.retrained.cumsum() + 1, check_names=False
+        checks.model_version, promoted_versions.cummax(), check_names=False
     )
     before = checks.model_version.shift(fill_value=1)
     assert list(checks.scored_with) == [f"forest@{version}" for version in before]
@@ -191,6 +206,36 @@ def test_training_jobs_find_held_out_frauds(result, small_data, lowest_auc):
     assert auc_of(predictions[predictions.split == "test"]) >= lowest_auc
 
 
+@pytest.mark.parametrize("job", [training.train_logistic, training.train_forest_plain])
+def test_a_probability_of_one_half_or_more_predicts_fraud(result):
+    predictions = result.to_pandas()
+    assert set(predictions.predicted) == {0, 1}
+    assert (predictions.predicted == (predictions.fraud_prob >= 0.5)).all()
+
+
+@of_job(training.train_on_selected_features)
+def test_the_selected_features_correlate_most_on_the_train_rows(result, small_data):
+    predictions = result.to_pandas()
+    train = labelled_sample(small_data).loc[predictions.row_id[predictions.split == "train"]]
+    filled = train[COLUMNS].fillna(train[COLUMNS].median())
+    strongest = filled.corrwith(train.is_fraud).abs().nlargest(10).index
+    expected = ",".join(name for name in PREDICTORS if column_of(name) in strongest)
+    assert set(predictions.selected_features) == {expected}
+
+
+def test_tuning_deploys_the_depth_that_validates_best(spark, tiny_data, folder):
+    trials = training.tune_on_validation(spark, tiny_data, folder.path, depths=[4, 1]).toPandas()
+    by_depth = dict(list(trials.groupby("max_depth")))
+    aucs = {depth: auc_of(rows[rows.split == "valid"]) for depth, rows in by_depth.items()}
+    best = max(aucs, key=aucs.get)
+    for depth, rows in by_depth.items():
+        assert sorted(rows.row_id) == sorted(labelled_sample(tiny_data).index)
+        assert list(set(rows.valid_auc)) == pytest.approx([aucs[depth]])
+        assert set(rows.chosen) == {depth == best}
+    assert load_bare(ModelFolder(folder), "forest").getMaxDepth() == best
+    assert spark.read.parquet((folder / "trials").path).count() == 2
+
+
 @of_job(training.boosting_curve)
 def test_the_boosting_curve_rises(result):
     curve = result.to_pandas().set_index("round_no")

@@ -6,6 +6,7 @@ import math
 import os
 import time
 from datetime import timedelta
+from threading import Event
 
 import numpy as np
 import pytest
@@ -15,13 +16,15 @@ from pyspark.sql import functions as F
 
 from cardsieve.models import training
 from cardsieve.models.scoring import CustomModel
-from cardsieve.sources.exports import parse_lines, records_of
+from cardsieve.sources.exports import ExportTables, parse_lines, records_of
 from cardsieve.sources.stores import Connector, DecisionStores
-from cardsieve.sources.tables import Batch
+from cardsieve.sources.tables import Batch, BatchTable
 from cardsieve.sources.topics import FolderTopic
 from cardsieve.streaming import sender
+from cardsieve.streaming.ingest import start_export_ingest
 from cardsieve.streaming.monitors import MetricsTable, read_metrics
-from cardsieve.streaming.queries import running, wait_until_idle
+from cardsieve.streaming.queries import run_stream, running, wait_until_idle
+from cardsieve.streaming.redrive import redrive_stores, start_redrive
 from cardsieve.streaming.retraining import DriftWatcher
 from cardsieve.streaming.scorer import (
     StoreWriter,
@@ -29,7 +32,8 @@ from cardsieve.streaming.scorer import (
     start_following_scorer,
     start_scorer,
 )
-from tests.builders import NOON, line_frame, message_frame, planted_history, stump
+from cardsieve.streaming.sender import UNPACED, Replay
+from tests.builders import NOON, as_bytes, line_frame, message_frame, planted_history, stump
 from tests.compare import rows_of, values_of
 
 FRAUD, CLEAN = {"V1": 1}, {"V1": -1}
@@ -99,6 +103,37 @@ def test_ids_are_remembered_across_a_failure_and_a_restart(spark, topic, stores,
     assert values_of(stores.decisions(), "msg_id") == [1, 3, 4, 5, 7, 8, 10]
 
 
+def test_only_events_with_an_id_are_remembered(spark, folder, topic, stores, drain):
+    faulty = {"V1": "x", "transaction_id": "b"}
+    topic.publish(message_frame(spark, [faulty, "{", FRAUD, {"transaction_id": "a"}]))
+    drain(once_per_id=True, state_partitions=3)
+    state = spark.read.format("statestore").load((folder / "checkpoint").path)
+    assert rows_of(state, "key.transaction_id") == [("a",)]
+    assert (folder / "checkpoint" / "state" / 0).names() == ["0", "1", "2"]
+    assert values_of(stores.read("dead_letter"), "msg_id") == [0, 1]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_dead_letters_are_repaired_or_parked_once(spark, folder, topic, stores, drain):
+    mistyped = {"V1": "1e0", "V2": " 1", "V3": "1e999", "V4": [1], "V5": "01", "V6": None, "x": "1"}
+    beyond_repair = ["[{}, {}]", "[[{}]]", "[{},]", "[]", None, b'[{"x": "\xff"}]']
+    payloads = [mistyped, ' [{"V1": "-2", "transaction_id": 1.50}]\n', *beyond_repair]
+    retried = redrive_stores(folder / "retried")
+    for first_id, arriving in ((0, payloads), (10, ['[{"V1": 3, "V2": NaN}]'])):
+        topic.publish(message_frame(spark, arriving, first_id))
+        drain()
+        retry = start_redrive(stores.tables["dead_letter"], stump(), retried, folder / "retry")
+        retry.awaitTermination()
+    columns = "msg_id store original_fault transaction_id converted_count nulled_count".split()
+    assert rows_of(retried.decisions(), *columns) == [
+        (0, "alerts", "bad_type", None, 1, 4),
+        (1, "clean", "malformed", "1.50", 1, 0),
+        (10, "alerts", "malformed", None, 0, 0),
+    ]
+    parked = values_of(retried.read("dead_letter"), "payload", "msg_id")
+    assert parked == list(map(as_bytes, beyond_repair))
+
+
 def test_a_model_without_probabilities_is_rescaled_per_batch(spark, topic, stores, drain):
     topic.publish(message_frame(spark, [FRAUD, CLEAN, "{"]))
     drain(stump(kind="margin", low=-9.0, high=-4.0))
@@ -176,15 +211,70 @@ def test_a_late_message_updates_its_window(spark, folder, topic):
     assert values_of(read_metrics(table.folder), "count", "day") == [3, 1]
 
 
-def test_one_lasting_shift_causes_one_retraining(spark, folder, models):
-    models.deploy(stump())
-    random, recipe = np.random.default_rng(0), training.PLAIN_FOREST.tuned(numTrees=3, maxDepth=2)
+@pytest.fixture
+def watch(spark, folder, models):
+    """Hands a batch of events to a newly started drift watcher, and returns its checks."""
+    recipe = training.PLAIN_FOREST.tuned(numTrees=3, maxDepth=2, featureSubsetStrategy="all")
+    history = planted_history(spark)
+
+    def run(number, events):
+        watcher = DriftWatcher(history, models, folder / "watcher", recipe=recipe)
+        watcher(message_frame(spark, events, 1000 * number), Batch("run", number))
+        return watcher.checks.read()
+
+    return run
+
+
+def traffic(count, seed, shift=0):
+    """Events like the planted history, except that V9 is shifted."""
+    labels = (np.arange(count) % 10 == 0).astype(int).tolist()
+    noise = np.random.default_rng(seed).normal(size=(count, 2))
+    return [{"V1": a + 2.5 * y, "V9": b + shift, "Class": y} for y, (a, b) in zip(labels, noise)]
+
+
+def test_one_lasting_shift_causes_one_retraining(models, watch):
+    models.deploy(stump(on="V9"))
     for number, shift in enumerate([0, 2, 2]):
-        events = [{"V9": value + shift, "Class": 0} for value in random.normal(size=400)]
-        watcher = DriftWatcher(planted_history(spark), models, folder / "watcher", recipe=recipe)
-        watcher(message_frame(spark, events, 400 * number), Batch("run", number))
-    checks = rows_of(watcher.checks.read(), "batch_id", "retrained", "model_version")
-    assert checks == [(0, False, 1), (1, True, 2), (2, False, 2)]
+        checks = watch(number, traffic(400, number, shift))
+    outcomes = rows_of(checks, "batch_id", "retrained", "model_version")
+    assert outcomes == [(0, False, 1), (1, True, 2), (2, False, 2)]
+
+
+def test_small_batches_add_up_and_a_worse_candidate_is_not_promoted(models, watch):
+    # This model reads the label, so nothing can beat it.
+    models.deploy(stump(on="Class"))
+    for number in range(4):
+        checks = watch(number, traffic(50, number, shift=500))
+    outcomes = rows_of(checks, "batch_id", "feature_name", "retrained", "promoted", "model_version")
+    assert outcomes == [*((n, None, False, False, 1) for n in range(3)), (3, "V9", True, False, 1)]
+    assert models.location("forest", 2).exists()
+
+
+def test_a_replayed_batch_makes_no_second_version(models, watch, monkeypatch):
+    append = BatchTable.append
+
+    def die_before_the_check(table, rows, batch):
+        if table.folder.path.endswith("checks"):
+            raise OSError("lost")
+        return append(table, rows, batch)
+
+    models.deploy(stump(on="V9"))
+    events = traffic(400, 0, shift=2)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(BatchTable, "append", die_before_the_check)
+        watch(0, events)
+    watch(0, events)
+    assert rows_of(watch(0, events), "promoted", "model_version") == [(True, 2)]
+    assert (models.folder / "versions" / "forest").names() == ["1", "2"]
+    assert len((models.folder / "promotions" / "forest").names()) == 2
+
+
+def test_files_that_arrive_in_different_batches_share_no_line_id(folder, tmp_path):
+    tables, watched = ExportTables(folder / "tables"), (folder / "watched").create()
+    for name in ("first.csv", "second.csv"):
+        (tmp_path / "watched" / name).write_text("V1\n1\n2\n")
+        start_export_ingest(watched, tables, folder / "checkpoint", None).awaitTermination()
+    assert rows_of(tables.read("records"), "line_id", "line_no") == [(1, 2), (2, 3), (4, 2), (5, 3)]
 
 
 def test_records_are_sent_as_json_with_an_id_and_without_the_index(spark, folder, topic):
@@ -193,7 +283,7 @@ def test_records_are_sent_as_json_with_an_id_and_without_the_index(spark, folder
         a=[",V1,V2,Amount,transaction_id", '0,,-inf,1e-7,say "hi"', "1,x,0,0,rejected"],
         b=["Class", "1", "1"],
     )
-    assert sender.send_exports(lines, topic, folder / "rejected", rate=0) == 3
+    assert sender.send_exports(lines, topic, folder / "rejected", UNPACED) == 3
     named, first, second = map(json.loads, values_of(topic.read(), "payload", "msg_id"))
     assert math.isnan(named.pop("V1"))
     assert named == {"V2": -math.inf, "Amount": 1e-7, "transaction_id": 'say "hi"'}
@@ -202,12 +292,39 @@ def test_records_are_sent_as_json_with_an_id_and_without_the_index(spark, folder
     assert values_of(spark.read.parquet((folder / "rejected").path), "reason") == ["bad_number"]
 
 
-def test_a_paced_and_limited_replay_sends_the_first_records_in_slices(spark, folder, topic):
+def test_a_paced_and_limited_replay_sends_the_first_records_in_order(spark, folder):
+    topic = FolderTopic(folder / "topic", 1, sender.TRACE_SCHEMA)
     lines = line_frame(spark, b=["V1", "4", "5", "6"], a=["V1", "1", "x", "2", "3"])
-    assert sender.send_exports(lines, topic, folder / "rejected", 20, 5, slice_seconds=0.1) == 5
-    slices = topic.read().groupBy("sent_at").agg(F.expr("sort_array(collect_list(msg_id)) AS ids"))
+    replay = Replay(rate=20, limit=5, slice_seconds=0.1)
+    assert sender.send_exports(lines, topic, folder / "rejected", replay) == 5
+    slices = topic.read().groupBy("sent_at").agg(F.expr("sort_array(collect_list(line_id)) AS ids"))
     assert values_of(slices, "ids", "sent_at") == [[5, 7], [1, 8], [2]]
 
+    seen, checkpoint = BatchTable(folder / "seen", "line_id bigint"), folder / "checkpoint"
+    run_stream(topic.subscribe(checkpoint, 1, "earliest"), seen.append, checkpoint)
+    assert values_of(seen.read(), "line_id", "batch_id") == [5, 7, 8, 1, 2]
+
+
+def test_two_sends_to_one_topic_share_no_id_and_no_place(spark, folder, topic):
+    for name in "ab":
+        sender.send_exports(line_frame(spark, **{name: ["V1", *"12345"]}), topic, folder, UNPACED)
+    assert values_of(topic.read(), "msg_id") == list(range(10))
+    assert len(set(rows_of(topic.read(), "partition_id", "msg_offset"))) == 10
+
+
+def test_an_interrupted_send_reports_what_went_out(spark, folder, topic, caplog):
+    def interrupt(sent):
+        raise KeyboardInterrupt
+
+    source, stop = (line_frame(spark, a=["V1", *"123456"]), topic, folder / "rejected"), Event()
+    with caplog.at_level(logging.INFO, "cardsieve"):
+        with pytest.raises(KeyboardInterrupt):
+            sender.send_exports(*source, Replay(0, min_slices=3), on_progress=interrupt)
+        assert sender.send_exports(*source, Replay(0.001, skip=2), stop, lambda _: stop.set()) == 1
+        assert sender.send_exports(*source, Replay(skip=6)) == 0
+    assert caplog.messages == ["sent 2 of 6 events", "sent 1 of 4 events", "sent 0 of 0 events"]
+    assert [json.loads(sent)["V1"] for sent in values_of(topic.read(), "payload")] == [1, 2, 3]
+
 
 @pytest.mark.parametrize(("rate", "due"), [(0, [0, 0, 0]), (3, [0, 333, 666])])
 def test_the_rate_sets_when_records_are_due(spark, rate, due):
