@@ -32,6 +32,7 @@ _COARSE_BUCKET = "int(signum(value)) * ceil(ln(1 + abs(double(value))) * 64)"
 
 # Bounds what a later pass returns, however many ranks are wanted.
 _BUCKETS_PER_PASS = 1 << 17
+_FEW_SEARCHES = 4
 
 
 @dataclass
@@ -168,8 +169,14 @@ def _look_closer(
         f"search int, slot int, lowest {kind}, highest {kind}, half_width double",
     )
 
+    # A search lies within one coarse bucket. Of many, a value meets only those in its own.
+    has_many = len(searches) > _FEW_SEARCHES * len({search.slot for search in searches})
+    coarse = F.expr(_COARSE_BUCKET if has_many else "0").alias("coarse")
+    keyed = F.broadcast(wanted.withColumn("value", F.col("lowest")).select(*wanted.columns, coarse))
+
     def searched(values: DataFrame) -> DataFrame:
-        return values.join(F.broadcast(wanted), "slot").where("value BETWEEN lowest AND highest")
+        met = values.select("*", coarse).join(keyed, ["slot", "coarse"])
+        return met.where("value BETWEEN lowest AND highest")
 
     if any(search.bucket.rows > buckets for search in searches):
         # More passes may follow. They get only the values in question, and a hot one only once.
