@@ -34,10 +34,12 @@ class ClassModels:
         """``bigrams`` has a ``context``, a ``unit`` and its continuation count for each class."""
         shared = F.col("ordinary") + F.col("toxic")
         bigrams = bigrams.where(shared > 0)
-        unigrams = bigrams.groupBy("unit").agg(
-            F.lit(0).alias("context"), *(F.sum(F.col(c) / shared).alias(c) for c in CLASSES)
+        counted = bigrams.groupBy("unit").agg(
+            F.lit(0).alias("context"),
+            F.lit(False).alias("telling"),
+            *(F.sum(F.col(c) / shared).alias(c) for c in CLASSES),
         )
-        unigrams = written(_share_counts(unigrams.withColumn("telling", F.lit(False))), "unigrams")
+        unigrams = written(_share_counts(written(counted, "unigram-counts")), "unigrams")
         # A bigram that ends in a telling unit is telling too, or it would hide that unit.
         telling = F.broadcast(unigrams.where("telling").select("unit", "telling"))
         bigrams = _share_counts(bigrams.join(telling, "unit", "left"))
