@@ -5,9 +5,9 @@ follows, and the classes split that one count between them. A passage that thous
 share therefore weighs no more than a passage seen once.
 
 Estimated apart, two such models differ mostly in which rare expressions each happened to see.
-Here an expression keeps its own count per class only if a likelihood-ratio test (Dunning, 1993)
-tells the classes apart. All others take the counts that the classes share, and both models back
-off to the shared distribution in the end.
+Here an expression keeps its own count per class only if it is *telling*: one class uses it at
+least twice as often, and a likelihood-ratio test (Dunning, 1993) rules out chance. All others take
+the counts that the classes share, and in the end both models back off to those.
 """
 
 import numpy as np
@@ -22,6 +22,7 @@ CLASSES = ("ordinary", "toxic")
 
 # The value of the test statistic that chance exceeds once in ten thousand times.
 _SIGNIFICANT = 15.1
+_TELLING_RATIO = 2
 _UNIGRAM_DISCOUNT = 0.75
 # With a whole count as the discount, the many bigrams that were seen once need no entry.
 _BIGRAM_DISCOUNT = 1.0
@@ -36,12 +37,13 @@ class ClassModels:
         bigrams = bigrams.where(shared > 0)
         counted = bigrams.groupBy("unit").agg(
             F.lit(0).alias("context"),
-            F.lit(False).alias("telling"),
+            F.lit(None).cast("double").alias("ceiling"),
             *(F.sum(F.col(c) / shared).alias(c) for c in CLASSES),
         )
         unigrams = written(_share_counts(written(counted, "unigram-counts")), "unigrams")
-        # A bigram that ends in a telling unit is telling too, or it would hide that unit.
-        telling = F.broadcast(unigrams.where("telling").select("unit", "telling"))
+        # A shared bigram would hide a telling unit, so it counts just enough to back off to it.
+        ceiling = F.lit(_BIGRAM_DISCOUNT).alias("ceiling")
+        telling = F.broadcast(unigrams.where("telling").select("unit", ceiling))
         bigrams = _share_counts(bigrams.join(telling, "unit", "left"))
         self._unigrams = _Order(unigrams, _UNIGRAM_DISCOUNT)
         self._bigrams = _Order(bigrams, _BIGRAM_DISCOUNT)
@@ -84,7 +86,7 @@ class _Order:
 
 
 def _share_counts(counts: DataFrame) -> DataFrame:
-    """Give both classes the ``shared`` count, unless the expression is or proves ``telling``.
+    """Give both classes the ``shared`` count, up to any ``ceiling``, unless it is ``telling``.
 
     A class's own count is scaled up by its share of the context, so that both kinds compare. The
     contexts that are broadcast are at most the distinct units of the bounded training sample.
@@ -95,13 +97,14 @@ def _share_counts(counts: DataFrame) -> DataFrame:
     )
     scaled = {c: F.try_divide(c, f"{c}_share") for c in CLASSES}
     statistic = 2 * sum(F.zeroifnull(F.col(c) * F.log(scaled[c] / shared)) for c in CLASSES)
-    telling = F.col("telling").eqNullSafe(True) | (statistic > _SIGNIFICANT)
+    differs = F.greatest(*scaled.values()) >= _TELLING_RATIO * F.least(*scaled.values())
+    telling, common = differs & (statistic > _SIGNIFICANT), F.least(shared, "ceiling")
     return counts.join(F.broadcast(shares), "context").select(
         "context",
         "unit",
         telling.alias("telling"),
         shared.alias("shared"),
-        *(F.coalesce(F.when(telling, scaled[c]), shared).alias(c) for c in CLASSES),
+        *(F.when(telling, scaled[c]).otherwise(common).alias(c) for c in CLASSES),
     )
 
 

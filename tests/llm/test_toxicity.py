@@ -69,11 +69,13 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
     assert score_toxicity(documents(spark, []), fitted).collect() == []
 
 
-def test_held_out_documents_are_told_apart(spark, small_data):
-    truth = {row["doc_id"]: row["toxic"] for row in sample_rows(small_data, "labels")}
-    found = jobs.toxicity_scores(spark, small_data).collect()
+@pytest.mark.parametrize(("sample", "lowest_recall"), [("small_data", 0.8), ("large_data", 0.9)])
+def test_held_out_documents_are_told_apart(spark, request, sample, lowest_recall):
+    data_dir = request.getfixturevalue(sample)
+    truth = {row["doc_id"]: row["toxic"] for row in sample_rows(data_dir, "labels")}
+    found = jobs.toxicity_scores(spark, data_dir).collect()
     judged = [(truth[r.doc_id], r.predicted) for r in found if r.held_out and r.doc_id in truth]
-    assert len(found) == len(sample_rows(small_data))
+    assert len(found) == len(sample_rows(data_dir))
     assert all(row.predicted == (row.score >= 0.7) for row in found)
-    assert mean(predicted for toxic, predicted in judged if toxic) > 0.8
+    assert mean(predicted for toxic, predicted in judged if toxic) > lowest_recall
     assert mean(predicted for toxic, predicted in judged if not toxic) < 0.03
