@@ -41,9 +41,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def tokenized_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def tokenized_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and read back each one's place, length and checksum."""
-    path = output_table(spark, output, "token_files").path
+    path = output_table(spark, out_dir, "token_files").path
     write_token_files(read_table(spark, data_dir, "documents"), path, END_OF_DOCUMENT)
     stored = read_token_files(spark, path, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -108,3 +108,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a training example for each of its participants, with loss masks."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        document_languages,
+        toxicity_scores,
+        exact_duplicates,
+        near_duplicates,
+        deduplicated_lines,
+        benchmark_contamination,
+        piece_segmentations,
+        tokenized_corpus,
+        stratified_shards,
+        chat_perspectives,
+    )
+}

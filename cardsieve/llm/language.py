@@ -93,7 +93,8 @@ def fit_language_model(docs: DataFrame, training_bytes: int = TRAINING_BYTES) ->
     """Learn from the ``text`` and ``lang`` of those documents that have both.
 
     The fit takes a sample of at most ``training_bytes``, in equal shares per language, which
-    bounds the size of the model. Copies of a text count once.
+    bounds the size of the model. Copies of a text count once. More than ``MAX_LANGUAGES`` values
+    of ``lang`` are taken for a mistake and raise an error.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), "text").dropna()
     labels = labelled.select("label").distinct().limit(MAX_LANGUAGES + 1).collect()

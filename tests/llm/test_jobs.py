@@ -4,6 +4,7 @@ import duckdb
 import pytest
 
 from cardsieve.llm import jobs, jobs_sql
+from cardsieve.llm.__main__ import main
 from cardsieve.sources.tables import table_path
 from tests.compare import assert_same_rows
 
@@ -32,3 +33,9 @@ def test_segmenting_reads_two_columns_and_shuffles_nothing(spark, tiny_data, cap
     plan = plan_of(jobs.piece_segmentations(spark, tiny_data), capsys)
     assert "Exchange" not in plan
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_a_job_runs_from_the_command_line(spark, tiny_data, tmp_path):
+    main(["exact_duplicates", "--data", tiny_data, "--result", str(tmp_path / "marked")])
+    marked = spark.read.parquet(str(tmp_path / "marked"))
+    assert marked.count() == jobs.read_table(spark, tiny_data, "documents").count()
