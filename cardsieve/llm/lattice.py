@@ -17,6 +17,8 @@ _NO_PIECE = -1
 _CODE_POINT_BITS = 21
 # Scores are multiples of this, so that their sums are exact in any order.
 _SCORE_UNIT = 2.0**-20
+# For fewer chunks than this, a plain loop is faster than a step of array operations.
+_FEWEST_TOGETHER = 12
 
 
 class PieceTrie:
@@ -60,37 +62,36 @@ class Lattice:
         self._scores = trie.scores
         self._edges = trie.edges(points, lengths)
         self.offsets = offsets_of(lengths)
-        best, gaps = np.zeros(len(points) + 1), np.full(len(points) + 1, np.inf)
         self._last_size = np.zeros(len(points) + 1, np.int16)
-        self.totals, self.gaps = np.zeros(len(lengths)), np.full(len(lengths), np.inf)
-
-        by_length = np.argsort(lengths, kind="stable")
-        firsts, sizes = self.offsets[by_length], np.arange(1, self._edges.shape[1] + 1)
-        finished = np.cumsum(np.bincount(lengths)).tolist()
-        for step in range(1, len(finished)):
-            nodes = firsts[finished[step - 1] :] + step
-            arrivals = self._scores[self._edges[nodes - 1, :step]]
-            arrivals += best[nodes[:, None] - sizes[:step]]
-            winners = np.arange(len(nodes)), arrivals.argmax(axis=1)
-            top, size = arrivals[winners], winners[1] + 1
-            arrivals[winners] = -np.inf
-            gap = np.minimum(top - arrivals.max(axis=1), gaps[nodes - size])
-            self._last_size[nodes] = size
-            # A chunk's last node is the next one's first, and stays at zero for it.
-            done = by_length[finished[step - 1] : finished[step]]
-            self.totals[done], best[nodes[len(done) :]] = top[: len(done)], top[len(done) :]
-            self.gaps[done], gaps[nodes[len(done) :]] = gap[: len(done)], gap[len(done) :]
-        earlier = np.append(0, np.cumsum(self.totals))
-        self._forward = best + np.repeat(earlier, np.append(lengths, 1))
+        # Each chunk starts from zero, so in these two arrays its nodes are shifted by its number.
+        self._best = np.zeros(len(points) + len(lengths))
+        self._gap = np.full(len(self._best), np.inf)
+
+        chunks, step = np.arange(len(lengths)), 1
+        while len(chunks := chunks[lengths[chunks] >= step]) >= _FEWEST_TOGETHER:
+            self._advance_together(chunks, self.offsets[chunks] + step)
+            step += 1
+        for chunk in chunks.tolist():
+            for node in range(self.offsets[chunk] + step, self.offsets[chunk + 1] + 1):
+                self._advance_alone(chunk, node)
+
+        lasts = self.offsets[1:] + np.arange(len(lengths))
+        self.totals, self.gaps = self._best[lasts], self._gap[lasts]
+        earlier = np.repeat(np.append(0, np.cumsum(self.totals)), np.append(lengths, 1))
+        self._forward = earlier + np.append(np.delete(self._best, lasts), 0)
 
     def best_path(self) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of the best path through all chunks, and the node at which each starts."""
         is_end = np.zeros(len(self._forward), bool)
         firsts, nodes = self.offsets[:-1], self.offsets[1:]
-        while len(nodes):
+        while len(nodes) >= _FEWEST_TOGETHER:
             firsts, nodes = firsts[nodes > firsts], nodes[nodes > firsts]
             is_end[nodes] = True
             nodes = nodes - self._last_size[nodes]
+        for first, node in zip(firsts.tolist(), nodes.tolist()):
+            while node > first:
+                is_end[node] = True
+                node -= self._last_size.item(node)
         ends = np.flatnonzero(is_end)
         sizes = self._last_size[ends]
         return self._edges[ends - 1, sizes - 1], ends - sizes
@@ -102,21 +103,43 @@ class Lattice:
         the best way to complete a path there will add, so paths arrive in order, and the agenda
         needs only as many of them as are still wanted.
         """
-        forward, score_of = self._forward.item, self._scores.item
+        forward = self._forward.item
         agenda, paths = [(0.0, last, 0.0, None)], []
         while agenda and len(paths) < count:
             shortfall, node, backward, rest = agenda.pop(0)
             if node == first:
                 paths.append((shortfall, *_unlink(rest)))
                 continue
-            for size, piece in enumerate(self._edges[node - 1].tolist(), 1):
-                if piece != _NO_PIECE:
-                    start, score = node - size, backward + score_of(piece)
-                    shortfall = forward(last) - forward(start) - score
-                    insort(agenda, (shortfall, start, score, (piece, start, rest)), key=_priority)
+            for size, piece, score in self._edges_into(node):
+                start, so_far = node - size, backward + score
+                shortfall = forward(last) - forward(start) - so_far
+                insort(agenda, (shortfall, start, so_far, (piece, start, rest)), key=_priority)
             del agenda[count - len(paths) :]
         return paths
 
+    def _advance_together(self, chunks: np.ndarray, nodes: np.ndarray) -> None:
+        """One Viterbi step for a node in each of many chunks."""
+        slots, sizes = nodes + chunks, np.arange(1, self._edges.shape[1] + 1)
+        arrivals = self._scores[self._edges[nodes - 1]]
+        arrivals += self._best.take(slots[:, None] - sizes, mode="clip")
+        winners = np.arange(len(nodes)), arrivals.argmax(axis=1)
+        top, size = arrivals[winners], winners[1] + 1
+        arrivals[winners] = -np.inf
+        self._best[slots], self._last_size[nodes] = top, size
+        self._gap[slots] = np.minimum(top - arrivals.max(axis=1), self._gap[slots - size])
+
+    def _advance_alone(self, chunk: int, node: int) -> None:
+        slot, best = node + chunk, self._best.item
+        losses = [(-best(slot - size) - score, size) for size, _, score in self._edges_into(node)]
+        (least, size), (second, _), *_ = sorted([*losses, (np.inf, 0)])
+        self._best[slot], self._last_size[node] = -least, size
+        self._gap[slot] = min(second - least, self._gap.item(slot - size))
+
+    def _edges_into(self, node: int) -> list[tuple[int, int, float]]:
+        """The size, id and score of each piece that ends at a node."""
+        pieces, score_of = enumerate(self._edges[node - 1].tolist(), 1), self._scores.item
+        return [(size, piece, score_of(piece)) for size, piece in pieces if piece != _NO_PIECE]
+
 
 def _priority(hypothesis: tuple) -> tuple[float, int]:
     """Among equally good paths, the one nearest to completion goes first."""

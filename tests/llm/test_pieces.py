@@ -37,12 +37,13 @@ def every_segmentation(library: SentencePieceProcessor, marked: str) -> Iterator
             yield from ([piece, *rest] for rest in every_segmentation(library, marked[size:]))
 
 
-def test_a_small_lattice_gives_its_paths_in_order():
+@pytest.mark.parametrize("copies", [1, 20])
+def test_a_small_lattice_gives_its_paths_in_order(copies):
     trie = PieceTrie({"a": 1, "b": 2, "ab": 3, "ba": 4}, np.array([-9, -1, -2, -2.5, -1.25]), 0)
-    lattice = Lattice(trie, code_points("abac"), np.array([3, 1]))
-    assert lattice.totals.tolist() == [-2.25, -9]
-    assert lattice.gaps.tolist() == [1.25, np.inf]
-    assert lattice.best_path()[0].tolist() == [1, 4, 0]
+    lattice = Lattice(trie, code_points("abac" * copies), np.array([3, 1] * copies))
+    assert lattice.totals.tolist() == [-2.25, -9] * copies
+    assert lattice.gaps.tolist() == [1.25, np.inf] * copies
+    assert lattice.best_path()[0].tolist() == [1, 4, 0] * copies
     assert lattice.best_paths(0, 3, 5) == [
         (0.0, [1, 4], [0, 1]),
         (1.25, [3, 1], [0, 2]),
@@ -63,8 +64,25 @@ def test_the_n_best_are_the_best_of_all_segmentations(library, codec, texts, n_b
         assert all(path["round_trip"] and library.decode(path["ids"]) == text for path in own)
 
 
+def test_a_unigram_model_gives_the_scores_of_the_librarys_own_search(library, codec):
+    pytest.importorskip("google.protobuf")
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+    # The library searches only unigram models, so the test relabels the given vocabulary as one.
+    model = ModelProto.FromString(library.serialized_model_proto())
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for piece, score in zip(model.pieces, codec.trie.scores):
+        piece.score = score if piece.type == piece.NORMAL else 0.0
+    unigram = SentencePieceProcessor(model_proto=model.SerializeToString())
+    texts = [f"The {prose(15, n)}, and so on." for n in range(50)]
+    found = PieceCodec(model.SerializeToString()).segment(pa.array(texts), 6)
+    paths = (ids for text in texts for ids in unigram.nbest_encode_as_ids(text, 6))
+    expected = [codec.trie.scores[ids].sum() for ids in paths]
+    assert found["score"].to_pylist() == pytest.approx(expected, abs=1e-3)
+
+
 def test_odd_texts_survive_encoding_and_decoding(spark):
-    texts = [*ODD_TEXTS, "<s> <0x41>", "a" * 20_000, " " * 300, prose(100_000, "long")]
+    texts = [*ODD_TEXTS, "<s> <0x41>", "a" * 200_000, " " * 300, prose(100_000, "long")]
     docs = documents(spark, [*enumerate(texts), (None, "twice"), (None, "twice")])
     encoded = encode_n_best(with_clashes(docs, "ids", "rank"), n_best=2)
     found = decode_pieces(encoded).drop("ids").collect()
