@@ -39,6 +39,16 @@ def slices_of(values: pa.Array, max_size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, stop) for first, stop in pairwise([*firsts, len(values)]))
 
 
+def in_slices(
+    batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows, with about ``max_bytes`` of the column ``text`` at a time."""
+    for batch in batches:
+        yield from (batch[part] for part in slices_of(batch["text"], max_bytes))
+        # Workers live on from task to task, and would otherwise keep all that they ever used.
+        pa.default_memory_pool().release_unused()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

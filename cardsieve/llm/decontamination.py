@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.arrays import KeyIndex, slices_of, spans_of
+from cardsieve.llm.arrays import KeyIndex, in_slices, spans_of
 from cardsieve.llm.cgk import PADDING, WalkHasher, closest_passage
 from cardsieve.llm.corpus import (
     document_key,
@@ -210,7 +210,7 @@ def _search_block(texts: DataFrame, items: pa.Table, search: Search) -> DataFram
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_ids, index = shipped.value
-        for docs in (batch[part] for batch in batches for part in slices_of(batch["text"])):
+        for docs in in_slices(batches):
             if found := index.search(docs["text"]):
                 rows, numbers, *details = map(pa.array, zip(*found))
                 columns = [docs["document"].take(rows), item_ids.take(numbers), *details]

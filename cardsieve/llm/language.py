@@ -14,14 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.arrays import (
-    KeyIndex,
-    code_points,
-    offsets_of,
-    owners_of,
-    slices_of,
-    spans_of,
-)
+from cardsieve.llm.arrays import KeyIndex, code_points, in_slices, offsets_of, owners_of, spans_of
 from cardsieve.llm.corpus import per_worker, text_kernel, with_fields
 from cardsieve.llm.sampling import sample_texts, tickets_of
 from cardsieve.llm.words import gram_hashes, split_words, word_hashes
@@ -145,7 +138,7 @@ def _identified(docs: DataFrame, model: LanguageModel) -> Column:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch[part] for batch in batches for part in slices_of(batch["text"])):
+    for rows in in_slices(batches):
         for language in rows["label"].unique():
             words = split_words(rows["text"].filter(pc.equal(rows["label"], language)), False)
             occurrences = np.bincount(words.codes)

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cardsieve.llm.arrays import (
-    SLICE_BYTES,
     ChunkMemo,
     code_points,
     cut_texts,
+    in_slices,
     lists_at,
     offsets_of,
     slices_of,
@@ -42,7 +42,9 @@ _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
+# How much text is in one lattice, and in all the segmentations that are held at once.
 _LATTICE_BYTES = 1 << 17
+_SEGMENTED_BYTES = 3 << 20
 
 
 def encode_n_best(
@@ -60,10 +62,9 @@ def encode_n_best(
     codec = _ship_codec(docs.sparkSession, model_path)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_of(batch["text"], SLICE_BYTES * N_BEST // max(n_best, N_BEST)):
-                found = codec.value.segment(batch["text"][part], n_best)
-                yield found.set_column(0, "doc_id", batch["doc_id"][part].take(found["row"]))
+        for rows in in_slices(batches, max(1, _SEGMENTED_BYTES // n_best)):
+            found = codec.value.segment(rows["text"], n_best)
+            yield found.set_column(0, "doc_id", rows["doc_id"].take(found["row"]))
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     schema = "doc_id bigint, rank int, score double, ids array<int>, round_trip boolean"

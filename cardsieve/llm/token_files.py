@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.folders import Folder
-from cardsieve.llm.arrays import lists_at, offsets_of, slices_of
+from cardsieve.llm.arrays import in_slices, lists_at, offsets_of
 from cardsieve.llm.byte_bpe import TokenEncoder
 from cardsieve.llm.corpus import per_worker, read_vocabulary, whole_text
 from cardsieve.llm.seekable import FrameReader, FrameWriter
@@ -108,7 +108,7 @@ def _encode(
     batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, end_id: int
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     width = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
-    for docs in (batch[part] for batch in batches for part in slices_of(batch["text"])):
+    for docs in in_slices(batches):
         ids, offsets = encoder.encode(docs["text"])
         ended = np.insert(ids, offsets[1:], end_id).astype(width)
         starts = offsets[1:-1] + np.arange(1, len(docs))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.llm.arrays import offsets_of, owners_of, slices_of
+from cardsieve.llm.arrays import in_slices, offsets_of, owners_of
 from cardsieve.llm.corpus import per_worker, text_kernel, with_fields
 from cardsieve.llm.kneser_ney import CLASSES, ClassModels
 from cardsieve.llm.sampling import sample_texts, tickets_of
@@ -96,7 +96,7 @@ def _continuation_counts(sample: DataFrame) -> DataFrame:
     """Per bigram and class, its count in ``all`` texts and in those that do not calibrate."""
 
     def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices_of(batch["text"])):
+        for rows in in_slices(batches):
             units, offsets = _units(rows["text"])
             contexts, owners = _preceding(units, offsets), owners_of(np.diff(offsets))
             marks = {name: rows[name].take(owners) for name in ("label", "calibrates")}
