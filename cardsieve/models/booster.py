@@ -15,12 +15,12 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve.models.scoring import Feature, SavedModel, feature_matrix
 from cardsieve.models.trees import node_table
@@ -38,8 +38,8 @@ BINS = 256
 LEAF_UNIT = 2.0**-14
 
 _GRADIENT_UNIT = 2.0**-24
-# The sums of so many tasks, 256 kB each at most, are added up without a shuffle.
-_COLLECTED_TASKS = 32
+# How many tasks' sums, of 256 kB each for 32 features, are added up in one place.
+_FAN_IN = 64
 _BLOCK = "split string, ids binary, labels binary, margins binary, bins binary"
 
 
@@ -90,6 +90,14 @@ class _Block(NamedTuple):
     margins: np.ndarray
     bins: np.ndarray
 
+    @classmethod
+    def unpacked(cls, split: str, *buffers: bytes) -> "_Block":
+        ids, labels, margins, bins = map(np.frombuffer, buffers, ("i8", "u1", "i4", "u1"))
+        return cls(split, ids, labels, margins, bins.reshape(-1, len(ids)))
+
+    def with_trees(self, trees: Sequence["_Tree"]) -> "_Block":
+        return self._replace(margins=sum((tree.predict(self.bins) for tree in trees), self.margins))
+
     def packed(self) -> pa.RecordBatch:
         cells = [self.split, *(values.tobytes() for values in self[1:])]
         return pa.record_batch([[cell] for cell in cells], names=self._fields)
@@ -160,28 +168,23 @@ def fit_booster(
 def _grow_trees(
     blocks: DataFrame, rounds: range, width: int, prior: float, settings: BoosterSettings
 ) -> list[_Tree]:
-    """A tree for each of the rounds, from two passes over the train rows each."""
-    train, trees = blocks.where("split = 'train'").persist(), []
-    needs_shuffle = train.rdd.getNumPartitions() > _COLLECTED_TASKS
+    """A tree for each of the rounds, from two passes over the train rows each.
+
+    The passes are tree aggregations of an RDD, as in MLlib, which spares planning each as a query.
+    """
+    train, trees = blocks.where("split = 'train'").rdd.map(tuple).cache(), []
+    depth = math.ceil(math.log(max(train.getNumPartitions(), 2), _FAN_IN))
 
     def sums_below(parent: _Split, round_no: int, features: np.ndarray) -> np.ndarray:
         """The drawn rows' gradients and weights, by side of the split, feature and bin."""
-        shape = 2, 2, len(features), BINS
-
-        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape, np.int64)
-            for block in _unpack(batches, trees):
-                drawn = settings.drawn_rows(block.ids, round_no)
-                sums += _block_sums(block, prior, drawn, parent, features)
-            used = np.flatnonzero(sums)
-            yield pa.record_batch({"place": used, "total": sums.ravel()[used]})
-
-        summed = train.mapInArrow(task_sums, "place bigint, total bigint")
-        if needs_shuffle:
-            summed = summed.groupBy("place").agg(F.sum("total"))
-        sums = np.zeros(shape, np.int64)
-        np.add.at(sums.ravel(), *(column.to_numpy() for column in summed.toArrow().columns))
-        return sums
+
+        def add_block(sums: np.ndarray, row: tuple) -> np.ndarray:
+            block = _Block.unpacked(*row).with_trees(trees)
+            drawn = settings.drawn_rows(block.ids, round_no)
+            return sums + _block_sums(block, prior, drawn, parent, features)
+
+        summed = train.treeAggregate(0, add_block, add, depth)
+        return np.broadcast_to(summed, (2, 2, len(features), BINS))
 
     try:
         for round_no in rounds:
@@ -263,18 +266,16 @@ def _pack(rows: DataFrame, features: Sequence[Feature], edges: np.ndarray) -> Da
     return rows.mapInArrow(pack, _BLOCK)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], trees: Sequence[_Tree] = ()) -> Iterator[_Block]:
-    """A task's blocks one by one, with the trees added to their margins."""
-    for split, *cells in (row for batch in batches for row in zip(*batch.columns)):
-        buffers = (cell.as_buffer() for cell in cells)
-        ids, labels, margins, bins = map(np.frombuffer, buffers, ("i8", "u1", "i4", "u1"))
-        bins = bins.reshape(-1, len(ids))
-        margins = sum((tree.predict(bins) for tree in trees), margins)
-        yield _Block(split.as_py(), ids, labels, margins, bins)
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+    return (_Block.unpacked(*row.values()) for row in rows)
 
 
 def _with_trees(blocks: DataFrame, trees: Sequence[_Tree]) -> DataFrame:
-    return blocks.mapInArrow(lambda batches: map(_Block.packed, _unpack(batches, trees)), _BLOCK)
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (block.with_trees(trees).packed() for block in _unpack(batches))
+
+    return blocks.mapInArrow(advance, _BLOCK)
 
 
 def _measure(blocks: DataFrame, trees: Sequence[_Tree], first_round: int) -> list[tuple]:

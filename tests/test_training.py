@@ -31,7 +31,7 @@ def fitted(spark):
 
 @pytest.fixture(scope="module")
 def three_way(spark):
-    return stratified_split(planted_history(spark, 3000), TRAIN_VALID_TEST)
+    return stratified_split(planted_history(spark, 3000).coalesce(2), TRAIN_VALID_TEST)
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +113,7 @@ def test_test_rows_do_not_affect_boosting(three_way, boosted):
 
 def test_the_layout_of_the_rows_does_not_affect_boosting(three_way):
     fit = partial(fit_booster, settings=BoosterSettings(max_rounds=3))
-    assert fit(three_way.repartition(33, "row_id")) == fit(three_way)
+    assert fit(three_way.repartition(65, "row_id")) == fit(three_way)
 
 
 def test_boosting_without_frauds_keeps_the_first_round(three_way):
