@@ -35,8 +35,9 @@ class Words(NamedTuple):
         return owners_of(self.counts())
 
     def hashes(self) -> np.ndarray:
-        """The hash of each word."""
-        return word_hashes(self.vocabulary)[self.codes]
+        """The hash of each word, the same after ß and final ς have been through upper case."""
+        folded = pc.replace_substring(pc.replace_substring(self.vocabulary, "ß", "ss"), "ς", "σ")
+        return word_hashes(folded)[self.codes]
 
 
 def split_words(texts: pa.Array, digits: bool = True) -> Words:

@@ -78,6 +78,12 @@ def test_too_many_edits_and_passages_across_two_texts_are_no_match():
     assert found == [(3, 0, 4, 0, len(texts[3]))]
 
 
+def test_case_and_punctuation_are_no_edits():
+    item = "große straße, λόγος"
+    text = item.upper().replace(",", " --")
+    assert BenchmarkIndex(pa.array([item])).search(pa.array([text])) == [(0, 0, 0, 0, len(text))]
+
+
 @pytest.mark.parametrize("block_bytes", [200, 1 << 20])
 def test_odd_documents_and_items_in_one_block_or_several(spark, block_bytes):
     first, second, long = prose(20, "first"), prose(30, "second"), prose(300_000, "long")
