@@ -178,8 +178,12 @@ def _possible_neighbours(points: DataFrame, k: int) -> DataFrame:
 
 
 def _spread(points: DataFrame) -> DataFrame:
-    """Visitors cause far more work than their bytes suggest, so every core gets some."""
-    return points.repartition(2 * points.sparkSession.sparkContext.defaultParallelism, "id")
+    """Visitors cause far more work than their bytes suggest, so every core gets some.
+
+    They are sorted so that a task which runs again after a lost executor makes the same packs.
+    """
+    tasks = 2 * points.sparkSession.sparkContext.defaultParallelism
+    return points.repartition(tasks, "id").sortWithinPartitions("id")
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
