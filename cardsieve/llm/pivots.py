@@ -11,8 +11,14 @@ discard most pairs, but a grid over their coordinates would need every row in ma
 fingerprint changes just one of its near coordinates relative to the base. Deal those coordinates
 into ``max_distance + 3`` groups, and close rows agree in at least three whole groups. Each choice
 of three groups therefore addresses a *cell*, and only rows that share a cell are compared.
+
+A large family of near copies crowds a few cells. Its fingerprints get pivots of their own: two
+close fingerprints both lie within half their distance of some value between them, so the *ball*
+around each such value takes the place of a cell. At two bits a fingerprint is in 65 balls and a
+ball holds at most 65 fingerprints, so the work grows only in proportion to the family.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -36,7 +42,10 @@ FAR_PIVOTS = np.array(
 ).view(np.int64)
 PIVOTS = np.concatenate([FAR_PIVOTS, [BASE_PIVOT], NEAR_PIVOTS])
 
+_BITS = 64
 _AGREEING_GROUPS = 3
+# Sending a fingerprint to this many balls costs about as much as comparing it with one tile.
+_BALLS_PER_TILE = 64
 _PAIRS_AT_ONCE = 1 << 20
 
 
@@ -45,23 +54,10 @@ def close_links(
 ) -> DataFrame:
     """Links that connect distinct values of ``fingerprint`` just as all their close pairs would.
 
-    Each task reduces the pairs that it finds to at most one link per fingerprint. A cell of more
-    than ``tile_rows`` rows is cut into tiles, and each pair of tiles is searched on its own.
+    A task reduces the pairs that it finds in a batch to at most one link per fingerprint.
     """
-    if not 0 <= max_distance <= len(NEAR_PIVOTS) - _AGREEING_GROUPS:
-        raise ValueError(f"cannot search at a distance of {max_distance} bits")
-    placed = _in_cells(fingerprints, max_distance)
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    own, partner = F.pmod(F.xxhash64("fingerprint"), tiles), F.col("partner")
-    block = F.xxhash64("cell", F.least(own, partner), F.greatest(own, partner))
-    blocks = (
-        lookup_join(placed, sizes.where("tiles > 1"), "cell", "fingerprint", "left")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(block.alias("block"), "fingerprint")
-        .repartition("block")
-        .sortWithinPartitions("block")
-    )
+    blocks = candidate_blocks(fingerprints, max_distance, tile_rows)
+    gathered = blocks.repartition("block").sortWithinPartitions("block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for numbers, values in _whole_blocks(batches):
@@ -73,7 +69,29 @@ def close_links(
             linked = nodes[roots] != nodes
             yield pa.record_batch({"fingerprint": nodes[linked], "other": nodes[roots[linked]]})
 
-    return blocks.mapInArrow(search, "fingerprint bigint, other bigint")
+    return gathered.mapInArrow(search, "fingerprint bigint, other bigint")
+
+
+def candidate_blocks(
+    fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Rows of ``block`` and ``fingerprint``; every close pair shares a block of bounded size.
+
+    A cell of up to ``tile_rows`` rows is one block, and a larger one gives way to balls. Beyond
+    two bits balls are large too, so a cell is cut into tiles instead while that costs less.
+    """
+    if not 0 <= max_distance <= len(NEAR_PIVOTS) - _AGREEING_GROUPS:
+        raise ValueError(f"cannot search at a distance of {max_distance} bits")
+    placed = _in_cells(fingerprints, max_distance)
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    sized = lookup_join(placed, sizes.where("tiles > 1"), "cell", "fingerprint", "left")
+    sized = sized.fillna({"tiles": 1})
+
+    radius = math.ceil(max_distance / 2)
+    balls = sum(math.comb(_BITS, flips) for flips in range(radius + 1))
+    is_crowded = F.col("tiles") > max(1.0, balls / _BALLS_PER_TILE)
+    crowded = sized.where(is_crowded).select("fingerprint").distinct()
+    return _in_tile_pairs(sized.where(~is_crowded)).union(_in_balls(crowded, radius))
 
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -121,6 +139,25 @@ def _in_cells(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _in_tile_pairs(cells: DataFrame) -> DataFrame:
+    """Each row once per pair of its own tile and any of its cell's ``tiles``."""
+    own, partner = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")), F.col("partner")
+    block = F.xxhash64("cell", F.least(own, partner), F.greatest(own, partner))
+    paired = cells.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    return paired.select(block.alias("block"), "fingerprint")
+
+
+def _in_balls(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """Each fingerprint once per value within ``radius`` bits of it, which names the ``block``."""
+    balls = fingerprints.selectExpr("fingerprint AS block", "fingerprint", f"{_BITS} AS bit")
+    # Bits are flipped in descending order, so no value is reached twice; -1 flips none.
+    lower_bit = F.expr("explode(sequence(-1, greatest(bit - 1, -1)))")
+    flipped = F.expr("IF(bit < 0, block, block ^ shiftleft(1L, bit))")
+    for _ in range(radius):
+        balls = balls.withColumn("bit", lower_bit).withColumn("block", flipped)
+    return balls.drop("bit")
+
+
 def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Batches sorted by block, as a row of blocks and one of fingerprints, with no block cut."""
     held = np.empty((2, 0), np.int64)

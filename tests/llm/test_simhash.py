@@ -8,7 +8,7 @@ import xxhash
 
 from cardsieve.llm import jobs
 from cardsieve.llm.components import connected_components
-from cardsieve.llm.pivots import close_links, distance_table, surviving_pairs
+from cardsieve.llm.pivots import candidate_blocks, close_links, distance_table, surviving_pairs
 from cardsieve.llm.simhash import drop_near_duplicates, mark_near_duplicates, simhash
 from cardsieve.operators.frames import local_frame
 from tests.compare import rows_of
@@ -61,7 +61,9 @@ def test_the_table_keeps_exactly_the_pairs_with_no_large_coordinate_difference()
     assert len(found) < len(pairs) / 50
 
 
-@pytest.mark.parametrize("max_distance, tile_rows", [(0, 1000), (2, 1000), (2, 8), (3, 8)])
+@pytest.mark.parametrize(
+    "max_distance, tile_rows", [(0, 1000), (1, 8), (2, 1000), (2, 8), (2, 1), (3, 8), (3, 1)]
+)
 def test_links_connect_what_all_close_pairs_connect(spark, many_tasks, max_distance, tile_rows):
     values = clustered_fingerprints()
     frame = local_frame(spark, zip(values), "fingerprint bigint")
@@ -69,6 +71,21 @@ def test_links_connect_what_all_close_pairs_connect(spark, many_tasks, max_dista
     assert plain_roots(close_links(frame, max_distance, tile_rows).collect()) == plain_roots(close)
 
 
+def test_a_crowded_cell_costs_a_fixed_amount_per_fingerprint(spark):
+    # These changes move only every fifth near coordinate, so one cell holds the whole family.
+    varied = [1 << 10 * n + 1 for n in range(7)] + [0b11 << 10 * n + 2 for n in range(7)]
+    family = [0x5555555555555555]
+    for bits in varied:
+        family += [value ^ bits for value in family]
+    frame = local_frame(spark, zip(value - 2**63 for value in family), "fingerprint bigint")
+    sizes = candidate_blocks(frame, 2).groupBy("block").count()
+    copies, largest = sizes.selectExpr("sum(count)", "max(count)").first()
+    assert 65 * len(family) <= copies <= (65 + 9) * len(family)
+    assert largest <= 1024
+    roots = connected_components(close_links(frame, 2)).groupBy("root").count()
+    assert rows_of(roots) == [(min(family) - 2**63, len(family))]
+
+
 def test_components_of_a_long_path_a_star_and_odd_links(spark):
     path = random.Random(2).sample(range(-20, 20), 40)
     links = [*zip(path, path[1:]), *((500, n) for n in range(100, 200)), (900, 900), (100, 500)]
