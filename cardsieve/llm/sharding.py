@@ -19,6 +19,8 @@ SEED = 42
 
 _ROWS_PER_CELL = 100_000
 _FEWEST_CELLS = 4096
+# Bounds the table of where each cell starts, two integers a row, which is broadcast.
+_MOST_CELLS = 1 << 18
 
 
 def assign_shards(
@@ -33,7 +35,7 @@ def assign_shards(
     if shards < 1:
         raise ValueError("there must be at least one shard")
     total = max(docs.count(), 1)
-    cells = max(_FEWEST_CELLS, total // _ROWS_PER_CELL)
+    cells = min(max(_FEWEST_CELLS, total // _ROWS_PER_CELL), _MOST_CELLS)
     rows = docs.select(
         # As a struct, a null source joins like any other.
         F.struct(stratum).alias("stratum"),
