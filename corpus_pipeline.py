@@ -1,7 +1,8 @@
 """From raw documents to SentencePiece ids: filter, deduplicate, decontaminate and encode.
 
 Each stage takes the session, what the stage before it kept and the data folder. All but the last
-return documents with the columns they came with.
+return documents with the columns they came with, whatever those are called. Every stage reads
+whole texts of any length, takes a null text for an empty one, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,47 @@ from cardsieve.workspace import written
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are recognisably in one of the corpus's labelled languages."""
+    """Keep the documents that are recognisably in one of the corpus's labelled languages.
+
+    Texts without a letter go. A row with a null ``lang`` teaches nothing but is judged like any
+    other, and the repeats of a row stay or go together.
+    """
     return keep_identified(docs, fit_language_model(docs.where(~held_out())))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the row with the largest id."""
+    """Of identical texts, keep the row with the largest id.
+
+    A null id loses to any other, empty texts are copies of each other, and a repeated row stays
+    once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with close fingerprints, keep the one with the smallest id."""
+    """Of each group of documents with close fingerprints, keep the one with the smallest id.
+
+    A null id loses to any other, and equal ids go by a hash of their texts. Texts without words
+    are in one group, and the repeats of a row stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's benchmark."""
+    """Drop the documents that quote an item of the folder's benchmark.
+
+    Empty texts stay, items without words match nothing, and rows with null or equal ids are each
+    judged by their own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document its best segmentations, each checked by decoding it."""
+    """Give each document its best segmentations, each checked by decoding it.
+
+    An empty text has one segmentation without ids, and a repeated row is encoded each time. Of
+    the other columns only ``doc_id`` is carried along, even if it is null.
+    """
     return encode_n_best(docs)
 
 
