@@ -4,7 +4,7 @@ MLlib's boosting stops on loss only and cannot continue a fit, so this is second
 over binned features (Chen and Guestrin, KDD 2016) as a series of Spark aggregations. Each round
 draws its own rows and features. For each level of its tree, the executors sum the rows' gradients
 by node, feature and bin, and the best of all those splits is taken. The sums do not grow with the
-number of rows.
+number of rows. Only the root's smaller child is summed, as the other's sums are what remains.
 
 Bins are exact quantiles, draws are hashes of a row's id, and gradients and leaves are whole
 multiples of small units, so the model does not depend on how the rows are partitioned.
@@ -95,6 +95,12 @@ class _Block(NamedTuple):
         ids, labels, margins, bins = map(np.frombuffer, buffers, ("i8", "u1", "i4", "u1"))
         return cls(split, ids, labels, margins, bins.reshape(-1, len(ids)))
 
+    def on_side(self, parent: "_Split", right: bool) -> "_Block":
+        rows = np.flatnonzero(parent.goes_right(self.bins) == right)
+        if len(rows) == len(self.ids):
+            return self
+        return _Block(self.split, *(values.take(rows, axis=-1) for values in self[1:]))
+
     def with_trees(self, trees: Sequence["_Tree"]) -> "_Block":
         return self._replace(margins=sum((tree.predict(self.bins) for tree in trees), self.margins))
 
@@ -175,22 +181,26 @@ def _grow_trees(
     train, trees = blocks.where("split = 'train'").rdd.map(tuple).cache(), []
     depth = math.ceil(math.log(max(train.getNumPartitions(), 2), _FAN_IN))
 
-    def sums_below(parent: _Split, round_no: int, features: np.ndarray) -> np.ndarray:
-        """The drawn rows' gradients and weights, by side of the split, feature and bin."""
+    def side_sums(parent: _Split, right: bool, round_no: int, features: np.ndarray) -> np.ndarray:
+        """The gradients and weights of the drawn rows on a side of a split, by feature and bin."""
 
         def add_block(sums: np.ndarray, row: tuple) -> np.ndarray:
-            block = _Block.unpacked(*row).with_trees(trees)
+            block = _Block.unpacked(*row).on_side(parent, right).with_trees(trees)
             drawn = settings.drawn_rows(block.ids, round_no)
-            return sums + _block_sums(block, prior, drawn, parent, features)
+            return sums + _block_sums(block, prior, drawn, features)
 
         summed = train.treeAggregate(0, add_block, add, depth)
-        return np.broadcast_to(summed, (2, 2, len(features), BINS))
+        return np.broadcast_to(summed, (2, len(features), BINS))
 
     try:
         for round_no in rounds:
             features = settings.drawn_features(width, round_no)
-            root, _ = _best_split(sums_below(_Split(), round_no, features)[0], features, settings)
-            sides = sums_below(root, round_no, features)
+            whole = side_sums(_Split(), False, round_no, features)
+            root, _ = _best_split(whole, features, settings)
+            # Bins hold about equal numbers of rows.
+            right_is_smaller = root.bin_no >= BINS // 2
+            smaller = side_sums(root, right_is_smaller, round_no, features)
+            sides = (whole - smaller, smaller) if right_is_smaller else (smaller, whole - smaller)
             splits, leaves = zip(*(_best_split(side, features, settings) for side in sides))
             trees.append(_Tree(root, *splits, np.concatenate(leaves)))
     finally:
@@ -198,17 +208,14 @@ def _grow_trees(
     return trees
 
 
-def _block_sums(
-    block: _Block, prior: float, drawn: np.ndarray, parent: _Split, features: np.ndarray
-) -> np.ndarray:
+def _block_sums(block: _Block, prior: float, drawn: np.ndarray, features: np.ndarray) -> np.ndarray:
     chance = 0.5 + 0.5 * np.tanh((prior + LEAF_UNIT * block.margins) / 2)
     terms = np.rint(drawn * [chance - block.labels, chance * (1 - chance)] / _GRADIENT_UNIT)
-    sums, sides = np.empty((2, 2, len(features), BINS), np.int64), parent.goes_right(block.bins)
-    first_bins = BINS * sides
+    sums = np.empty((2, len(features), BINS), np.int64)
     for place, feature in enumerate(features):
-        keys = first_bins + block.bins[feature]
+        bins = block.bins[feature].astype(np.intp)
         for kind, term in enumerate(terms):
-            sums[:, kind, place] = np.bincount(keys, term, 2 * BINS).reshape(2, BINS)
+            sums[kind, place] = np.bincount(bins, term, BINS)
     return sums
 
 
