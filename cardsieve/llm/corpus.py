@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import slices_of
+from cardsieve.llm.sieve import sift
 from cardsieve.operators.frames import compute_once, spare_name
 from cardsieve.operators.joins import BROADCAST_ROWS
 from cardsieve.workspace import written
@@ -34,16 +35,21 @@ def document_key() -> Column:
     )
 
 
-def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+def without_documents(
+    docs: DataFrame, keys: DataFrame, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
     """The documents whose ``document_key`` is not in the only column of ``keys``.
 
-    The keys are counted, and if they are few the texts are filtered without a shuffle.
+    The keys are counted, and if they are few the texts are filtered without a shuffle. Otherwise
+    only the texts that a bitmap of the keys' ids cannot clear are shuffled and looked up.
     """
     key = spare_name("key", docs)
     keys = written(keys.toDF(key), "dropped")
-    if keys.count() <= BROADCAST_ROWS:
-        keys = F.broadcast(keys)
-    return docs.join(keys, document_key() == F.col(key), "anti")
+    is_dropped, count = document_key() == F.col(key), keys.count()
+    if count <= broadcast_rows:
+        return docs.join(F.broadcast(keys), is_dropped, "anti")
+    cleared, suspects = sift(docs, keys.select(F.col(key)["doc_id"].alias("doc_id")), count)
+    return cleared.union(suspects.join(keys, is_dropped, "anti"))
 
 
 def with_findings(
