@@ -3,7 +3,8 @@
 Every unit of text is normalised and hashed, the digests are grouped over the whole corpus, and
 all but the earliest occurrence of each are cut out of their documents. A passage that was pasted
 into the middle of a line leaves that line unique, so by default the sentences of a line are
-hashed as well.
+hashed as well. Lines and paragraphs count however short they are, unless they are blank. Cutting a
+sentence breaks up a line that is otherwise new, so sentences count from 40 characters on.
 
 A task settles the repeats within each of its batches itself. Only a digest's first occurrence in
 a batch is shuffled, so a line that most documents share makes no large group.
@@ -38,7 +39,7 @@ _OCCURRENCES_AT_ONCE = 1 << 16
 class Unit(NamedTuple):
     """A kind of unit: what ends one, and whether the line break after it is removed with it.
 
-    Units with fewer than ``min_chars`` normalised characters repeat by chance, and always stay.
+    Units with fewer than ``min_chars`` normalised characters are not compared as this kind.
     """
 
     ending: str
@@ -46,8 +47,8 @@ class Unit(NamedTuple):
     takes_line_break: bool = True
 
 
-PARAGRAPHS = Unit(r"\n\s*\n", 20)
-LINES = Unit(r"\n", 20)
+PARAGRAPHS = Unit(r"\n\s*\n", 1)
+LINES = Unit(r"\n", 1)
 SENTENCES = Unit(r"[.!?][ \t]+|[。！？\n]", 40, takes_line_break=False)
 
 

@@ -15,7 +15,7 @@ def plain_removals(texts: list[str]) -> list[set[int]]:
     """The characters to remove from each text, by reading all of them in order."""
     first_at, removals = {}, []
     for number, text in enumerate(texts):
-        lines = [(m.span(), 20) for m in re.finditer(r".*\n|.+", text)]
+        lines = [(m.span(), 1) for m in re.finditer(r".*\n|.+", text)]
         sentences = [(m.span(), 40) for m in re.finditer(r".*?[.!?] +|.+", text)]
         removals.append(set())
         for (start, end), shortest in sorted(lines + sentences):
@@ -42,7 +42,7 @@ def test_the_earliest_occurrence_stays_and_offsets_are_the_original_ones(spark,
         (None, "no id", [(0, 37)], 37),
         (1, f"é😀\n{FOOTER}\nshort\n", [(46, 82)], 36),
         (1, f"é😀\n{FOOTER}\nshort\n", [(46, 82)], 36),
-        (2, "short\nend", [(6, 47)], 41),
+        (2, "end", [(0, 47)], 47),
         (3, "", [(0, 36)], 36),
         (4, None, [], 0),
         (5, "", [], 0),
@@ -50,13 +50,28 @@ def test_the_earliest_occurrence_stays_and_offsets_are_the_original_ones(spark,
     assert cleaned.columns == [*docs.columns, "removed_spans"]
 
 
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_repeated_lines_go_however_short_and_blank_lines_stay(spark, partitions):
+    texts = ["Home\nShop\n\n \n*\none", "two\nHOME\n shop \n\n \n*\nthree\ntwo", "*"]
+    docs = documents(spark, enumerate(texts)).repartition(partitions)
+    expected = [texts[0], "two\n\n \nthree\n", ""]
+    assert values_of(remove_repeated_units(docs), "text", "doc_id") == expected
+
+
+def test_repeated_paragraphs_go_however_short(spark):
+    docs = documents(spark, enumerate(["a\nb\n\nc", "a b\n\nd"]))
+    cleaned = remove_repeated_units(docs, [PARAGRAPHS])
+    assert values_of(cleaned, "text", "doc_id") == ["a\nb\n\nc", "d"]
+
+
 def test_a_passage_inside_a_line_is_found_by_its_sentences(spark):
     opening, *rest = (f"{prose(15, n)}. " for n in range(4))
     texts = [f"{prose(5, name)} {opening}{''.join(rest)}{name}\nlast" for name in "ab"]
     docs = documents(spark, enumerate(texts))
-    expected = [texts[0], f"{prose(5, 'b')} {opening}b\nlast"]
+    expected = [texts[0], f"{prose(5, 'b')} {opening}b\n"]
     assert values_of(remove_repeated_units(docs), "text", "doc_id") == expected
-    assert values_of(remove_repeated_units(docs, [LINES]), "text", "doc_id") == texts
+    by_lines = [texts[0], texts[1].removesuffix("last")]
+    assert values_of(remove_repeated_units(docs, [LINES]), "text", "doc_id") == by_lines
 
 
 def test_paragraphs_ranked_by_priority(spark):
