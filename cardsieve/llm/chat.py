@@ -18,6 +18,8 @@ PART_BYTES = 1 << 18
 
 # Every turn counts this much beyond its text and name, which bounds the turns of a part.
 _TURN_BYTES = 64
+# Parts are large rows, so few of one conversation are enough for a task.
+_PARTS_PER_SALT = 64
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -44,12 +46,15 @@ def rotate_perspectives(
     counted from 0 and with exclusive ends. A span covers what the assistant says and its end of
     turn. Spans come from lengths, so markup inside a text cannot move them.
 
-    A new part starts at the first turn after each ``part_bytes`` of a conversation, and is
-    rendered for those who speak in it; most conversations are the single part 0. The speaker
-    'system' stays the system, and a null speaker is a user named 'unknown'. A part with only such
-    speakers is rendered once, with a null perspective. Null turn numbers come last, ties go by
-    speaker and text, repeated rows are all rendered, and null conversation ids form one
-    conversation. Other columns are ignored.
+    A new part starts at the first turn after each ``part_bytes`` of a conversation; most
+    conversations are the single part 0. Every part is rendered for every participant of the
+    conversation, so a perspective's parts, joined in order, are the whole dialogue. Spans count
+    from the start of their part, and a part in which the participant is silent has none.
+
+    The speaker 'system' stays the system, and a null speaker is a user named 'unknown'. A
+    conversation with only such speakers is rendered once, with a null perspective. Null turn
+    numbers come last, ties go by speaker and text, repeated rows are all rendered, and null
+    conversation ids form one conversation. Other columns are ignored.
     """
     said = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -59,13 +64,9 @@ def rotate_perspectives(
     )
     # As a struct, a null id joins like any other.
     rows = turns.select(F.struct("conv_id").alias("conversation"), said.alias("said"))
-    participants = F.filter(F.array_distinct("dialogue.speaker"), lambda name: name != SYSTEM)
     rendered = F.transform("dialogue", lambda turn: _render(turn, F.col("perspective"), template))
     return (
-        _in_parts(rows, part_bytes)
-        .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_list("said")).alias("dialogue"))
-        .withColumn("perspective", F.explode_outer(participants))
+        _per_participant(*_in_parts(rows, part_bytes))
         .select("conversation.conv_id", "part", "perspective", rendered.alias("blocks"))
         .select(
             "conv_id",
@@ -79,8 +80,8 @@ def rotate_perspectives(
     )
 
 
-def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``. Only the conversations that are too long for one have to be sorted for it."""
+def _in_parts(rows: DataFrame, part_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of short and of long conversations, with ``part``. Only the long are sorted."""
     size = F.octet_length(F.concat_ws("", "said.speaker", "said.text")) + _TURN_BYTES
     sized = rows.withColumn("size", size)
     totals = sized.groupBy("conversation").agg(F.sum("size").alias("total"))
@@ -89,7 +90,20 @@ def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     cut = running_totals(marked.where("total IS NOT NULL"), ["conversation"], "said", ["size"])
     part = F.expr(f"(size_running - size) div {part_bytes}")
     whole = marked.where("total IS NULL").select("conversation", "said", F.lit(0).alias("part"))
-    return whole.unionByName(cut.select("conversation", "said", part.alias("part")))
+    return whole, cut.select("conversation", "said", part.alias("part"))
+
+
+def _per_participant(whole: DataFrame, cut: DataFrame) -> DataFrame:
+    """Each part's ``dialogue``, once for every ``perspective`` of its whole conversation."""
+    dialogue = F.sort_array(F.collect_list("said")).alias("dialogue")
+    short, long = (turns.groupBy("conversation", "part").agg(dialogue) for turns in (whole, cut))
+    own = F.filter(F.array_distinct("dialogue.speaker"), lambda name: name != SYSTEM)
+    speakers = cut.select("conversation", F.col("said.speaker").alias("perspective"))
+    participants = speakers.where(F.col("perspective") != SYSTEM).distinct()
+    shared = lookup_join(
+        long, participants, "conversation", "part", how="left", rows_per_salt=_PARTS_PER_SALT
+    )
+    return short.withColumn("perspective", F.explode_outer(own)).unionByName(shared)
 
 
 def _render(turn: Column, perspective: Column, template: ChatTemplate) -> Column:

@@ -23,7 +23,7 @@ WITH sized AS (
     FROM sized
     WINDOW so_far AS (PARTITION BY conv_id ORDER BY place)
 ), participants AS (
-    SELECT DISTINCT conv_id, part, role AS perspective FROM turns WHERE role <> 'system'
+    SELECT DISTINCT conv_id AS speaks_in, role AS perspective FROM turns WHERE role <> 'system'
 ), blocks AS (
     SELECT conv_id, part, perspective, place,
            CASE role WHEN 'system' THEN 'system' WHEN perspective THEN 'assistant' ELSE 'user' END
@@ -32,7 +32,7 @@ WITH sized AS (
                || IF(shown_as = 'user', ' name=' || coalesce(role, 'unknown'), '')
                || chr(10) AS header,
            header || said || '<|im_end|>' || chr(10) AS block
-    FROM turns LEFT JOIN participants USING (conv_id, part)
+    FROM turns LEFT JOIN participants ON conv_id IS NOT DISTINCT FROM speaks_in
 ), placed AS (
     SELECT *, sum(length(block)) OVER so_far AS stop
     FROM blocks

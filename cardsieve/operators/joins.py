@@ -22,7 +22,7 @@ def lookup_join(
     broadcast_rows: int = BROADCAST_ROWS,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join rows to a narrow table with one row per key; ``how`` is inner, left, semi or anti.
+    """Join rows to their key's rows in a narrow table; ``how`` is inner, left, semi or anti.
 
     The lookup is counted, and broadcast only if it is small. Otherwise both sides are shuffled,
     with the hot keys spread by the column ``spread_by``, which should vary within a key.

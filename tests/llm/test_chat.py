@@ -1,17 +1,37 @@
+import duckdb
+
 from cardsieve.llm.chat import ChatTemplate, rotate_perspectives
+from cardsieve.llm.jobs_sql import CHAT_PERSPECTIVES
 from cardsieve.operators.frames import local_frame
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import with_clashes
 
 # The dialogues below are made up for the tests.
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 BRIEF = ChatTemplate(system="S:", user="%s:", assistant="A:", end_of_turn=".", separator=" ")
+LONG = "why " * 75_000
+LONG_DIALOGUES = [
+    *((1, n, *turn) for n, turn in enumerate([("system", "help"), ("ada", LONG), ("bo", "so")])),
+    *((None, n, *turn) for n, turn in enumerate([("cy", LONG), (None, LONG), ("di", "no")])),
+    *((2, n, *turn) for n, turn in enumerate([("system", LONG), (None, "who")])),
+    (3, 0, "ada", "short"),
+]
 
 
 def trained_on(row) -> list[str]:
     return [row.text[start:end] for start, end in row.loss_spans]
 
 
+def joined_parts(rendered) -> dict:
+    """The text, roles, mask and trained passages of each perspective, over all its parts."""
+    joined = {}
+    for row in sorted(rendered.collect(), key=lambda row: row.part):
+        own = row.text, row.roles, row.turn_mask, trained_on(row)
+        before = joined.get((row.conv_id, row.perspective), ("", [], [], []))
+        joined[row.conv_id, row.perspective] = [left + right for left, right in zip(before, own)]
+    return joined
+
+
 def test_every_participant_is_the_assistant_once(spark):
     said = [("system", "be brief"), ("ada", "hi 😀"), ("bo", "A:hm"), ("cy", "yes"), ("ada", "bye")]
     turns = local_frame(spark, [(1, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
@@ -44,7 +64,24 @@ def test_a_long_conversation_is_cut_into_parts_without_losing_a_turn(spark, many
     turns = local_frame(spark, rows, TURNS)
     *parts, short = sorted(rotate_perspectives(turns, template=BRIEF, part_bytes=1000).collect())
     assert (short.part, short.text) == (0, "A:short. ")
-    assert [len(row.roles) for row in parts] == [10] * 60 + [1]
+    assert [len(row.roles) for row in parts] == [10] * 60 + [1, 1]
     for first, speaker in enumerate("ab"):
         own = [span for row in parts if row.perspective == speaker for span in trained_on(row)]
         assert own == [f"{text}." for text in said[first::2]]
+
+
+def test_the_joined_parts_of_a_perspective_equal_the_uncut_rendering(spark, many_tasks):
+    turns = local_frame(spark, LONG_DIALOGUES, TURNS)
+    cut, uncut = rotate_perspectives(turns), rotate_perspectives(turns, part_bytes=1 << 30)
+    expected = [(0, "ada"), (0, "bo"), (1, "ada"), (1, "bo")]
+    assert rows_of(cut.where("conv_id = 1"), "part", "perspective") == expected
+    assert joined_parts(cut) == joined_parts(uncut)
+
+
+def test_long_conversations_agree_with_the_statement(spark):
+    turns = local_frame(spark, LONG_DIALOGUES, TURNS)
+    with duckdb.connect() as database:
+        database.register("conversations", turns.toArrow())
+        expected = database.sql(CHAT_PERSPECTIVES).to_arrow_table()
+    assert len(expected) == 2 * 2 + 3 * 2 + 2 + 1
+    assert_same_rows(rotate_perspectives(turns).toArrow(), expected)
