@@ -10,12 +10,16 @@ copies are always found, and copies with the most edits allowed are found at the
 Two exact arguments save work. A passage close to a long item is close to one of its parts, so
 long items are indexed in parts and verified whole. And an edit spoils at most q of a sequence's
 q-grams, so a window with too few q-grams from the items of its size need not be embedded.
+
+A small benchmark is broadcast as one index. The q-grams and keys of a larger one are computed by
+the executors and kept as tables, to which those of the documents are joined. Both plans embed the
+same windows and find the same matches.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -32,8 +36,9 @@ from cardsieve.llm.corpus import (
     with_findings,
     without_documents,
 )
+from cardsieve.llm.sieve import sift
 from cardsieve.llm.words import gram_hashes, split_words, word_positions
-from cardsieve.operators.ranking import running_totals
+from cardsieve.operators.joins import lookup_join
 from cardsieve.workspace import written
 
 _WINDOW_WORDS = 64
@@ -46,8 +51,8 @@ _MATCH = {"item_id": "bigint", "edits": "bigint", "start": "bigint", "end": "big
 class Search(NamedTuple):
     """What counts as a copy, and how surely one is found.
 
-    The benchmark is indexed in blocks of ``block_bytes`` of text, or one item more. Each block's
-    index is broadcast and takes one pass over the documents, which are never shuffled for it.
+    A benchmark of up to ``block_bytes`` in all is indexed as one block and broadcast, so that the
+    documents are not shuffled for it. A larger one is joined, which changes no result.
     """
 
     edit_share: float = 0.2
@@ -58,6 +63,13 @@ class Search(NamedTuple):
     def edits_for(self, words: int) -> int:
         return math.floor(self.edit_share * words + 1e-9)
 
+    def gram_words_for(self, words: int) -> int:
+        return min(_GRAM_WORDS, words // (self.edits_for(words) + 1))
+
+    def validate(self) -> None:
+        if not (0 <= self.edit_share < 1 and 0 < self.target_recall < 1):
+            raise ValueError("edit_share and target_recall must lie between 0 and 1")
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
@@ -86,17 +98,21 @@ def drop_contaminated(
     return without_documents(docs, _matches(docs, benchmark, search).select("document"))
 
 
-class _WindowTable(NamedTuple):
-    """The keys of the items, or parts of items, that have ``length`` words."""
+class _Windows(NamedTuple):
+    """How to look for the items, or parts of items, that have ``length`` words."""
 
     length: int
     edits: int
     gram_words: int
     hasher: WalkHasher
-    keys: KeyIndex
-    items: np.ndarray
 
-    def window_starts(self, hits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def grams(self, parts: np.ndarray) -> np.ndarray:
+        """The distinct q-grams of the parts."""
+        hashes = gram_hashes(parts.ravel(), self.gram_words)
+        places = np.arange(len(hashes)) % self.length
+        return np.unique(hashes[places <= self.length - self.gram_words])
+
+    def starts(self, hits: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where a passage could start that has enough of the q-grams starting at ``hits``."""
         needed = self.length + 1 - self.gram_words * (self.edits + 1)
         ends = hits[needed - 1 :] + self.gram_words
@@ -107,16 +123,63 @@ class _WindowTable(NamedTuple):
         earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
         return spans_of(earliest, latest - earliest + 1)
 
-    def collisions(
-        self, symbols: np.ndarray, offsets: np.ndarray, starts: np.ndarray
-    ) -> Iterator[tuple[int, int, int]]:
-        """The text, item and start of each window that shares a key with that item."""
+    def keys(self, symbols: np.ndarray, offsets: np.ndarray, hits: np.ndarray) -> Iterator[tuple]:
+        """The texts, starts and keys of the windows around the hits, some at a time."""
+        starts = self.starts(hits, offsets)
         for first in range(0, len(starts), self.hasher.rows_at_once):
             own = starts[first : first + self.hasher.rows_at_once]
             texts = np.searchsorted(offsets, own, "right") - 1
             places = own[:, None] + np.arange(self.length)
             inside = places < offsets[texts + 1, None]
             keys = self.hasher.keys(np.where(inside, symbols.take(places, mode="clip"), PADDING))
+            yield texts, own, keys
+
+
+@lru_cache(_WINDOW_WORDS)
+def _windows(length: int, search: Search) -> _Windows:
+    edits = search.edits_for(length)
+    hasher = WalkHasher.for_recall(length, edits, search.target_recall, search.seed)
+    return _Windows(length, edits, search.gram_words_for(length), hasher)
+
+
+def _symbols(texts: pa.Array) -> list[np.ndarray]:
+    words = split_words(texts)
+    return np.split(words.hashes(), words.offsets[1:-1])
+
+
+def _parts(items: list[np.ndarray], search: Search) -> Iterator[tuple]:
+    """For each length of the items' parts: its windows, the parts' item numbers, and the parts."""
+    parts = defaultdict(list)
+    for number, item in enumerate(items):
+        if len(item):
+            for part in np.array_split(item, math.ceil(len(item) / _WINDOW_WORDS)):
+                parts[len(part)].append((number, part))
+    for length, own in parts.items():
+        yield _windows(length, search), *map(np.array, zip(*own))
+
+
+def _verify(item: np.ndarray, text: np.ndarray, starts: np.ndarray, search: Search) -> tuple:
+    """The edits, start and end of the closest passage around the windows that start there."""
+    reach, passages = len(item) + search.edits_for(len(item)), []
+    for near in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * reach) + 1):
+        first = max(near[0] - reach, 0)
+        edits, start, end = closest_passage(item, text[first : near[-1] + 2 * reach])
+        passages.append((edits, first + start, first + end))
+    return min(passages)
+
+
+class _WindowTable(NamedTuple):
+    """The keys of the parts of one length, and the number of each part's item."""
+
+    windows: _Windows
+    keys: KeyIndex
+    items: np.ndarray
+
+    def collisions(
+        self, symbols: np.ndarray, offsets: np.ndarray, hits: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
+        """The text, item and start of each window that shares a key with that item."""
+        for texts, own, keys in self.windows.keys(symbols, offsets, hits):
             windows, parts = (found // keys.shape[1] for found in self.keys.matches(keys.ravel()))
             items, windows = np.divmod(np.unique(self.items[parts] * len(own) + windows), len(own))
             yield from zip(texts[windows].tolist(), items.tolist(), own[windows].tolist())
@@ -126,28 +189,14 @@ class BenchmarkIndex:
     """One block of benchmark items, ready to be searched for in batches of texts."""
 
     def __init__(self, items: pa.Array, search: Search = Search()):
-        if not (0 <= search.edit_share < 1 and 0 < search.target_recall < 1):
-            raise ValueError("edit_share and target_recall must lie between 0 and 1")
-        words = split_words(items)
+        search.validate()
         self._search = search
-        self._items = np.split(words.hashes(), words.offsets[1:-1])
-        parts = defaultdict(list)
-        for number, item in enumerate(self._items):
-            if len(item):
-                for part in np.array_split(item, math.ceil(len(item) / _WINDOW_WORDS)):
-                    parts[len(part)].append((number, part))
-
+        self._items = _symbols(items)
         self._tables, grams = {}, defaultdict(list)
-        for length, own in parts.items():
-            numbers, rows = map(np.array, zip(*own))
-            edits = search.edits_for(length)
-            size = min(_GRAM_WORDS, length // (edits + 1))
-            hasher = WalkHasher.for_recall(length, edits, search.target_recall, search.seed)
-            keys = KeyIndex(hasher.keys(rows).ravel())
-            self._tables[length] = _WindowTable(length, edits, size, hasher, keys, numbers)
-            hashes = gram_hashes(rows.ravel(), size)
-            hashes = np.unique(hashes[np.arange(len(hashes)) % length <= length - size])
-            grams[size].append([hashes, np.full(len(hashes), length)])
+        for windows, numbers, parts in _parts(self._items, search):
+            keys, hashes = KeyIndex(windows.hasher.keys(parts).ravel()), windows.grams(parts)
+            self._tables[windows.length] = _WindowTable(windows, keys, numbers)
+            grams[windows.gram_words].append([hashes, np.full(len(hashes), windows.length)])
         self._grams = {}
         for size, own in grams.items():
             hashes, lengths = np.hstack(own)
@@ -162,15 +211,14 @@ class BenchmarkIndex:
             hits, rows = index.matches(gram_hashes(symbols, size))
             hit_lengths = lengths[rows]
             for length in np.unique(hit_lengths).tolist():
-                table = self._tables[length]
-                starts = table.window_starts(hits[hit_lengths == length], offsets)
-                for text, item, start in table.collisions(symbols, offsets, starts):
+                table, own = self._tables[length], hits[hit_lengths == length]
+                for text, item, start in table.collisions(symbols, offsets, own):
                     candidates[text, item].append(start - offsets[text])
 
         matches, positions = [], {}
         for (text, item), starts in sorted(candidates.items()):
             own = symbols[offsets[text] : offsets[text + 1]]
-            edits, start, end = self._verify(self._items[item], own, np.sort(starts))
+            edits, start, end = _verify(self._items[item], own, np.sort(starts), self._search)
             if edits <= self._search.edits_for(len(self._items[item])):
                 if text not in positions:
                     positions = {text: word_positions(texts[text].as_py())}
@@ -178,29 +226,17 @@ class BenchmarkIndex:
                 matches.append((text, item, edits, int(firsts[start]), int(lasts[end - 1])))
         return matches
 
-    def _verify(self, item: np.ndarray, text: np.ndarray, starts: np.ndarray) -> tuple:
-        """The edits, start and end of the closest passage around the windows that start there."""
-        reach, passages = len(item) + self._search.edits_for(len(item)), []
-        for near in np.split(starts, np.flatnonzero(np.diff(starts) > 3 * reach) + 1):
-            first = max(near[0] - reach, 0)
-            edits, start, end = closest_passage(item, text[first : near[-1] + 2 * reach])
-            passages.append((edits, first + start, first + end))
-        return min(passages)
-
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     """A row per match, with the key of its ``document``."""
+    search.validate()
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    sized = items.withColumns(
-        {"draw": F.xxhash64("item_id", "text"), "size": F.octet_length("text") + _ITEM_BYTES}
-    )
-    block = F.expr(f"(size_running - size) div {search.block_bytes}").alias("block")
-    blocked = running_totals(sized, [], "draw", ["size"]).select("item_id", "text", block)
-    blocked = written(blocked, "benchmark")
-    numbers = [row.block for row in blocked.select("block").distinct().collect()] or [0]
+    items = written(items.withColumn("item", F.monotonically_increasing_id()), "benchmark")
+    size = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 0
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    blocks = (blocked.where(F.col("block") == number).toArrow() for number in numbers)
-    return reduce(DataFrame.union, (_search_block(texts, items, search) for items in blocks))
+    if size <= search.block_bytes:
+        return _search_block(texts, items.toArrow(), search)
+    return _search_by_joins(texts, items, search)
 
 
 def _search_block(texts: DataFrame, items: pa.Table, search: Search) -> DataFrame:
@@ -218,3 +254,98 @@ def _search_block(texts: DataFrame, items: pa.Table, search: Search) -> DataFram
 
     fields = ", ".join(f"{name} {kind}" for name, kind in _MATCH.items())
     return texts.mapInArrow(find, f"{texts.select('document').schema.toDDL()}, {fields}")
+
+
+def _search_by_joins(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """The steps of ``BenchmarkIndex.search``, with a join in place of each look into an index."""
+    item_grams = _mapped(items, partial(_item_grams, search), [], ["key", "lengths"])
+    grams = written(item_grams.groupBy("key").agg(F.bit_or("lengths").alias("lengths")), "grams")
+    in_use = _lengths_in(grams.agg(F.bit_or("lengths")).first()[0] or 0)
+    sizes = {search.gram_words_for(length) for length in in_use}
+    text_grams = _mapped(texts, partial(_text_grams, sizes), ["document"], ["place", "key"])
+    hits = F.sort_array(F.collect_set(F.struct("place", "lengths"))).alias("hits")
+    per_document = _join_keys(text_grams, grams).groupBy("document").agg(hits)
+    suspects = texts.join(per_document, "document").dropDuplicates(["document"])
+    suspects = written(suspects, "suspects")
+
+    item_keys = written(_mapped(items, partial(_item_keys, search), ["item"], ["key"]), "item_keys")
+    window_keys = _mapped(suspects, partial(_window_keys, search), ["document"], ["start", "key"])
+    starts = F.sort_array(F.collect_set("start")).alias("starts")
+    candidates = _join_keys(window_keys, item_keys).groupBy("document", "item").agg(starts)
+    candidates = written(candidates, "candidates")
+
+    # Even a few items can be too long to broadcast.
+    passages = items.withColumnRenamed("text", "passage")
+    pairs = lookup_join(candidates, passages, "item", spread_by="document", broadcast_rows=0)
+    pairs = pairs.join(suspects.drop("hits"), "document")
+    verify = partial(_verified, search)
+    return _mapped(pairs, verify, ["document", "item_id"], ["edits", "start", "end"])
+
+
+def _join_keys(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Join on ``key``. A bitmap, which takes the keys for ids, spares most misses the shuffle."""
+    ids = table.select(F.col("key").alias("doc_id"))
+    _, suspects = sift(rows.withColumnRenamed("key", "doc_id"), ids, table.count())
+    suspects = written(suspects.withColumnRenamed("doc_id", "key"), "text_keys")
+    return lookup_join(suspects, table, "key", spread_by="document")
+
+
+def _mapped(frame: DataFrame, kernel: Callable, kept: list[str], added: list[str]) -> DataFrame:
+    """Apply a kernel that yields row numbers of its batch, and integers for the added columns."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            for rows, *values in kernel(batch):
+                columns = [*(batch[name].take(rows) for name in kept), *map(pa.array, values)]
+                yield pa.record_batch(columns, names=[*kept, *added])
+
+    fields = (F.lit(None).cast("bigint").alias(name) for name in added)
+    return frame.mapInArrow(apply, frame.select(*kept, *fields).schema)
+
+
+def _lengths_in(mask: int) -> list[int]:
+    return [bit + 1 for bit in range(_WINDOW_WORDS) if mask >> bit & 1]
+
+
+def _item_grams(search: Search, items: pa.RecordBatch) -> Iterator[tuple]:
+    """The q-grams, each with a mask in which bit ``length - 1`` stands for its part's length."""
+    for windows, _, parts in _parts(_symbols(items["text"]), search):
+        hashes = windows.grams(parts)
+        yield None, hashes, np.ones_like(hashes) << (windows.length - 1)
+
+
+def _item_keys(search: Search, items: pa.RecordBatch) -> Iterator[tuple]:
+    for windows, numbers, parts in _parts(_symbols(items["text"]), search):
+        yield numbers.repeat(windows.hasher.keys_per_row), windows.hasher.keys(parts).ravel()
+
+
+def _text_grams(sizes: set[int], docs: pa.RecordBatch) -> Iterator[tuple]:
+    words = split_words(docs["text"])
+    symbols, owners = words.hashes(), words.owners()
+    for size in sizes:
+        hashes = gram_hashes(symbols, size)
+        places = np.flatnonzero(owners[: len(hashes)] == owners[size - 1 :])
+        yield owners[places], places - words.offsets[owners[places]], hashes[places]
+
+
+def _window_keys(search: Search, docs: pa.RecordBatch) -> Iterator[tuple]:
+    words = split_words(docs["text"])
+    symbols, offsets = words.hashes(), words.offsets
+    places, masks = (field.to_numpy() for field in docs["hits"].flatten().flatten())
+    places = places + offsets[:-1].repeat(docs["hits"].value_lengths().to_numpy())
+    for length in _lengths_in(np.bitwise_or.reduce(masks)):
+        hits = places[masks >> (length - 1) & 1 == 1]
+        for texts, starts, keys in _windows(length, search).keys(symbols, offsets, hits):
+            each = keys.shape[1]
+            yield texts.repeat(each), (starts - offsets[texts]).repeat(each), keys.ravel()
+
+
+def _verified(search: Search, pairs: pa.RecordBatch) -> Iterator[tuple]:
+    found = []
+    for row, (item, text) in enumerate(zip(_symbols(pairs["passage"]), _symbols(pairs["text"]))):
+        edits, start, end = _verify(item, text, pairs["starts"][row].values.to_numpy(), search)
+        if edits <= search.edits_for(len(item)):
+            firsts, lasts = word_positions(pairs["text"][row].as_py())
+            found.append((row, edits, int(firsts[start]), int(lasts[end - 1])))
+    if found:
+        yield tuple(np.array(found).T)

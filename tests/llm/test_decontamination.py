@@ -108,6 +108,28 @@ def test_odd_documents_and_items_in_one_block_or_several(spark, block_bytes):
     assert rows_of(kept, "doc_id", "text") == [(1, None), (2, ""), (3, "clean")]
 
 
+def test_a_large_benchmark_is_not_gathered_and_gives_the_same_matches(spark, monkeypatch):
+    # The items and their edited copies are made up for the test.
+    draw = random.Random(0)
+    items = [words(length, n) for n, length in enumerate([1, 2, 5, 15, 40, 64, 150] * 20)]
+    copies = [" ".join(edited(item, len(item) // 5, draw)) for item in items]
+    texts = [f"{prose(n % 3 * 20, (n, 0))} {c} {prose(n % 2, -n)}" for n, c in enumerate(copies)]
+    passages = [" ".join(item) for item in items]
+    expected = BenchmarkIndex(pa.array(passages)).search(pa.array(texts))
+    docs = documents(spark, enumerate(texts))
+    benchmark = local_frame(spark, enumerate(passages), ITEMS)
+
+    monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("a table was gathered"))
+    found = find_contamination(docs, benchmark, Search(block_bytes=10_000)).collect()
+    assert len(expected) >= 0.96 * len(items)
+    assert sorted((row.doc_id, *match) for row in found for match in row.matches) == expected
+
+
+def test_a_large_benchmark_without_words_matches_nothing(spark):
+    docs, items = documents(spark, [(1, "a b c")]), local_frame(spark, [(1, "?!" * 200)], ITEMS)
+    assert drop_contaminated(docs, items, Search(block_bytes=200)).collect() == [(1, "a b c")]
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, "a b c")]), local_frame(spark, [(1, "a b c")], ITEMS)
     assert rows_of(find_contamination(docs, items.limit(0)), "contaminated") == [(False,)]
