@@ -13,13 +13,13 @@ multiples of small units, so the model does not depend on how the rows are parti
 import logging
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from operator import add
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from cardsieve.models.scoring import Feature, SavedModel, feature_matrix
@@ -42,6 +42,8 @@ _GRADIENT_UNIT = 2.0**-24
 _FAN_IN = 64
 _BLOCK = "split string, ids binary, labels binary, margins binary, bins binary"
 
+_Result = TypeVar("_Result")
+
 
 @dataclass(frozen=True)
 class BoosterSettings:
@@ -176,38 +178,66 @@ def _grow_trees(
 ) -> list[_Tree]:
     """A tree for each of the rounds, from two passes over the train rows each.
 
-    The passes are tree aggregations of an RDD, as in MLlib, which spares planning each as a query.
+    The passes aggregate an RDD, as in MLlib, which spares planning each as a query. However many
+    tasks there are, the driver receives only the root's sums and the finished tree.
     """
     train, trees = blocks.where("split = 'train'").rdd.map(tuple).cache(), []
-    depth = math.ceil(math.log(max(train.getNumPartitions(), 2), _FAN_IN))
 
-    def side_sums(parent: _Split, right: bool, round_no: int, features: np.ndarray) -> np.ndarray:
-        """The gradients and weights of the drawn rows on a side of a split, by feature and bin."""
+    def grow(round_no: int) -> _Tree:
+        features = settings.drawn_features(width, round_no)
+        shape = (2, len(features), BINS)
 
-        def add_block(sums: np.ndarray, row: tuple) -> np.ndarray:
-            block = _Block.unpacked(*row).on_side(parent, right).with_trees(trees)
-            drawn = settings.drawn_rows(block.ids, round_no)
-            return sums + _block_sums(block, prior, drawn, features)
+        def side_sums(parent: _Split, right: bool) -> RDD:
+            """Per block, the drawn rows' gradients and weights on a side, by feature and bin."""
 
-        summed = train.treeAggregate(0, add_block, add, depth)
-        return np.broadcast_to(summed, (2, len(features), BINS))
+            def sums_of(row: tuple) -> np.ndarray:
+                block = _Block.unpacked(*row).on_side(parent, right).with_trees(trees)
+                return _block_sums(block, prior, settings.drawn_rows(block.ids, round_no), features)
 
-    try:
-        for round_no in rounds:
-            features = settings.drawn_features(width, round_no)
-            whole = side_sums(_Split(), False, round_no, features)
-            root, _ = _best_split(whole, features, settings)
-            # Bins hold about equal numbers of rows.
-            right_is_smaller = root.bin_no >= BINS // 2
-            smaller = side_sums(root, right_is_smaller, round_no, features)
+            return train.map(sums_of)
+
+        whole = _from_total(side_sums(_Split(), False), shape, np.asarray)
+        root, _ = _best_split(whole, features, settings)
+        # Bins hold about equal numbers of rows.
+        right_is_smaller = root.bin_no >= BINS // 2
+
+        def finish(smaller: np.ndarray) -> _Tree:
             sides = (whole - smaller, smaller) if right_is_smaller else (smaller, whole - smaller)
             splits, leaves = zip(*(_best_split(side, features, settings) for side in sides))
-            trees.append(_Tree(root, *splits, np.concatenate(leaves)))
+            return _Tree(root, *splits, np.concatenate(leaves))
+
+        return _from_total(side_sums(root, right_is_smaller), shape, finish)
+
+    try:
+        for round_no in rounds:
+            trees.append(grow(round_no))
     finally:
         train.unpersist()
     return trees
 
 
+def _from_total(sums: RDD, shape: tuple, conclude: Callable[[np.ndarray], _Result]) -> _Result:
+    """Add up arrays on the executors, and fetch only what ``conclude`` makes of their total.
+
+    ``treeAggregate`` would leave the last additions to the driver, and send it an array per task.
+    """
+
+    def total(arrays: Iterator[np.ndarray]) -> list[np.ndarray]:
+        return [sum(arrays, np.zeros(shape, np.int64))]
+
+    def addressed(task: int, arrays: Iterator[np.ndarray]) -> list[tuple[int, np.ndarray]]:
+        return [(task // _FAN_IN, *total(arrays))]
+
+    while (tasks := sums.getNumPartitions()) != 1:
+        fewer = max(1, math.ceil(tasks / _FAN_IN))
+        sums = sums.mapPartitionsWithIndex(addressed).partitionBy(fewer, int).values()
+    concluded = sums.mapPartitions(total).map(conclude)
+    [result] = concluded.collect()
+    # The files of thousands of passes would otherwise wait for the driver's garbage collector.
+    concluded.cleanShuffleDependencies()
+    return result
+
+
 def _block_sums(block: _Block, prior: float, drawn: np.ndarray, features: np.ndarray) -> np.ndarray:
     chance = 0.5 + 0.5 * np.tanh((prior + LEAF_UNIT * block.margins) / 2)
     terms = np.rint(drawn * [chance - block.labels, chance * (1 - chance)] / _GRADIENT_UNIT)

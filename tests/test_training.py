@@ -116,6 +116,15 @@ def test_the_layout_of_the_rows_does_not_affect_boosting(three_way):
     assert fit(three_way.repartition(65, "row_id")) == fit(three_way)
 
 
+def test_more_tasks_bring_no_more_of_the_boosters_sums_to_the_driver(three_way, fetched):
+    def received(tasks):
+        fetched.clear()
+        fit_booster(three_way.repartition(tasks, "row_id"), settings=BoosterSettings(max_rounds=2))
+        return sum(fetched)
+
+    assert 0 < received(8) < 1.01 * received(1)
+
+
 def test_boosting_without_frauds_keeps_the_first_round(three_way):
     fit = fit_booster(three_way.where("is_fraud = 0"), settings=replace(SHORT_BOOSTING, patience=5))
     assert (fit.best_round, fit.stop_round, fit.valid_auc[1]) == (1, 6, None)
