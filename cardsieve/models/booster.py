@@ -40,6 +40,8 @@ LEAF_UNIT = 2.0**-14
 _GRADIENT_UNIT = 2.0**-24
 # How many tasks' sums, of 256 kB each for 32 features, are added up in one place.
 _FAN_IN = 64
+# About 180 MB of packed train rows for 32 features.
+_MOST_ROWS_PER_TASK = 4_000_000
 _BLOCK = "split string, ids binary, labels binary, margins binary, bins binary"
 
 _Result = TypeVar("_Result")
@@ -152,7 +154,10 @@ def fit_booster(
     prior = math.log((counts.frauds + 0.5) / (counts.non_frauds + 0.5))
     edges = _bin_edges(train, names)
     features = tuple(map(Feature, names, edges[:, BINS // 2 - 1].tolist()))
-    blocks = _pack(rows.where("split IN ('train', 'valid')"), features, edges)
+    # Every task of every pass reports to the driver, so there is one per core, not one per file.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(sum(counts) / _MOST_ROWS_PER_TASK))
+    blocks = _pack(rows.where("split IN ('train', 'valid')"), features, edges).coalesce(tasks)
 
     trees, aucs, best = [], {"train": {}, "valid": {}}, 1
     while len(trees) < (stop := min(settings.max_rounds, best + settings.patience)):

@@ -1,10 +1,32 @@
-from cardsieve.models.booster import BINS
+import pytest
+
+from cardsieve.models import booster
+from cardsieve.models.booster import BINS, BoosterSettings, fit_booster
 from cardsieve.plans.training import boosting_curve
 from cardsieve.schema import PREDICTORS
 from cardsieve.sources.tables import table_path
 from tests.builders import planted_history
 
 
+@pytest.fixture
+def tasks_per_pass(monkeypatch):
+    """How many tasks each pass over the train rows has had."""
+    counts, from_total = [], booster._from_total
+
+    def noted(sums, *arguments):
+        counts.append(sums.getNumPartitions())
+        return from_total(sums, *arguments)
+
+    monkeypatch.setattr(booster, "_from_total", noted)
+    return counts
+
+
+def one_round(spark, partitions):
+    rows = planted_history(spark).selectExpr("*", "IF(row_id < 1300, 'train', 'valid') AS split")
+    settings = BoosterSettings(max_rounds=1)
+    return fit_booster(rows.repartition(partitions, "row_id"), settings=settings)
+
+
 def test_a_curve_over_several_files_fetches_one_set_of_sums_a_round(spark, tmp_path, fetched):
     # V1 gives the label away, so the first round is the best and boosting stops after 51.
     history = planted_history(spark).selectExpr("* EXCEPT (v1)", "double(is_fraud) AS v1")
@@ -12,3 +34,15 @@ def test_a_curve_over_several_files_fetches_one_set_of_sums_a_round(spark, tmp_p
     reached = boosting_curve(spark, str(tmp_path)).where("reached").collect()
     assert reached == [(1, True, 1.0, 1.0), (50, True, 1.0, 1.0)]
     assert 0 < sum(fetched) < 51 * 2 * len(PREDICTORS) * BINS * 8
+
+
+def test_more_partitions_than_cores_add_no_tasks_that_report_to_the_driver(spark, tasks_per_pass):
+    cores = spark.sparkContext.defaultParallelism
+    assert one_round(spark, 3 * cores) == one_round(spark, 1)
+    assert tasks_per_pass == [cores, cores, 1, 1]
+
+
+def test_rows_too_many_for_a_task_per_core_get_more_tasks(spark, tasks_per_pass, monkeypatch):
+    monkeypatch.setattr(booster, "_MOST_ROWS_PER_TASK", 20)
+    assert one_round(spark, 65) == one_round(spark, 1)
+    assert tasks_per_pass == [65, 65, 1, 1]
