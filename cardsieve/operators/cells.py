smote_oversample: rule out far points before measuring them

Symptom: The exact neighbour search of smote_oversample takes a fast-growing share of the CPU as the minority class grows.
Evidence: From 0.04 to 0.36 GB of history, Python CPU rose from 0.2 to 20.1 s. Nearly every pair of minority rows was compared in double precision.
Fix: A single-precision lower bound first rules out the groups of points that cannot hold a neighbour. The rest are measured as before, so the neighbours are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 444 -> 408 s, shuffle 0.62 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 1545 -> 1139 s, shuffle 3.73 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 6.55 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 285 -> 243 MB; with hot keys, at 1 GB of input CPU 420 -> 394 s, shuffle 0.62 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.identity import random_fraction
-from cardsieve.operators.distances import Matches, Points, closest, matrix_of, squared_distances
+from cardsieve.operators.distances import (
+    Matches,
+    Points,
+    closest,
+    matrix_of,
+    squared_distances,
+    within_reach,
+)
 from cardsieve.operators.ranking import number_rows
 from cardsieve.workspace import checkpoint
 
@@ -134,11 +141,13 @@ def _visit(
     sizes: np.ndarray,
     k: int,
 ) -> pa.RecordBatch:
-    """Compare each ring of a block with the visitors that want it."""
+    """Compare each ring of a block with the visitors that want it and may find a match there."""
+    rings = [host.take(slice(stop - size, stop)) for stop, size in zip(sizes.cumsum(), sizes)]
+    hopeful = within_reach(visitors.vectors, bounds, [ring.vectors for ring in rings], wanted)
     found = []
-    for bits, stop, size in zip(wanted, sizes.cumsum(), sizes):
-        if len(own := np.flatnonzero(bits)):
-            lowered, ring = bounds[own], host.take(slice(stop - size, stop))
+    for ring, own in zip(rings, hopeful):
+        if len(own):
+            lowered = bounds[own]
             found.append(closest(visitors.take(own), lowered, ring, k))
             bounds[own] = lowered
     return Matches.best_of(found, k).to_batch()

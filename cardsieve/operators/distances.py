@@ -13,6 +13,10 @@ TIE_DECIMALS = 10
 ROUNDING = 1e-13
 
 _MATRIX_CELLS = 1 << 20
+# A megabyte of single floats, which stays in the processor's cache.
+_SCREEN_CELLS = 1 << 18
+# Sums of squares of such coordinates are still finite in single precision.
+_SCREEN_LIMIT = 1e15
 
 
 class Points(NamedTuple):
@@ -79,6 +83,35 @@ def closest(visitors: Points, bounds: np.ndarray, others: Points, k: int) -> Mat
     return Matches.best_of(found, k)
 
 
+def within_reach(
+    visitors: np.ndarray, bounds: np.ndarray, groups: Sequence[np.ndarray], wanted: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each group of points, the visitors that want it and may find a match in their bound.
+
+    ``wanted`` has a row of flags per group. The distances are taken in single precision and
+    understated by more than its rounding error, so no visitor with a match is left out.
+    """
+    origin = np.median(visitors, axis=0)
+    shrink = 1 - 2 * (visitors.shape[1] + 3) * float(np.finfo(np.float32).eps)
+
+    def centred(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Clipping can only bring two points closer together.
+        moved = (points - origin).clip(-_SCREEN_LIMIT, _SCREEN_LIMIT)
+        return moved, shrink * (moved**2).sum(axis=1)
+
+    moved, norms = centred(visitors)
+    left = np.column_stack([moved, np.ones(len(moved))]).astype(np.float32)
+    limits, is_bounded = bounds + 2 * 10.0**-TIE_DECIMALS - norms, np.isfinite(bounds)
+    for group, flags in zip(groups, wanted.astype(bool)):
+        moved, norms = centred(group)
+        right = np.vstack([-2 * moved.T, norms]).astype(np.float32)
+        screened, step = np.flatnonzero(flags & is_bounded), max(1, _SCREEN_CELLS // len(group))
+        for start in range(0, len(screened), step):
+            rows = screened[start : start + step]
+            flags[rows] = ~((left.take(rows, axis=0) @ right).min(axis=1) > limits[rows])
+        yield np.flatnonzero(flags)
+
+
 def squared_distances(
     points: np.ndarray, others: np.ndarray
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from cardsieve.operators import cells
+from cardsieve.operators.distances import Points, closest, within_reach
 from cardsieve.operators.frames import local_frame
 from cardsieve.operators.neighbours import (
     BLOCK_ROWS,
@@ -70,6 +72,45 @@ def test_the_exact_search_skips_most_pairs_in_few_dimensions(spark):
     assert pairs_compared(index.packs(bounded, rings_within_bound(index))) < 0.1 * 4000**2
 
 
+def test_only_visitors_with_a_match_in_a_ring_are_measured_against_it(monkeypatch):
+    host, sizes = Points(np.arange(4000), cloud(4000)), np.full(80, 50)
+    visitors, measured = host.take(slice(100)), []
+    true = closest(visitors, np.full(100, np.inf), host, 5)
+
+    def counted(some, *others):
+        measured.append(len(some.ids))
+        return closest(some, *others)
+
+    monkeypatch.setattr(cells, "closest", counted)
+    found = cells._visit(visitors, true.tie_key[4::5].copy(), np.ones((80, 100)), host, sizes, 5)
+    assert found == true.to_batch()
+    assert sum(measured) <= 100 * 6
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1e-5, 1, 1e10, 1e19, 1e140])
+def test_a_match_exactly_at_the_bound_is_within_reach(scale):
+    visitors, others = np.split(scale * awkward_points(), 2)
+    for group in np.split(others, 30):
+        squared = ((visitors[:, None] - group) ** 2).sum(axis=2).min(axis=1)
+        bounds = np.where(squared < 1e15, squared.clip(max=1e15).round(10), squared)
+        [reached] = within_reach(visitors, bounds, [group], np.ones((1, 300)))
+        assert len(reached) == 300
+
+
+@pytest.mark.parametrize("block_rows", [BLOCK_ROWS, 4])
+def test_rows_of_one_id_share_their_neighbours_and_are_not_each_others(spark, block_rows):
+    rows = [(1, [0.0]), (1, [10.0]), (2, [1.0]), (3, [10.5]), (4, [20.0]), (5, [20.0]), (6, [1e30])]
+    points = local_frame(spark, rows, "id bigint, vector array<double>")
+    assert rows_of(nearest_neighbours(points, 1, block_rows), "id", "neighbour_id", "distance") == [
+        (1, 3, 0.5),
+        (2, 1, 1.0),
+        (3, 1, 0.5),
+        (4, 5, 0.0),
+        (5, 4, 0.0),
+        (6, 1, 1e30),
+    ]
+
+
 @pytest.mark.parametrize("method", [nearest_neighbours, approximate_neighbours])
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_points_get_all_others(spark, method, count):
