@@ -3,8 +3,9 @@
 The points lie in order of cell and of distance from its centre, and that order is cut into
 *blocks* of equal size, however crowded a cell is. A *ring* is the part of a cell in one block.
 
-A task packs all of its visitors for one block into a single row, with a bit for each ring that a
-visitor wants. The task that holds the block then streams those packs past it.
+A *band* is one block or a few in a row. A task packs all of its visitors for one band into a single
+row, with a bit for each ring that a visitor wants. The tasks that hold the band then stream those
+packs past it.
 """
 
 import math
@@ -33,9 +34,14 @@ from cardsieve.workspace import checkpoint
 # Bounds what is sent to every task: 16 MB of centres for 32 features. Beyond it, cells grow.
 _MAX_CELLS = 65_536
 _SAMPLE_PER_CELL = 64
+_SAMPLE_PER_BLOCK = 256
+# A visit is a visitor in a block. Fewer of them would not repay a further copy of the band.
+_FEWEST_VISITS_PER_TASK = 1 << 16
 _VISITS_PER_TASK = 1_000_000
+# A full task then has about as many points of its own as visitors, which shuffles the least.
+_MOST_BLOCKS_PER_BAND = 8
 _BITS_PER_PASS = 1 << 26
-_PACK = "block bigint, pairs bigint, ids binary, vectors binary, bounds binary, wanted binary"
+_PACK = "band bigint, pairs bigint, ids binary, vectors binary, bounds binary, wanted binary"
 
 
 class Rings(NamedTuple):
@@ -80,10 +86,13 @@ class CellIndex:
 
         return points.select("*", F.inline(F.array(location("vector"))))
 
-    def packs(self, visitors: DataFrame, choose: Choice) -> DataFrame:
-        """The visitors, which have a ``bound``, by block; ``pairs`` counts their comparisons."""
+    def packs(self, visitors: DataFrame, choose: Choice, span: int = 1) -> DataFrame:
+        """The visitors, which have a ``bound``, by band of ``span`` blocks.
+
+        ``pairs`` counts their comparisons.
+        """
         centres, rings = self.centres, self.rings
-        firsts = np.flatnonzero(np.diff(rings.block, prepend=-1, append=-1)).tolist()
+        firsts = np.flatnonzero(np.diff(rings.block // span, prepend=-1, append=-1)).tolist()
         step = max(1, _BITS_PER_PASS // len(rings.cell))
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,47 +100,93 @@ class CellIndex:
                 points, bounds = Points.of(part), part["bound"].to_numpy()
                 distances = squared_distances(points.vectors, centres)
                 chosen = np.vstack([choose(part[rows], *found) for rows, *found in distances])
-                for block, (first, stop) in enumerate(pairwise(firsts)):
+                for band, (first, stop) in enumerate(pairwise(firsts)):
                     if (goes := chosen[:, first:stop].any(axis=1)).any():
                         wanted = chosen[goes, first:stop]
                         pairs = wanted.sum(axis=0) @ rings.size[first:stop]
                         arrays = *points.take(goes), bounds[goes], np.packbits(wanted.T, axis=1)
-                        yield _row(block, pairs, *arrays)
+                        yield _row(band, pairs, *arrays)
 
         return visitors.mapInArrow(pack, _PACK)
 
-    def search(self, visitors: DataFrame, choose: Choice, k: int, visits: int) -> DataFrame:
-        """The visitors' k best matches in each block, within their bounds and chosen rings.
+    def search(self, visitors: DataFrame, choose: Choice, k: int, count: int) -> DataFrame:
+        """The visitors' k best matches in each band, within their bounds and chosen rings.
 
-        ``visits`` estimates the pairs of visitor and block, and only decides the number of tasks.
+        ``count``, the number of visitors, only decides how the work is cut into tasks.
         """
-        rings, blocks = self.rings, int(self.rings.block[-1]) + 1
-        cores = visitors.sparkSession.sparkContext.defaultParallelism
-        # The work far outweighs the bytes, so adaptive execution must not merge these tasks.
-        tasks = max(2 * cores, visits // _VISITS_PER_TASK)
-        copies = math.ceil(2 * tasks / blocks)
-        hosts = (
-            self.targets.groupBy("block")
-            .applyInArrow(_pack_block, _PACK)
-            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        )
-        packs = self.packs(visitors, choose).selectExpr("*", f"pmod(hash(ids), {copies}) AS copy")
+        rings, cores = self.rings, visitors.sparkSession.sparkContext.defaultParallelism
+        visits = self._estimate_visits(visitors, choose, count)
+        span, copies = plan_bands(np.bincount(rings.block, rings.size), visits, count, cores)
+        first_task = F.lit(copies.cumsum() - copies)[F.col("band")]
+        tasks = F.lit(copies)[F.col("band")]
+
+        def pack_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # The targets are stored in order of place, so a block comes in a few unbroken parts.
+            for batch in batches:
+                blocks = batch["block"].to_numpy()
+                for block in np.unique(blocks).tolist():
+                    yield _pack_block(batch.filter(blocks == block), block // span)
 
         def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = []
             for row in (pack.as_py() for batch in batches for pack in batch.to_struct_array()):
                 ids = np.frombuffer(row["ids"], np.int64)
                 points = Points(ids, np.frombuffer(row["vectors"]).reshape(len(ids), -1))
                 if not row["pairs"]:
-                    host, sizes = points, rings.size[rings.block == row["block"]]
+                    parts.append(points)
                     continue
+                if parts:
+                    host, parts = Points(*map(np.concatenate, zip(*parts))), []
+                    sizes = rings.size[rings.block // span == row["band"]]
                 bits = np.frombuffer(row["wanted"], np.uint8).reshape(len(sizes), -1)
                 wanted = np.unpackbits(bits, axis=1, count=len(ids))
                 yield _visit(points, np.frombuffer(row["bounds"]).copy(), wanted, host, sizes, k)
 
-        together = hosts.union(packs).repartition(tasks, "block", "copy")
-        hosts_first = together.sortWithinPartitions("block", "pairs")
+        hosts = self.targets.mapInArrow(pack_hosts, f"{_PACK}, place bigint").withColumn(
+            "task", F.explode(F.sequence(first_task, first_task + tasks - 1))
+        )
+        packs = self.packs(visitors, choose, span).withColumn(
+            "task", first_task + F.pmod(F.hash("ids"), tasks)
+        )
+        together = hosts.unionByName(packs, allowMissingColumns=True)
+        dealt = together.repartitionById(int(copies.sum()), F.col("task").cast("int"))
+        hosts_first = dealt.sortWithinPartitions("pairs", "place")
         return hosts_first.mapInArrow(meet, Matches.SCHEMA)
 
+    def _estimate_visits(self, visitors: DataFrame, choose: Choice, count: int) -> np.ndarray:
+        """About how many of the visitors want each block."""
+        visits = np.zeros(self.rings.block[-1] + 1)
+        share = min(1.0, _SAMPLE_PER_BLOCK * len(visits) / count)
+        packs = self.packs(visitors.where(random_fraction("id", "visits", 0) < share), choose)
+        for block, id_bytes in packs.groupBy("band").agg(F.sum(F.length("ids"))).collect():
+            visits[block] = id_bytes / np.dtype(np.int64).itemsize / share
+        return visits
+
+
+def plan_bands(
+    sizes: np.ndarray, visits: np.ndarray, visitors: int, cores: int
+) -> tuple[int, np.ndarray]:
+    """The blocks per band and the tasks of each band, given each block's points and visits.
+
+    A visitor is shuffled once per band that it wants, and a band once per task that holds it.
+    Bands are widened for as long as that clearly lowers the sum of both.
+    """
+    per_task = np.clip(visits.sum() / cores, _FEWEST_VISITS_PER_TASK, _VISITS_PER_TASK)
+
+    def by_band(per_block: np.ndarray, span: int) -> np.ndarray:
+        return np.add.reduceat(per_block, np.arange(0, len(per_block), span))
+
+    def tasks(span: int) -> np.ndarray:
+        return np.ceil(by_band(visits, span) / per_task).clip(1).astype(np.int64)
+
+    def shuffled(span: int) -> float:
+        return by_band(visits, span).clip(max=visitors).sum() + tasks(span) @ by_band(sizes, span)
+
+    span = 1
+    while span < _MOST_BLOCKS_PER_BAND and shuffled(2 * span) < 0.9 * shuffled(span):
+        span *= 2
+    return span, tasks(span)
+
 
 def _visit(
     visitors: Points,
@@ -141,7 +196,7 @@ def _visit(
     sizes: np.ndarray,
     k: int,
 ) -> pa.RecordBatch:
-    """Compare each ring of a block with the visitors that want it and may find a match there."""
+    """Compare each ring of a band with the visitors that want it and may find a match there."""
     rings = [host.take(slice(stop - size, stop)) for stop, size in zip(sizes.cumsum(), sizes)]
     hopeful = within_reach(visitors.vectors, bounds, [ring.vectors for ring in rings], wanted)
     found = []
@@ -153,14 +208,14 @@ def _visit(
     return Matches.best_of(found, k).to_batch()
 
 
-def _pack_block(rows: pa.Table) -> pa.Table:
-    """A block's own points as a pack of no pairs."""
-    points, nothing = Points.of(rows.sort_by("place")), np.zeros(0)
-    return pa.Table.from_batches([_row(rows["block"][0].as_py(), 0, *points, nothing, nothing)])
+def _pack_block(rows: pa.RecordBatch, band: int) -> pa.RecordBatch:
+    """Consecutive points of a block as a pack of no pairs, with the ``place`` of the first."""
+    points, nothing = Points.of(rows), np.zeros(0)
+    return _row(band, 0, *points, nothing, nothing).append_column("place", rows["place"][:1])
 
 
-def _row(block: int, pairs: int, *arrays: np.ndarray) -> pa.RecordBatch:
-    cells = block, int(pairs), *(array.tobytes() for array in arrays)
+def _row(band: int, pairs: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    cells = band, int(pairs), *(array.tobytes() for array in arrays)
     names = [field.split()[0] for field in _PACK.split(", ")]
     return pa.record_batch([[cell] for cell in cells], names=names)
 

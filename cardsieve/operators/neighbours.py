@@ -50,8 +50,7 @@ def nearest_neighbours(points: DataFrame, k: int, block_rows: int = BLOCK_ROWS)
         return _ranked(_search_one_block(points, k), k)
     index = index_of(points, k, max(1, block_rows // _RINGS_PER_EXACT_BLOCK), block_rows)
     nearby, bounded = search_at_home(index, points, k, count)
-    visits = count * (int(index.rings.block[-1]) + 1)
-    return _ranked(nearby.union(index.search(bounded, rings_within_bound(index), k, visits)), k)
+    return _ranked(nearby.union(index.search(bounded, rings_within_bound(index), k, count)), k)
 
 
 def approximate_neighbours(
@@ -73,7 +72,7 @@ def approximate_neighbours(
     # With more than k cells, each of which holds a point, nobody is short of neighbours.
     probes = max(probes, k + 1, probes_for_recall(index, points, k, min_recall))
     visitors = _spread(points).selectExpr("id", "vector", _UNBOUNDED)
-    return _ranked(index.search(visitors, nearest_cells(index, probes), k, count * probes), k)
+    return _ranked(index.search(visitors, nearest_cells(index, probes), k, count), k)
 
 
 def index_of(points: DataFrame, k: int, cell_rows: int, block_rows: int) -> CellIndex:
@@ -86,11 +85,14 @@ def search_at_home(
     index: CellIndex, points: DataFrame, k: int, count: int
 ) -> tuple[DataFrame, DataFrame]:
     """The matches within each point's own ring, and the points with the ``bound`` they give."""
-    rings, located = index.rings, checkpoint(index.locate(_spread(points)))
+    rings, located = index.rings, checkpoint(index.locate(points))
     unbounded = located.selectExpr("*", _UNBOUNDED)
     nearby = checkpoint(index.search(unbounded, lambda rows, *_: _is_home(rows, rings), k, count))
     kth = nearby.groupBy("id").agg(F.when(F.count("*") == k, F.max("tie_key")).alias("bound"))
-    return nearby, _spread(located.join(kth, "id", "left").fillna(float("inf"), ["bound"]))
+    # The shuffle that spreads the points also brings them their bounds; a join would need its own.
+    together = _spread(located.unionByName(kth, allowMissingColumns=True))
+    bounded = together.withColumn("bound", F.max("bound").over(Window.partitionBy("id")))
+    return nearby, bounded.where("cell IS NOT NULL").fillna(float("inf"), ["bound"])
 
 
 def rings_within_bound(index: CellIndex) -> Choice:

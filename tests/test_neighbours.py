@@ -72,6 +72,43 @@ def test_the_exact_search_skips_most_pairs_in_few_dimensions(spark):
     assert pairs_compared(index.packs(bounded, rings_within_bound(index))) < 0.1 * 4000**2
 
 
+def test_a_point_is_sent_once_to_all_the_blocks_that_share_a_task(spark):
+    points = frame_of(spark, cloud(400))
+    index = index_of(points, 5, cell_rows=25, block_rows=100)
+    visitors = points.selectExpr("*", "double('inf') AS bound")
+    matches = index.search(visitors, nearest_cells(index, 16), 5, 400)
+    assert rows_of(matches, "id", "neighbour_id") == [
+        (me, other)
+        for me, others in enumerate(brute_force.neighbours(cloud(400), 5))
+        for other in sorted(others)
+    ]
+
+
+def test_four_times_the_points_in_every_block_shuffle_under_five_times_the_rows():
+    def shuffled(blocks):
+        count = blocks * BLOCK_ROWS
+        sizes, visits = np.full(blocks, BLOCK_ROWS), np.full(blocks, count)
+        span, tasks = cells.plan_bands(sizes, visits, count, cores=16)
+        return count * len(tasks) + span * BLOCK_ROWS * tasks.sum()
+
+    assert shuffled(32) < 5 * shuffled(8)
+
+
+def test_only_a_crowded_block_is_copied_to_several_tasks():
+    sizes = np.full(100, BLOCK_ROWS)
+    visits = np.array([400_000, 0, *sizes[2:]])
+    span, tasks = cells.plan_bands(sizes, visits, visits.sum(), cores=100)
+    assert span == 1 and tasks[0] > 5 and set(tasks[1:]) == {1}
+
+
+def test_blocks_in_many_parts_and_copies_give_the_same_neighbours(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(cells, "_FEWEST_VISITS_PER_TASK", 1)
+    monkeypatch.setattr(cells, "_VISITS_PER_TASK", 100)
+    found = search(spark, awkward_points(), block_rows=128)
+    expected = brute_force.neighbours(awkward_points(), 5)
+    assert [row[2] for row in found] == [other for others in expected for other in others]
+
+
 def test_only_visitors_with_a_match_in_a_ring_are_measured_against_it(monkeypatch):
     host, sizes = Points(np.arange(4000), cloud(4000)), np.full(80, 50)
     visitors, measured = host.take(slice(100)), []
