@@ -149,7 +149,14 @@ def start_scorer(
     """
     scored = (score_first_arrivals if once_per_id else score_messages)(messages, model)
     writer = StoreWriter(stores, threshold, rescale=not model.gives_probability)
-    return start_stream(scored, writer, checkpoint, interval, STATE_ON_DISK, state_partitions)
+
+    def write(rows: DataFrame, batch: Batch) -> None:
+        # Scoring a stored batch again serves only to commit the stream's state, if it has any.
+        # The writer is still called, since the stop may have come before all stores got their part.
+        is_needless = stores.days_of(batch) and not (checkpoint / "state").exists()
+        writer(rows.limit(0) if is_needless else rows, batch)
+
+    return start_stream(scored, write, checkpoint, interval, STATE_ON_DISK, state_partitions)
 
 
 def start_following_scorer(

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from cardsieve.folders import Folder
 from cardsieve.models import training
 from cardsieve.models.scoring import CustomModel
 from cardsieve.sources.exports import ExportTables, parse_lines, records_of
@@ -89,6 +90,52 @@ def test_a_failed_mirror_fails_the_batch_and_the_restart_doubles_nothing(
     assert documents.count() == len(set(values_of(documents, "_id"))) == 2
 
 
+def test_a_restart_completes_a_stored_batch_without_scoring_it_again(
+    spark, topic, stores, drain, monkeypatch
+):
+    scored, move_to = spark.sparkContext.accumulator(0), Folder.move_to
+
+    class Counting:
+        feature_names = ("V1",)
+
+        def predict_proba(self, block):
+            scored.add(len(block))
+            return block[:, 0] > 0
+
+    def move_all_but_clean(source, target):
+        if source.path.endswith("destination=clean"):
+            raise OSError("store is away")
+        move_to(source, target)
+
+    # Made up for the test: an id sent twice, an event without one, a cut-off and a null payload.
+    repeated = {**FRAUD, "transaction_id": "a"}
+    topic.publish(message_frame(spark, [repeated, repeated, CLEAN, "{", None]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is away"):
+        patch.setattr(Folder, "move_to", move_all_but_clean)
+        drain(CustomModel(Counting()))
+    topic.publish(message_frame(spark, [CLEAN], first_id=5))
+    drain(CustomModel(Counting()))
+    held = {name: values_of(stores.read(name), "msg_id") for name in stores.tables}
+    assert held["alerts"] == held["alerts_folder"] == [0, 1]
+    assert (held["clean"], held["dead_letter"]) == ([2, 5], [3, 4])
+    assert scored.value == 6
+
+
+def test_state_that_the_caller_adds_to_the_messages_survives_a_replay(spark, folder, topic, stores):
+    def drain_distinct(into):
+        messages = topic.subscribe(folder / "checkpoint", None, "earliest")
+        distinct = messages.dropDuplicates(["msg_id"])
+        start_scorer(distinct, stump(), into, folder / "checkpoint", None).awaitTermination()
+
+    topic.publish(message_frame(spark, [FRAUD]))
+    failing = DecisionStores(stores.folder, mirrors={"alerts": Connector("unreachable", {})})
+    with pytest.raises(StreamingQueryException, match="unreachable"):
+        drain_distinct(failing)
+    topic.publish(message_frame(spark, [FRAUD, CLEAN]))
+    drain_distinct(stores)
+    assert values_of(stores.decisions(), "msg_id") == [0, 1]
+
+
 def test_ids_are_remembered_across_a_failure_and_a_restart(spark, topic, stores, drain):
     def with_ids(*ids):
         return [{**FRAUD, "transaction_id": transaction_id} for transaction_id in ids]
